@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starload.loads.checked import LOAD_REPORT, append_all_checked
 from starload.manifest import MANIFEST
 from starload.operators.columns import union_all
+from starload.operators.grouping import row_counts
 from starload.plans.schema import ATTENDANCE, MEASURE, STAR
 from starload.plans.star import build_table
 from starload.session import run_concurrently
@@ -25,15 +26,13 @@ SOURCE_COUNTS = Table(
 
 def record_export(load: Load, export: Export, version: int | str, report: DataFrame) -> None:
     """Add to `load` the record that an export is loaded: its version, report and row counts."""
-    counts = [
-        getattr(export, name).selectExpr(f"'{table.name}' AS source_table", "count(*) AS n_rows")
-        for name, table in MANIFEST._asdict().items()
-    ]
+    sources = {table.name: getattr(export, name) for name, table in MANIFEST._asdict().items()}
+    counts = row_counts(load.spark, sources).toDF("source_table", "n_rows")
     label = {"version": F.lit(version)}
     run_concurrently(
         load.spark,
         partial(load.append, EXPORT_REPORT, report.withColumns(label)),
-        partial(load.append, SOURCE_COUNTS, union_all(counts).withColumns(label)),
+        partial(load.append, SOURCE_COUNTS, counts.withColumns(label)),
     )
     load.advance(EXPORT_VERSION, version)
 

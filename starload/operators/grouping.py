@@ -4,12 +4,13 @@ All of these aggregate inside each task before they shuffle. A window would do t
 it sends a whole group to one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.columns import drop_null_rows, quoted
+from starload.operators.columns import drop_null_rows, quoted, union_all
 from starload.operators.skew import skew_join
 
 
@@ -25,6 +26,14 @@ def grain_count(
     return drop_null_rows(frame, keys).groupBy(*by, *keys).agg(F.expr("count(*)").alias(name))
 
 
+def row_counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Return (name, n_rows) for each of the named frames, empty ones included, in one job."""
+    names = spark.createDataFrame(pa.table({"name": pa.array(list(frames), pa.string())}))
+    zeros = names.selectExpr("name", "0 AS n")
+    ones = (frame.select(F.lit(name), F.lit(1)).toDF("name", "n") for name, frame in frames.items())
+    return union_all([zeros, *ones]).groupBy("name").agg(F.expr("sum(n) AS n_rows"))
+
+
 def with_group_size(
     frame: DataFrame, keys: Sequence[str], name: str, *, salt_by: Sequence[str]
 ) -> DataFrame:

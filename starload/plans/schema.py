@@ -6,34 +6,25 @@ MEASURE = "Number_of_participants"
 GRAIN = ("Competition_id", "Localization_id", "Puzzle_id", "Nationality_id", "Time_id")
 HOST_GRAIN = ("Competition_id", "Localization_id", "Puzzle_id", "Country_id", "Time_id")
 
-COMPETITIONS = Table(
-    "Competitions",
-    {"Id": "string", "Name": "string"},
-    key=("Id",),
-    required=("Id",),
-)
-PUZZLE = Table(
-    "Puzzle",
-    {"Id": "string", "Name": "string"},
-    key=("Id",),
-)
+COMPETITIONS = Table("Competitions", {"Id": "string", "Name": "string"}, key=("Id",))
+PUZZLE = Table("Puzzle", {"Id": "string", "Name": "string"}, key=("Id",))
 TIME = Table(
     "Time",
     {"Id": "string", "Date_day": "int", "Date_month": "int", "Date_year": "int"},
     key=("Id",),
-    required=("Id", "Date_day", "Date_month", "Date_year"),
+    required=("Date_day", "Date_month", "Date_year"),
 )
 LOCALIZATION = Table(
     "Localization",
     {"Id": "string", "City": "string", "Country": "string", "Continent": "string"},
     key=("Id",),
-    required=("Id", "City"),
+    required=("City",),
 )
 NATIONALITY = Table(
     "Nationality",
     {"Id": "string", "Name": "string", "Continent": "string"},
     key=("Id",),
-    required=("Id", "Continent"),
+    required=("Continent",),
 )
 ATTENDANCE = Table(
     "Attendance",

@@ -5,6 +5,7 @@ exports one by one, all batches are judged together, and only those that compete
 further steps.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,12 @@ from pyspark.sql import functions as F
 
 from starload.changes.snapshots import after_latest, export_order, readable_snapshots
 from starload.manifest import MANIFEST, SourceTable
-from starload.operators.constraints import lacks_required_value
+from starload.operators.constraints import (
+    VERDICT_COLUMNS,
+    lacks_required_value,
+    tally_keys,
+    verdict,
+)
 from starload.operators.skew import skew_join
 from starload.session import run_concurrently
 from starload.sources.files import read_records, with_bodies
@@ -27,19 +33,11 @@ _CLAIM = [*_KEY, "export_no"]
 ACCEPTED_COMPETITIONS = Table(
     "accepted_competitions",
     {**_BATCH, "ordinal": "bigint", **MANIFEST.competitions.column_types},
-    key=tuple(_KEY),
-    required=("competition_id", "city_name", "start_year", "start_month", "start_day"),
-)
-_COUNTS = {
-    "n_rows": "sum(copies)",
-    "null_rows": "sum(incomplete)",
-    "repeated_key_rows": "sum(copies) FILTER (WHERE is_repeated)",
-    "stored_key_rows": "sum(copies) FILTER (WHERE is_stored)",
-}
-BATCH_VERDICTS = Table(
-    "batch_verdicts",
-    {**_BATCH, "n_records": "bigint", **dict.fromkeys(_COUNTS, "bigint"), "accepted": "boolean"},
+    key=("competition_id",),
+    required=("city_name", "start_year", "start_month", "start_day"),
+    scope=("feed",),
 )
+BATCH_VERDICTS = Table("batch_verdicts", {**_BATCH, "n_records": "bigint", **VERDICT_COLUMNS})
 VIOLATIONS = Table(
     "violations", {**_BATCH, "ordinal": "bigint", "competition_id": "string", "rule": "string"}
 )
@@ -76,27 +74,25 @@ def _granted(claims: DataFrame) -> DataFrame:
 
 
 def _checked_claims(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Return one row per batch and key, with copies, incomplete, is_repeated and is_stored."""
-    claims = materialize(
-        rows.groupBy(*_CLAIM).agg(
-            F.expr("count(*) AS copies"),
-            F.expr("count_if(is_incomplete) AS incomplete"),
-            F.expr("count(competition_id) > 1 AS is_repeated"),
-        )
-    )
-    sound = _without_batches(claims, claims.where("incomplete > 0 OR is_repeated"))
+    """Tally the keys of each batch; one is stored if an earlier accepted batch has it."""
+    by_batch = replace(ACCEPTED_COMPETITIONS, scope=tuple(_BATCH))
+    claims = tally_keys(rows, by_batch).select(*_CLAIM, "_copies", "_incomplete", "_is_repeated")
+    claims = materialize(claims)
+    sound = _without_batches(claims, claims.where("_incomplete > 0 OR _is_repeated"))
     granted = _granted(sound.select(*_CLAIM).union(stored.select(*_CLAIM)))
     compared = claims.join(granted.withColumnRenamed("export_no", "stored_in"), _KEY, "left")
-    return compared.withColumn("is_stored", F.expr("coalesce(stored_in < export_no, false)"))
+    return compared.selectExpr("*", "coalesce(stored_in < export_no, false) AS _is_stored")
 
 
 def _violations(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    faulty = claims.where("incomplete > 0 OR is_repeated OR is_stored")
-    rules = """explode(array_compact(array(
-        if(is_incomplete, 'required_value', NULL),
-        if(is_repeated, 'repeated_key', NULL),
-        if(is_stored, 'stored_key', NULL)))) AS rule"""
-    return skew_join(rows, faulty, _CLAIM, "left", salt_by=["ordinal"]).selectExpr("*", rules)
+    clashing = claims.where("_is_repeated OR _is_stored")
+    broken_rules = F.array(
+        F.when(lacks_required_value(ACCEPTED_COMPETITIONS), "required_value"),
+        F.when(F.col("_is_repeated"), "repeated_key"),
+        F.when(F.col("_is_stored"), "stored_key"),
+    )
+    marked = skew_join(rows, clashing, _CLAIM, "left", salt_by=["ordinal"])
+    return marked.withColumn("rule", F.explode(broken_rules)).where("rule IS NOT NULL")
 
 
 def gate_new_records(
@@ -109,14 +105,13 @@ def gate_new_records(
     """
     with store.begin() as load:
         batches = materialize(_new_batches(files, load.read(BATCH_VERDICTS), source))
-        added = read_records(with_bodies(batches, files), source).where("ordinal > n_before")
-        rows = materialize(added.withColumn("is_incomplete", lacks_required_value(ACCEPTED_COMPETITIONS)))
+        records = read_records(with_bodies(batches, files), source)
+        rows = materialize(records.where("ordinal > n_before"))
         claims = _checked_claims(rows, load.read(ACCEPTED_COMPETITIONS))
-
-        counts = claims.groupBy(*_BATCH).agg(*(F.expr(f"{n} AS {name}") for name, n in _COUNTS.items()))
-        verdicts = batches.join(counts, list(_BATCH), "left").fillna(0, list(_COUNTS))
-        accepted = F.expr("null_rows + repeated_key_rows + stored_key_rows = 0")
-        verdicts = load.append(BATCH_VERDICTS, verdicts.withColumn("accepted", accepted))
+        # The listing of batches joins in with empty tallies, so that empty batches get a verdict.
+        tallies = claims.unionByName(batches, allowMissingColumns=True).groupBy(*_BATCH)
+        verdicts = tallies.agg(F.expr("max(n_records) AS n_records"), *verdict())
+        verdicts = load.append(BATCH_VERDICTS, verdicts)
         passed = _without_batches(rows, verdicts.where("NOT accepted"))
         run_concurrently(
             load.spark,

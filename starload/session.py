@@ -13,6 +13,8 @@ Outcome = TypeVar("Outcome")
 # Results are the same under any session settings; these only suit the workload.
 _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,7 +27,9 @@ _MAX_CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session; without `master`, the one given to `spark-submit` is used."""
+    """Return the active session or start one, by default on the master given to `spark-submit`."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("starload").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from starload.manifest import MANIFEST, Manifest
 from starload.session import map_concurrently
-from starload.sources.archives import block_records, unpack_archives
+from starload.sources.archives import (
+    block_records,
+    catalog_archives,
+    read_archive_files,
+    unpack_archives,
+)
 from starload.sources.lookups import dictionary
-from starload.sources.tables import read_table, require_columns
+from starload.sources.tables import SourceError, read_table, require_columns
 from starload.sources.text import read_text_records
 from starload.storage.scratch import materialize
 
@@ -45,10 +50,12 @@ def read_demonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary(read_table(spark, data_dir, "lookup_files"))
 
 
-def read_parsed_export(spark: SparkSession, data_dir: str) -> Export:
-    """Read the export that lies in `data_dir` as Parquet tables."""
+def read_parsed_export(
+    spark: SparkSession, data_dir: str, demonyms: DataFrame | None = None
+) -> Export:
+    """Read the export that lies in `data_dir` as Parquet tables, by default with its demonyms."""
     tables = [read_table(spark, data_dir, name) for name in Manifest._fields]
-    return Export(*tables, demonyms=read_demonyms(spark, data_dir))
+    return Export(*tables, read_demonyms(spark, data_dir) if demonyms is None else demonyms)
 
 
 def check_parsed_export(spark: SparkSession, data_dir: str, manifest: Manifest = MANIFEST) -> None:
@@ -76,3 +83,15 @@ def unpack_exports(archives: DataFrame, demonyms: DataFrame, manifest: Manifest
         manifest,
     )
     return Export(*tables, demonyms, scope=tuple(archives.drop("payload").columns))
+
+
+def read_zip_export(
+    spark: SparkSession, path: str, demonyms: DataFrame, manifest: Manifest = MANIFEST
+) -> Export:
+    """Read the export in one ZIP file. A damaged or incomplete one is an error."""
+    archive = read_archive_files(spark, path)
+    found = catalog_archives(archive, manifest).select("problem").take(2)
+    problem = found[0].problem if len(found) == 1 else "it isn't one file with contents"
+    if problem:
+        raise SourceError(f"{path} is unusable: {problem}")
+    return replace(unpack_exports(archive.select("archive_id", "payload"), demonyms, manifest), scope=())

@@ -33,6 +33,10 @@ def dictionary(files: DataFrame, file_name: str = DEMONYM_FILE) -> DataFrame:
     return lookup_entries(files.where(F.col("file_name") == file_name)).drop("file_name")
 
 
+def empty_dictionary(spark: SparkSession) -> DataFrame:
+    return spark.sql("SELECT '' AS lookup_key, '' AS lookup_value WHERE false")
+
+
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Return the entries of the JSON file at `path`."""
     file = spark.read.text(path, wholetext=True).selectExpr("'' AS file_name", "value AS body")

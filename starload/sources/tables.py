@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.storage.folder import Folder
+
 INPUT_SCHEMAS = {
     # One feed's exports, already parsed. row_id is the file order, and export_no the first export
     # that held the row.
@@ -39,7 +41,11 @@ INPUT_SCHEMAS = {
 }
 
 
-class MissingColumnsError(ValueError):
+class SourceError(ValueError):
+    """An input can't be loaded as it is."""
+
+
+class MissingColumnsError(SourceError):
     """A source lacks columns that the load wants."""
 
     def __init__(self, source: str, missing: list[str]):
@@ -50,6 +56,10 @@ def _location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(_location(data_dir, name))

@@ -15,10 +15,12 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.grouping import row_counts
 from starload.storage.folder import Folder
 from starload.storage.scratch import cached, new_location
 from starload.storage.table import Table
@@ -28,6 +30,14 @@ def _entry_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+class Staged(NamedTuple):
+    """Rows that are ready to be added to a table, and invisible unless they are."""
+
+    table: Table
+    folder: str
+    rows: DataFrame
+
+
 class Snapshot:
     """The tables of a store as one ledger entry describes them."""
 
@@ -62,6 +72,15 @@ class Snapshot:
         retired = [name for part in parts for name in part["retired"]]
         return rows.where(~F.col("_metadata.file_name").isin(retired)) if retired else rows
 
+    def create_views(self) -> None:
+        """Make every table available to Spark SQL under its name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
+
+    def row_counts(self) -> DataFrame:
+        """Return (name, n_rows) for every table."""
+        return row_counts(self.spark, {table.name: self.read(table) for table in self.tables()})
+
     def unused_folders(self) -> list[str]:
         """List the folders that stopped or superseded loads left, for a retention job to remove."""
         unused = []
@@ -110,16 +129,24 @@ class Load(Snapshot):
         if held["columns"] != declared["columns"]:
             raise ValueError(f"{table.name} is stored with other columns: {held['columns']}")
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and return them as stored."""
+    def stage(self, table: Table, rows: DataFrame) -> Staged:
+        """Put rows, matched by column name, into files that aren't part of the table yet."""
         self.create(table)
         folder = f"{self.number:010d}-{uuid.uuid4().hex}"
         location = f"{self.location}/{table.name}/{folder}"
         table.conform(rows).write.parquet(location)
-        written = self.spark.read.schema(table.schema).parquet(location)
-        part = {"folder": folder, "n_files": len(written.inputFiles()), "retired": []}
-        self._parts(table).append(part)
-        return written
+        return Staged(table, folder, self.spark.read.schema(table.schema).parquet(location))
+
+    def attach(self, staged: Staged) -> None:
+        """Add staged rows to their table, without moving them."""
+        part = {"folder": staged.folder, "n_files": len(staged.rows.inputFiles()), "retired": []}
+        self._parts(staged.table).append(part)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, matching columns by name, and return them as stored."""
+        staged = self.stage(table, rows)
+        self.attach(staged)
+        return staged.rows
 
     def truncate(self, table: Table) -> None:
         """Drop all of the table's rows."""

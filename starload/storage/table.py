@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns with their Spark types, its primary key and its required columns.
+    """A table's columns with their Spark types, its primary key and other required columns.
 
     `scope` names the columns that divide the table into independent parts, such as one part per
     feed. Keys need to be unique only within a part, and each part passes or fails on its own.
