@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starload.changes.snapshots import after_latest, snapshot_records
 from starload.manifest import MANIFEST, SourceTable
 from starload.operators.grouping import keep_first
-from starload.sources.files import read_records
+from starload.sources.files import list_exports, read_records, with_bodies
 from starload.storage.scratch import materialize
 from starload.storage.store import Store
 from starload.storage.table import Table
@@ -43,7 +43,7 @@ COMPETITION_HISTORY = Table(
 
 def _first_listings(records: DataFrame) -> DataFrame:
     identified = records.where("competition_id IS NOT NULL").drop("file_name", "ordinal")
-    return keep_first(identified, [*_KEY, "export_no"], ["line_no", "file_id"])
+    return keep_first(identified, [*_KEY, "export_no"], ["line_no"])
 
 
 def _apply_in_order(rows: DataFrame) -> DataFrame:
@@ -74,7 +74,9 @@ def upsert_competitions(
     with store.begin() as load:
         applied = load.read(SKIPPED_LISTINGS).select("feed", "export_no")
         applied = applied.union(load.read(CURRENT_COMPETITIONS).select("feed", "last_export_no"))
-        records = materialize(read_records(after_latest(files, applied), source))
+        pending = after_latest(list_exports(files, [source]), applied)
+        pending = with_bodies(pending.select("feed", "export_no", "file_id"), files)
+        records = materialize(read_records(pending, source))
         listings = _first_listings(records)
         skipped = records.join(listings, ["file_id", "line_no"], "left_anti").withColumn(
             "reason", F.expr("if(competition_id IS NULL, 'null_id', 'repeated_id')")
@@ -86,7 +88,9 @@ def upsert_competitions(
         load.merge(CURRENT_COMPETITIONS, changes, _apply_in_order)
 
 
-def competition_versions(files: DataFrame, source: SourceTable = MANIFEST.competitions) -> DataFrame:
+def competition_versions(
+    files: DataFrame, source: SourceTable = MANIFEST.competitions
+) -> DataFrame:
     """Return one row per run of consecutive snapshots that list a competition unchanged.
 
     valid_from is the run's first export, and valid_to the export in which the competition changed

@@ -20,13 +20,13 @@ def export_order() -> WindowSpec:
 
 def after_latest(rows: DataFrame, handled: DataFrame) -> DataFrame:
     """Keep the rows whose export_no is beyond all that `handled` has for their feed."""
-    latest = handled.groupBy("feed").agg(F.expr("max(export_no) AS handled_up_to"))
+    latest = handled.groupBy("feed").agg(F.expr("max(export_no) AS reached"))
     compared = rows.join(latest, "feed", "left")
-    return compared.where("handled_up_to IS NULL OR export_no > handled_up_to").drop("handled_up_to")
+    return compared.where("reached IS NULL OR export_no > reached").drop("reached")
 
 
 def readable_snapshots(files: DataFrame, table: SourceTable) -> DataFrame:
-    """List (feed, export_no, file_id, n_records) of the table's files that lack no wanted column."""
+    """List (feed, export_no, file_id, n_records) of the table's files with all wanted columns."""
     readable = inspect_exports(files, [table]).where("status = 'ok'")
     return readable.select("feed", "export_no", "file_id", "n_records")
 
@@ -55,15 +55,17 @@ def check_append_only(files: DataFrame, extension: str = ".tsv") -> DataFrame:
     """
     tables = files.where(F.col("file_name").endswith(extension))
     versions = Window.partitionBy("feed", "file_name").orderBy("export_no")
-    pairs = (
+    successions = (
         tables.groupBy("feed", "export_no", "file_name")
         .agg(F.expr("max(file_id) AS new_id"))
-        .withColumn("old_id", F.lag("new_id").over(versions))
+        .withColumn("file_id", F.lag("new_id").over(versions))
         .withColumn("previous_export_no", F.lag("export_no").over(versions))
-        .join(tables.selectExpr("file_id AS old_id", "body AS old"), "old_id")
-        .join(tables.selectExpr("file_id AS new_id", "body AS new"), "new_id")
+        .drop("file_name")
     )
-    return pairs.select(
+    older = with_bodies(successions, tables).withColumnRenamed("body", "old")
+    # Text is far larger than its compressed size suggests, so neither side may be broadcast.
+    newer = tables.selectExpr("file_id AS new_id", "body AS new").hint("merge")
+    return older.join(newer, "new_id").select(
         "feed",
         "export_no",
         "file_name",

@@ -5,5 +5,7 @@ SELECT feed, source_table, stored_lines AS previous_lines,
             ELSE 'kept' END AS action
 FROM ${stored_line_counts}
 FULL JOIN (
-    SELECT feed, source_table, n_lines AS offered_lines FROM ${growth_status} WHERE status != 'absent'
+    SELECT feed, source_table, n_lines AS offered_lines
+    FROM ${growth_status}
+    WHERE status != 'absent'
 ) USING (feed, source_table)

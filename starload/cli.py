@@ -10,18 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.catalog import all_queries
+from starload.errors import LoadError, SettingsError
 from starload.loads import archives, full, incremental, publish, rebuild, refresh, tails
 from starload.session import build_session
-from starload.settings import Settings, SettingsError
+from starload.settings import Settings
 from starload.sources import export, lookups
 from starload.sources.archives import read_archive_files
-from starload.sources.tables import SourceError, has_table, read_table, stream_table
+from starload.sources.download import fetch_feeds
+from starload.sources.files import read_export_folders
+from starload.sources.tables import has_table, read_table, stream_table
 from starload.storage.database import Database
 from starload.storage.store import Store
 from starload.streaming import jobs
 
 log = logging.getLogger("starload")
 
+_EXPORT_READERS = {
+    "parquet": export.read_checked_export,
+    "text": export.read_text_export,
+    "zip": export.read_zip_export,
+}
+
 
 @dataclass
 class Run:
@@ -45,6 +54,16 @@ class Run:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.source, name)
 
+    def archives(self) -> DataFrame:
+        if has_table(self.spark, self.source, "export_archives"):
+            return self.table("export_archives")
+        return read_archive_files(self.spark, f"{self.source}/*/*.zip")
+
+    def files(self) -> DataFrame:
+        if has_table(self.spark, self.source, "export_files"):
+            return self.table("export_files")
+        return read_export_folders(self.spark, self.source)
+
     def history(self) -> DataFrame | None:
         is_present = has_table(self.spark, self.source, "load_history")
         return self.table("load_history") if is_present else None
@@ -58,12 +77,17 @@ class Run:
         return lookups.empty_dictionary(self.spark)
 
     def export(self) -> export.Export:
-        manifest = self.settings.manifest
-        if self.options.format == "parquet":
-            export.check_parsed_export(self.spark, self.source, manifest)
-            return export.read_parsed_export(self.spark, self.source, self.demonyms())
-        read = export.read_zip_export if self.options.format == "zip" else export.read_text_export
-        return read(self.spark, self.source, self.demonyms(), manifest)
+        read = _EXPORT_READERS[self.options.format]
+        return read(self.spark, self.source, self.demonyms(), self.settings.manifest)
+
+
+def _fetch(run: Run) -> DataFrame:
+    """Download the page and the current export of each feed in the settings into the source."""
+    sites = run.settings.feeds
+    if not sites or any(site.keys() != {"base_url", "page_path"} for site in sites.values()):
+        raise SettingsError("the settings file must list feeds, each with base_url and page_path")
+    feeds = run.spark.createDataFrame([{"feed": feed, **site} for feed, site in sites.items()])
+    return fetch_feeds(feeds, run.source, link_suffix=run.settings.link_suffix)
 
 
 def _refresh(run: Run) -> DataFrame:
@@ -83,7 +107,7 @@ def _refresh(run: Run) -> DataFrame:
 def _load(run: Run) -> DataFrame:
     """Load one whole export: a ZIP, a folder of text files or a folder of Parquet tables."""
     version = run.options.version or run.source.rstrip("/").rpartition("/")[2]
-    how = {"replace": run.options.replace, "conformed": run.settings.conformed_keys}
+    how = {"mode": run.options.mode, "conformed": run.settings.conformed_keys}
     if not full.load_in_full(run.store, run.export(), version, **how):
         log.info("version %s is loaded already", version)
     return full.latest_load_summary(run.store.snapshot())
@@ -100,25 +124,20 @@ def _load_new(run: Run) -> DataFrame:
 
 
 def _load_archives(run: Run) -> DataFrame:
-    """Load each feed's latest usable archive, from a table or from <source>/<feed>/*.zip."""
-    if has_table(run.spark, run.source, "export_archives"):
-        landed = run.table("export_archives")
-    else:
-        landed = read_archive_files(run.spark, f"{run.source}/*/*.zip")
+    """Load each feed's latest usable archive."""
     manifest, conformed = run.settings.manifest, run.settings.conformed_keys
-    archives.load_archives(run.store, landed, run.demonyms(), manifest, conformed=conformed)
+    archives.load_archives(run.store, run.archives(), run.demonyms(), manifest, conformed=conformed)
     return archives.archive_summary(run.store.snapshot())
 
 
 def _load_tails(run: Run) -> DataFrame:
     """Append the facts from the result lines that each unpacked feed has gained."""
-    files = run.table("export_files")
-    return tails.load_tails(run.store, files, run.history(), run.settings.manifest)
+    return tails.load_tails(run.store, run.files(), run.history(), run.settings.manifest)
 
 
 def _sync(run: Run) -> DataFrame:
     """Append to each unpacked feed's facts, or rebuild them where loaded rows have changed."""
-    rebuild.sync_facts(run.store, run.table("export_files"), run.settings.manifest)
+    rebuild.sync_facts(run.store, run.files(), run.settings.manifest)
     log_entries = run.store.read(rebuild.EXPORT_LOG)
     return log_entries.select("feed", "export_no", "action", "fact_rows", "participants")
 
@@ -128,7 +147,9 @@ def _start_stream(run: Run) -> StreamingQuery:
     match run.options.job:
         case "archives":
             inputs = run.stream("export_archives"), run.demonyms(), settings.manifest
-            return jobs.keep_feeds_current(store, *inputs, conformed=settings.conformed_keys, **pace)
+            return jobs.keep_feeds_current(
+                store, *inputs, conformed=settings.conformed_keys, **pace
+            )
         case "attendance":
             inputs = run.stream("results"), run.table("competitions")
             return jobs.keep_attendance_current(store, *inputs, **pace)
@@ -162,6 +183,11 @@ def _query(run: Run) -> DataFrame:
     return all_queries()[run.options.name](run.spark, run.source)
 
 
+def _list_queries() -> None:
+    for name, query in all_queries().items():
+        print(f"{name:28} {query.__doc__.splitlines()[0]}")
+
+
 def _sql(run: Run) -> DataFrame:
     """Run Spark SQL on the warehouse's tables."""
     run.store.snapshot().create_views()
@@ -203,10 +229,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=job, format="parquet")
         return added
 
+    command("fetch", _fetch)
     command("refresh", _refresh)
     load = command("load", _load)
     load.add_argument("--version", help="the export's version; by default the source's name")
-    load.add_argument("--replace", action="store_true", help="replace the stored rows")
+    load.add_argument("--mode", choices=["append", "replace"], help="if another version is loaded")
     command("load-new", _load_new).add_argument("--export-no", type=int)
     command("load-archives", _load_archives)
     command("load-tails", _load_tails)
@@ -217,8 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     deliver = command("publish", _publish)
     deliver.add_argument("--database-url", help="JDBC address of the database")
     for reader in (load, deliver):
-        reader.add_argument("--format", choices=["parquet", "text", "zip"], default="parquet")
+        reader.add_argument("--format", choices=_EXPORT_READERS, default="parquet")
     command("query", _query).add_argument("name", choices=sorted(all_queries()), metavar="name")
+    commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     command("sql", _sql).add_argument("statement")
     command("compact", _compact)
     return parser
@@ -227,12 +255,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    if options.run is None:
+        _list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         settings = Settings.load(options.settings, vars(options))
         result = options.run(Run(build_session(options.master), settings, options))
-    except (SettingsError, SourceError) as error:
+    except LoadError as error:
         log.error("%s", error)
         return 1
     if options.output:

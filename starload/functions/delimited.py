@@ -24,18 +24,24 @@ def _in_pattern(separator: str) -> str:
     return "\\" + separator if separator in "\\.$|()[]{}^?*+-&" else separator
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """Return the content of a field: without the quotes around it, and with doubled ones single."""
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
+    # LIKE alone would count the characters of every field.
+    return F.when(field.startswith('"') & field.like('"%"'), inside).otherwise(field)
 
 
-def split_fields(line: ColumnOrName, separator: str = "\t") -> Column:
-    """Split a line into fields. A quoted field may hold separators and doubled quotes."""
+def written_fields(line: ColumnOrName, separator: str, limit: Column | int = -1) -> Column:
+    """Split a line into fields that still have their quotes, stopping early where that is safe."""
     line, mark = as_column(line), _in_pattern(separator)
     field = f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
-    unquoted = F.transform(raw_fields, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, mark))
+    carefully = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
+    return F.when(line.contains('"'), carefully).otherwise(F.split(line, F.lit(mark), limit))
+
+
+def split_fields(line: ColumnOrName, separator: str = "\t") -> Column:
+    """Split a line into fields. A quoted field may hold separators and doubled quotes."""
+    return F.transform(written_fields(line, separator), unquote)
 
 
 def header_positions(header: ColumnOrName, table: SourceTable) -> Column:
@@ -52,16 +58,8 @@ def missing_headers(header: ColumnOrName, wanted: ColumnOrName, separator: str)
     return F.when(F.size(missing) > 0, F.array_join(missing, ","))
 
 
-def wanted_columns(fields: str, positions: str, table: SourceTable) -> list[Column]:
-    """Pick the table's typed columns from the named arrays of fields and header positions.
-
-    Absent fields, missing-value tokens and values that don't fit the column's type are null.
-    """
-    tokens = ", ".join(f"'{token}'" for token in MISSING_VALUE_TOKENS)
-    columns = []
-    for index, wanted in enumerate(table.columns):
-        field = f"get({fields}, {positions}[{index}])"
-        is_value = f"RLIKE r'{_INTEGER}'" if wanted.dtype == "int" else f"NOT IN ({tokens})"
-        value = f"CASE WHEN {field} {is_value} THEN try_cast({field} AS {wanted.dtype}) END"
-        columns.append(F.expr(value).alias(wanted.name))
-    return columns
+def typed_value(name: str, dtype: str) -> Column:
+    """Read the named text column as `dtype`; null for a missing-value token or what doesn't fit."""
+    field, tokens = f"`{name}`", ", ".join(f"'{token}'" for token in MISSING_VALUE_TOKENS)
+    is_value = f"RLIKE r'{_INTEGER}'" if dtype == "int" else f"NOT IN ({tokens})"
+    return F.expr(f"CASE WHEN {field} {is_value} THEN try_cast({field} AS {dtype}) END")

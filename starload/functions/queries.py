@@ -27,7 +27,8 @@ def competitor_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_place_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every competition's place key beside the city and country that it is made of."""
     key = keys.place_key("city_name", "country_id").alias("place_key")
-    return read_table(spark, data_dir, "competitions").select("row_id", "city_name", "country_id", key)
+    competitions = read_table(spark, data_dir, "competitions")
+    return competitions.select("row_id", "city_name", "country_id", key)
 
 
 def start_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,9 @@ def start_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_continent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjective of the continent in every competitor record."""
-    persons, countries, continents = read_tables(spark, data_dir, "persons", "countries", "continents")
-    hops = [(countries.drop("row_id"), ["country_id"]), (continents.drop("row_id"), ["continent_id"])]
+    persons, *parents = read_tables(spark, data_dir, "persons", "countries", "continents")
+    countries, continents = (parent.drop("row_id") for parent in parents)
+    hops = [(countries, ["country_id"]), (continents, ["continent_id"])]
     label = keys.suffix_label("continent_name", ADJECTIVE_SUFFIX, IRREGULAR_ADJECTIVES)
     return flatten_hierarchy(persons, hops).select("row_id", "continent_name", label.alias("label"))
 

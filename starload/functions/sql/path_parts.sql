@@ -5,7 +5,8 @@ WITH named AS (
     SELECT 'file', file_id, split_part(file_name, '/', -1) FROM export_files
 ), extended AS (
     SELECT *,
-           if(contains(ltrim(file_name, '.'), '.'), '.' || split_part(file_name, '.', -1), '') AS tail
+           if(contains(ltrim(file_name, '.'), '.'), '.' || split_part(file_name, '.', -1), '')
+               AS tail
     FROM named
 )
 SELECT source, source_id, file_name,

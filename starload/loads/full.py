@@ -1,10 +1,12 @@
 """Loading one whole export into the star schema."""
 
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.errors import WarehouseError
 from starload.loads.checked import LOAD_REPORT, append_all_checked
 from starload.manifest import MANIFEST
 from starload.operators.columns import union_all
@@ -27,7 +29,8 @@ SOURCE_COUNTS = Table(
 def record_export(load: Load, export: Export, version: int | str, report: DataFrame) -> None:
     """Add to `load` the record that an export is loaded: its version, report and row counts."""
     sources = {table.name: getattr(export, name) for name, table in MANIFEST._asdict().items()}
-    counts = row_counts(load.spark, sources).toDF("source_table", "n_rows")
+    present = {name: rows for name, rows in sources.items() if rows is not None}
+    counts = row_counts(load.spark, present).toDF("source_table", "n_rows")
     label = {"version": F.lit(version)}
     run_concurrently(
         load.spark,
@@ -38,18 +41,26 @@ def record_export(load: Load, export: Export, version: int | str, report: DataFr
 
 
 def load_in_full(
-    store: Store, export: Export, version: str, *, replace: bool = False, conformed: bool = False
+    store: Store,
+    export: Export,
+    version: str,
+    *,
+    mode: Literal["append", "replace"] | None = None,
+    conformed: bool = False,
 ) -> bool:
-    """Append the export's six tables, and tell whether anything was done.
+    """Append the export's six tables, unless `version` was loaded last; tell whether it was new.
 
-    Nothing is if `version` is the one loaded last. Stored rows stay, unless `replace` is set, as
-    it should be when the export is a newer snapshot of what the warehouse holds.
+    If another version is loaded, `mode` must say what to do, because appending a newer snapshot
+    of the same data would count its results twice.
     """
     store.create(*STAR)
     with store.begin() as load:
-        if load.position(EXPORT_VERSION) == version:
+        loaded = load.position(EXPORT_VERSION)
+        if loaded == version:
             return False
-        if replace:
+        if loaded is not None and mode is None:
+            raise WarehouseError(f"version {loaded} is loaded; set the mode to append or replace")
+        if mode == "replace":
             for table in STAR:
                 load.truncate(table)
         report = append_all_checked(

@@ -19,7 +19,11 @@ MERGED_ATTENDANCE = Table(
 
 
 def merge_places(
-    store: Store, competitions: DataFrame, countries: DataFrame, continents: DataFrame, export_no: int
+    store: Store,
+    competitions: DataFrame,
+    countries: DataFrame,
+    continents: DataFrame,
+    export_no: int,
 ) -> None:
     """Insert the places of export `export_no` whose key is new; a stored row never changes."""
     with store.begin() as load:

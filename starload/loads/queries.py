@@ -11,7 +11,7 @@ from starload.loads.refresh import refresh_feeds
 from starload.loads.tails import load_tails
 from starload.manifest import MANIFEST
 from starload.plans.facts import attendance_by_export
-from starload.sources.export import check_parsed_export, read_demonyms, read_parsed_export
+from starload.sources.export import read_checked_export, read_demonyms, read_parsed_export
 from starload.sources.tables import read_table, read_tables
 from starload.storage.database import configured_database
 from starload.storage.scratch import materialize
@@ -37,9 +37,9 @@ def archive_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report, table by table, of a full load of the parsed export."""
-    check_parsed_export(spark, data_dir)
+    export = read_checked_export(spark, data_dir, read_demonyms(spark, data_dir))
     store = Store.fresh(spark, "full-load")
-    full.load_in_full(store, read_parsed_export(spark, data_dir), version=data_dir)
+    full.load_in_full(store, export, version=data_dir)
     return full.latest_load_summary(store.snapshot())
 
 
@@ -91,7 +91,8 @@ def warehouse_database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def localization_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Localization dimension after each export has inserted its new places."""
-    competitions, *geography = read_tables(spark, data_dir, "competitions", "countries", "continents")
+    competitions = read_table(spark, data_dir, "competitions")
+    geography = read_tables(spark, data_dir, "countries", "continents")
     store = Store.fresh(spark, "place-merge")
     for export_no in incremental.export_numbers(competitions):
         merges.merge_places(store, competitions, *geography, export_no)

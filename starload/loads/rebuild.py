@@ -15,11 +15,11 @@ from starload.changes.snapshots import after_latest, export_order
 from starload.loads.tails import ATTENDANCE_BY_FEED
 from starload.manifest import MANIFEST, Manifest, SourceTable
 from starload.operators.grouping import keep_last
+from starload.operators.skew import skew_join
 from starload.plans.facts import count_competitions, count_results, pair_counts
 from starload.plans.schema import GRAIN, MEASURE
 from starload.session import map_concurrently
 from starload.sources.files import inspect_exports, read_records, with_bodies
-from starload.operators.skew import skew_join
 from starload.storage.scratch import materialize
 from starload.storage.store import Store
 from starload.storage.table import Table
@@ -38,7 +38,12 @@ _FEED_STATE = (
 )
 EXPORT_LOG = Table(
     "export_log",
-    {"feed": "string", "export_no": "int", "action": "string", **dict.fromkeys(_FEED_STATE, "bigint")},
+    {
+        "feed": "string",
+        "export_no": "int",
+        "action": "string",
+        **dict.fromkeys(_FEED_STATE, "bigint"),
+    },
 )
 
 
@@ -61,9 +66,9 @@ def _timeline(files: DataFrame, log: DataFrame, sources: dict[str, SourceTable])
             own = F.max(F.when(F.col("source_table") == source.name, F.col(column)))
             details.append(F.when(F.expr("every(status = 'ok')"), own).alias(f"{file}_{suffix}"))
     pending = inspected.groupBy(*_EXPORT).agg(*details)
-    timeline = keep_last(log, ["feed"], ["export_no"]).unionByName(pending, allowMissingColumns=True)
-    loaded = {f"{file}_loaded": F.coalesce(_before(f"{file}_records"), F.lit(0)) for file in sources}
-    return timeline.withColumns(loaded)
+    last_logged = keep_last(log, ["feed"], ["export_no"])
+    loaded = {f"{file}_loaded": F.zeroifnull(_before(f"{file}_records")) for file in sources}
+    return last_logged.unionByName(pending, allowMissingColumns=True).withColumns(loaded)
 
 
 def _records(files: DataFrame, timeline: DataFrame, file: str, source: SourceTable) -> DataFrame:
@@ -101,7 +106,9 @@ def _facts(records: dict[str, DataFrame]) -> DataFrame:
 
 def _judge(timeline: DataFrame, records: dict[str, DataFrame], facts: DataFrame) -> DataFrame:
     """Return the log entries of the pending exports."""
-    sizes = facts.groupBy(*_EXPORT).agg(F.expr("count(*) AS n_facts"), F.expr("sum(total) AS n_pairs"))
+    sizes = facts.groupBy(*_EXPORT).agg(
+        F.expr("count(*) AS n_facts"), F.expr("sum(total) AS n_pairs")
+    )
     exports = timeline.join(sizes, _EXPORT, "left")
     measured = {"fact_rows": "n_facts", "participants": "n_pairs"}
     is_intact = is_same_size = F.lit(True)
@@ -140,7 +147,9 @@ def sync_facts(store: Store, files: DataFrame, manifest: Manifest = MANIFEST) ->
     with store.begin() as load:
         timeline = materialize(_timeline(files, load.read(EXPORT_LOG), sources))
         parsed = map_concurrently(
-            load.spark, lambda file: materialize(_records(files, timeline, file, sources[file])), _FILES
+            load.spark,
+            lambda file: materialize(_records(files, timeline, file, sources[file])),
+            _FILES,
         )
         records = dict(zip(_FILES, parsed))
         facts = materialize(_facts(records))
@@ -149,7 +158,8 @@ def sync_facts(store: Store, files: DataFrame, manifest: Manifest = MANIFEST) ->
         restarts = entries.where("action IN ('initial', 'rebuild')")
         restarts = restarts.groupBy("feed").agg(F.expr("max(export_no) AS restart"))
         due = F.expr(
-            "CASE WHEN export_no = restart THEN total WHEN export_no < restart THEN NULL ELSE added END"
+            """CASE WHEN export_no = restart THEN total
+                    WHEN export_no > restart OR restart IS NULL THEN added END"""
         )
         facts = skew_join(facts, restarts, ["feed"], "left", salt_by=GRAIN).withColumn(MEASURE, due)
         load.delete(ATTENDANCE_BY_FEED, restarts.select("feed"))

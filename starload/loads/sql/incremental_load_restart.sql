@@ -8,7 +8,9 @@ WITH batches AS (
     FROM ${complete_competitions} AS complete
     JOIN competitions USING (row_id)
     UNION ALL
-    SELECT DISTINCT 'Time', date_key, export_no FROM ${keyed_competitions} WHERE date_key IS NOT NULL
+    SELECT DISTINCT 'Time', date_key, export_no
+    FROM ${keyed_competitions}
+    WHERE date_key IS NOT NULL
     UNION ALL
     SELECT 'Localization', Id, export_no FROM ${localization_merge}
     UNION ALL

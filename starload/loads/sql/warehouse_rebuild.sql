@@ -24,7 +24,8 @@ WITH readable AS (
     )
 ), sizes AS (
     SELECT feed, export_no AS in_force, count(*) AS n_pairs,
-           count(DISTINCT (competition_id, place_key, event_id, person_country_id, date_key)) AS n_facts
+           count(DISTINCT (competition_id, place_key, event_id, person_country_id, date_key))
+               AS n_facts
     FROM ${result_records}
     JOIN ${feed_hosts} USING (feed, export_no, competition_id)
     WHERE event_id IS NOT NULL AND person_country_id IS NOT NULL

@@ -59,7 +59,9 @@ def scan_files(store: Store, files: DataFrame, source: SourceTable) -> DataFrame
     return read_records(files, source)
 
 
-def ingest_exports(store: Store, files: DataFrame, sources: Sequence[SourceTable] = MANIFEST) -> None:
+def ingest_exports(
+    store: Store, files: DataFrame, sources: Sequence[SourceTable] = MANIFEST
+) -> None:
     """Add the exports not yet ingested to the staging tables, with one report row per file."""
     with store.begin() as load:
         new_files = files.join(load.read(INGEST_REPORT), list(_EXPORT), "left_anti")

@@ -58,10 +58,13 @@ def forecast_latest_year(facts: DataFrame, competitions: DataFrame) -> DataFrame
     predicted = F.lit(None).cast("double")
     if first_year != latest_year:
         common = F.lit(_common_traits(described.where(~is_held_out))).cast("array<string>")
-        has_trait = F.transform(common, lambda trait: F.array_contains("traits", trait).cast("double"))
+        has_trait = F.transform(
+            common, lambda trait: F.array_contains("traits", trait).cast("double")
+        )
         size = F.expr("array(ln(n_puzzles), n_puzzles)")
         described = described.withColumn("features", F.concat(size, has_trait))
         examples = described.where(~is_held_out).withColumn("label", F.log("actual"))
         score = fit_linear_score(LinearRegression(regParam=_RIDGE), examples)
         predicted = F.exp(F.least(F.greatest(score, F.lit(0.0)), F.lit(_MAX_LOG_ATTENDANCE)))
-    return described.where(is_held_out).select("Competition_id", "actual", predicted.alias("predicted"))
+    held_out = described.where(is_held_out)
+    return held_out.select("Competition_id", "actual", predicted.alias("predicted"))

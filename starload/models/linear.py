@@ -11,7 +11,8 @@ _WEIGHT_DIGITS = 5
 
 def fit_linear_score(estimator: Predictor, examples: DataFrame) -> Column:
     """Fit to (features, label) rows, and return the model's linear term over a `features` array."""
-    model = estimator.fit(examples.select(array_to_vector(F.col("features")).alias("features"), "label"))
+    vectors = array_to_vector(F.col("features")).alias("features")
+    model = estimator.fit(examples.select(vectors, "label"))
     weights = F.lit(model.coefficients.toArray().round(_WEIGHT_DIGITS))
     terms = F.zip_with("features", weights, lambda feature, weight: feature * weight)
     intercept = F.lit(round(model.intercept, _WEIGHT_DIGITS))

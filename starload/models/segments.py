@@ -25,7 +25,8 @@ def _profiles(results: DataFrame) -> DataFrame:
     played = persons.selectExpr("explode(map_keys(played)) AS puzzle").distinct()
     puzzles = F.lit(sorted(row.puzzle for row in played.collect())).cast("array<string>")
     shares = F.transform(
-        puzzles, lambda puzzle: F.zeroifnull(F.try_element_at("played", puzzle)) / F.col("n_results")
+        puzzles,
+        lambda puzzle: F.zeroifnull(F.try_element_at("played", puzzle)) / F.col("n_results"),
     )
     return persons.select("person_id", "n_results", shares.alias("profile"))
 
@@ -35,7 +36,7 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _fit(mixes: DataFrame, n_mixes: int, k: int) -> KMeansModel:
-    """Fit to distinct profiles weighted by their persons, starting over if a segment stays empty."""
+    """Fit to distinct profiles weighted by their persons; start over if a segment is empty."""
     # The first centres are sampled, so the rows get a layout that depends on nothing but the data.
     arranged = mixes.repartition(n_mixes // _PROFILES_PER_TASK + 1, "profile")
     points = _with_vectors(arranged.sortWithinPartitions("profile"))

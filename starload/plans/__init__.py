@@ -1 +1 @@
-"""The star schema and the plans that build it. Everything here returns frames and writes nothing."""
+"""The star schema and the plans that build it. They return frames and write nothing."""

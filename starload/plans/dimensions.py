@@ -57,7 +57,9 @@ def time_dimension(competitions: DataFrame, scope: Sequence[str] = ()) -> DataFr
     return keyed.toDF(*scope, "Id", "Date_day", "Date_month", "Date_year")
 
 
-def _named_countries(countries: DataFrame, continents: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _named_countries(
+    countries: DataFrame, continents: DataFrame, scope: Sequence[str]
+) -> DataFrame:
     """Return the countries that have a name and lie on a continent that has one."""
     countries = countries.selectExpr(
         *scope, "continent_id", "country_id", "country_name AS Country", "row_id AS country_row"

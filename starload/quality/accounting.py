@@ -19,7 +19,7 @@ _PLACE = ("city_name", "country_id")
 
 
 def results_left_out(results: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Return the results that count nowhere in the fact, each with the first reason that applies."""
+    """Return the results that count nowhere in the fact, with the first reason that applies."""
     known = competitions.groupBy("competition_id").agg(
         F.expr(f"count({', '.join(_PLACE)}) AS n_placed"),
         F.expr(f"count({', '.join(_PLACE + DATE_PARTS)}) AS n_placed_and_dated"),
@@ -50,7 +50,7 @@ def reconcile_exports(results: DataFrame, competitions: DataFrame) -> DataFrame:
         .groupBy(F.expr("competition_id AS sought"))
         .agg(F.expr("count(*) AS n_partners"), F.expr("min(export_no) AS first_listed"))
     )
-    sought = "CASE WHEN event_id IS NOT NULL AND person_country_id IS NOT NULL THEN competition_id END"
+    sought = "if(event_id IS NULL OR person_country_id IS NULL, NULL, competition_id)"
     return (
         results.groupBy("export_no", F.expr(f"{sought} AS sought"))
         .agg(F.expr("count(*) AS n"))

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.keys import calendar_date
 from starload.operators.columns import union_all
 from starload.operators.graphs import with_clusters
+from starload.operators.skew import skew_join
 from starload.operators.typos import one_edit_links
 from starload.plans.dimensions import PLACE_ORDER
 from starload.plans.schema import ATTENDANCE, DECLARED_LENGTHS, FOREIGN_KEYS, MEASURE, TIME
@@ -32,7 +33,10 @@ def orphaned_keys(star: Mapping[str, DataFrame]) -> DataFrame:
 def _too_long(rows: DataFrame, table: str) -> DataFrame:
     limits = DECLARED_LENGTHS[table]
     excess = rows.selectExpr(
-        *(f"CASE WHEN length({name}) > {limit} THEN {name} END AS {name}" for name, limit in limits.items())
+        *(
+            f"CASE WHEN length({name}) > {limit} THEN {name} END AS {name}"
+            for name, limit in limits.items()
+        )
     )
     values = excess.unpivot([], list(limits), "column_name", "bad_value")
     return values.selectExpr("*", f"'{table}' AS table_name", "'too_long' AS problem")
@@ -42,7 +46,10 @@ def refusable_values(star: Mapping[str, DataFrame]) -> DataFrame:
     """List what a strict database would refuse: overlong text, and dates that don't exist."""
     unreal = star[TIME.name].where(calendar_date("Date_day", "Date_month", "Date_year").isNull())
     dates = unreal.selectExpr(
-        f"'{TIME.name}' AS table_name", "'Id' AS column_name", "'not_a_date' AS problem", "Id AS bad_value"
+        f"'{TIME.name}' AS table_name",
+        "'Id' AS column_name",
+        "'not_a_date' AS problem",
+        "Id AS bad_value",
     )
     return (
         union_all([dates, *(_too_long(star[table], table) for table in DECLARED_LENGTHS)])
@@ -55,18 +62,16 @@ def refusable_values(star: Mapping[str, DataFrame]) -> DataFrame:
 def colliding_spellings(places: DataFrame) -> DataFrame:
     """List the spellings in `host_places` that share a key, marking the one the dimension keeps."""
     spelling = ["Id", "City", "Country", "Continent"]
-    same_key = Window.partitionBy("Id")
     # A country or continent that is listed twice repeats a place, but not its competitions.
-    return (
+    spellings = materialize(
         places.groupBy(*spelling, "country_id", F.expr("n_competitions AS n"))
         .agg(F.min(F.struct(*PLACE_ORDER)).alias("position"))
         .groupBy(*spelling)
         .agg(F.expr("sum(n) AS n_competitions"), F.expr("min(position) AS position"))
-        .withColumn("is_kept", F.col("position") == F.min("position").over(same_key))
-        .withColumn("n_spellings", F.count("*").over(same_key))
-        .where("n_spellings > 1")
-        .drop("position", "n_spellings")
     )
+    keys = spellings.groupBy("Id").agg(F.expr("min(position) AS kept"), F.expr("count(*) AS n"))
+    shared = skew_join(spellings, keys.where("n > 1"), ["Id"], salt_by=spelling)
+    return shared.selectExpr(*spelling, "n_competitions", "position = kept AS is_kept")
 
 
 def misspelt_places(localization: DataFrame) -> DataFrame:
@@ -84,12 +89,15 @@ def unbacked_competitors(results: DataFrame, persons: DataFrame) -> DataFrame:
         .groupBy("person_id", "person_country_id")
         .agg(F.expr("count(*) AS n_results"), F.expr("min(row_id) AS first_row_id"))
     )
-    on_record = persons.groupBy("person_id").agg(F.expr("collect_set(country_id) AS countries"))
-    problem = """CASE WHEN countries IS NULL THEN 'unknown_person'
-                      WHEN NOT array_contains(countries, person_country_id)
-                      THEN 'unknown_nationality' END AS problem"""
+    known = persons.selectExpr("person_id", "true AS is_known").distinct()
+    backed = persons.selectExpr("person_id", "country_id AS person_country_id", "true AS is_backed")
+    problem = """CASE WHEN is_known IS NULL THEN 'unknown_person'
+                      WHEN person_country_id IS NOT NULL THEN 'unknown_nationality'
+                 END AS problem"""
     return (
-        claims.join(on_record, "person_id", "left")
+        claims.join(backed.distinct(), ["person_id", "person_country_id"], "left")
+        .where("is_backed IS NULL")
+        .join(known, "person_id", "left")
         .selectExpr("person_id", "person_country_id", problem, "n_results", "first_row_id")
         .where("problem IS NOT NULL")
     )

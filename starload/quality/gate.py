@@ -65,7 +65,8 @@ def _granted(claims: DataFrame) -> DataFrame:
     """
     while True:
         holders = claims.withColumn("holder", F.min("export_no").over(Window.partitionBy(*_KEY)))
-        clashes = materialize(holders.where("export_no > holder").select(*_BATCH, "holder").distinct())
+        contested = holders.where("export_no > holder")
+        clashes = materialize(contested.select(*_BATCH, "holder").distinct())
         if clashes.isEmpty():
             return claims
         uncertain = clashes.selectExpr("feed", "export_no AS holder")

@@ -28,7 +28,8 @@ def rejected_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results that the fact leaves out, as quarantined with their reason."""
     store = Store.fresh(spark, "quarantine")
     accounting.quarantine_results(store, *read_tables(spark, data_dir, "results", "competitions"))
-    return store.read(accounting.QUARANTINE).select("row_id", "export_no", "competition_id", "reason")
+    quarantined = store.read(accounting.QUARANTINE)
+    return quarantined.select("row_id", "export_no", "competition_id", "reason")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

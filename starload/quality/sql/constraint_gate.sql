@@ -8,7 +8,8 @@ files AS (
     GROUP BY feed, export_no, snapshot_no
 ), batches AS MATERIALIZED (
     SELECT files.feed, files.export_no, snapshot_no, count(ordinal) AS n_rows,
-           count(ordinal) - count(competition_id || city_name || start_year || start_month || start_day)
+           count(ordinal)
+               - count(competition_id || city_name || start_year || start_month || start_day)
                AS null_rows,
            list_filter(list(competition_id), lambda id: id IS NOT NULL) AS ids
     FROM files

@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT unnest(['Competition_id', 'Puzzle_id', 'Time_id', 'Localization_id', 'Nationality_id']) AS fk,
+    SELECT unnest(['Competition_id', 'Puzzle_id', 'Time_id', 'Localization_id', 'Nationality_id'])
+               AS fk,
            unnest([Competition_id, Puzzle_id, Time_id, Localization_id, Nationality_id]) AS Id,
            unnest(['Competitions', 'Puzzle', 'Time', 'Localization', 'Nationality']) AS table_name,
            Number_of_participants

@@ -6,7 +6,8 @@ SELECT row_id, export_no, competition_id,
             WHEN person_country_id IS NULL THEN 'no_nationality'
             WHEN NOT EXISTS (
                 FROM competitions
-                WHERE competition_id = results.competition_id AND city_name || country_id IS NOT NULL
+                WHERE competition_id = results.competition_id
+                  AND city_name || country_id IS NOT NULL
             ) THEN 'no_place'
             ELSE 'no_date' END AS reason
 FROM results

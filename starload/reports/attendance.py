@@ -129,7 +129,7 @@ def nationality_growth(facts: DataFrame) -> DataFrame:
 
 def best_attended(facts: DataFrame, competitions: DataFrame, k: int = 10) -> DataFrame:
     """Return each year's `k` largest competitions, named from a dimension with unique Ids."""
-    largest_first = Window.partitionBy("date_year").orderBy(F.desc("participants"), "Competition_id")
+    by_size = Window.partitionBy("date_year").orderBy(F.desc("participants"), "Competition_id")
     names = competitions.selectExpr("Id AS Competition_id", "Name AS competition_name")
     figures = ["participants", "n_puzzles", "n_nationalities"]
     return (
@@ -141,7 +141,7 @@ def best_attended(facts: DataFrame, competitions: DataFrame, k: int = 10) -> Dat
             F.expr("count(DISTINCT Nationality_id) AS n_nationalities"),
         )
         # Spark applies a limit on a rank inside each task first, so a year never meets in one.
-        .withColumn("year_rank", F.row_number().over(largest_first))
+        .withColumn("year_rank", F.row_number().over(by_size))
         .where(F.col("year_rank") <= k)
         .join(names, "Competition_id", "left")
         .select("date_year", "year_rank", "Competition_id", "competition_name", *figures)
@@ -154,15 +154,14 @@ def home_and_foreign(results: DataFrame, competitions: DataFrame) -> DataFrame:
         count_results(results, HOST_GRAIN, by=["Nationality_id"]),
         count_competitions(competitions, HOST_GRAIN),
     )
-    is_foreign = "Nationality_id != Country_id"
     return (
         with_year(pairs)
         .groupBy("Country_id", "date_year")
         .agg(
             F.expr(f"sum(if(Nationality_id = Country_id, {MEASURE}, 0)) AS n_home"),
-            F.expr(f"sum(if({is_foreign}, {MEASURE}, 0)) AS n_foreign"),
+            F.expr(f"sum(if(Nationality_id != Country_id, {MEASURE}, 0)) AS n_foreign"),
             F.expr(f"sum(if(Nationality_id IS NULL, {MEASURE}, 0)) AS n_unknown"),
-            F.expr(f"count(DISTINCT if({is_foreign}, Nationality_id, NULL)) AS n_foreign_countries"),
+            F.expr("count(DISTINCT nullif(Nationality_id, Country_id)) AS n_foreign_countries"),
         )
         .selectExpr("*", "try_divide(n_home, n_home + n_foreign) AS home_share")
     )
@@ -191,7 +190,7 @@ def flows_between_continents(
 
 
 def head_counts(results: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Return the fact with n_persons, its distinct competitors, and n_anonymous, rows without one."""
+    """Return the fact with n_persons (distinct competitors) and n_anonymous (rows with none)."""
     result_counts = (
         count_results(results, by=["person_id"])
         .groupBy("Competition_id", "Puzzle_id", "Nationality_id")

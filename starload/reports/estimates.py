@@ -1,5 +1,6 @@
 """Estimates from sketches, whose size is bounded however many rows they summarise."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,8 @@ COMPETITOR_SKETCHES = Table(
 _REGISTER_BITS = 14
 # Quantiles are off by at most one part in this many, by rank.
 _RANK_ACCURACY = 2000
-# A frequent-items sketch that tracks m values miscounts by less than 3.5 / m of all rows. With this
-# many values per value that could be reported, that is under a tenth of the share sought.
-_TRACKED_PER_REPORTED = 40
+# Frequent values are sketched in this many groups of tasks, so that no task merges all sketches.
+_SKETCH_GROUPS = 1024
 
 
 def sketch_new_exports(store: Store, results: DataFrame) -> None:
@@ -50,7 +50,7 @@ def sketch_new_exports(store: Store, results: DataFrame) -> None:
 
 
 def estimate_competitors(sketches: DataFrame) -> DataFrame:
-    """Estimate distinct competitors by puzzle, nationality, both and neither; null stands for all."""
+    """Estimate distinct competitors by puzzle, nationality, both and neither; null means all."""
     return sketches.cube("event_id", "person_country_id").agg(
         F.expr("sum(n_results) AS n_results"),
         F.expr("hll_sketch_estimate(hll_union_agg(persons)) AS approx_persons"),
@@ -84,18 +84,23 @@ def field_size_quantiles(facts: DataFrame) -> DataFrame:
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Find in one pass the values of each text column that at least `share` of all rows hold.
 
-    All of them are reported, and none that fewer than half as many rows hold.
+    All of them are reported, and none that fewer than half as many rows hold. Each sketch passes
+    on its values down to a tenth of that share, and tracks enough to miscount by less than another
+    tenth. Estimates are therefore off by under a quarter, and the cut is made at three quarters.
     """
-    n_reported = int(2 / share)
-    n_tracked = int(_TRACKED_PER_REPORTED / share)
+    n_passed_on = math.ceil(10 / share)
     sketches = [
-        F.expr(f"approx_top_k({quoted(name)}, {n_reported}, {n_tracked})").alias(name)
+        F.expr(f"approx_top_k({quoted(name)}, {n_passed_on}, {4 * n_passed_on})").alias(name)
         for name in columns
     ]
+    n_rows = rows.selectExpr("count(*)").scalar()
     return (
-        rows.agg(F.expr("count(*) AS n_rows"), *sketches)
-        .unpivot("n_rows", list(columns), "column_name", "frequent")
-        .selectExpr("column_name", "inline(frequent) AS (key_value, approx_rows)", "n_rows")
-        .where(f"key_value IS NOT NULL AND approx_rows >= {0.75 * share} * n_rows")
-        .drop("n_rows")
+        rows.groupBy(F.pmod(F.spark_partition_id(), _SKETCH_GROUPS))
+        .agg(*sketches)
+        .unpivot([], list(columns), "column_name", "frequent")
+        .selectExpr("column_name", "inline(frequent) AS (key_value, n)")
+        .where("key_value IS NOT NULL")
+        .groupBy("column_name", "key_value")
+        .agg(F.expr("sum(n) AS approx_rows"))
+        .where(F.col("approx_rows") >= 0.75 * share * n_rows)
     )

@@ -18,10 +18,13 @@ from starload.storage.store import Store
 def attendance_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with the labels of all five dimensions, as stored for reporting tools."""
     export = read_parsed_export(spark, data_dir)
-    names = [table.name for table in DIMENSIONS]
+
     # Once written, a dimension has a known size, and the fact isn't shuffled to meet a small one.
-    built = map_concurrently(spark, lambda n: materialize(build_table(export, n, unique=True)), names)
-    wide = attendance.with_labels(build_table(export, ATTENDANCE.name), dict(zip(names, built)))
+    def dimension(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(build_table(export, name, unique=True))
+
+    dimensions = dict(map_concurrently(spark, dimension, [table.name for table in DIMENSIONS]))
+    wide = attendance.with_labels(build_table(export, ATTENDANCE.name), dimensions)
     with Store.fresh(spark, "reporting").begin() as load:
         return load.overwrite(attendance.WIDE_ATTENDANCE, wide)
 
@@ -107,7 +110,7 @@ def host_place_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_competitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct competitors per puzzle and nationality, estimated from stored per-export sketches."""
+    """Distinct competitors per puzzle and nationality, estimated from sketches per export."""
     store = Store.fresh(spark, "sketches")
     estimates.sketch_new_exports(store, read_table(spark, data_dir, "results"))
     return estimates.estimate_competitors(store.read(estimates.COMPETITOR_SKETCHES))

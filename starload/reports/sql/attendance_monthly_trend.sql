@@ -5,7 +5,8 @@ WITH active AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT event_id,
-           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS month_start
+           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))
+               AS month_start
     FROM active
     GROUP BY event_id
 )

@@ -1,5 +1,7 @@
 WITH RECURSIVE years AS (
-    SELECT competition_id, start_year AS date_year FROM ${first_listings} WHERE start_year IS NOT NULL
+    SELECT competition_id, start_year AS date_year
+    FROM ${first_listings}
+    WHERE start_year IS NOT NULL
 ), links AS MATERIALIZED (
     SELECT competition_id, other_id
     FROM ${shared_competitors}

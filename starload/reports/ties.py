@@ -80,7 +80,8 @@ def yearly_circuits(results: DataFrame, competitions: DataFrame, min_shared: int
 def rank_host_places(results: DataFrame, competitions: DataFrame) -> DataFrame:
     """Score places by PageRank over competitors' moves from one competition's place to the next."""
     listed = drop_null_rows(first_listings(competitions, "city_name", "country_id", *DATE_PARTS))
-    places = listed.select("competition_id", *DATE_PARTS, place_key("city_name", "country_id").alias("node"))
+    place = place_key("city_name", "country_id").alias("node")
+    places = listed.select("competition_id", *DATE_PARTS, place)
     visits = materialize(_visits_with(results, places))
     moves = consecutive_pairs(visits, "person_id", DATE_PARTS[::-1], ["competition_id"], "node")
     edges = moves.where("earlier != later").groupBy("earlier", "later").count()

@@ -5,18 +5,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
 from pathlib import Path
 
+from starload.errors import SettingsError
 from starload.manifest import MANIFEST, Manifest, SourceTable, WantedColumn
 from starload.sources.pages import EXPORT_LINK_SUFFIX
 
 
-class SettingsError(ValueError):
-    """A setting is unknown, or one that the job needs is absent."""
-
-
 @dataclass(frozen=True)
 class Settings:
     """Where a job reads and writes, and what the exports look like.
 
+    `feeds` maps a feed's name to the base_url of its site and the page_path of its download page.
     `columns` maps a source table's name to the headers of its wanted columns, by column name. A
     name that the table already has gets another header; any other adds a wanted text column.
     """
@@ -30,6 +28,7 @@ class Settings:
     extension: str = SourceTable.extension
     separator: str = SourceTable.separator
     conformed_keys: bool = False
+    feeds: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     database_properties: Mapping[str, str] = field(default_factory=dict)
 

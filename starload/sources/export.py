@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.errors import SourceError
 from starload.manifest import MANIFEST, Manifest
 from starload.session import map_concurrently
 from starload.sources.archives import (
@@ -14,14 +15,20 @@ from starload.sources.archives import (
     unpack_archives,
 )
 from starload.sources.lookups import dictionary
-from starload.sources.tables import SourceError, read_table, require_columns
-from starload.sources.text import read_text_records
+from starload.sources.tables import read_table, require_columns
+from starload.sources.text import read_text_records, scan_text_records
+from starload.storage.folder import Folder
 from starload.storage.scratch import materialize
 
+_ORDERED = ("competitions", "puzzle_events", "countries", "continents")
+
 
 @dataclass(frozen=True)
 class Export:
-    """The source tables, each with its wanted columns and row_id for file order, and the demonyms.
+    """The source tables with their wanted columns, and the demonyms.
+
+    The four tables that dimensions are built from also have row_id, which gives their file order.
+    Nothing is built from persons; if it is there, a load counts its rows.
 
     With a `scope`, the frames hold many exports side by side, told apart by those columns.
     """
@@ -31,7 +38,7 @@ class Export:
     countries: DataFrame
     continents: DataFrame
     results: DataFrame
-    persons: DataFrame
+    persons: DataFrame | None
     demonyms: DataFrame
     scope: tuple[str, ...] = ()
 
@@ -42,7 +49,6 @@ class Export:
             self,
             competitions=self.competitions.where(published),
             results=self.results.where(published),
-            persons=self.persons.where(published),
         )
 
 
@@ -53,28 +59,46 @@ def read_demonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_parsed_export(
     spark: SparkSession, data_dir: str, demonyms: DataFrame | None = None
 ) -> Export:
-    """Read the export that lies in `data_dir` as Parquet tables, by default with its demonyms."""
-    tables = [read_table(spark, data_dir, name) for name in Manifest._fields]
-    return Export(*tables, read_demonyms(spark, data_dir) if demonyms is None else demonyms)
+    """Read from the Parquet tables in `data_dir` all that the star schema is built from."""
+    tables = {name: read_table(spark, data_dir, name) for name in (*_ORDERED, "results")}
+    if demonyms is None:
+        demonyms = read_demonyms(spark, data_dir)
+    return Export(**tables, persons=None, demonyms=demonyms)
+
+
+def read_checked_export(
+    spark: SparkSession, data_dir: str, demonyms: DataFrame, manifest: Manifest = MANIFEST
+) -> Export:
+    """Read all six Parquet tables in `data_dir`. A missing wanted column is an error."""
 
+    def check(name: str) -> None:
+        require_columns(spark, data_dir, name, getattr(manifest, name).column_names)
 
-def check_parsed_export(spark: SparkSession, data_dir: str, manifest: Manifest = MANIFEST) -> None:
-    """Fail unless each of the Parquet tables has all of its wanted columns."""
-    wanted = {name: table.column_names for name, table in manifest._asdict().items()}
-    map_concurrently(spark, lambda name: require_columns(spark, data_dir, name, wanted[name]), wanted)
+    map_concurrently(spark, check, Manifest._fields)
+    persons = read_table(spark, data_dir, "persons")
+    return replace(read_parsed_export(spark, data_dir, demonyms), persons=persons)
 
 
 def read_text_export(
     spark: SparkSession, folder: str, demonyms: DataFrame, manifest: Manifest = MANIFEST
 ) -> Export:
-    """Read the export that lies unpacked in `folder`."""
-    tables = map_concurrently(
-        spark, lambda table: read_text_records(spark, f"{folder}/{table.file_name}", table), manifest
-    )
-    return Export(*(rows.withColumnRenamed("ordinal", "row_id") for rows in tables), demonyms)
+    """Read the export that lies unpacked in `folder`. A missing wanted column is an error."""
+
+    def read(name: str) -> DataFrame:
+        table = getattr(manifest, name)
+        if not Folder(spark, folder).has(table.file_name):
+            raise SourceError(f"{folder} has no {table.file_name}")
+        path = f"{folder}/{table.file_name}"
+        if name in _ORDERED:
+            return read_text_records(spark, path, table).withColumnRenamed("ordinal", "row_id")
+        return scan_text_records(spark, path, table)
 
+    return Export(*map_concurrently(spark, read, Manifest._fields), demonyms)
 
-def unpack_exports(archives: DataFrame, demonyms: DataFrame, manifest: Manifest = MANIFEST) -> Export:
+
+def unpack_exports(
+    archives: DataFrame, demonyms: DataFrame, manifest: Manifest = MANIFEST
+) -> Export:
     """Read usable archives, inflating each once. Their columns other than payload are the scope."""
     blocks = materialize(unpack_archives(archives, {table.file_name for table in manifest}))
     tables = map_concurrently(
@@ -94,4 +118,5 @@ def read_zip_export(
     problem = found[0].problem if len(found) == 1 else "it isn't one file with contents"
     if problem:
         raise SourceError(f"{path} is unusable: {problem}")
-    return replace(unpack_exports(archive.select("archive_id", "payload"), demonyms, manifest), scope=())
+    export = unpack_exports(archive.select("archive_id", "payload"), demonyms, manifest)
+    return replace(export, scope=())

@@ -1,18 +1,32 @@
-"""Unpacked exports held in a table: one (file_id, feed, export_no, file_name, body) row per file."""
+"""Unpacked exports in a table: one (file_id, feed, export_no, file_name, body) row per file."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import delimited, lines, paths
 from starload.manifest import SourceTable
 from starload.operators.grouping import keep_last
-from starload.operators.skew import spread
+from starload.operators.skew import fits_broadcast, spread
+from starload.sources.records import parse_lines
+from starload.storage.scratch import materialize
 
 _LINES_PER_BLOCK = 1000
 
 
+def read_export_folders(spark: SparkSession, location: str) -> DataFrame:
+    """Read `<location>/<feed>/<export_no>/<file>`, for files that aren't empty or over 2 GB."""
+    files = spark.read.format("binaryFile").load(f"{location}/*/[0-9]*/*")
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "split_part(path, '/', -3) AS feed",
+        "int(split_part(path, '/', -2)) AS export_no",
+        "split_part(path, '/', -1) AS file_name",
+        "string(content) AS body",
+    )
+
+
 def wanted_members(listing: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     """Discard the table files whose stem doesn't end in a wanted table's name; keep all others."""
     stem = paths.stem("file_name")
@@ -87,8 +101,15 @@ def inspect_exports(
 
 
 def with_bodies(chosen: DataFrame, files: DataFrame) -> DataFrame:
-    """Add file_name and body to rows that name a file_id, ready for `read_records`."""
-    return chosen.join(files.select("file_id", "file_name", "body"), "file_id")
+    """Add file_name and body to rows that name a file_id, ready for `read_records`.
+
+    The strategy isn't left to Spark, which would judge the bodies by their compressed size and
+    might broadcast them. They stay where they are read if the choice is small enough to broadcast.
+    """
+    if not fits_broadcast(chosen):
+        chosen = materialize(chosen)
+    strategy = "broadcast" if fits_broadcast(chosen) else "shuffle_hash"
+    return files.select("file_id", "file_name", "body").join(chosen.hint(strategy), "file_id")
 
 
 def read_records(
@@ -118,18 +139,15 @@ def read_records(
     )
     if after_line:
         blocks = blocks.where(f"element_at(block, -1).line_no > {after_line}")
-
-    def parse(entry: Column, index: Column) -> Column:
-        fields = delimited.split_fields(entry["line"], table.separator)
-        return F.struct(entry["line_no"], index, fields)
-
-    parsed = F.inline(F.transform("block", parse)).alias("line_no", "index", "fields")
-    records = spread(blocks, "file_id", "first_ordinal").select("*", parsed)
-    if after_line:
-        records = records.where(f"line_no > {after_line}")
-    return records.select(
-        *carried,
-        F.expr("CAST(line_no AS bigint) AS line_no"),
-        F.expr("CAST(first_ordinal + index AS bigint) AS ordinal"),
-        *delimited.wanted_columns("fields", "positions", table),
+    numbered = (
+        spread(blocks, "file_id", "first_ordinal")
+        .selectExpr("*", "posexplode_outer(block) AS (index, entry)")
+        .selectExpr(
+            *carried,
+            "bigint(entry.line_no) AS line_no",
+            "bigint(first_ordinal + index) AS ordinal",
+            "entry.line",
+            "positions",
+        )
     )
+    return parse_lines(numbered.where(f"line_no > {after_line}") if after_line else numbered, table)

@@ -1,6 +1,7 @@
 WITH visible AS (
     SELECT page_id,
-           regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script|<style\b.*?</style', '', 'g') AS html
+           regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script|<style\b.*?</style', '', 'g')
+               AS html
     FROM index_pages
 ), anchors AS (
     SELECT page_id, tag_no,

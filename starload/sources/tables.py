@@ -1,7 +1,9 @@
 """The Parquet input tables. Each is `<data_dir>/<name>.parquet`, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from starload.errors import MissingColumnsError
 from starload.storage.folder import Folder
 
 INPUT_SCHEMAS = {
@@ -41,17 +43,6 @@ INPUT_SCHEMAS = {
 }
 
 
-class SourceError(ValueError):
-    """An input can't be loaded as it is."""
-
-
-class MissingColumnsError(SourceError):
-    """A source lacks columns that the load wants."""
-
-    def __init__(self, source: str, missing: list[str]):
-        super().__init__(f"{source} lacks the wanted columns {', '.join(missing)}")
-
-
 def _location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -69,6 +60,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to an input table that is kept as a folder, matching columns by name."""
+    declared = rows.to(StructType.fromDDL(INPUT_SCHEMAS[name]))
+    declared.write.mode("append").parquet(_location(data_dir, name))
+
+
 def require_columns(spark: SparkSession, data_dir: str, name: str, wanted: list[str]) -> None:
     """Fail if the stored table lacks a column, which a declared schema would read as all null."""
     stored = {column.lower() for column in spark.read.parquet(_location(data_dir, name)).columns}

@@ -6,14 +6,16 @@ opens with a header. Spark splits the files by bytes, so one huge file is read b
 
 import re
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.errors import MissingColumnsError
 from starload.functions import delimited
 from starload.manifest import SourceTable
-from starload.sources.tables import MissingColumnsError
+from starload.sources.records import parse_lines
 from starload.storage.scratch import materialize
 
 
@@ -27,29 +29,33 @@ def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.text(path)
         .where("value != ''")
-        .selectExpr("value", "_metadata.file_name AS piece", "_metadata.file_block_start AS start")
+        .select("value", "_metadata.file_name", "_metadata.file_block_start")
+        .toDF("line", "piece", "start")
     )
 
 
-def _header_positions(lines: DataFrame, path: str, table: SourceTable) -> list[int]:
-    """Return where the wanted columns stand in the file's first line."""
+class _Header(NamedTuple):
+    piece: str
+    line: str
+    positions: list[int]
+
+
+def _find_header(lines: DataFrame, path: str, table: SourceTable) -> _Header:
+    """Return the file's first line, with its piece and where the wanted columns stand in it."""
     pieces = sorted((file.rpartition("/")[2] for file in lines.inputFiles()), key=_piece_order)
-    positions = delimited.header_positions("value", table)
     for piece in pieces:
-        header = lines.where((F.col("piece") == piece) & (F.col("start") == 0)).limit(1)
-        for (found,) in header.select(positions).collect():
+        first = lines.where(_opens(piece)).limit(1)
+        for line, found in first.select("line", delimited.header_positions("line", table)).take(1):
             missing = [name for name, position in zip(table.headers, found) if position < 0]
             if missing:
                 raise MissingColumnsError(path, missing)
-            return found
+            return _Header(piece, line, found)
     raise MissingColumnsError(path, table.headers)
 
 
-def _parse(lines: DataFrame, positions: list[int], table: SourceTable, *carried: str) -> DataFrame:
-    # Exploding keeps later filters from being pushed in, where each would split the line again.
-    fields = F.explode(F.array(delimited.split_fields("value", table.separator)))
-    split = lines.select(*carried, fields.alias("fields"), F.lit(positions).alias("positions"))
-    return split.select(*carried, *delimited.wanted_columns("fields", "positions", table))
+def _opens(piece: str) -> Column:
+    """Tell whether a line lies in the first split of the piece."""
+    return (F.col("piece") == piece) & (F.col("start") == 0)
 
 
 def _with_ordinals(lines: DataFrame, first_ordinal: int) -> DataFrame:
@@ -70,12 +76,17 @@ def _with_ordinals(lines: DataFrame, first_ordinal: int) -> DataFrame:
         }
     )
     located = marked.join(lines.sparkSession.createDataFrame(offsets), ["piece", "start"])
-    return located.selectExpr("value", "id + offset AS ordinal")
+    return located.selectExpr("line", "id + offset AS ordinal")
 
 
-def count_lines(spark: SparkSession, path: str) -> int:
-    """Count the file's physical lines, header and empty lines included."""
-    return spark.read.text(path).count()
+def scan_text_records(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
+    """Read all records in a single pass, without their positions."""
+    lines = _filled_lines(spark, path)
+    header = _find_header(lines, path, table)
+    # A record may look just like the header, so exactly one such line is dropped.
+    like_header = _opens(header.piece) & (F.col("line") == header.line)
+    records = lines.where(~like_header).union(lines.where(like_header).offset(1))
+    return parse_lines(records.select("line", F.lit(header.positions).alias("positions")), table)
 
 
 def read_text_records(
@@ -87,15 +98,16 @@ def read_text_records(
     parsed. A missing wanted column is an error.
     """
     lines = _filled_lines(spark, path)
-    positions = _header_positions(lines, path, table)
-    lines_passed, passed_pieces = 0, []
+    positions = _find_header(lines, path, table).positions
+    lines_passed = 0
     if skip_records:
         sizes = dict(lines.groupBy("piece").count().collect())
         for piece in sorted(sizes, key=_piece_order):
             if lines_passed + sizes[piece] > 1 + skip_records:
                 break
-            lines_passed += sizes[piece]
-            passed_pieces.append(piece)
+            lines_passed += sizes.pop(piece)
+        lines = lines.where(F.col("piece").isin(list(sizes)))
     # The header has ordinal 0.
-    numbered = _with_ordinals(lines.where(~F.col("piece").isin(passed_pieces)), lines_passed)
-    return _parse(numbered.where(F.col("ordinal") > skip_records), positions, table, "ordinal")
+    numbered = _with_ordinals(lines, lines_passed)
+    tail = numbered.where(F.col("ordinal") > skip_records)
+    return parse_lines(tail.withColumn("positions", F.lit(positions)), table)

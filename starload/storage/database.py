@@ -15,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.errors import SettingsError
 from starload.operators.constraints import check_batch
 from starload.storage.scratch import cached, is_local
 from starload.storage.table import Table
@@ -58,16 +59,19 @@ class Database:
         Offering the same rows again adds only what an earlier attempt left out.
         """
         hashed = table.conform(rows).selectExpr("*", "xxhash64(to_json(struct(*))) AS row_hash")
-        with cached(hashed.selectExpr("*", f"int(pmod(row_hash, {_N_SLICES})) AS Slice_no")) as batch:
+        sliced = hashed.selectExpr("*", f"int(pmod(row_hash, {_N_SLICES})) AS Slice_no")
+        with cached(sliced) as batch:
             delivery, sizes = _identify(batch)
             stored = self._read_tagged(table).where(F.col("Delivery_id") != delivery)
             if not check_batch(batch, table, stored).first().accepted:
                 return False
-            tagged = batch.drop("row_hash").withColumn("Delivery_id", F.lit(delivery).cast("bigint"))
+            tagged = batch.drop("row_hash").selectExpr("*", f"{delivery}L AS Delivery_id")
             self._deliver(table, tagged, delivery, sizes)
         return True
 
-    def _deliver(self, table: Table, tagged: DataFrame, delivery: int, sizes: dict[int, int]) -> None:
+    def _deliver(
+        self, table: Table, tagged: DataFrame, delivery: int, sizes: dict[int, int]
+    ) -> None:
         slice_no = self._quote("Slice_no")
         own_rows = f"FROM {self._quote(table.name)} WHERE {self._quote('Delivery_id')} = {delivery}"
         count_slices = f"(SELECT {slice_no}, COUNT(*) AS n {own_rows} GROUP BY {slice_no}) slices"
@@ -108,7 +112,7 @@ class Database:
 
 
 def _identify(batch: DataFrame) -> tuple[int, dict[int, int]]:
-    """Return a fingerprint of the batch's rows, whatever their order, and the size of each slice."""
+    """Return a fingerprint of the batch's rows, in any order, and the size of each slice."""
     totals = F.expr("count(*)"), F.expr("sum(CAST(row_hash AS decimal(20)))")
     slices = sorted(map(tuple, batch.groupBy("Slice_no").agg(*totals).collect()))
     digest = hashlib.blake2b(repr(slices).encode(), digest_size=7).digest()
@@ -119,7 +123,7 @@ def _identify(batch: DataFrame) -> tuple[int, dict[int, int]]:
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """Open an empty Derby database in this process's memory, for the length of the block."""
     if not is_local(spark):
-        raise ValueError(f"executors can't reach an embedded database; set {URL_SETTING}")
+        raise SettingsError(f"executors can't reach an embedded database; set {URL_SETTING}")
     # Without this, Derby writes a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:starload-{uuid.uuid4().hex}"

@@ -35,9 +35,16 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._path(self._root, name)):
             raise FileExistsError(f"{self._root.toString()}/{name}")
 
-    def make_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self._root.toString())
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, which is removed when the application ends, or earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/temporary-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

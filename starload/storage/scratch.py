@@ -1,19 +1,20 @@
 """Intermediate results that outlive the loss of an executor."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.storage.folder import Folder
+from starload.errors import SettingsError
+from starload.storage.folder import TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_temporary_folders: dict[str, str] = {}
-_temporary_folders_lock = threading.Lock()
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not is_local(spark):
-            raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+            raise SettingsError(f"set {_SHARED_FOLDER_SETTING} to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="starload-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,24 +38,32 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starload/{purpose}-{uuid.uuid4().hex}"
 
 
-def _temporary_folder(spark: SparkSession) -> str:
-    """Return this application's own folder for intermediate results."""
-    parent = shared_folder(spark)
-    with _temporary_folders_lock:
-        if parent not in _temporary_folders:
-            location = new_location(spark, "intermediate")
-            Folder(spark, location).make_temporary()
-            _temporary_folders[parent] = location
-        return _temporary_folders[parent]
+@cache
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a long-running job stays small."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and return it without its lineage.
 
     Unlike a checkpoint, Parquet lets later steps skip columns and gives the optimizer a true size.
+    The files last until the application ends, or until the end of an enclosing `scratch_scope`.
     """
     spark = frame.sparkSession
-    location = f"{_temporary_folder(spark)}/{uuid.uuid4().hex}"
+    folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
+    location = f"{folder.location}/{uuid.uuid4().hex}"
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 

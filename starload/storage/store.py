@@ -20,7 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.errors import WarehouseError
 from starload.operators.grouping import row_counts
+from starload.operators.skew import skew_join
 from starload.storage.folder import Folder
 from starload.storage.scratch import cached, new_location
 from starload.storage.table import Table
@@ -30,6 +32,11 @@ def _entry_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _lies_in(file_names: list[str]) -> Column:
+    """Tell whether a row comes from one of the files. Spark applies this before it opens any."""
+    return F.expr(f"_metadata.file_name IN ({', '.join(map(repr, file_names))})")
+
+
 class Staged(NamedTuple):
     """Rows that are ready to be added to a table, and invisible unless they are."""
 
@@ -70,7 +77,7 @@ class Snapshot:
         folders = [f"{self.location}/{table.name}/{part['folder']}" for part in parts]
         rows = self.spark.read.schema(table.schema).parquet(*folders)
         retired = [name for part in parts for name in part["retired"]]
-        return rows.where(~F.col("_metadata.file_name").isin(retired)) if retired else rows
+        return rows.where(~_lies_in(retired)) if retired else rows
 
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
@@ -127,7 +134,7 @@ class Load(Snapshot):
         declared = {"columns": dict(table.columns), "parts": []}
         held = self._entry["tables"].setdefault(table.name, declared)
         if held["columns"] != declared["columns"]:
-            raise ValueError(f"{table.name} is stored with other columns: {held['columns']}")
+            raise WarehouseError(f"{table.name} is stored with other columns: {held['columns']}")
 
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Put rows, matched by column name, into files that aren't part of the table yet."""
@@ -161,7 +168,8 @@ class Load(Snapshot):
         """Drop the rows that agree with some row of `keys` in all of its columns."""
         held = self._retire_files(table, keys)
         if held is not None:
-            self.append(table, held.join(keys, keys.columns, "left_anti"))
+            kept = skew_join(held, keys, keys.columns, "left_anti", salt_by=held.columns)
+            self.append(table, kept)
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -176,21 +184,29 @@ class Load(Snapshot):
             self.append(table, combine(rows))
             return
         with cached(rows):
-            held = self._retire_files(table, rows.select(*table.scope, *table.key))
+            held = self._retire_files(table, rows.select(*table.identity))
             self.append(table, combine(rows if held is None else held.unionByName(rows)))
 
     def upsert(self, table: Table, rows: DataFrame, totals: Mapping[str, Column]) -> None:
         """Keep one row per key, its other columns aggregated over the stored and the new rows."""
         aggregates = [total.alias(name) for name, total in totals.items()]
-        self.merge(table, rows, lambda both: both.groupBy(*table.scope, *table.key).agg(*aggregates))
+        self.merge(table, rows, lambda both: both.groupBy(*table.identity).agg(*aggregates))
 
     def _retire_files(self, table: Table, keys: DataFrame) -> DataFrame | None:
-        """Take the files that hold any of the keys out of the table, and return all their rows."""
+        """Take the files that hold any of the keys out of the table, and return all their rows.
+
+        Keys are compared by hash, which keeps the join narrow. A false match costs one more file.
+        """
         if self.is_unwritten(table):
             return None
         stored = self.read(table)
-        hits = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "semi")
-        files = [row.file_path.split("/") for row in hits.select("file_path").distinct().collect()]
+        typed = (F.col(name).cast(table.columns[name]) for name in keys.columns)
+        key_hash = F.xxhash64(*typed).alias("key_hash")
+        homes = stored.select(key_hash, "_metadata.file_path")
+        if not table.key or set(keys.columns) != set(table.identity):
+            homes = homes.distinct()
+        hits = homes.join(keys.select(key_hash), "key_hash", "left_semi").select("file_path")
+        files = [row.file_path.split("/") for row in hits.distinct().collect()]
         if not files:
             return None
         parts = self._parts(table)
@@ -198,7 +214,7 @@ class Load(Snapshot):
         for *_, folder, name in files:
             by_folder[folder]["retired"].append(name)
         parts[:] = [part for part in parts if len(part["retired"]) < part["n_files"]]
-        return stored.where(F.col("_metadata.file_name").isin([name for *_, name in files]))
+        return stored.where(_lies_in([name for *_, name in files]))
 
 
 class Store:

@@ -20,6 +20,11 @@ class Table:
     required: tuple[str, ...] = ()
     scope: tuple[str, ...] = ()
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that single out a row of the whole table, if it has a key."""
+        return [*self.scope, *self.key]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"`{name}` {dtype}" for name, dtype in self.columns.items())

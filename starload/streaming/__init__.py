@@ -1,4 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Exports may be late by any amount, so none of the jobs has a watermark and no row ever expires.
+Rows may be late by any amount, so there are no watermarks and nothing a job has seen can expire.
+State that only grows is kept in the store's Parquet tables instead of Spark's state store. There
+it needs no room on the executors, is committed together with the output, and is joined with the
+same protection against hot keys as in a batch job.
 """

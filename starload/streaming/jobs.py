@@ -1,17 +1,21 @@
 """The streaming jobs. Each returns its running query; see `start_loading` for `interval`."""
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.loads.archives import FEED_STAR, absorb_archives
 from starload.manifest import MANIFEST, Manifest
 from starload.operators.columns import drop_null_rows
+from starload.operators.skew import skew_join
 from starload.plans.facts import attendance, with_place_and_date_keys
 from starload.plans.schema import ATTENDANCE, GRAIN, MEASURE
+from starload.session import run_concurrently
 from starload.sources.pages import EXPORT_LINK_SUFFIX, offered_exports
+from starload.storage.scratch import materialize
 from starload.storage.store import Load, Snapshot, Store
 from starload.storage.table import Table
 from starload.streaming.sink import start_loading
@@ -19,23 +23,40 @@ from starload.streaming.sink import start_loading
 _FETCH = "struct<fetched_at:timestamp_ntz,page_id:bigint>"
 
 LIVE_ATTENDANCE = replace(ATTENDANCE, key=GRAIN)
-MATCHED_RESULTS = Table(
-    "matched_results",
+SEEN_RESULTS = Table(
+    "seen_results",
     {
         "row_id": "bigint",
-        "competition_row_id": "bigint",
         "competition_id": "string",
         "event_id": "string",
         "person_country_id": "string",
+    },
+)
+SEEN_COMPETITIONS = Table(
+    "seen_competitions",
+    {
+        "competition_row_id": "bigint",
+        "competition_id": "string",
         "Localization_id": "string",
         "Time_id": "string",
     },
 )
+MATCHED_RESULTS = Table(
+    "matched_results",
+    {
+        "row_id": "bigint",
+        "competition_row_id": "bigint",
+        **SEEN_RESULTS.columns,
+        **SEEN_COMPETITIONS.columns,
+    },
+)
 OFFERED_VERSIONS = Table(
     "offered_versions",
     {"feed": "string", "version": "string", "n_pages": "bigint", "first": _FETCH, "last": _FETCH},
     key=("feed", "version"),
 )
+# A row with a puzzle stands for an entry, and a row without one for the person.
+SIGHTINGS = Table("sightings", dict.fromkeys(("competition_id", "person_id", "puzzle"), "string"))
 HEAD_COUNTS = Table(
     "head_counts",
     {"competition_id": "string", "n_persons": "bigint", "n_entries": "bigint"},
@@ -69,42 +90,41 @@ def keep_attendance_current(
     def apply(load: Load, batch: DataFrame) -> None:
         load.upsert(LIVE_ATTENDANCE, attendance(batch, competitions), {MEASURE: F.sum(MEASURE)})
 
-    return start_loading(results, store, "attendance", apply, interval)
+    # A batch can't prune the stream's columns, so that is done beforehand.
+    counted = results.select("competition_id", "event_id", "person_country_id")
+    return start_loading(counted, store, "attendance", apply, interval)
 
 
 def match_results_to_competitions(
-    store: Store,
-    results: DataFrame,
-    competitions: DataFrame,
-    *,
-    n_slices: int = 16,
-    interval: str | None = None,
+    store: Store, results: DataFrame, competitions: DataFrame, *, interval: str | None = None
 ) -> StreamingQuery:
     """Append each pair of a result and its competition to `MATCHED_RESULTS` once both are there.
 
-    Spark can't split a hot key in a stateful join, so each competition's results are dealt into
-    `n_slices` slices and the competition is sent to all of them. The number shapes the stored
-    state and must stay the same across restarts.
+    Matched results are kept too, because their competition's id may come again.
     """
-    details = results.selectExpr(
-        "competition_id",
-        f"int(pmod(xxhash64(row_id), {n_slices})) AS slice",
-        "row_id",
-        "event_id",
-        "person_country_id",
-    )
-    parents = with_place_and_date_keys(competitions).selectExpr(
-        "competition_id",
-        f"explode(sequence(0, {n_slices - 1})) AS slice",
-        "row_id AS competition_row_id",
-        "Localization_id",
-        "Time_id",
-    )
-    matches = details.join(parents, ["competition_id", "slice"])
-    return start_loading(
-        matches, store, "matches", lambda load, batch: load.append(MATCHED_RESULTS, batch), interval
+    keyed = with_place_and_date_keys(competitions).withColumnRenamed("row_id", "competition_row_id")
+    arrivals = SEEN_RESULTS.conform(results).unionByName(
+        SEEN_COMPETITIONS.conform(keyed), allowMissingColumns=True
     )
 
+    def pairs(details: DataFrame, parents: DataFrame) -> DataFrame:
+        return skew_join(details, parents, ["competition_id"], salt_by=["row_id"])
+
+    def apply(load: Load, batch: DataFrame) -> None:
+        earlier_results = load.read(SEEN_RESULTS)
+        new_results, new_competitions = run_concurrently(
+            load.spark,
+            partial(load.append, SEEN_RESULTS, batch.where("row_id IS NOT NULL")),
+            partial(load.append, SEEN_COMPETITIONS, batch.where("row_id IS NULL")),
+        )
+        matches = pairs(new_results, load.read(SEEN_COMPETITIONS))
+        if not new_competitions.isEmpty():
+            matches = matches.union(pairs(earlier_results, new_competitions))
+        load.append(MATCHED_RESULTS, matches)
+
+    identified = arrivals.where("competition_id IS NOT NULL")
+    return start_loading(identified, store, "matches", apply, interval)
+
 
 def watch_versions(
     store: Store,
@@ -127,35 +147,48 @@ def watch_versions(
 
 def versions_seen(snapshot: Snapshot) -> DataFrame:
     """Return the watched versions; is_current marks that of each feed's last offering page."""
-    return snapshot.read(OFFERED_VERSIONS).select(
+    versions = snapshot.read(OFFERED_VERSIONS)
+    current = versions.groupBy("feed").agg(F.expr("max(last) AS last"), F.expr("true AS is_last"))
+    return versions.join(current, ["feed", "last"], "left").selectExpr(
         "feed",
         "version",
         "n_pages",
-        F.col("first.page_id").alias("first_page_id"),
-        F.col("last.page_id").alias("last_page_id"),
-        (F.col("last") == F.max("last").over(Window.partitionBy("feed"))).alias("is_current"),
+        "first.page_id AS first_page_id",
+        "last.page_id AS last_page_id",
+        "is_last IS NOT NULL AS is_current",
     )
 
 
+def _unseen(load: Load, sightings: DataFrame) -> DataFrame:
+    if load.is_unwritten(SIGHTINGS):
+        return sightings
+    # A batch touches few competitions, and only their history needs to be shuffled.
+    sightings = materialize(sightings)
+    touched = materialize(sightings.select("competition_id").distinct())
+    known = load.read(SIGHTINGS)
+    known = skew_join(known, touched, ["competition_id"], "left_semi", salt_by=["person_id"])
+    same = [sightings[name].eqNullSafe(known[name]) for name in SIGHTINGS.columns]
+    return sightings.join(known, same, "left_anti")
+
+
 def keep_head_counts_current(
     store: Store, results: DataFrame, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each competition's distinct competitors and puzzle entries in `HEAD_COUNTS`.
 
-    A result is a sighting of an entry, and one of the person, marked by a null puzzle. The state
-    has one small key per sighting, so a large competition spreads over all partitions. Only first
-    sightings come through, and those can simply be added up.
+    A result is a sighting of an entry and of a person. Sightings that `SIGHTINGS` doesn't have yet
+    can simply be added to the counts.
     """
-    first_sightings = (
-        drop_null_rows(results, ["competition_id", "person_id"])
-        .selectExpr("competition_id", "person_id", "explode(array(NULL, event_id)) AS puzzle")
-        .dropDuplicates()
-    )
+    named = drop_null_rows(results, ["competition_id", "person_id"])
 
     def apply(load: Load, batch: DataFrame) -> None:
-        gains = batch.groupBy("competition_id").agg(
+        puzzles = "explode(array(NULL, event_id)) AS puzzle"
+        sightings = batch.selectExpr("competition_id", "person_id", puzzles).distinct()
+        first_sightings = load.append(SIGHTINGS, _unseen(load, sightings))
+        gains = first_sightings.groupBy("competition_id").agg(
             F.expr("count_if(puzzle IS NULL) AS n_persons"), F.expr("count(puzzle) AS n_entries")
         )
         load.upsert(HEAD_COUNTS, gains, {name: F.sum(name) for name in ("n_persons", "n_entries")})
 
-    return start_loading(first_sightings, store, "head_counts", apply, interval)
+    entries = named.select("competition_id", "person_id", "event_id")
+    return start_loading(entries, store, "head_counts", apply, interval)

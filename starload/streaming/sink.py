@@ -1,60 +1,38 @@
 """Writing a stream to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.storage.scratch import scratch_scope
 from starload.storage.store import Load, Store
 
-# State that never expires outgrows the heap, where Spark keeps it by default.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the length of the block."""
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
-
 
 def start_loading(
     stream: DataFrame,
     store: Store,
     name: str,
-    apply: Callable[[Load, DataFrame], object],
+    apply: Callable[[Load, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that makes each micro-batch one load, by calling `apply` on both.
+    """Start a query that makes each micro-batch of a stateless stream one load, through `apply`.
 
     It handles what has arrived and ends, or with an `interval` such as '5 minutes' keeps running.
     Spark replays a batch if it stops before noting its end. The batch number is committed together
     with the rows, so a replay is recognised. The query's checkpoint lies inside the store.
     """
+    batch_store = None
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        with Store(batch.sparkSession, store.location).begin() as load:
-            if load.has_reached(name, batch_id):
-                # The stream's state is saved only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-            else:
+        # Batches belong to the query's own copy of the session.
+        nonlocal batch_store
+        batch_store = batch_store or Store(batch.sparkSession, store.location)
+        with scratch_scope(batch.sparkSession), batch_store.begin() as load:
+            if not load.has_reached(name, batch_id):
                 apply(load, batch)
                 load.advance(name, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(load_batch).trigger(**trigger)
-    with _with_defaults(stream.sparkSession, _STATE_DEFAULTS):
-        return writer.option("checkpointLocation", f"{store.location}/_streams/{name}").start()
+    return writer.option("checkpointLocation", f"{store.location}/_streams/{name}").start()

@@ -31,7 +31,9 @@ def members_of(payload):
     """Return the lines of each member by name, or None if the archive is damaged."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(payload))
-        return {entry.filename: lines_of(archive.read(entry).decode()) for entry in archive.infolist()}
+        return {
+            entry.filename: lines_of(archive.read(entry).decode()) for entry in archive.infolist()
+        }
     except (zipfile.BadZipFile, UnicodeDecodeError):
         return None
 
@@ -50,7 +52,9 @@ def records_of(lines, table):
     if not set(table.headers) <= set(header):
         return None
     padded = (row + [""] * len(header) for row in rows)
-    return [tuple(_typed(row[header.index(c.header)], c.dtype) for c in table.columns) for row in padded]
+    return [
+        tuple(_typed(row[header.index(c.header)], c.dtype) for c in table.columns) for row in padded
+    ]
 
 
 def export_of(payload):

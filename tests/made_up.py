@@ -42,9 +42,14 @@ CONTINENTS = [
     ("_Unnamed", None),
     (None, "Nowhere"),
 ]
-PUZZLES = [("012", "Orb"), ("12", "Gear"), ("cube", None), ("cube", "Cube"), (None, "Lost"), ("", "")]
+PUZZLES = [
+    ("012", "Orb"), ("12", "Gear"), ("cube", None), ("cube", "Cube"), (None, "Lost"), ("", "")
+]
 LOOKUP_FILES = [
-    ("demonyms.json", '{"Poland": "Pole",\n "USA": "American", "Poland": "Polish", "Greece": null}'),
+    (
+        "demonyms.json",
+        '{"Poland": "Pole",\n "USA": "American", "Poland": "Polish", "Greece": null}',
+    ),
     ("cut.json", '{"Poland": "Polish", "USA'),
     ("list.json", '[{"Poland": "Polish"}]'),
     ("two.json", '{"a": "b"} {"c": "d"}'),
@@ -214,15 +219,30 @@ def _feeds(rng):
             whole = zipped(members)
             for _ in range(rng.choice([1, 1, 2])):
                 payload = rng.choice([whole] * 8 + [whole[:-9], b"<html>Not found</html>"])
-                add("export_archives", feed, f"https://{feed}.example{paths[-1]}", some_time(), payload)
+                add(
+                    "export_archives",
+                    feed,
+                    f"https://{feed}.example{paths[-1]}",
+                    some_time(),
+                    payload,
+                )
         for _ in range(0 if number % 2 else 4):
-            offered = rng.choices([*paths * 3, "/never_landedZ.tsv.zip"], k=rng.choice([0, 1, 2, 2, 2]))
+            offered = rng.choices(
+                [*paths * 3, "/never_landedZ.tsv.zip"], k=rng.choice([0, 1, 2, 2, 2])
+            )
             html = _page(rng, offered) if rng.random() > 0.05 else None
             add("index_pages", feed, some_time(), f"https://{feed}.example", html)
         for _ in range(rng.choice([0, 6, 12])):
             version = rng.choice([None, "export0_2024Z", "export1_2024Z", "export9_2024Z"])
             table = rng.choice(["Results", "Results", "Competitions", "Persons", "results"])
-            add("load_history", rng.choice([feed] * 9 + ["closed"]), some_time(), version, table, rng.randrange(30))
+            add(
+                "load_history",
+                rng.choice([feed] * 9 + ["closed"]),
+                some_time(),
+                version,
+                table,
+                rng.randrange(30),
+            )
     tables["load_history"] += tables["load_history"][:10]
     return tables
 

@@ -58,7 +58,12 @@ WAREHOUSE = {
     ],
     "Localization": [
         ("łódź_poland", "Łódź", "Poland", "Europe"),
-        ("st_louis_missouri_united_states", "St. Louis, Missouri", "United States", "North America"),
+        (
+            "st_louis_missouri_united_states",
+            "St. Louis, Missouri",
+            "United States",
+            "North America",
+        ),
         ("são_paulo_brazil", "São Paulo", "Brazil", "South America"),
     ],
     "Nationality": [
@@ -96,4 +101,6 @@ def demonyms(spark):
 def export(spark, export_numbers=None, **replaced):
     """Return the export, its rows stored in reverse so that only row_id can tell their order."""
     tables = parsed_rows(export_numbers, **replaced)
-    return Export(*(frame(spark, rows[::-1], name) for name, rows in tables.items()), demonyms(spark))
+    return Export(
+        *(frame(spark, rows[::-1], name) for name, rows in tables.items()), demonyms(spark)
+    )

@@ -56,7 +56,9 @@ def test_the_stream_of_archives_accounts_for_all_of_them(spark, data_dir, landed
         loaded = None, None, 0, 0
         if row := latest_usable(landed).get(feed):
             facts = brute_force.facts_of(row["export"])
-            loaded = row["archive_id"], brute_force.version_of(row["url"]), len(facts), facts.total()
+            loaded = row[
+                "archive_id"
+            ], brute_force.version_of(row["url"]), len(facts), facts.total()
         expected.append((feed, len(exports), exports.count(None), *loaded))
     assert bag(stream_refresh(spark, data_dir)) == bag(expected)
 
@@ -87,7 +89,9 @@ def test_refreshing_reports_on_every_feed(spark, data_dir, landed):
     for feed, page in latest("index_pages", "fetched_at", "page_id").items():
         url, version = offers.get(page["page_id"], (None, None))
         stored = history.get(feed, {}).get("used_version")
-        expected.append((feed, version, *refresh_outcome(version, stored, by_address.get((feed, url)))))
+        expected.append(
+            (feed, version, *refresh_outcome(version, stored, by_address.get((feed, url))))
+        )
     assert bag(queries.export_refresh(spark, data_dir)) == bag(expected)
 
 
@@ -102,7 +106,9 @@ def test_a_new_version_replaces_its_own_feed_and_nothing_loads_twice(spark, stor
         payloads.append((number, feed, f"site/{version}.tsv.zip", day, payload))
 
     def refresh(n_pages):
-        inputs = frame(spark, pages[:n_pages], "index_pages"), frame(spark, payloads, "export_archives")
+        inputs = frame(spark, pages[:n_pages], "index_pages"), frame(
+            spark, payloads, "export_archives"
+        )
         report = refresh_feeds(store, *inputs, small_export.demonyms(spark))
         return sorted(report.select("feed", "status", "participants").collect())
 
@@ -110,7 +116,9 @@ def test_a_new_version_replaces_its_own_feed_and_nothing_loads_twice(spark, stor
     assert refresh(3) == [("a", "loaded", 6), ("b", "up_to_date", 0)]
     assert refresh(3) == [("a", "up_to_date", 0), ("b", "up_to_date", 0)]
     for table in archives.FEED_STAR:
-        expected = [(*origin, *row) for origin in (("a", 2), ("b", 1)) for row in WAREHOUSE[table.name]]
+        expected = [
+            (*origin, *row) for origin in (("a", 2), ("b", 1)) for row in WAREHOUSE[table.name]
+        ]
         assert bag(store.read(table)) == bag(expected)
     line_counts = bag(state.stored_line_counts(store.read(state.LOAD_STATE)))
     assert len(line_counts) == 12 and ("a", "Competitions", 7) in line_counts

@@ -3,8 +3,9 @@ import json
 import pytest
 
 from starload.cli import main
+from starload.errors import SettingsError
 from starload.plans.schema import STAR
-from starload.settings import Settings, SettingsError
+from starload.settings import Settings
 from tests import small_export
 from tests.helpers import bag
 from tests.made_up import export_members, write_tables, zipped
@@ -73,10 +74,52 @@ def test_archives_are_loaded_from_a_folder_per_feed(spark, run, tmp_path):
         (tmp_path / "zips" / feed).mkdir(parents=True)
         (tmp_path / "zips" / feed / "v7.tsv.zip").write_bytes(zipped(export_members(**RECORDS)))
     assert run("load-archives", "--output", tmp_path / "summary", source=tmp_path / "zips") == 0
-    summary = spark.read.parquet(str(tmp_path / "summary")).select("feed", "version", "participants")
+    summary = spark.read.parquet(str(tmp_path / "summary")).select(
+        "feed", "version", "participants"
+    )
     assert sorted(summary.collect()) == [("north", "v7", 6), ("south", "v7", 6)]
 
 
+def test_unpacked_exports_are_synced_from_a_folder_per_export(spark, run, tmp_path):
+    for export_no, n_results in ((9, 2), (10, 7)):
+        folder = tmp_path / "feeds" / "north" / str(export_no)
+        folder.mkdir(parents=True)
+        for name, text in export_members(**RECORDS | {"results": RECORDS["results"][:n_results]}):
+            (folder / name).write_text(text, encoding="utf-8")
+    assert run("sync", "--output", tmp_path / "log", source=tmp_path / "feeds") == 0
+    log = spark.read.parquet(str(tmp_path / "log")).collect()
+    assert sorted(log) == [("north", 9, "initial", 1, 2), ("north", 10, "append", 4, 6)]
+
+
+def test_exports_are_fetched_until_they_land_whole_and_then_loaded(spark, run, tmp_path):
+    site = tmp_path / "site"
+    site.mkdir()
+    pages = {"good": "<a href=/1Z.tsv.zip>", "gone": "<a href=/2Z.tsv.zip>", "bare": "<p>Soon"}
+    for name, html in pages.items():
+        (site / name).write_text(html)
+    feeds = (
+        f'feeds.{name} = {{ base_url = "{site.as_uri()}", page_path = "/{name}" }}'
+        for name in [*pages, "down"]
+    )
+    (tmp_path / "feeds.toml").write_text("\n".join(feeds))
+
+    def statuses(command, attempt):
+        report = tmp_path / f"report{attempt}"
+        options = "--settings", tmp_path / "feeds.toml", "--output", report
+        assert run(command, *options, source=tmp_path / "landing") == 0
+        return dict(spark.read.parquet(str(report)).select("feed", "status").collect())
+
+    # The first download is cut short on purpose.
+    whole = zipped(export_members(**RECORDS))
+    others = {"gone": "failed", "bare": "no_link", "down": "no_page"}
+    attempts = [(whole[:-9], "landed"), (whole, "landed"), (whole, "landed_before")]
+    for attempt, (payload, status) in enumerate(attempts):
+        (site / "1Z.tsv.zip").write_bytes(payload)
+        assert statuses("fetch", attempt) == {"good": status, **others}
+    others = {"gone": "not_landed", "bare": "no_link", "down": "no_link"}
+    assert statuses("refresh", len(attempts)) == {"good": "loaded", **others}
+
+
 @pytest.mark.parametrize(
     "arguments, shown",
     [

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starload.errors import WarehouseError
 from starload.loads import full, incremental, merges
 from starload.plans.facts import attendance_by_export
 from starload.plans.schema import COMPETITIONS, GRAIN, MEASURE, PUZZLE, STAR
@@ -25,7 +26,9 @@ def test_a_full_load_stores_the_star_and_its_source_counts_once(spark, store):
     assert not full.load_in_full(store, export, "v1")
     assert_holds(store, WAREHOUSE)
     counts = store.read(full.SOURCE_COUNTS).select("source_table", "n_rows")
-    sizes = {"Competitions": 6, "Events": 3, "Countries": 5, "Continents": 4, "Results": 7, "Persons": 1}
+    sizes = {
+        "Competitions": 6, "Events": 3, "Countries": 5, "Continents": 4, "Results": 7, "Persons": 1
+    }
     assert bag(counts) == bag(sizes.items())
 
 
@@ -34,13 +37,17 @@ def test_a_rejected_table_does_not_stop_the_others_and_a_reload_replaces_all(spa
     full.load_in_full(store, repeated, "v1")
     assert_holds(store, WAREHOUSE | {PUZZLE.name: []})
     assert ("Puzzle", 4, "rejected", 0, None) in bag(full.latest_load_summary(store.snapshot()))
-    full.load_in_full(store, small_export.export(spark), "v2", replace=True)
+    full.load_in_full(store, small_export.export(spark), "v2", mode="replace")
     assert_holds(store, WAREHOUSE)
 
 
-def test_stored_keys_reject_a_table_whole(spark, store):
-    full.load_in_full(store, small_export.export(spark, competitions=RECORDS["competitions"][:1]), "v1")
-    full.load_in_full(store, small_export.export(spark), "v2")
+def test_appending_must_be_asked_for_and_stored_keys_reject_a_table_whole(spark, store):
+    full.load_in_full(
+        store, small_export.export(spark, competitions=RECORDS["competitions"][:1]), "v1"
+    )
+    with pytest.raises(WarehouseError, match="v1 is loaded"):
+        full.load_in_full(store, small_export.export(spark), "v2")
+    full.load_in_full(store, small_export.export(spark), "v2", mode="append")
     assert store.read(COMPETITIONS).collect() == WAREHOUSE[COMPETITIONS.name][:1]
     report = store.read(full.EXPORT_REPORT).where("version = 'v2' AND table_name = 'Competitions'")
     assert report.select("status", "n_rows", "stored_key_rows").collect() == [("rejected", 5, 1)]
@@ -76,7 +83,9 @@ def test_an_export_that_was_missed_is_covered_by_the_next(spark, store):
 def test_merged_places_keep_their_first_spelling_however_often_offered(spark, store):
     source = small_export.export(spark, {"competitions": [1, 2, 1, 2, 2, 2]})
     for export_no in (1, 2, 2, 1):
-        merges.merge_places(store, source.competitions, source.countries, source.continents, export_no)
+        merges.merge_places(
+            store, source.competitions, source.countries, source.continents, export_no
+        )
     places = store.read(merges.MERGED_LOCALIZATION).select("City", "export_no")
     assert bag(places) == bag([("Łódź", 1), ("St Louis Missouri", 1), ("São Paulo", 2)])
 

@@ -44,7 +44,8 @@ def test_tails_add_up_to_a_full_load_and_a_shrunk_file_is_only_reported(spark, s
     start = RECORDS | {"results": RECORDS["results"][:2]}
     files = exports(spark, start, RECORDS, start)
     appended = [
-        tails.load_tails(store, files.where(f"export_no <= {newest}")).count() for newest in (1, 2, 2, 3)
+        tails.load_tails(store, files.where(f"export_no <= {newest}")).count()
+        for newest in (1, 2, 2, 3)
     ]
     assert appended == [1, 4, 0, 0]
     assert bag(summed_facts(store).drop("feed")) == bag(WAREHOUSE["Attendance"])
@@ -80,7 +81,9 @@ def test_upserts_continue_from_the_stored_competitions(store, odd_dir, deliverie
     ids = [(file_id, competition) for file_id, _, competition, *_ in stated(odd_dir, "tsv_scan")]
     known = [entry for entry in ids if entry[1] is not None]
     skipped = dict(store.read(competitions.SKIPPED_LISTINGS).groupBy("reason").count().collect())
-    assert skipped == {"null_id": len(ids) - len(known), "repeated_id": len(known) - len(set(known))}
+    assert skipped == {
+        "null_id": len(ids) - len(known), "repeated_id": len(known) - len(set(known))
+    }
 
 
 def test_the_gate_continues_from_the_stored_batches(store, odd_dir, deliveries):
@@ -92,7 +95,9 @@ def test_the_gate_continues_from_the_stored_batches(store, odd_dir, deliveries):
     assert bag(stored) == bag(row[:3] for row in expected if row[-1] and row[2])
     rules = {"required_value": 3, "repeated_key": 4, "stored_key": 5}
     violations = dict(store.read(gate.VIOLATIONS).groupBy("rule").count().collect())
-    assert violations == {rule: sum(row[index] for row in expected) for rule, index in rules.items()}
+    assert violations == {
+        rule: sum(row[index] for row in expected) for rule, index in rules.items()
+    }
 
 
 def test_keys_of_a_rejected_batch_stay_free_along_a_chain(spark, store):
@@ -108,6 +113,8 @@ def test_recording_the_same_line_counts_again_adds_no_entries(spark, store, odd_
     moves = []
     for _ in range(2):
         state.adopt_history(store, history)
-        moves.append(state.advance_line_counts(store, deliveries[-1]).where("action != 'kept'").count())
+        moves.append(
+            state.advance_line_counts(store, deliveries[-1]).where("action != 'kept'").count()
+        )
     assert moves[0] and not moves[1]
     assert store.read(state.LOAD_STATE).count() == history.distinct().count() + moves[0]

@@ -31,7 +31,9 @@ def test_slug_agrees_with_python_on_the_common_scripts(spark):
 
 def test_place_key_lowers_by_unicode_rules(spark):
     cities = [*CITIES, "ΑΓΙΟΣ-ΝΙΚΟΛΑΟΣ", "STRAẞE"]
-    found = evaluate(spark, keys.place_key, [*cities, None, "x"], ["A B"] * len(cities) + ["x", None])
+    found = evaluate(
+        spark, keys.place_key, [*cities, None, "x"], ["A B"] * len(cities) + ["x", None]
+    )
     assert found == [brute_force.place_key(city, "A B") for city in cities] + [None, None]
     assert {"izmir_a_b", "οδος_a_b"} <= set(found)
 
@@ -149,4 +151,6 @@ def test_huge_and_broken_pages_do_not_fail(spark):
         '<a href="/open',
         None,
     ]
-    assert evaluate(spark, html.link_targets, pages) == [["/far"], ["/after"], ["/before"], [], None]
+    assert evaluate(spark, html.link_targets, pages) == [
+        ["/far"], ["/after"], ["/before"], [], None
+    ]

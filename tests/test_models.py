@@ -1,5 +1,7 @@
 """The models are judged on held-out data, and mustn't see what they are asked to predict."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -82,9 +84,8 @@ def test_likely_returners_are_ranked_above_the_others(spark, large_dir):
 
 def test_return_probabilities_ignore_what_came_after_the_debut(spark, sample_dir):
     results, competitions = read_tables(spark, sample_dir, "results", "competitions")
-    _, later = run_sql(
-        sample_dir, f"SELECT row_id {RECENT_NEWCOMERS} AND start_date > debut AND start_date < latest"
-    )
+    is_later = "start_date > debut AND start_date < latest"
+    _, later = run_sql(sample_dir, f"SELECT row_id {RECENT_NEWCOMERS} AND {is_later}")
     censored = results.join(frame(spark, later, "row_id bigint"), "row_id", "left_anti")
     full, blind = (predict_returns(rows, competitions) for rows in (results, censored))
     assert bag(full.drop("probability")) != bag(blind.drop("probability"))
@@ -100,6 +101,11 @@ def test_return_probabilities_with_little_or_nothing_to_learn_from(spark, visits
     assert scored.drop("debut_date").collect() == [("b", True, probability)]
 
 
+def test_dates_before_the_calendar_reform_are_plain_gregorian_dates(spark):
+    scored = predict_returns(*small_history(spark, [1, 1499, 1500], ["a", "b", "b"]))
+    assert scored.collect() == [("b", date(1499, 1, 1), True, 0.0)]
+
+
 def segment_fit(spark, data_dir):
     """Check the segments against the profiles, and return the share of spread that they leave."""
     results = pd.read_parquet(f"{data_dir}/results.parquet", columns=["person_id", "event_id"])
@@ -113,7 +119,8 @@ def segment_fit(spark, data_dir):
     centres = np.array([profiles[segments == segment].mean(axis=0) for segment in range(4)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() > 0.97
-    return ((profiles - centres[segments]) ** 2).sum() / ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    spread = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    return ((profiles - centres[segments]) ** 2).sum() / spread
 
 
 def test_segments_are_tight(spark, large_dir, odd_dir):

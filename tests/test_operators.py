@@ -21,13 +21,17 @@ def test_columns_can_swap_names_and_absent_ones_are_null(spark):
 
 
 def test_nan_counts_as_null_but_empty_text_does_not(spark):
-    rows = frame(spark, [("", 1.0), (None, 1.0), ("a", float("nan")), ("b", None)], "t string, x double")
+    rows = frame(
+        spark, [("", 1.0), (None, 1.0), ("a", float("nan")), ("b", None)], "t string, x double"
+    )
     assert columns.drop_null_rows(rows).collect() == [("", 1.0)]
     assert columns.drop_null_rows(rows, ["t"]).count() == 3
 
 
 def test_first_and_last_rows_are_kept_whole(spark):
-    rows = frame(spark, [(None, 2, "late"), (None, 1, None), ("k", 3, "x")], "k string, n int, v string")
+    rows = frame(
+        spark, [(None, 2, "late"), (None, 1, None), ("k", 3, "x")], "k string, n int, v string"
+    )
     assert bag(grouping.keep_first(rows, ["k"], ["n"])) == bag([(None, 1, None), ("k", 3, "x")])
     assert bag(grouping.keep_last(rows, ["k"], ["n"])) == bag([(None, 2, "late"), ("k", 3, "x")])
 
@@ -37,12 +41,16 @@ def test_null_keys_match_only_on_request(spark):
     parent = frame(spark, [(None, 0), ("a", 1), ("a", 2)], "k string, v int")
     others = [("a", 1), ("a", 2), ("A", None)]
     assert bag(lookups.lookup_join(rows, parent, ["k"])) == bag([(None, None), *others])
-    assert bag(lookups.lookup_join(rows, parent, ["k"], null_safe=True)) == bag([(None, 0), *others])
+    assert bag(lookups.lookup_join(rows, parent, ["k"], null_safe=True)) == bag(
+        [(None, 0), *others]
+    )
 
 
 def test_each_part_of_a_batch_gets_its_own_verdict(spark):
     schema = "feed string, id string, city string"
-    table = Table("t", {"id": "string", "city": "string"}, ("id",), ("city",)).scoped({"feed": "string"})
+    table = Table(
+        "t", {"id": "string", "city": "string"}, ("id",), ("city",)
+    ).scoped({"feed": "string"})
     rows = [
         ("good", "1", "x"),
         ("good", "1 ", "x"),
@@ -74,7 +82,9 @@ def skewed_sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(skewed_sides, no_broadcasts, how):
     left, right = skewed_sides
-    assert bag(skew_join(left, right, ["k"], how, salt_by=["id"])) == bag(left.join(right, "k", how))
+    assert bag(skew_join(left, right, ["k"], how, salt_by=["id"])) == bag(
+        left.join(right, "k", how)
+    )
 
 
 def test_salted_join_splits_hot_keys_and_no_others(skewed_sides, no_broadcasts, many_tasks):
@@ -146,14 +156,18 @@ def test_typo_links_connect_what_all_pairs_would(spark):
     rng = random.Random(7)
     words = {"".join(rng.choices("ab🎲$", k=rng.randint(3, 8))) for _ in range(250)}
     words |= {"", "a", "x" * 3000, "x" * 1500 + "y" + "x" * 1500, "x" * 2998}
-    texts = list(enumerate((word, rng.choice("PPQ") if "x" not in word else "P") for word in sorted(words)))
+    texts = list(
+        enumerate((word, rng.choice("PPQ") if "x" not in word else "P") for word in sorted(words))
+    )
     pairs = {
         (one, other)
         for (one, (a, area)), (other, (b, other_area)) in combinations(texts, 2)
         if area == other_area and abs(len(a) - len(b)) < 2 and brute_force.one_edit_apart(a, b)
     }
     rows = frame(spark, [(node, *text) for node, text in texts], "id int, word string, zone string")
-    links = {tuple(sorted(link)) for link in typos.one_edit_links(rows, "id", "word", "zone").collect()}
+    links = {
+        tuple(sorted(link)) for link in typos.one_edit_links(rows, "id", "word", "zone").collect()
+    }
     assert links <= pairs
     nodes = range(len(texts))
     assert brute_force.components(nodes, links) == brute_force.components(nodes, pairs)

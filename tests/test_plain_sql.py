@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starload import plain_sql
@@ -9,28 +11,44 @@ from tests.helpers import bag, run_sql
 QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & plain_sql.statement_files().keys())
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
-def assert_as_stated(spark, data_dir, name):
-    columns, rows = run_sql(data_dir, plain_sql.statement(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert bag(result) == bag(rows)
-    return rows
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def data(request, spark):
+    """The name of a data set. The odd rows take the paths that joins take on large data."""
+    if request.param == "odd_dir":
+        spark.conf.set(BROADCAST_LIMIT, "-1")
+    yield request.param
+    spark.conf.unset(BROADCAST_LIMIT)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert assert_as_stated(spark, sample_dir, name)
+
+@pytest.fixture(scope="module")
+def running(request, spark, data):
+    """Run the selected queries a few at a time: on small data, one alone is mostly waiting."""
+    data_dir = request.getfixturevalue(data)
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, bag(result)
+
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "running" in item.fixturenames and item.callspec.params["data"] == data
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, no_broadcasts, name):
-    assert assert_as_stated(spark, odd_dir, name)
+def test_query_equals_its_statement(request, data, running, name):
+    columns, rows = run_sql(request.getfixturevalue(data), plain_sql.statement(name))
+    assert rows or data == "empty_dir"
+    assert running[name].result() == (columns, bag(rows))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        assert_as_stated(spark, empty_dir, name)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
+def test_other_queries_give_nothing_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -46,7 +46,8 @@ def test_places_are_ranked_by_the_moves_between_them(spark, data_dir):
     scores = brute_force.page_rank({visit[-1] for visit in visits}, moves)
     arrivals = Counter(place for _, place in moves.elements())
     assert sorted(queries.host_place_rank(spark, data_dir).collect()) == [
-        (place, arrivals[place], pytest.approx(scores[place], rel=1e-10)) for place in sorted(scores)
+        (place, arrivals[place], pytest.approx(scores[place], rel=1e-10))
+        for place in sorted(scores)
     ]
 
 

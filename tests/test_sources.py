@@ -2,10 +2,10 @@ import json
 
 import pytest
 
+from starload.errors import MissingColumnsError
 from starload.loads import staging
 from starload.manifest import MANIFEST
 from starload.sources import archives, files, lookups, pages, text
-from starload.sources.tables import MissingColumnsError
 from tests import brute_force
 from tests.helpers import bag, frame
 from tests.made_up import BOM, export_members, tsv, zipped
@@ -52,7 +52,9 @@ def test_fields_are_found_by_header_and_typed_strictly(spark):
 @pytest.mark.parametrize("stored_lines", [0, 1, 3, 1001, 1002, 2501, 9999])
 def test_a_file_of_many_blocks_is_read_from_any_line(spark, stored_lines):
     rows = file_rows(spark, tsv(PERSONS.headers, many_persons(2500)))
-    records = files.read_records(rows.selectExpr("*", f"{stored_lines} AS n"), PERSONS, after_line="n")
+    records = files.read_records(
+        rows.selectExpr("*", f"{stored_lines} AS n"), PERSONS, after_line="n"
+    )
     expected = [(number, number + 1, number) for number in range(max(stored_lines, 1), 2501)]
     assert sorted(records.select("ordinal", "line_no", "subid").collect()) == expected
 
@@ -85,7 +87,9 @@ def test_damaged_archives_give_a_reason_and_no_lines(spark, store):
         b"",
     ]
     lines = staging.expand_archives(store, archive_rows(spark, *payloads))
-    expected = [(0, "d/a", number, line) for number, line in enumerate([BOM + "1", "", "2", "3"], 1)]
+    expected = [
+        (0, "d/a", number, line) for number, line in enumerate([BOM + "1", "", "2", "3"], 1)
+    ]
     assert sorted(lines.collect()) == expected
     damage = dict(store.read(staging.UNREADABLE_ARCHIVES).select("archive_id", "damage").collect())
     assert damage.keys() == {1, 2, 3, 4}
@@ -105,7 +109,9 @@ def test_a_member_of_many_blocks_keeps_its_header_and_line_numbers(spark):
 def test_the_catalog_says_what_an_archive_lacks(spark):
     whole = export_members(persons=many_persons(3))
     flawed = [*whole[1:-1], (PERSONS.file_name, "id\tgender")]
-    catalog = archives.catalog_archives(archive_rows(spark, zipped(whole), zipped(flawed)), MANIFEST)
+    catalog = archives.catalog_archives(
+        archive_rows(spark, zipped(whole), zipped(flawed)), MANIFEST
+    )
     usable, unusable = catalog.orderBy("archive_id").collect()
     assert (usable.version, usable.problem, usable.line_counts["Persons"]) == ("v1", None, 4)
     assert unusable.problem == (
@@ -135,6 +141,14 @@ def test_pieces_of_a_text_file_are_read_in_natural_order(spark, tmp_path, skippe
     assert sorted(records.collect()) == [(person[1], *person) for person in persons[skipped:]]
 
 
+def test_a_plain_scan_drops_the_header_but_not_its_look_alikes(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
+    persons = [PERSONS.headers, *many_persons(2000), PERSONS.headers]
+    (tmp_path / "persons").write_text(BOM + tsv(PERSONS.headers, persons), encoding="utf-8")
+    expected = many_persons(2000) + [("id", None, "countryId", "gender")] * 2
+    assert bag(text.scan_text_records(spark, str(tmp_path / "persons"), PERSONS)) == bag(expected)
+
+
 @pytest.mark.parametrize("content", ["", "id\tsubid\tgender\n"])
 def test_a_text_file_that_lacks_a_column_is_an_error(spark, tmp_path, content):
     (tmp_path / "persons").write_text(content)
@@ -145,7 +159,9 @@ def test_a_text_file_that_lacks_a_column_is_an_error(spark, tmp_path, content):
 def test_only_one_complete_json_object_gives_entries(spark):
     # All but the first body are broken on purpose.
     whole = json.dumps({"a": "é\n", "A": None}, indent=1)
-    broken = [whole[:-1], whole + "]", whole + ",{}", whole + ',{"end":""}]', "{'a':'b'}", "null", ""]
+    broken = [
+        whole[:-1], whole + "]", whole + ",{}", whole + ',{"end":""}]', "{'a':'b'}", "null", ""
+    ]
     rows = frame(spark, [(str(n), body) for n, body in enumerate([whole, *broken])], "lookup_files")
     assert bag(lookups.lookup_entries(rows)) == bag([("0", "a", "é\n"), ("0", "A", None)])
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starload.session import map_concurrently
 from starload.storage import scratch
 from starload.storage.database import Database, embedded_database
 from starload.storage.store import Store
@@ -98,6 +99,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(folder in Path(file.removeprefix("file:")).parents for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    def exists(rows):
+        return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (inside,) = map_concurrently(spark, scratch.materialize, [outside])
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
