@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starload.functions import ColumnOrName, as_column
-from starload.manifest import SourceTable
 
 # Field values that mean "no value", matched exactly.
 MISSING_VALUE_TOKENS = (
@@ -24,32 +23,25 @@ def _in_pattern(separator: str) -> str:
     return "\\" + separator if separator in "\\.$|()[]{}^?*+-&" else separator
 
 
-def unquote(field: Column) -> Column:
-    """Return the content of a field: without the quotes around it, and with doubled ones single."""
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    # LIKE alone would count the characters of every field.
-    return F.when(field.startswith('"') & field.like('"%"'), inside).otherwise(field)
+def split_fields(line: ColumnOrName, separator: str = "\t", limit: Column | int = -1) -> Column:
+    """Split a line into fields. A quoted field may hold separators and doubled quotes.
 
-
-def written_fields(line: ColumnOrName, separator: str, limit: Column | int = -1) -> Column:
-    """Split a line into fields that still have their quotes, stopping early where that is safe."""
+    With a `limit`, only the first `limit - 1` fields can be relied on.
+    """
     line, mark = as_column(line), _in_pattern(separator)
-    field = f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
-    carefully = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
-    return F.when(line.contains('"'), carefully).otherwise(F.split(line, F.lit(mark), limit))
-
-
-def split_fields(line: ColumnOrName, separator: str = "\t") -> Column:
-    """Split a line into fields. A quoted field may hold separators and doubled quotes."""
-    return F.transform(written_fields(line, separator), unquote)
-
-
-def header_positions(header: ColumnOrName, table: SourceTable) -> Column:
-    """Return where each wanted column first stands in a header line, from 0; -1 if it doesn't."""
-    names = split_fields(header, table.separator)
-    return F.transform(
-        F.lit(table.headers), lambda name: F.array_position(names, name).cast("int") - 1
-    )
+    # CR and LF never occur in a line, so they can serve as marks. Each field is first rewritten as
+    # "<content if quoted> CR <content if bare> LF", and then quotes before the CR are undoubled.
+    field = f'(?:"((?:[^"]++|"")*+)"|([^{mark}]*+)){mark}'
+    marked = F.regexp_replace(F.concat(line, F.lit(separator)), field, "$1\r$2\n")
+    unquoted = F.regexp_replace(marked, r'"(")|\r([^\n]*+)|\n\z', "$1$2")
+    bare_fields = F.split(line, F.lit(mark), limit)
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(bare_fields)
+
+
+def header_positions(header: ColumnOrName, wanted: ColumnOrName, separator: str) -> Column:
+    """Return where each `wanted` name first stands in a header line, from 0; -1 if it doesn't."""
+    names = split_fields(header, separator)
+    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
 
 def missing_headers(header: ColumnOrName, wanted: ColumnOrName, separator: str) -> Column:

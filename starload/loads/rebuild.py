@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from starload.changes.snapshots import after_latest, export_order
 from starload.loads.tails import ATTENDANCE_BY_FEED
 from starload.manifest import MANIFEST, Manifest, SourceTable
+from starload.operators.columns import quoted
 from starload.operators.grouping import keep_last
 from starload.operators.skew import skew_join
 from starload.plans.facts import count_competitions, count_results, pair_counts
 from starload.plans.schema import GRAIN, MEASURE
-from starload.session import map_concurrently
-from starload.sources.files import inspect_exports, read_records, with_bodies
+from starload.sources.files import inspect_exports, read_all_records, with_bodies
 from starload.storage.scratch import materialize
 from starload.storage.store import Store
 from starload.storage.table import Table
@@ -71,17 +71,21 @@ def _timeline(files: DataFrame, log: DataFrame, sources: dict[str, SourceTable])
     return last_logged.unionByName(pending, allowMissingColumns=True).withColumns(loaded)
 
 
-def _records(files: DataFrame, timeline: DataFrame, file: str, source: SourceTable) -> DataFrame:
-    """Read one file of each pending export, marking the records that should be loaded already."""
-    chosen = timeline.selectExpr(*_EXPORT, f"{file}_id AS file_id", f"{file}_loaded AS n_loaded")
-    # xxhash64 passes over nulls, so each value comes with a flag that fixes its place.
-    values = ", ".join(f"{name} IS NULL, {name}" for name in source.column_names)
-    return read_records(with_bodies(chosen, files), source).selectExpr(
-        *_EXPORT,
-        *source.column_names,
-        f"ordinal <= n_loaded AS {file}_old",
-        f"xxhash64(ordinal, {values}) AS record_hash",
-    )
+def _records(
+    files: DataFrame, timeline: DataFrame, sources: dict[str, SourceTable]
+) -> dict[str, DataFrame]:
+    """Read the pending exports' files. <file>_old marks records that should be loaded already."""
+    both = ", ".join(f"{file}_id, {file}_loaded" for file in sources)
+    chosen = timeline.selectExpr(*_EXPORT, f"stack({len(sources)}, {both}) AS (file_id, n_loaded)")
+    parsed = read_all_records(with_bodies(chosen, files), list(sources.values()))
+    records = {}
+    for (file, source), rows in zip(sources.items(), parsed):
+        # xxhash64 passes over nulls, so each value comes with a flag that fixes its place.
+        values = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, source.column_names))
+        records[file] = rows.selectExpr(
+            "*", f"ordinal <= n_loaded AS {file}_old", f"xxhash64(ordinal, {values}) AS record_hash"
+        )
+    return records
 
 
 def _fingerprints(records: DataFrame, file: str) -> DataFrame:
@@ -146,12 +150,7 @@ def sync_facts(store: Store, files: DataFrame, manifest: Manifest = MANIFEST) ->
     sources = {file: getattr(manifest, file) for file in _FILES}
     with store.begin() as load:
         timeline = materialize(_timeline(files, load.read(EXPORT_LOG), sources))
-        parsed = map_concurrently(
-            load.spark,
-            lambda file: materialize(_records(files, timeline, file, sources[file])),
-            _FILES,
-        )
-        records = dict(zip(_FILES, parsed))
+        records = _records(files, timeline, sources)
         facts = materialize(_facts(records))
         entries = load.append(EXPORT_LOG, _judge(timeline, records, facts))
 

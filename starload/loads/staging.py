@@ -9,7 +9,7 @@ from starload.manifest import MANIFEST, SourceTable
 from starload.operators.columns import quoted, union_all
 from starload.session import map_concurrently
 from starload.sources.archives import block_lines, inspect_archives, unpack_archives
-from starload.sources.files import inspect_exports, read_records
+from starload.sources.files import inspect_exports, read_all_records, read_records
 from starload.storage.store import Store
 from starload.storage.table import Table
 
@@ -65,9 +65,10 @@ def ingest_exports(
     """Add the exports not yet ingested to the staging tables, with one report row per file."""
     with store.begin() as load:
         new_files = files.join(load.read(INGEST_REPORT), list(_EXPORT), "left_anti")
+        records = dict(zip(sources, read_all_records(new_files, sources)))
 
         def stage(source: SourceTable) -> DataFrame:
-            staged = load.append(staging_table(source), read_records(new_files, source))
+            staged = load.append(staging_table(source), records[source])
             values = ", ".join(map(quoted, source.column_names))
             return staged.groupBy("file_id").agg(F.expr(f"count({values}) AS n_complete"))
 

@@ -11,7 +11,7 @@ from starload.changes import state
 from starload.manifest import MANIFEST, Manifest
 from starload.plans.facts import attendance
 from starload.plans.schema import ATTENDANCE
-from starload.sources.files import read_records, with_bodies
+from starload.sources.files import read_all_records, with_bodies
 from starload.storage.store import Store
 from starload.storage.table import Table
 
@@ -50,15 +50,11 @@ def load_tails(
         readable = growth.join(unreadable.select("feed"), "feed", "left_anti")
         grown = readable.where("status = 'grown'")
 
-        tails = grown.where(F.col("source_table") == manifest.results.name)
-        tails = tails.select("feed", "file_id", "stored_lines")
-        parents = readable.where(F.col("source_table") == manifest.competitions.name)
-        parents = parents.select("feed", "file_id").join(tails.select("feed"), "feed", "left_semi")
-        facts = attendance(
-            read_records(with_bodies(tails, files), manifest.results, after_line="stored_lines"),
-            read_records(with_bodies(parents, files), manifest.competitions),
-            scope=["feed"],
-        )
-        appended = load.append(ATTENDANCE_BY_FEED, facts)
+        is_results = F.col("source_table") == manifest.results.name
+        due = readable.join(grown.where(is_results).select("feed"), "feed", "left_semi")
+        offset = F.when(is_results, F.col("stored_lines")).otherwise(0).alias("offset")
+        bodies = with_bodies(due.select("feed", "file_id", offset), files)
+        results, competitions = read_all_records(bodies, sources, after_line="offset")
+        appended = load.append(ATTENDANCE_BY_FEED, attendance(results, competitions, ["feed"]))
         state.record(load, grown.withColumnRenamed("export_no", "used_version"))
     return appended

@@ -9,6 +9,7 @@ from starload.operators.grouping import grain_count
 from starload.storage.scratch import materialize
 
 _PROFILES_PER_TASK = 200_000
+_MIN_TASKS = 8
 _MAX_STARTS = 20
 
 
@@ -38,7 +39,7 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
 def _fit(mixes: DataFrame, n_mixes: int, k: int) -> KMeansModel:
     """Fit to distinct profiles weighted by their persons; start over if a segment is empty."""
     # The first centres are sampled, so the rows get a layout that depends on nothing but the data.
-    arranged = mixes.repartition(n_mixes // _PROFILES_PER_TASK + 1, "profile")
+    arranged = mixes.repartition(max(n_mixes // _PROFILES_PER_TASK, _MIN_TASKS), "profile")
     points = _with_vectors(arranged.sortWithinPartitions("profile"))
     for seed in range(_MAX_STARTS):
         estimator = KMeans(k=k, seed=seed, weightCol="count", maxIter=200, tol=1e-3)

@@ -18,7 +18,7 @@ from starload.operators.grouping import grain_count
 from starload.operators.skew import skew_join
 from starload.storage.scratch import materialize
 
-MAX_LISTED_SETS = 200
+MAX_LISTED_SETS = 500
 
 
 def _sized(memberships: DataFrame) -> DataFrame:

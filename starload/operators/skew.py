@@ -36,11 +36,10 @@ def _slices_for_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
-    n_rows = rows.selectExpr("greatest(count(*), 1)").scalar()
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    n_rows = counts.selectExpr("sum(count)").scalar()
     hot_keys = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .select("key_hash", F.ceil(F.col("count") * n_partitions / n_rows).alias("slices"))
+        counts.select("key_hash", F.ceil(F.col("count") * n_partitions / n_rows).alias("slices"))
         .where("slices > 1")
         .selectExpr("map_from_entries(collect_list(struct(key_hash, slices)))")
     )

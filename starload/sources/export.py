@@ -18,7 +18,6 @@ from starload.sources.lookups import dictionary
 from starload.sources.tables import read_table, require_columns
 from starload.sources.text import read_text_records, scan_text_records
 from starload.storage.folder import Folder
-from starload.storage.scratch import materialize
 
 _ORDERED = ("competitions", "puzzle_events", "countries", "continents")
 
@@ -100,12 +99,9 @@ def unpack_exports(
     archives: DataFrame, demonyms: DataFrame, manifest: Manifest = MANIFEST
 ) -> Export:
     """Read usable archives, inflating each once. Their columns other than payload are the scope."""
-    blocks = materialize(unpack_archives(archives, {table.file_name for table in manifest}))
-    tables = map_concurrently(
-        archives.sparkSession,
-        lambda table: block_records(blocks, table).withColumnRenamed("line_no", "row_id"),
-        manifest,
-    )
+    blocks = unpack_archives(archives, {table.file_name for table in manifest})
+    records = block_records(blocks, manifest)
+    tables = (rows.withColumnRenamed("line_no", "row_id") for rows in records)
     return Export(*tables, demonyms, scope=tuple(archives.drop("payload").columns))
 
 

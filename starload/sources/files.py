@@ -9,7 +9,7 @@ from starload.functions import delimited, lines, paths
 from starload.manifest import SourceTable
 from starload.operators.grouping import keep_last
 from starload.operators.skew import fits_broadcast, spread
-from starload.sources.records import parse_lines
+from starload.sources.records import locate_columns, pick_fields, records_by_table, typed_records
 from starload.storage.scratch import materialize
 
 _LINES_PER_BLOCK = 1000
@@ -112,23 +112,13 @@ def with_bodies(chosen: DataFrame, files: DataFrame) -> DataFrame:
     return files.select("file_id", "file_name", "body").join(chosen.hint(strategy), "file_id")
 
 
-def read_records(
-    files: DataFrame, table: SourceTable, *, after_line: str | None = None
+def _wanted_fields(
+    files: DataFrame, tables: Sequence[SourceTable], after_line: str | None
 ) -> DataFrame:
-    """Parse the files of one source table into typed records, finding columns by header name.
-
-    Each record has its file's columns other than body, the wanted columns, line_no (its physical
-    line) and ordinal (its position among the records), both from 1. A file that lacks a wanted
-    column gives no records. `after_line` names a column of `files` with the number of leading
-    lines to pass over unparsed.
-
-    Files are cut into blocks of lines first, so that many tasks can parse one large file.
-    """
-    carried = [name for name in files.columns if name != "body"]
-    positions = delimited.header_positions(lines.first_line("body"), table)
-    split = files.where(F.col("file_name") == table.file_name).select(
-        *carried, positions.alias("positions"), lines.filled_lines("body").alias("lines")
-    )
+    """Cut files into blocks of lines, so that many tasks can share a large one, and pick fields."""
+    carried = [*files.drop("body").columns, "table_no"]
+    located = locate_columns(files, tables, "file_name", lines.first_line("body"))
+    split = located.withColumn("lines", lines.filled_lines("body")).drop("body")
     # Index 1 of `lines` is the header, so the record with ordinal n has index n + 1.
     blocks = split.selectExpr(
         "* EXCEPT (lines)",
@@ -150,4 +140,26 @@ def read_records(
             "positions",
         )
     )
-    return parse_lines(numbered.where(f"line_no > {after_line}") if after_line else numbered, table)
+    if after_line:
+        numbered = numbered.where(f"line_no > {after_line}")
+    return pick_fields(numbered, tables)
+
+
+def read_records(
+    files: DataFrame, table: SourceTable, *, after_line: str | None = None
+) -> DataFrame:
+    """Parse the files of one source table into typed records, finding columns by header name.
+
+    Each record has its file's columns other than body, the wanted columns, line_no (its physical
+    line) and ordinal (its position among the records), both from 1. A file that lacks a wanted
+    column gives no records. `after_line` names a column of `files` with the number of leading
+    lines to pass over unparsed.
+    """
+    return typed_records(_wanted_fields(files, [table], after_line), table)
+
+
+def read_all_records(
+    files: DataFrame, tables: Sequence[SourceTable], *, after_line: str | None = None
+) -> list[DataFrame]:
+    """Do at once, and in a single scan of the files, what `read_records` does for each table."""
+    return records_by_table(_wanted_fields(files, tables, after_line), tables)

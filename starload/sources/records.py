@@ -1,23 +1,59 @@
-"""From lines to typed records: the step that files, archives and text on storage all end in."""
+"""From lines to typed records: the steps that files, archives and text on storage have in common.
 
-from pyspark.sql import DataFrame
+Lines of all tables are first reduced alike to their wanted fields, as text in numbered columns.
+That lets one scan serve several tables, whose files lie mixed in the same rows or archives.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import delimited
 from starload.manifest import SourceTable
+from starload.storage.scratch import materialize_parts
+
+_FIELD = "_field_"
+
+
+def locate_columns(
+    rows: DataFrame, tables: Sequence[SourceTable], file_name: str, header: Column
+) -> DataFrame:
+    """Keep the rows whose `file_name` is one of the tables', and add table_no and positions."""
+    names = [table.file_name for table in tables]
+    table_no = F.array_position(F.lit(names), F.col(file_name)).cast("int") - 1
+    wanted = F.get(F.lit([table.headers for table in tables]), table_no)
+    positions = delimited.header_positions(header, wanted, tables[0].separator)
+    own = rows.where(F.col(file_name).isin(names))
+    return own.withColumns({"table_no": table_no, "positions": positions})
 
 
-def parse_lines(lines: DataFrame, table: SourceTable) -> DataFrame:
-    """Replace the columns `line` and `positions` (see `header_positions`) by the wanted columns.
+def pick_fields(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """Replace the columns line and positions by the fields at those positions.
 
     A line is split no further than its last wanted field, and fields that it lacks are null.
     """
+    slots = range(max(len(table.columns) for table in tables))
     fields, positions = F.col("fields"), F.col("positions")
-    split = delimited.written_fields("line", table.separator, limit=F.array_max(positions) + 2)
-    picked = [delimited.unquote(F.get(fields, positions[n])) for n in range(len(table.columns))]
+    split = delimited.split_fields("line", tables[0].separator, limit=F.array_max(positions) + 2)
+    picked = [F.get(fields, F.get(positions, slot)) for slot in slots]
     # A filter isn't pushed through a generator. Through a projection it would be, and would then
     # split the line once more for every column that it tests.
-    values = F.inline(F.array(F.struct(*picked))).alias(*table.column_names)
-    typed = {name: delimited.typed_value(name, dtype) for name, dtype in table.column_types.items()}
-    records = lines.withColumn("fields", split).select("*", values).withColumns(typed)
-    return records.drop("line", "positions", "fields")
+    values = F.inline(F.array(F.struct(*picked))).alias(*(f"{_FIELD}{slot}" for slot in slots))
+    return lines.withColumn("fields", split).select("*", values).drop("line", "positions", "fields")
+
+
+def typed_records(fields: DataFrame, table: SourceTable) -> DataFrame:
+    """Turn the picked fields of one table's lines into its wanted columns."""
+    carried = [name for name in fields.columns if not name.startswith((_FIELD, "table_no"))]
+    typed = [
+        delimited.typed_value(f"{_FIELD}{slot}", column.dtype).alias(column.name)
+        for slot, column in enumerate(table.columns)
+    ]
+    return fields.select(*carried, *typed)
+
+
+def records_by_table(fields: DataFrame, tables: Sequence[SourceTable]) -> list[DataFrame]:
+    """Compute the picked fields of several tables once, and return each table's records."""
+    parts = materialize_parts(fields, "table_no", len(tables))
+    return [typed_records(part, table) for part, table in zip(parts, tables)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starload.errors import MissingColumnsError
 from starload.functions import delimited
 from starload.manifest import SourceTable
-from starload.sources.records import parse_lines
+from starload.sources.records import pick_fields, typed_records
 from starload.storage.scratch import materialize
 
 
@@ -43,9 +43,9 @@ class _Header(NamedTuple):
 def _find_header(lines: DataFrame, path: str, table: SourceTable) -> _Header:
     """Return the file's first line, with its piece and where the wanted columns stand in it."""
     pieces = sorted((file.rpartition("/")[2] for file in lines.inputFiles()), key=_piece_order)
+    positions = delimited.header_positions("line", F.lit(table.headers), table.separator)
     for piece in pieces:
-        first = lines.where(_opens(piece)).limit(1)
-        for line, found in first.select("line", delimited.header_positions("line", table)).take(1):
+        for line, found in lines.where(_opens(piece)).select("line", positions).take(1):
             missing = [name for name, position in zip(table.headers, found) if position < 0]
             if missing:
                 raise MissingColumnsError(path, missing)
@@ -58,6 +58,11 @@ def _opens(piece: str) -> Column:
     return (F.col("piece") == piece) & (F.col("start") == 0)
 
 
+def _parse(lines: DataFrame, header: _Header, table: SourceTable) -> DataFrame:
+    located = lines.withColumn("positions", F.lit(header.positions))
+    return typed_records(pick_fields(located, [table]), table)
+
+
 def _with_ordinals(lines: DataFrame, first_ordinal: int) -> DataFrame:
     """Number lines in file order without sorting or shuffling them.
 
@@ -86,7 +91,7 @@ def scan_text_records(spark: SparkSession, path: str, table: SourceTable) -> Dat
     # A record may look just like the header, so exactly one such line is dropped.
     like_header = _opens(header.piece) & (F.col("line") == header.line)
     records = lines.where(~like_header).union(lines.where(like_header).offset(1))
-    return parse_lines(records.select("line", F.lit(header.positions).alias("positions")), table)
+    return _parse(records.select("line"), header, table)
 
 
 def read_text_records(
@@ -98,7 +103,7 @@ def read_text_records(
     parsed. A missing wanted column is an error.
     """
     lines = _filled_lines(spark, path)
-    positions = _find_header(lines, path, table).positions
+    header = _find_header(lines, path, table)
     lines_passed = 0
     if skip_records:
         sizes = dict(lines.groupBy("piece").count().collect())
@@ -109,5 +114,4 @@ def read_text_records(
         lines = lines.where(F.col("piece").isin(list(sizes)))
     # The header has ordinal 0.
     numbered = _with_ordinals(lines, lines_passed)
-    tail = numbered.where(F.col("ordinal") > skip_records)
-    return parse_lines(tail.withColumn("positions", F.lit(positions)), table)
+    return _parse(numbered.where(F.col("ordinal") > skip_records), header, table)

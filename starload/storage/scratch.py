@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.errors import SettingsError
-from starload.storage.folder import TemporaryFolder
+from starload.storage.folder import Folder, TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,17 +55,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _temporary_location(spark: SparkSession) -> str:
+    folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder.location}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and return it without its lineage.
 
     Unlike a checkpoint, Parquet lets later steps skip columns and gives the optimizer a true size.
     The files last until the application ends, or until the end of an enclosing `scratch_scope`.
     """
-    spark = frame.sparkSession
-    folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
-    location = f"{folder.location}/{uuid.uuid4().hex}"
+    location = _temporary_location(frame.sparkSession)
     frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def materialize_parts(frame: DataFrame, part_no: str, n_parts: int) -> list[DataFrame]:
+    """Like `materialize`, but split the rows by a column that numbers their parts from 0."""
+    spark, location = frame.sparkSession, _temporary_location(frame.sparkSession)
+    frame.write.partitionBy(part_no).parquet(location)
+    written = Folder(spark, location).names()
+    nothing = frame.drop(part_no).limit(0)
+    reader = spark.read.schema(nothing.schema)
+    names = [f"{part_no}={number}" for number in range(n_parts)]
+    return [reader.parquet(f"{location}/{name}") if name in written else nothing for name in names]
 
 
 @contextmanager

@@ -102,7 +102,7 @@ def test_a_member_of_many_blocks_keeps_its_header_and_line_numbers(spark):
     blocks = archives.unpack_archives(archive_rows(spark, zipped([(PERSONS.file_name, body)])))
     lines = archives.block_lines(blocks).select("ordinal", "record")
     assert sorted(lines.collect()) == list(enumerate(brute_force.lines_of(body), 1))
-    records = archives.block_records(blocks, PERSONS).select("line_no", *PERSONS.column_names)
+    records = archives.block_records(blocks, [PERSONS])[0].select("line_no", *PERSONS.column_names)
     assert sorted(records.collect()) == [(n, *person) for n, person in enumerate(persons, 40_002)]
 
 
