@@ -32,7 +32,7 @@ CURRENT_COMPETITIONS = Table(
 )
 SKIPPED_LISTINGS = Table(
     "skipped_listings",
-    {**dict.fromkeys(_KEY, "string"), "export_no": "int", "line_no": "bigint", "reason": "string"},
+    {**dict.fromkeys(_KEY, "string"), "export_no": "int", "ordinal": "bigint", "reason": "string"},
 )
 COMPETITION_HISTORY = Table(
     "competition_history",
@@ -42,8 +42,8 @@ COMPETITION_HISTORY = Table(
 
 
 def _first_listings(records: DataFrame) -> DataFrame:
-    identified = records.where("competition_id IS NOT NULL").drop("file_name", "ordinal")
-    return keep_first(identified, [*_KEY, "export_no"], ["line_no"])
+    identified = records.where("competition_id IS NOT NULL").drop("file_name")
+    return keep_first(identified, [*_KEY, "export_no"], ["ordinal"])
 
 
 def _apply_in_order(rows: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def upsert_competitions(
         pending = with_bodies(pending.select("feed", "export_no", "file_id"), files)
         records = materialize(read_records(pending, source))
         listings = _first_listings(records)
-        skipped = records.join(listings, ["file_id", "line_no"], "left_anti").withColumn(
+        skipped = records.join(listings, ["file_id", "ordinal"], "left_anti").withColumn(
             "reason", F.expr("if(competition_id IS NULL, 'null_id', 'repeated_id')")
         )
         load.append(SKIPPED_LISTINGS, skipped)

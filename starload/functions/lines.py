@@ -10,6 +10,9 @@ from starload.functions import ColumnOrName, as_column
 
 BYTE_ORDER_MARK = "\ufeff"
 
+_ANY_LINE = r"(?!\z)([^\r\n]*+)\r?+\n?+"
+_FILLED_LINE = r"([^\r\n]++)[\r\n]*+"
+
 
 def with_lf_ends(text: ColumnOrName) -> Column:
     """Rewrite the text so that every line, the last included, ends in a single LF."""
@@ -36,20 +39,27 @@ def first_line(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, r"\A\ufeff?[\r\n]*+([^\r\n]*+)", 1)
 
 
-def filled_lines(text: ColumnOrName) -> Column:
-    """Return the lines that aren't empty as an array of (line_no, line), counting all from 1."""
-    numbered = F.transform(
-        F.split(with_lf_ends(without_byte_order_mark(text)), "\n"),
-        lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")),
-    )
-    return F.filter(numbered, lambda entry: entry["line"] != "")
+def first_line_no(text: ColumnOrName) -> Column:
+    """Return the number, from 1, of the line that `first_line` returns."""
+    return line_count(F.regexp_extract(text, r"\A\ufeff?([\r\n]*+)", 1)) + 1
 
 
 def filled_line_count(text: ColumnOrName) -> Column:
-    """Count the lines that `filled_lines` returns."""
+    """Count the lines that aren't empty, ignoring a byte-order mark."""
     return F.regexp_count(without_byte_order_mark(text), F.lit(r"[^\r\n]++")).cast("bigint")
 
 
+def split_lines(text: ColumnOrName, *, keep_empty: bool) -> Column:
+    """Return the lines as an array, without their ends."""
+    return F.regexp_extract_all(text, F.lit(_ANY_LINE if keep_empty else _FILLED_LINE))
+
+
+def line_blocks(text: ColumnOrName, size: int, *, keep_empty: bool) -> Column:
+    """Cut the text into an array of texts, from each of which `split_lines` gets `size` lines."""
+    line = _ANY_LINE if keep_empty else _FILLED_LINE
+    return F.regexp_extract_all(text, F.lit(f"(?:{line}){{1,{size}}}+"), 0)
+
+
 def first_difference(old: ColumnOrName, new: ColumnOrName) -> Column:
     """Return the number of the first line that both texts have and that differs, or null."""
     old, new = with_lf_ends(old), with_lf_ends(new)

@@ -118,30 +118,27 @@ def _wanted_fields(
     """Cut files into blocks of lines, so that many tasks can share a large one, and pick fields."""
     carried = [*files.drop("body").columns, "table_no"]
     located = locate_columns(files, tables, "file_name", lines.first_line("body"))
-    split = located.withColumn("lines", lines.filled_lines("body")).drop("body")
-    # Index 1 of `lines` is the header, so the record with ordinal n has index n + 1.
-    blocks = split.selectExpr(
-        "* EXCEPT (lines)",
-        f"""inline(CASE WHEN array_min(positions) >= 0 AND size(lines) > 1 THEN transform(
-                sequence(1, size(lines) - 1, {_LINES_PER_BLOCK}),
-                start -> struct(start, slice(lines, start + 1, {_LINES_PER_BLOCK}))
-            ) END) AS (first_ordinal, block)""",
+    by_line = after_line is not None
+    text = lines.without_byte_order_mark("body")
+    pieces = F.posexplode(lines.line_blocks(text, _LINES_PER_BLOCK, keep_empty=by_line))
+    # Numbered as records, the header is 0; numbered as lines, it is 1 or more.
+    number, first_number, passed = "ordinal", 0, F.lit(0)
+    if by_line:
+        number, first_number = "line_no", 1
+        passed = F.greatest(F.col(after_line), lines.first_line_no("body"))
+    blocks = (
+        located.withColumn("passed", passed)
+        .select(*carried, "positions", "passed", pieces.alias("block_no", "block"))
+        .withColumn("start", F.expr(f"block_no * {_LINES_PER_BLOCK}L + {first_number}"))
+        .where(f"array_min(positions) >= 0 AND start + {_LINES_PER_BLOCK - 1} > passed")
     )
-    if after_line:
-        blocks = blocks.where(f"element_at(block, -1).line_no > {after_line}")
+    each_line = F.posexplode(lines.split_lines("block", keep_empty=by_line)).alias("index", "line")
     numbered = (
-        spread(blocks, "file_id", "first_ordinal")
-        .selectExpr("*", "posexplode_outer(block) AS (index, entry)")
-        .selectExpr(
-            *carried,
-            "bigint(entry.line_no) AS line_no",
-            "bigint(first_ordinal + index) AS ordinal",
-            "entry.line",
-            "positions",
-        )
+        spread(blocks, "file_id", "start")
+        .select("*", each_line)
+        .where("start + index > passed AND line != ''")
+        .selectExpr(*carried, f"start + index AS {number}", "line", "positions")
     )
-    if after_line:
-        numbered = numbered.where(f"line_no > {after_line}")
     return pick_fields(numbered, tables)
 
 
@@ -150,10 +147,11 @@ def read_records(
 ) -> DataFrame:
     """Parse the files of one source table into typed records, finding columns by header name.
 
-    Each record has its file's columns other than body, the wanted columns, line_no (its physical
-    line) and ordinal (its position among the records), both from 1. A file that lacks a wanted
-    column gives no records. `after_line` names a column of `files` with the number of leading
-    lines to pass over unparsed.
+    Each record has its file's columns other than body, the wanted columns and ordinal, its position
+    among the records from 1. A file that lacks a wanted column gives no records.
+
+    `after_line` names a column of `files` with a number of physical lines to pass over unparsed.
+    Records then have line_no, their physical line from 1, instead of ordinal.
     """
     return typed_records(_wanted_fields(files, [table], after_line), table)
 

@@ -2,8 +2,10 @@ import os.path
 from datetime import date
 from html.parser import HTMLParser
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starload.functions import delimited, html, keys, lines, paths
 from tests import brute_force
@@ -70,10 +72,29 @@ def test_path_parts_agree_with_the_standard_library(spark, addresses):
 def test_lines_end_at_lf_crlf_and_cr_only(spark, texts):
     counts = evaluate(spark, lines.line_count, texts)
     assert counts == [len(brute_force.lines_of(text)) for text in texts]
-    numbered = [enumerate(brute_force.lines_of(text.removeprefix(BOM)), 1) for text in texts]
-    filled = [[(number, line) for number, line in entries if line] for entries in numbered]
-    assert evaluate(spark, lines.filled_lines, texts) == filled
-    assert evaluate(spark, lines.filled_line_count, texts) == [len(entries) for entries in filled]
+    unmarked = [brute_force.lines_of(text.removeprefix(BOM)) for text in texts]
+    n_filled = [len(list(filter(None, entries))) for entries in unmarked]
+    assert evaluate(spark, lines.filled_line_count, texts) == n_filled
+    firsts = zip(
+        *(evaluate(spark, part, texts) for part in (lines.first_line, lines.first_line_no))
+    )
+    assert list(firsts) == [
+        next(((line, n) for n, line in enumerate(entries, 1) if line), ("", len(entries) + 1))
+        for entries in unmarked
+    ]
+
+
+@pytest.mark.parametrize("keep_empty", [True, False])
+@few_examples
+@given(batches(st.text("\r\n\x85é", max_size=14)))
+def test_blocks_hold_a_fixed_number_of_whole_lines(spark, keep_empty, texts):
+    def lines_by_block(text):
+        blocks = lines.line_blocks(text, 3, keep_empty=keep_empty)
+        return F.transform(blocks, lambda block: lines.split_lines(block, keep_empty=keep_empty))
+
+    kept = [[line for line in brute_force.lines_of(text) if line or keep_empty] for text in texts]
+    expected = [[entries[n : n + 3] for n in range(0, len(entries), 3)] for entries in kept]
+    assert evaluate(spark, lines_by_block, texts) == expected
 
 
 @few_examples

@@ -40,23 +40,31 @@ def test_fields_are_found_by_header_and_typed_strictly(spark):
             "f\t-\t٣",
         ]
     )
-    records = files.read_records(file_rows(spark, body), PERSONS)
-    assert sorted(records.select("ordinal", "line_no", *PERSONS.column_names).collect()) == [
-        (1, 3, "007", 7, None, 'x "q" y'),
-        (2, 5, "na", None, None, " m"),
-        (3, 6, None, None, None, "f"),
-        (4, 7, None, None, None, "f"),
+    rows = file_rows(spark, body).selectExpr("*", "0 AS n")
+    records = files.read_records(rows, PERSONS)
+    assert sorted(records.select("ordinal", *PERSONS.column_names).collect()) == [
+        (1, "007", 7, None, 'x "q" y'),
+        (2, "na", None, None, " m"),
+        (3, None, None, None, "f"),
+        (4, None, None, None, "f"),
     ]
+    by_line = files.read_records(rows, PERSONS, after_line="n").select("line_no", "person_id")
+    assert sorted(by_line.collect()) == [(3, "007"), (5, "na"), (6, None), (7, None)]
 
 
-@pytest.mark.parametrize("stored_lines", [0, 1, 3, 1001, 1002, 2501, 9999])
+def test_records_are_numbered_across_blocks(spark):
+    rows = file_rows(spark, tsv(PERSONS.headers, many_persons(2500), "\r\n\n"))
+    records = files.read_records(rows, PERSONS).select("ordinal", "subid")
+    assert sorted(records.collect()) == [(number, number) for number in range(1, 2501)]
+
+
+@pytest.mark.parametrize("stored_lines", [0, 1, 3, 999, 1000, 1001, 1002, 2501, 9999])
 def test_a_file_of_many_blocks_is_read_from_any_line(spark, stored_lines):
     rows = file_rows(spark, tsv(PERSONS.headers, many_persons(2500)))
-    records = files.read_records(
-        rows.selectExpr("*", f"{stored_lines} AS n"), PERSONS, after_line="n"
-    )
-    expected = [(number, number + 1, number) for number in range(max(stored_lines, 1), 2501)]
-    assert sorted(records.select("ordinal", "line_no", "subid").collect()) == expected
+    rows = rows.selectExpr("*", f"{stored_lines} AS n")
+    records = files.read_records(rows, PERSONS, after_line="n").select("line_no", "subid")
+    expected = [(number + 1, number) for number in range(max(stored_lines, 1), 2501)]
+    assert sorted(records.collect()) == expected
 
 
 def test_files_that_lack_a_column_are_reported_and_left_out(spark, store):
