@@ -20,7 +20,8 @@ _RIDGE = 0.001
 def _debuts(results: DataFrame, competitions: DataFrame) -> DataFrame:
     """Sum up each person's first day by puzzle, beside `returned` and their last_date.
 
-    Logarithms are summed as decimals, which makes the sums independent of the order of rows.
+    Logarithms are summed as whole thousandths, so the sums don't depend on the order of rows. The
+    window sees a person's totals per day and puzzle, however many results they have.
     """
     named = results.where("person_id IS NOT NULL")
     days = (
@@ -29,7 +30,7 @@ def _debuts(results: DataFrame, competitions: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_results"),
             F.expr("count_if(best > 0) AS n_solved"),
-            F.expr("sum(CAST(ln(best) AS decimal(8, 4))) AS log_best"),
+            F.expr("sum(bigint(1000 * ln(best))) AS log_best"),
         )
     )
     career = Window.partitionBy("person_id")
@@ -45,14 +46,14 @@ def _debuts(results: DataFrame, competitions: DataFrame) -> DataFrame:
 def _with_features(debuts: DataFrame, earlier: DataFrame) -> DataFrame:
     """Return one row per person in `debuts`, measured against the `earlier` debuts."""
     usual = earlier.groupBy("event_id").agg(
-        F.expr("CAST(try_divide(sum(log_best), sum(n_solved)) AS decimal(8, 4)) AS usual")
+        F.expr("bigint(try_divide(sum(log_best), sum(n_solved))) AS usual")
     )
     features = """array(
         ln(sum(n_results)),
         count(event_id),
         ln(max(n_results)),
         sum(n_solved) / sum(n_results),
-        coalesce(try_divide(double(sum(log_best - n_solved * usual)), sum(n_solved)), 0)
+        coalesce(try_divide(sum(log_best - n_solved * usual), 1000 * sum(n_solved)), 0)
     ) AS features"""
     compared = skew_join(debuts, materialize(usual), ["event_id"], "left", salt_by=["person_id"])
     return compared.groupBy("person_id", "debut_date", "returned").agg(F.expr(features))

@@ -11,23 +11,34 @@ another way:
 * It is therefore enough to pair a with the few smallest sets of each class, its delegates.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starload.operators.grouping import grain_count
+from starload.operators.grouping import with_group_size
 from starload.operators.skew import skew_join
 from starload.storage.scratch import materialize
 
 MAX_LISTED_SETS = 500
 
 
-def _sized(memberships: DataFrame) -> DataFrame:
-    """Return (item, member, n_sets), where item is (size, id) of the set and sorts by size."""
+def _fingerprint(member: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate members into 128 bits that identify their set; nulls add nothing."""
+    halves = [F.bit_xor(F.when(member.isNotNull(), F.xxhash64(F.lit(n), member))) for n in (1, 2)]
+    return F.array(*(half.over(over) if over else half for half in halves))
+
+
+def _described(memberships: DataFrame, is_busy: Column) -> DataFrame:
+    """Return (item, member, n_sets) for the members of several sets.
+
+    An item stands for a set, and sorts by its size, then by its id. Its third field, crowd, is the
+    fingerprint of the set's busy members, or null if it has none.
+    """
     rows = materialize(memberships.toDF("id", "member").distinct())
-    sized = skew_join(rows, grain_count(rows, ["id"], "size"), ["id"], salt_by=["member"])
-    degrees = grain_count(rows, ["member"], "n_sets").where("n_sets > 1")
-    sized = skew_join(sized, degrees, ["member"], salt_by=["id"], measured_on=rows)
-    return materialize(sized.selectExpr("struct(size, id) AS item", "member", "n_sets"))
+    rows = materialize(with_group_size(rows, ["member"], "n_sets", salt_by=["id"]))
+    crowd = F.when(F.bool_or(is_busy), _fingerprint(F.when(is_busy, F.col("member"))))
+    sets = rows.groupBy("id").agg(F.expr("count(*) AS size"), crowd.alias("crowd"))
+    described = skew_join(rows.where("n_sets > 1"), materialize(sets), ["id"], salt_by=["member"])
+    return described.selectExpr("struct(size, id, crowd) AS item", "member", "n_sets")
 
 
 def _listed_pairs(quiet: DataFrame) -> DataFrame:
@@ -43,7 +54,7 @@ def _delegate_pairs(busy: DataFrame, n_delegates: int) -> DataFrame:
     busier_first = Window.partitionBy("item").orderBy(F.desc("n_sets"), "member")
     smaller_first = Window.partitionBy("member", "class").orderBy("item")
     delegates = materialize(
-        busy.withColumn("class", F.bit_xor(F.xxhash64("member")).over(busier_first))
+        busy.withColumn("class", _fingerprint(F.col("member"), over=busier_first))
         .withColumn("place", F.row_number().over(smaller_first))
         .where(F.col("place") <= n_delegates)
         .selectExpr("member", "item AS delegate")
@@ -57,13 +68,21 @@ def _delegate_pairs(busy: DataFrame, n_delegates: int) -> DataFrame:
     )
 
 
-def _shared_busy_members(pairs: DataFrame, busy: DataFrame) -> DataFrame:
-    """Return a pair once per busy member that it shares, looking from its smaller set."""
-    in_small = busy.selectExpr("item AS small", "member")
-    in_large = busy.selectExpr("item AS large", "member")
-    probes = skew_join(pairs.select("small", "large"), in_small, ["small"], salt_by=["large"])
-    found = skew_join(probes, in_large, ["large", "member"], "left_semi", salt_by=["small"])
-    return found.selectExpr("small", "large", "1L AS n_shared")
+def _plus_busy_members(pairs: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add the busy members that each pair shares, counting them once per two crowds."""
+    crowds = ["small_crowd", "large_crowd"]
+    members = materialize(busy.select("item.crowd", "member").distinct())
+    pairs = pairs.selectExpr("*", "small.crowd AS small_crowd", "large.crowd AS large_crowd")
+    shared = materialize(
+        pairs.select(*crowds)
+        .distinct()
+        .join(members.toDF("small_crowd", "member"), "small_crowd")
+        .join(members.toDF("large_crowd", "member"), ["large_crowd", "member"], "left_semi")
+        .groupBy(*crowds)
+        .agg(F.expr("count(*) AS n_busy"))
+    )
+    completed = skew_join(pairs, shared, crowds, "left", salt_by=["small", "large"])
+    return completed.selectExpr("small", "large", "n_shared + coalesce(n_busy, 0) AS n_shared")
 
 
 def _added_up(pairs: DataFrame) -> DataFrame:
@@ -72,13 +91,15 @@ def _added_up(pairs: DataFrame) -> DataFrame:
 
 def _overlaps(memberships: DataFrame, n_delegates: int, max_listed: int) -> DataFrame:
     """Return (small, large, n_shared) with exact counts, for all pairs that no delegate covers."""
-    sized = _sized(memberships)
-    listed = _listed_pairs(sized.where(F.col("n_sets") <= max_listed))
-    busy = sized.where(F.col("n_sets") > max_listed)
+    is_busy = F.col("n_sets") > max_listed
+    described = _described(memberships, is_busy)
+    listed = _listed_pairs(described.where(~is_busy))
+    busy = described.where(is_busy)
     if busy.isEmpty():
         return _added_up(listed)
+    busy = materialize(busy)
     pairs = materialize(_added_up(listed.union(_delegate_pairs(busy, n_delegates))))
-    return _added_up(pairs.union(_shared_busy_members(pairs, busy)))
+    return _plus_busy_members(pairs, busy)
 
 
 def most_similar_sets(
