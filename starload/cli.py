@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.catalog import all_queries
-from starload.errors import LoadError, SettingsError
+from starload.errors import LoadError, SettingsError, SourceError
 from starload.loads import archives, full, incremental, publish, rebuild, refresh, tails
 from starload.session import build_session
 from starload.settings import Settings
@@ -49,6 +49,8 @@ class Run:
         return self.settings.need("source")
 
     def table(self, name: str) -> DataFrame:
+        if not has_table(self.spark, self.source, name):
+            raise SourceError(f"{self.source} has no table {name}")
         return read_table(self.spark, self.source, name)
 
     def stream(self, name: str) -> DataFrame:
@@ -173,9 +175,10 @@ def _publish(run: Run) -> DataFrame:
     """Deliver one export's star schema to a relational database, and profile what arrived."""
     settings = run.settings
     database = Database(run.spark, settings.need("database_url"), settings.database_properties)
-    for name in publish.publish_star(database, run.export(), conformed=settings.conformed_keys):
+    how = {"append": run.options.append, "conformed": settings.conformed_keys}
+    for name in publish.publish_star(database, run.export(), **how):
         log.warning("%s breaks its constraints and is rejected", name)
-    return publish.profile_published(database)
+    return publish.profile_published(database).orderBy("table_name", "column_name")
 
 
 def _query(run: Run) -> DataFrame:
@@ -243,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="time between batches, such as '5 minutes'")
     deliver = command("publish", _publish)
     deliver.add_argument("--database-url", help="JDBC address of the database")
+    deliver.add_argument("--append", action="store_true", help="add to another export's rows")
     for reader in (load, deliver):
         reader.add_argument("--format", choices=_EXPORT_READERS, default="parquet")
     command("query", _query).add_argument("name", choices=sorted(all_queries()), metavar="name")

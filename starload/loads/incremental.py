@@ -25,6 +25,7 @@ from starload.storage.table import Table
 
 _BATCH = {"export_no": "int"}
 
+# The same five keys may get a row in several batches; summed, they give the full load's fact.
 BATCHED_ATTENDANCE = ATTENDANCE.tagged(_BATCH)
 BATCHED_STAR = (*(table.tagged(_BATCH) for table in DIMENSIONS), BATCHED_ATTENDANCE)
 RESULT_COUNTS = Table(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A row holds 2 GB at most. With this much stored input per core, no row outweighs a core's share.
 _AMPLE_BYTES_PER_CORE = 512 * 1024 * 1024
+_MAX_HOT_KEYS = 256
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -32,7 +33,8 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 def _slices_for_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Return how many shuffle partitions' worth of `rows` have the current row's key.
 
-    Fewer keys than there are partitions can fill more than one, which bounds the lookup map.
+    Only the largest keys are listed, which bounds the lookup map. Any other key counts as one
+    partition's worth, and is left to Spark's own splitting of skewed partitions.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
@@ -41,6 +43,8 @@ def _slices_for_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     hot_keys = (
         counts.select("key_hash", F.ceil(F.col("count") * n_partitions / n_rows).alias("slices"))
         .where("slices > 1")
+        .orderBy(F.desc("slices"), "key_hash")
+        .limit(_MAX_HOT_KEYS)
         .selectExpr("map_from_entries(collect_list(struct(key_hash, slices)))")
     )
     return F.coalesce(F.try_element_at(hot_keys.scalar(), key_hash), F.lit(1))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starload.errors import MissingColumnsError
+from starload.errors import MissingColumnsError, SourceError
 from starload.storage.folder import Folder
 
 INPUT_SCHEMAS = {
@@ -68,6 +68,8 @@ def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
 
 def require_columns(spark: SparkSession, data_dir: str, name: str, wanted: list[str]) -> None:
     """Fail if the stored table lacks a column, which a declared schema would read as all null."""
+    if not has_table(spark, data_dir, name):
+        raise SourceError(f"{_location(data_dir, name)} doesn't exist")
     stored = {column.lower() for column in spark.read.parquet(_location(data_dir, name)).columns}
     missing = [column for column in wanted if column.lower() not in stored]
     if missing:
@@ -80,5 +82,6 @@ def stream_table(
     """Read an input table as a stream of the files that land in it."""
     # A stream's path must be a folder or a pattern; the braces make a single file's name a pattern.
     pattern = _location(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    # By default, Spark would pass over a file that arrives with a time stamp over a week old.
+    options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(pattern)

@@ -15,9 +15,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.errors import SettingsError
+from starload.errors import SettingsError, WarehouseError
 from starload.operators.constraints import check_batch
-from starload.storage.scratch import cached, is_local
+from starload.storage.scratch import is_local, materialize
 from starload.storage.table import Table
 
 URL_SETTING = "spark.starload.database.url"
@@ -49,24 +49,30 @@ class Database:
         """Create the table if it is absent. Text gets the database's type of unlimited length."""
         tagged = Table(table.name, {**table.columns, **_TAGS})
         self._write(table, tagged.empty(self.spark), "ignore")
+        held = self._select(self._quote(table.name)).columns
+        if missing := [name for name in tagged.columns if name not in held]:
+            raise WarehouseError(f"the database's table {table.name} lacks {', '.join(missing)}")
 
     def read(self, table: Table) -> DataFrame:
         return self._read_tagged(table).select(*table.columns)
 
-    def append(self, table: Table, rows: DataFrame) -> bool:
+    def append(self, table: Table, rows: DataFrame, *, alone: bool = False) -> bool:
         """Add the rows by column name, unless they break the table's constraints; tell which.
 
-        Offering the same rows again adds only what an earlier attempt left out.
+        Offering the same rows again adds only what an earlier attempt left out. With `alone`, it
+        is an error if the table holds any other rows.
         """
         hashed = table.conform(rows).selectExpr("*", "xxhash64(to_json(struct(*))) AS row_hash")
-        sliced = hashed.selectExpr("*", f"int(pmod(row_hash, {_N_SLICES})) AS Slice_no")
-        with cached(sliced) as batch:
-            delivery, sizes = _identify(batch)
-            stored = self._read_tagged(table).where(F.col("Delivery_id") != delivery)
-            if not check_batch(batch, table, stored).first().accepted:
-                return False
-            tagged = batch.drop("row_hash").selectExpr("*", f"{delivery}L AS Delivery_id")
-            self._deliver(table, tagged, delivery, sizes)
+        slice_no = f"int(pmod(row_hash, {_N_SLICES})) AS Slice_no"
+        batch = materialize(hashed.selectExpr("*", slice_no))
+        delivery, sizes = _identify(batch)
+        stored = self._read_tagged(table).where(F.col("Delivery_id") != delivery)
+        if alone and not stored.isEmpty():
+            raise WarehouseError(f"the database's table {table.name} already holds other rows")
+        if not check_batch(batch, table, stored).first().accepted:
+            return False
+        tagged = batch.drop("row_hash").selectExpr("*", f"{delivery}L AS Delivery_id")
+        self._deliver(table, tagged, delivery, sizes)
         return True
 
     def _deliver(
@@ -76,8 +82,7 @@ class Database:
         own_rows = f"FROM {self._quote(table.name)} WHERE {self._quote('Delivery_id')} = {delivery}"
         count_slices = f"(SELECT {slice_no}, COUNT(*) AS n {own_rows} GROUP BY {slice_no}) slices"
         for _ in range(_MAX_ATTEMPTS):
-            counts = self.spark.read.jdbc(self._url, count_slices, properties=self._properties)
-            arrived = dict(counts.collect())
+            arrived = dict(self._select(count_slices).collect())
             wrong = [number for number, size in sizes.items() if arrived.get(number) != size]
             if not wrong:
                 return
@@ -96,6 +101,9 @@ class Database:
         with closing(jvm.java.sql.DriverManager.getConnection(self._url, properties)) as connection:
             connection.createStatement().executeUpdate(statement)
 
+    def _select(self, relation: str) -> DataFrame:
+        return self.spark.read.jdbc(self._url, relation, properties=self._properties)
+
     def _read_tagged(self, table: Table) -> DataFrame:
         return self.spark.read.jdbc(
             self._url,

@@ -80,13 +80,3 @@ def materialize_parts(frame: DataFrame, part_no: str, n_parts: int) -> list[Data
     reader = spark.read.schema(nothing.schema)
     names = [f"{part_no}={number}" for number in range(n_parts)]
     return [reader.parquet(f"{location}/{name}") if name in written else nothing for name in names]
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors for the length of the block; lost parts are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

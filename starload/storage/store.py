@@ -24,7 +24,7 @@ from starload.errors import WarehouseError
 from starload.operators.grouping import row_counts
 from starload.operators.skew import skew_join
 from starload.storage.folder import Folder
-from starload.storage.scratch import cached, new_location
+from starload.storage.scratch import materialize, new_location
 from starload.storage.table import Table
 
 
@@ -180,12 +180,11 @@ class Load(Snapshot):
         rows and must pass a key's only row through unchanged.
         """
         rows = table.conform(rows)
-        if self.is_unwritten(table):
-            self.append(table, combine(rows))
-            return
-        with cached(rows):
-            held = self._retire_files(table, rows.select(*table.identity))
-            self.append(table, combine(rows if held is None else held.unionByName(rows)))
+        if not self.is_unwritten(table):
+            rows = materialize(rows)
+            if (held := self._retire_files(table, rows.select(*table.identity))) is not None:
+                rows = held.unionByName(rows)
+        self.append(table, combine(rows))
 
     def upsert(self, table: Table, rows: DataFrame, totals: Mapping[str, Column]) -> None:
         """Keep one row per key, its other columns aggregated over the stored and the new rows."""

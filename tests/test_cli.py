@@ -109,7 +109,7 @@ def test_exports_are_fetched_until_they_land_whole_and_then_loaded(spark, run, t
         assert run(command, *options, source=tmp_path / "landing") == 0
         return dict(spark.read.parquet(str(report)).select("feed", "status").collect())
 
-    # The first download is cut short on purpose.
+    # The site and its cut-off first download are made up for the test.
     whole = zipped(export_members(**RECORDS))
     others = {"gone": "failed", "bare": "no_link", "down": "no_page"}
     attempts = [(whole[:-9], "landed"), (whole, "landed"), (whole, "landed_before")]

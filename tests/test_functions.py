@@ -164,7 +164,7 @@ def test_links_agree_with_an_html_parser(spark, pages):
 
 
 def test_huge_and_broken_pages_do_not_fail(spark):
-    # The markup is broken on purpose.
+    # The broken markup is made up for the test.
     pages = [
         "<a" + " x=y" * 100_000 + " href=/far>",
         "<!--" + "-" * 500_000 + "--><a href=/after>",

@@ -28,7 +28,7 @@ def many_persons(count):
 
 
 def test_fields_are_found_by_header_and_typed_strictly(spark):
-    # The lines are malformed on purpose.
+    # The malformed lines are made up for the test.
     body = BOM + "\r\n".join(
         [
             "",
@@ -84,7 +84,7 @@ def test_ingesting_again_stages_only_new_exports(spark, store):
 
 
 def test_damaged_archives_give_a_reason_and_no_lines(spark, store):
-    # All but the first archive are damaged on purpose.
+    # The damage to all but the first archive is made up for the test.
     sound = zipped([("d/", ""), ("d/a", "old"), ("empty", ""), ("d/a", BOM + "1\r\n\r2\n3")])
     checksum = sound.rindex(b"PK\x01\x02") + 16
     payloads = [
@@ -165,7 +165,7 @@ def test_a_text_file_that_lacks_a_column_is_an_error(spark, tmp_path, content):
 
 
 def test_only_one_complete_json_object_gives_entries(spark):
-    # All but the first body are broken on purpose.
+    # The broken bodies are made up for the test.
     whole = json.dumps({"a": "é\n", "A": None}, indent=1)
     broken = [
         whole[:-1], whole + "]", whole + ",{}", whole + ',{"end":""}]', "{'a':'b'}", "null", ""

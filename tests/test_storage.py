@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starload.errors import SettingsError, WarehouseError
 from starload.session import map_concurrently
 from starload.storage import scratch
 from starload.storage.database import Database, embedded_database
@@ -36,7 +37,7 @@ def test_creating_again_leaves_rows_alone_and_other_columns_are_refused(store):
     add(store, a=1)
     store.create(COUNTS)
     assert contents(Store(store.spark, store.location)) == {"a": 1}
-    with pytest.raises(ValueError, match="other columns"):
+    with pytest.raises(WarehouseError, match="other columns"):
         store.create(Table("Counts", {"Id": "int"}))
 
 
@@ -114,7 +115,7 @@ def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         scratch.shared_folder(spark)
 
 
@@ -139,6 +140,16 @@ def test_the_database_rejects_a_batch_with_a_repeated_or_stored_key(spark, datab
     assert contents(database) == {"a": 1}
 
 
+def test_a_table_with_other_rows_or_columns_is_an_error(spark, database):
+    for _ in range(2):
+        assert database.append(COUNTS, counts(spark, a=1), alone=True)
+    with pytest.raises(WarehouseError, match="other rows"):
+        database.append(COUNTS, counts(spark, b=1), alone=True)
+    with pytest.raises(WarehouseError, match="lacks note"):
+        database.create(COUNTS.tagged({"note": "string"}))
+    assert contents(database) == {"a": 1}
+
+
 def test_a_delivery_that_stopped_halfway_is_completed(spark, database):
     rows = spark.range(500).selectExpr("string(id) AS Id", "id AS n")
     database.append(COUNTS, rows)

@@ -1,5 +1,6 @@
 """Each stream ends as its batch statement says, despite shuffled deliveries, stops and replays."""
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -20,7 +21,7 @@ from tests.small_export import RECORDS, WAREHOUSE
 
 
 class Landing:
-    """A folder of input tables that grow by one file per delivery."""
+    """A folder of input tables that grow by one file per delivery, each older than the last."""
 
     def __init__(self, spark, folder):
         self._spark = spark
@@ -29,7 +30,10 @@ class Landing:
     def deliver(self, name, rows):
         table = Path(self._folder, f"{name}.parquet")
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, name), table / f"{len(list(table.iterdir()))}.parquet")
+        number = len(list(table.iterdir()))
+        pq.write_table(arrow_table(rows, name), table / f"{number}.parquet")
+        written = datetime(2024 - number, 1, 1).timestamp()
+        os.utime(table / f"{number}.parquet", (written, written))
 
     def stream(self, name):
         """Read the table one file per batch."""
