@@ -1,8 +1,8 @@
 """Keeping each feed's facts right when publishers may change rows that are already loaded.
 
-The log keeps the number of records and a fingerprint of each file as it was loaded. If a new
-file's first records give that fingerprint again, only the rest is appended. Otherwise the feed's
-facts are rebuilt. Old exports aren't needed for this.
+The log keeps how many results and competitions are loaded, and a fingerprint of them. If that many
+first records of a new export give the fingerprint again, only the rest is appended. Otherwise the
+feed's facts are rebuilt. Old exports aren't needed for this.
 
 All pending exports of all feeds are judged in one pass, and facts that a later rebuild in the same
 pass would discard are never written.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starload.changes.snapshots import after_latest, export_order
 from starload.loads.tails import ATTENDANCE_BY_FEED
 from starload.manifest import MANIFEST, Manifest, SourceTable
-from starload.operators.columns import quoted
+from starload.operators.columns import quoted, union_all
 from starload.operators.grouping import keep_last
 from starload.operators.skew import skew_join
 from starload.plans.facts import count_competitions, count_results, pair_counts
@@ -25,17 +25,9 @@ from starload.storage.store import Store
 from starload.storage.table import Table
 
 _EXPORT = ["feed", "export_no"]
-_FILES = ("results", "competitions")
-
-# What the feed's facts are made of after an export; a skipped export leaves it as it was.
-_FEED_STATE = (
-    "fact_rows",
-    "participants",
-    "results_records",
-    "results_fingerprint",
-    "competitions_records",
-    "competitions_fingerprint",
-)
+
+# What a feed's facts amount to and are made of after an export. A skipped export changes nothing.
+_FEED_STATE = ("fact_rows", "participants", "n_results", "n_competitions", "fingerprint")
 EXPORT_LOG = Table(
     "export_log",
     {
@@ -53,92 +45,97 @@ def _before(name: str) -> Column:
     return F.last(name, ignorenulls=True).over(earlier)
 
 
-def _timeline(files: DataFrame, log: DataFrame, sources: dict[str, SourceTable]) -> DataFrame:
-    """List each feed's last logged export and its pending ones, which have no action yet.
+def _timeline(files: DataFrame, log: DataFrame, manifest: Manifest) -> DataFrame:
+    """List each feed's last logged export, for which is_readable is null, and its pending ones.
 
-    A pending export has <file>_id, <file>_records and <file>_loaded, the number of records before
-    it, for both files. The first two are null if either file can't be read.
+    A readable export has the ids and record counts of its two files, and as n_old_results and
+    n_old_competitions the counts of the readable export before it.
     """
-    inspected = after_latest(inspect_exports(files, list(sources.values())), log)
-    details = []
-    for file, source in sources.items():
-        for column, suffix in (("file_id", "id"), ("n_records", "records")):
-            own = F.max(F.when(F.col("source_table") == source.name, F.col(column)))
-            details.append(F.when(F.expr("every(status = 'ok')"), own).alias(f"{file}_{suffix}"))
-    pending = inspected.groupBy(*_EXPORT).agg(*details)
-    last_logged = keep_last(log, ["feed"], ["export_no"])
-    loaded = {f"{file}_loaded": F.zeroifnull(_before(f"{file}_records")) for file in sources}
-    return last_logged.unionByName(pending, allowMissingColumns=True).withColumns(loaded)
-
-
-def _records(
-    files: DataFrame, timeline: DataFrame, sources: dict[str, SourceTable]
-) -> dict[str, DataFrame]:
-    """Read the pending exports' files. <file>_old marks records that should be loaded already."""
-    both = ", ".join(f"{file}_id, {file}_loaded" for file in sources)
-    chosen = timeline.selectExpr(*_EXPORT, f"stack({len(sources)}, {both}) AS (file_id, n_loaded)")
-    parsed = read_all_records(with_bodies(chosen, files), list(sources.values()))
-    records = {}
-    for (file, source), rows in zip(sources.items(), parsed):
-        # xxhash64 passes over nulls, so each value comes with a flag that fixes its place.
-        values = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, source.column_names))
-        records[file] = rows.selectExpr(
-            "*", f"ordinal <= n_loaded AS {file}_old", f"xxhash64(ordinal, {values}) AS record_hash"
+    is_readable = F.expr("every(status = 'ok')")
+
+    def of(source: SourceTable, column: str) -> Column:
+        own = F.when(F.col("source_table") == source.name, F.col(column))
+        return F.when(is_readable, F.max(own))
+
+    inspected = inspect_exports(files, [manifest.results, manifest.competitions])
+    return (
+        after_latest(inspected, log)
+        .groupBy(*_EXPORT)
+        .agg(
+            is_readable.alias("is_readable"),
+            of(manifest.results, "file_id").alias("results_id"),
+            of(manifest.results, "n_records").alias("n_results"),
+            of(manifest.competitions, "file_id").alias("competitions_id"),
+            of(manifest.competitions, "n_records").alias("n_competitions"),
         )
-    return records
+        .unionByName(keep_last(log, ["feed"], ["export_no"]), allowMissingColumns=True)
+        .withColumn("n_old_results", F.zeroifnull(_before("n_results")))
+        .withColumn("n_old_competitions", F.zeroifnull(_before("n_competitions")))
+    )
 
 
-def _fingerprints(records: DataFrame, file: str) -> DataFrame:
-    return records.groupBy(*_EXPORT).agg(
-        F.expr(f"bit_xor(record_hash) AS {file}_whole"),
-        F.expr(f"bit_xor(record_hash) FILTER (WHERE {file}_old) AS {file}_start"),
+def _records(files: DataFrame, timeline: DataFrame, manifest: Manifest) -> list[DataFrame]:
+    """Read the pending results and competitions; is_old marks those that should be loaded."""
+    chosen = timeline.selectExpr(
+        *_EXPORT,
+        """stack(2, results_id, n_old_results, competitions_id, n_old_competitions)
+           AS (file_id, n_old)""",
     )
 
+    def marked(rows: DataFrame, source: SourceTable) -> DataFrame:
+        # xxhash64 passes over nulls, so each value comes with a flag that fixes its place.
+        values = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, source.column_names))
+        record_hash = f"xxhash64(ordinal, {values}) AS record_hash"
+        return rows.selectExpr("*", "ordinal <= n_old AS is_old", record_hash)
+
+    sources = [manifest.results, manifest.competitions]
+    return list(map(marked, read_all_records(with_bodies(chosen, files), sources), sources))
 
-def _facts(records: dict[str, DataFrame]) -> DataFrame:
+
+def _facts(results: DataFrame, competitions: DataFrame) -> DataFrame:
     """Return each export's facts as a whole (total), and the part due to new records (added)."""
+    listings = competitions.withColumnRenamed("is_old", "was_listed")
     pairs = pair_counts(
-        count_results(records["results"], by=[*_EXPORT, "results_old"]),
-        count_competitions(records["competitions"], by=[*_EXPORT, "competitions_old"]),
+        count_results(results, by=[*_EXPORT, "is_old"]),
+        count_competitions(listings, by=[*_EXPORT, "was_listed"]),
         _EXPORT,
     )
     return pairs.groupBy(*_EXPORT, *GRAIN).agg(
         F.expr(f"sum({MEASURE}) AS total"),
-        F.expr(f"sum({MEASURE}) FILTER (WHERE NOT (results_old AND competitions_old)) AS added"),
+        F.expr(f"sum({MEASURE}) FILTER (WHERE NOT (is_old AND was_listed)) AS added"),
     )
 
 
-def _judge(timeline: DataFrame, records: dict[str, DataFrame], facts: DataFrame) -> DataFrame:
-    """Return the log entries of the pending exports."""
+def _measured(timeline: DataFrame, records: list[DataFrame], facts: DataFrame) -> DataFrame:
+    """Complete the state of the readable exports, and add old_part, the old records' hash."""
+    hashes = union_all(rows.select(*_EXPORT, "is_old", "record_hash") for rows in records)
+    prints = hashes.groupBy(*_EXPORT).agg(
+        F.expr("bit_xor(record_hash) AS own_fingerprint"),
+        F.expr("bit_xor(record_hash) FILTER (WHERE is_old) AS old_part"),
+    )
     sizes = facts.groupBy(*_EXPORT).agg(
-        F.expr("count(*) AS n_facts"), F.expr("sum(total) AS n_pairs")
+        F.expr("count(*) AS own_fact_rows"), F.expr("sum(total) AS own_participants")
     )
-    exports = timeline.join(sizes, _EXPORT, "left")
-    measured = {"fact_rows": "n_facts", "participants": "n_pairs"}
-    is_intact = is_same_size = F.lit(True)
-    for file in _FILES:
-        exports = exports.join(_fingerprints(records[file], file), _EXPORT, "left")
-        measured[f"{file}_fingerprint"] = f"{file}_whole"
-        is_intact &= F.expr(f"coalesce({file}_start, 0)") == _before(f"{file}_fingerprint")
-        is_same_size &= F.expr(f"{file}_records = {file}_loaded")
-    own_state = {
-        name: F.expr(f"if(results_id IS NULL, {name}, coalesce({value}, 0))")
-        for name, value in measured.items()
+    state = {
+        name: F.expr(f"if(is_readable, coalesce(own_{name}, 0), {name})")
+        for name in ("fingerprint", "fact_rows", "participants")
     }
+    return timeline.join(prints, _EXPORT, "left").join(sizes, _EXPORT, "left").withColumns(state)
+
+
+def _log_entries(measured: DataFrame) -> DataFrame:
+    """Choose each pending export's action, and carry the state on through skipped ones."""
+    loaded = _before("fingerprint")
     action = (
-        F.when(F.isnull("results_id"), "skipped")
-        .when(_before("results_records").isNull(), "initial")
-        .when(is_intact & is_same_size, "unchanged")
-        .when(is_intact, "append")
+        F.when(~F.col("is_readable"), "skipped")
+        .when(loaded.isNull(), "initial")
+        .when(F.col("fingerprint") == loaded, "unchanged")
+        .when(F.zeroifnull("old_part") == loaded, "append")
         .otherwise("rebuild")
     )
     carried = {name: F.last(name, ignorenulls=True).over(export_order()) for name in _FEED_STATE}
-    return (
-        exports.withColumns(own_state)
-        .withColumns({"is_pending": F.isnull("action"), "action": action, **carried})
-        .where("is_pending")
-        .fillna(0, ["fact_rows", "participants"])
-    )
+    entries = measured.withColumns({"action": action, **carried})
+    return entries.where("is_readable IS NOT NULL").fillna(0, ["fact_rows", "participants"])
 
 
 def sync_facts(store: Store, files: DataFrame, manifest: Manifest = MANIFEST) -> None:
@@ -147,12 +144,11 @@ def sync_facts(store: Store, files: DataFrame, manifest: Manifest = MANIFEST) ->
     The action logged is 'skipped' if the results or competitions file can't be read, 'initial' for
     a feed's first readable export, and otherwise 'unchanged', 'append' or 'rebuild'.
     """
-    sources = {file: getattr(manifest, file) for file in _FILES}
     with store.begin() as load:
-        timeline = materialize(_timeline(files, load.read(EXPORT_LOG), sources))
-        records = _records(files, timeline, sources)
-        facts = materialize(_facts(records))
-        entries = load.append(EXPORT_LOG, _judge(timeline, records, facts))
+        timeline = materialize(_timeline(files, load.read(EXPORT_LOG), manifest))
+        records = _records(files, timeline, manifest)
+        facts = materialize(_facts(*records))
+        entries = load.append(EXPORT_LOG, _log_entries(_measured(timeline, records, facts)))
 
         restarts = entries.where("action IN ('initial', 'rebuild')")
         restarts = restarts.groupBy("feed").agg(F.expr("max(export_no) AS restart"))
