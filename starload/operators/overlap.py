@@ -9,6 +9,10 @@ another way:
 * Take sets a and b whose least busy common member is m. All that they share is in every set of
   b's class under m, so each such set shares at least as much with a as b does.
 * It is therefore enough to pair a with the few smallest sets of each class, its delegates.
+
+That is linear in the number of sets for a few busy members, or for any number that occur together.
+Many busy members in all sorts of mixes give many classes, and the work approaches that of listing
+their pairs, spread over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec

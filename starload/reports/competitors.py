@@ -9,8 +9,8 @@ from starload.operators.sequences import number_runs
 from starload.operators.skew import skew_join
 from starload.plans.careers import competition_dates, competition_years
 
-# One person's results of one day are sorted in stretches of at most 2 ** 16 row ids.
-_STRETCH_BITS = 16
+# One person's results of one day are sorted in stretches of at most 2 ** 20 row ids.
+_STRETCH_BITS = 20
 
 
 def _joined(results: DataFrame, times: DataFrame) -> DataFrame:
