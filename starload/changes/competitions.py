@@ -42,7 +42,7 @@ COMPETITION_HISTORY = Table(
 
 
 def _first_listings(records: DataFrame) -> DataFrame:
-    identified = records.where("competition_id IS NOT NULL").drop("file_name")
+    identified = records.where("competition_id IS NOT NULL")
     return keep_first(identified, [*_KEY, "export_no"], ["ordinal"])
 
 

@@ -116,7 +116,7 @@ def _wanted_fields(
     files: DataFrame, tables: Sequence[SourceTable], after_line: str | None
 ) -> DataFrame:
     """Cut files into blocks of lines, so that many tasks can share a large one, and pick fields."""
-    carried = [*files.drop("body").columns, "table_no"]
+    carried = [*files.drop("file_name", "body").columns, "table_no"]
     located = locate_columns(files, tables, "file_name", lines.first_line("body"))
     by_line = after_line is not None
     text = lines.without_byte_order_mark("body")
@@ -147,8 +147,8 @@ def read_records(
 ) -> DataFrame:
     """Parse the files of one source table into typed records, finding columns by header name.
 
-    Each record has its file's columns other than body, the wanted columns and ordinal, its position
-    among the records from 1. A file that lacks a wanted column gives no records.
+    Each record has its file's columns other than file_name and body, the wanted columns, and
+    ordinal, its position among the records from 1. A file that lacks a wanted column gives none.
 
     `after_line` names a column of `files` with a number of physical lines to pass over unparsed.
     Records then have line_no, their physical line from 1, instead of ordinal.
