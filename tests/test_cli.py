@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from starload.catalog import all_queries
 from starload.cli import main
 from starload.errors import SettingsError
 from starload.plans.schema import STAR
@@ -135,6 +136,12 @@ def test_commands_show_their_result(run, sample_dir, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_the_list_describes_every_query(capsys):
+    assert main(["list"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == all_queries().keys()
+
+
 def test_options_win_over_the_file_and_mistakes_are_named(tmp_path, settings_file):
     settings = Settings.load(settings_file, {"file_prefix": "", "demonyms": None, "show": 5})
     assert settings.manifest.results.file_name == "Results.tsv"

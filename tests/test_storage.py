@@ -1,3 +1,4 @@
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -111,12 +112,27 @@ def test_a_scope_removes_its_own_intermediate_results_only(spark):
     assert exists(outside) and not exists(inside)
 
 
-def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
+@pytest.fixture
+def chosen_folders(spark, monkeypatch, tmp_path):
+    """Make the session name no shared folder, and list those that are then chosen for it."""
+    chosen = []
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    return chosen
+
+
+def test_a_local_session_without_a_shared_folder_gets_one(spark, chosen_folders):
+    assert [scratch.shared_folder(spark)] == chosen_folders
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_an_error(spark, chosen_folders, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         scratch.shared_folder(spark)
+    assert not chosen_folders
 
 
 @pytest.fixture

@@ -31,9 +31,10 @@ class Landing:
         table = Path(self._folder, f"{name}.parquet")
         table.mkdir(parents=True, exist_ok=True)
         number = len(list(table.iterdir()))
-        pq.write_table(arrow_table(rows, name), table / f"{number}.parquet")
         written = datetime(2024 - number, 1, 1).timestamp()
-        os.utime(table / f"{number}.parquet", (written, written))
+        pq.write_table(arrow_table(rows, name), table / ".incoming")
+        os.utime(table / ".incoming", (written, written))
+        (table / ".incoming").rename(table / f"{number}.parquet")
 
     def stream(self, name):
         """Read the table one file per batch."""
@@ -110,6 +111,22 @@ def test_versions_are_ordered_by_fetch_and_not_by_arrival(store, landing, odd_di
     assert bag(jobs.versions_seen(store.snapshot())) == stated(odd_dir, "stream_version_watch")
 
 
+def test_a_stream_with_an_interval_keeps_running(store, landing, odd_dir, odd_tables):
+    first, *later = in_thirds(odd_tables, "index_pages")
+    landing.deliver("index_pages", first["index_pages"])
+    query = jobs.watch_versions(store, landing.stream("index_pages"), interval="1 second")
+    try:
+        for delivery in later:
+            query.processAllAvailable()
+            landing.deliver("index_pages", delivery["index_pages"])
+        # The first wait may end on a look at the folder that began before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(jobs.versions_seen(store.snapshot())) == stated(odd_dir, "stream_version_watch")
+
+
 def test_head_counts_ignore_rows_that_are_sent_again(store, landing, odd_dir, odd_tables):
     def start():
         return jobs.keep_head_counts_current(store, landing.stream("results"))
