@@ -8,7 +8,7 @@ WITH dated AS (
     WHERE person_id IS NOT NULL AND person_country_id IS NOT NULL AND start_date IS NOT NULL
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (changed) OVER (PARTITION BY person_id ORDER BY start_date, row_id) AS n
+           sum(changed::INTEGER) OVER (PARTITION BY person_id ORDER BY start_date, row_id) AS n
     FROM dated
 )
 SELECT person_id, CAST(n AS INTEGER) AS spell_no, person_country_id AS country_id,
