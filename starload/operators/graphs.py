@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     schema = links.schema
     links = links.mapInArrow(spanning.link_to_local_roots, schema)
     while True:
-        by_node = links.repartition("node")
+        by_node = links.repartition("node").sortWithinPartitions("node")
         links = materialize(by_node.mapInArrow(spanning.link_to_local_roots, schema))
         if _form_stars(links):
             return links

@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A row holds 2 GB at most. With this much stored input per core, no row outweighs a core's share.
-_AMPLE_BYTES_PER_CORE = 512 * 1024 * 1024
-_MAX_HOT_KEYS = 256
-
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Tell whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -17,24 +13,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by `keys` ahead of heavy per-row work, unless the scan fills every core anyway.
+    """Deal rows out by `keys` ahead of heavy per-row work.
 
-    A few files, or one huge row, would otherwise leave the work to a few tasks. Such an input is
-    cheap to shuffle; an input that is costly to shuffle doesn't need it.
+    The pieces of a few files, or of one huge row, would otherwise be left to a few tasks.
     """
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes >= cores * _AMPLE_BYTES_PER_CORE:
-        return frame
     return frame.hint("rebalance", *keys)
 
 
-def _slices_for_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def slices_for_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Return how many shuffle partitions' worth of `rows` have the current row's key.
 
-    Only the largest keys are listed, which bounds the lookup map. Any other key counts as one
-    partition's worth, and is left to Spark's own splitting of skewed partitions.
+    Only keys that fill more than one partition are listed, so the lookup map has fewer entries than
+    there are partitions.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
@@ -43,8 +33,6 @@ def _slices_for_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     hot_keys = (
         counts.select("key_hash", F.ceil(F.col("count") * n_partitions / n_rows).alias("slices"))
         .where("slices > 1")
-        .orderBy(F.desc("slices"), "key_hash")
-        .limit(_MAX_HOT_KEYS)
         .selectExpr("map_from_entries(collect_list(struct(key_hash, slices)))")
     )
     return F.coalesce(F.try_element_at(hot_keys.scalar(), key_hash), F.lit(1))
@@ -72,7 +60,7 @@ def skew_join(
         return left.join(right, list(keys), how)
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"both sides must have the same types in {list(keys)}")
-    slices = _slices_for_key(left if measured_on is None else measured_on, keys)
+    slices = slices_for_key(left if measured_on is None else measured_on, keys)
     salted = left.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), slices))
     copied = right.withColumn("_salt", F.sequence(F.lit(0), slices - 1))
     copied = copied.withColumn("_salt", F.explode_outer("_salt"))

@@ -6,12 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_MAX_LINKS = 1 << 20
 
-def link_to_local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace (node, parent) links by one link from each node to the least node that it reaches."""
-    links = list(batches)
-    if not links:
-        return
+
+def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
     ends = pa.chunked_array([batch[column] for column in ("node", "parent") for batch in links])
     nodes = pc.unique(ends).sort()
     one_end, other_end = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
@@ -22,4 +20,24 @@ def link_to_local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         while (root[root] != root).any():
             root = root[root]
     children = np.flatnonzero(root != np.arange(len(nodes)))
-    yield pa.record_batch([nodes.take(children), nodes.take(root[children])], ["node", "parent"])
+    return pa.record_batch([nodes.take(children), nodes.take(root[children])], ["node", "parent"])
+
+
+def link_to_local_roots(
+    batches: Iterable[pa.RecordBatch], max_links: int = _MAX_LINKS
+) -> Iterator[pa.RecordBatch]:
+    """Replace (node, parent) links by one link from each node to the least node that it reaches.
+
+    Links are merged about `max_links` at a time, which bounds memory. The last node's link is kept
+    for the next lot, so that links which come sorted by node all meet the others of their node.
+    """
+    links = []
+    for batch in batches:
+        links.append(batch)
+        if sum(map(len, links)) >= max_links:
+            stars = _stars(links)
+            is_last = pc.equal(stars["node"], batch["node"][-1])
+            yield stars.filter(pc.invert(is_last))
+            links = [stars.filter(is_last)]
+    if links:
+        yield _stars(links)
