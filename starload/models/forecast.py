@@ -1,9 +1,11 @@
 """Predicting a competition's attendance from what is known when it is announced.
 
-A ridge regression explains the logarithm of attendance by the number of puzzles and by the common
-traits of competitions: a word in the name such as 'Final', the host country, a puzzle held.
+A ridge regression explains the logarithm of attendance by the number of puzzles and by the
+traits of competitions: a word in the name such as 'Final', the host country, a puzzle held. All
+traits are hashed into one sparse vector, and the penalty keeps the weights of rare ones small.
 """
 
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +16,13 @@ from starload.plans.careers import first_listings
 from starload.plans.schema import MEASURE
 from starload.storage.scratch import materialize
 
-_N_TRAITS = 100
-_MIN_EXAMPLES_PER_TRAIT = 8
-_RIDGE = 0.05
+_N_TRAIT_BUCKETS = 1024
+_RIDGE = 0.005
 _MAX_LOG_ATTENDANCE = 40.0
 
 
 def _described(facts: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Return Competition_id, actual, year, n_puzzles and traits."""
+    """Return Competition_id, actual, year, n_puzzles, log_puzzles and traits."""
     totals = facts.groupBy("Competition_id").agg(
         F.sum(MEASURE).alias("actual"),
         F.max(key_year("Time_id")).alias("year"),
@@ -37,14 +38,16 @@ def _described(facts: DataFrame, competitions: DataFrame) -> DataFrame:
         "actual",
         "year",
         "size(puzzles) AS n_puzzles",
+        "ln(n_puzzles) AS log_puzzles",
         "array_distinct(concat(words, array(host), puzzles)) AS traits",
     )
 
 
-def _common_traits(examples: DataFrame) -> list[str]:
-    counts = examples.selectExpr("explode(traits) AS trait").groupBy("trait").count()
-    common = counts.where(F.col("count") >= _MIN_EXAMPLES_PER_TRAIT)
-    return [row.trait for row in common.orderBy(F.desc("count"), "trait").take(_N_TRAITS)]
+def _with_features(described: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=_N_TRAIT_BUCKETS)
+    inputs = ["n_puzzles", "log_puzzles", "hashed"]
+    joining = VectorAssembler(inputCols=inputs, outputCol="features")
+    return joining.transform(hashing.transform(described))
 
 
 def forecast_latest_year(facts: DataFrame, competitions: DataFrame) -> DataFrame:
@@ -57,14 +60,9 @@ def forecast_latest_year(facts: DataFrame, competitions: DataFrame) -> DataFrame
     is_held_out = F.col("year") == F.lit(latest_year)
     predicted = F.lit(None).cast("double")
     if first_year != latest_year:
-        common = F.lit(_common_traits(described.where(~is_held_out))).cast("array<string>")
-        has_trait = F.transform(
-            common, lambda trait: F.array_contains("traits", trait).cast("double")
-        )
-        size = F.expr("array(ln(n_puzzles), n_puzzles)")
-        described = described.withColumn("features", F.concat(size, has_trait))
+        described = _with_features(described)
         examples = described.where(~is_held_out).withColumn("label", F.log("actual"))
-        score = fit_linear_score(LinearRegression(regParam=_RIDGE), examples)
+        score = fit_linear_score(LinearRegression(regParam=_RIDGE, standardization=False), examples)
         predicted = F.exp(F.least(F.greatest(score, F.lit(0.0)), F.lit(_MAX_LOG_ATTENDANCE)))
     held_out = described.where(is_held_out)
     return held_out.select("Competition_id", "actual", predicted.alias("predicted"))

@@ -1,7 +1,7 @@
 """Fitting a linear model so that the same input always gives the same scores."""
 
 from pyspark.ml import Predictor
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +10,14 @@ _WEIGHT_DIGITS = 5
 
 
 def fit_linear_score(estimator: Predictor, examples: DataFrame) -> Column:
-    """Fit to (features, label) rows, and return the model's linear term over a `features` array."""
-    vectors = array_to_vector(F.col("features")).alias("features")
-    model = estimator.fit(examples.select(vectors, "label"))
+    """Fit to (features, label) rows, and return the linear term. Features are arrays or vectors."""
+    vectors = arrays = F.col("features")
+    if dict(examples.dtypes)["features"] == "vector":
+        arrays = vector_to_array(vectors)
+    else:
+        vectors = array_to_vector(arrays)
+    model = estimator.fit(examples.select(vectors.alias("features"), "label"))
     weights = F.lit(model.coefficients.toArray().round(_WEIGHT_DIGITS))
-    terms = F.zip_with("features", weights, lambda feature, weight: feature * weight)
+    terms = F.zip_with(arrays, weights, lambda feature, weight: feature * weight)
     intercept = F.lit(round(model.intercept, _WEIGHT_DIGITS))
     return F.aggregate(terms, intercept, lambda total, term: total + term)

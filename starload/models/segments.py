@@ -11,24 +11,36 @@ from starload.storage.scratch import materialize
 _PROFILES_PER_TASK = 200_000
 _MIN_TASKS = 8
 _MAX_STARTS = 20
+_N_OWN_AXES = 256
+_N_SHARED_AXES = 64
 
 
 def _profiles(results: DataFrame) -> DataFrame:
-    """Return person_id, n_results and profile: each puzzle's share of them, in one fixed order."""
+    """Return person_id, n_results and profile: each puzzle's share of them, in one fixed order.
+
+    The most played puzzles have an axis each. Should there be hundreds more, as with garbled ids,
+    those are hashed onto shared axes, so that every result counts and profiles stay short.
+    """
+    counts = materialize(grain_count(results, ["person_id", "event_id"], "n"))
+    played = counts.groupBy("event_id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "event_id")
+    puzzles = [row.event_id for row in played.take(_N_OWN_AXES + 1)]
+    n_axes = len(puzzles) if len(puzzles) <= _N_OWN_AXES else _N_OWN_AXES + _N_SHARED_AXES
+    listed = F.lit(sorted(puzzles[:_N_OWN_AXES])).cast("array<string>")
+    own_axis = F.nullifzero(F.array_position(listed, F.col("event_id")))
+    shared_axis = _N_OWN_AXES + 1 + F.pmod(F.xxhash64("event_id"), _N_SHARED_AXES)
+    shares = F.transform(
+        F.array_repeat(F.lit(0), n_axes),
+        lambda _, index: F.zeroifnull(F.try_element_at("played", index + 1)) / F.col("n_results"),
+    )
     persons = materialize(
-        grain_count(results, ["person_id", "event_id"], "n")
+        counts.groupBy("person_id", F.coalesce(own_axis, shared_axis).cast("int").alias("axis"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("person_id")
         .agg(
             F.expr("sum(n) AS n_results"),
-            F.expr("map_from_entries(collect_list(struct(event_id, n))) AS played"),
+            F.expr("map_from_entries(collect_list(struct(axis, n))) AS played"),
         )
     )
-    played = persons.selectExpr("explode(map_keys(played)) AS puzzle").distinct()
-    puzzles = F.lit(sorted(row.puzzle for row in played.collect())).cast("array<string>")
-    shares = F.transform(
-        puzzles,
-        lambda puzzle: F.zeroifnull(F.try_element_at("played", puzzle)) / F.col("n_results"),
-    )
     return persons.select("person_id", "n_results", shares.alias("profile"))
 
 

@@ -1,6 +1,7 @@
 """The models are judged on held-out data, and mustn't see what they are asked to predict."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from starload import plain_sql
 from starload.models import queries
 from starload.models.forecast import forecast_latest_year
 from starload.models.returning import predict_returns
-from starload.models.segments import segment_competitors
+from starload.models.segments import _profiles, segment_competitors
 from starload.plans.facts import attendance
 from starload.plans.schema import GRAIN, MEASURE
 from starload.sources.tables import read_tables
@@ -138,3 +139,28 @@ def test_few_distinct_mixes_each_get_a_segment(spark, mixes):
     rows = [(f"p{n}", puzzle) for n, mix in enumerate(mixes * 2) for puzzle in mix]
     segments = segment_competitors(frame(spark, rows, "person_id string, event_id string"))
     assert bag(segments.select("segment")) == {(segment,): 2 for segment in range(len(mixes))}
+
+
+def test_the_forecast_learns_from_every_trait_however_many_there_are(spark):
+    names = ["".join(letters) for letters in product("abcdef", repeat=3)]
+    listed = [(name, year) for name in names for year in range(2019, 2025)]
+    competitions = [
+        (n, 1, f"c{n}", name, "x", "y", year, 1, 1) for n, (name, year) in enumerate(listed)
+    ]
+    facts = [
+        (f"c{n}", "cube", f"1_1_{year}", 1000 if names.index(name) % 2 else 10)
+        for n, (name, year) in enumerate(listed)
+    ]
+    schema = f"Competition_id string, Puzzle_id string, Time_id string, {MEASURE} bigint"
+    forecast = forecast_latest_year(
+        frame(spark, facts, schema), frame(spark, competitions, "competitions")
+    )
+    assert forecast.where("if(actual > 100, predicted > 150, predicted < 70)").count() > 180
+
+
+def test_garbled_puzzle_ids_neither_lose_results_nor_lengthen_profiles(spark):
+    puzzle = "if(id % 10 = 0, concat('garbled', id), string(id DIV 100 % 4)) AS event_id"
+    results = spark.range(20_000).selectExpr("id DIV 100 AS person_id", puzzle)
+    assert len(_profiles(results).first().profile) == 320
+    found = segment_competitors(results).selectExpr("person_id % 4", "n_results", "segment")
+    assert sorted(row[1:] for row in found.distinct().collect()) == [(100, n) for n in range(4)]
