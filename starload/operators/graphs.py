@@ -51,33 +51,55 @@ def with_clusters(nodes: DataFrame, edges: DataFrame, node: str, label: str) ->
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, *, iterations: int = 20, damping: float = 0.85
+    nodes: DataFrame,
+    edges: DataFrame,
+    *,
+    iterations: int = 20,
+    damping: float = 0.85,
+    slice_edges: int = 100_000,
 ) -> DataFrame:
     """Return (node, score) after a fixed number of steps of weighted PageRank from equal scores.
 
     `nodes` has the column node, and `edges` has source, target and weight, once per pair. A node
-    without outgoing edges shares its score among all nodes. Scores add up to 1.
+    without outgoing edges shares its score among all nodes. Scores add up to 1. A hub's edges are
+    split into slices of about `slice_edges`.
     """
     n_nodes = nodes.count()
     if not n_nodes:
         return nodes.selectExpr("node", "CAST(NULL AS double) AS score")
-    totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    shares = skew_join(edges, totals, ["source"], salt_by=["target"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    totals = edges.groupBy("source").agg(
+        F.expr("sum(weight) AS total"), F.expr(f"ceil(count(*) / {slice_edges}) AS n_slices")
     )
-    # A weightless loop on each node keeps those that nothing leads to in every step's output.
-    shares = materialize(shares.union(nodes.selectExpr("node", "node", "0D")))
+    shares = skew_join(edges, totals, ["source"], salt_by=["target"]).selectExpr(
+        "source",
+        "pmod(xxhash64(target), n_slices) AS slice",
+        "target",
+        f"{damping!r}D * weight / total AS share",
+        "1L AS n_slices",
+    )
+    # A weightless loop on each node keeps it, and its number of slices, in every step's output.
+    loops = nodes.join(totals, F.expr("source = node"), "left").selectExpr(
+        "node", "0L", "node AS target", "0D", "coalesce(n_slices, 1) AS n_slices"
+    )
+    shares = materialize(shares.union(loops))
+    scores = loops.selectExpr("node", "n_slices", f"{1 / n_nodes!r}D AS score")
 
-    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
-    for _ in range(iterations):
-        passed_on = Observation()
-        received = materialize(
-            shares.join(scores, F.expr("source = node"))
-            .groupBy("target")
-            .agg(F.expr("sum(share * score) AS received"))
-            .observe(passed_on, F.expr("sum(received) AS total"))
-        )
-        # Whatever didn't travel along an edge is shared evenly.
-        even_share = (1 - passed_on.get["total"]) / n_nodes
-        scores = received.selectExpr("target AS node", f"received + {even_share!r}D AS score")
-    return scores
+    # The edges are dealt out and sorted once. Scores come to them in each step.
+    shares = shares.repartition("source", "slice").sortWithinPartitions("source", "slice").persist()
+    try:
+        for _ in range(iterations):
+            passed_on = Observation()
+            slices = "explode(sequence(0L, n_slices - 1)) AS slice"
+            offered = scores.selectExpr("node AS source", slices, "score")
+            received = materialize(
+                shares.join(offered, ["source", "slice"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.expr("sum(share * score) AS received"), F.expr("max(n_slices) AS n_slices"))
+                .observe(passed_on, F.expr("sum(received) AS total"))
+            )
+            # Whatever didn't travel along an edge is shared evenly.
+            even_share = (1 - passed_on.get["total"]) / n_nodes
+            scores = received.selectExpr("node", "n_slices", f"received + {even_share!r}D AS score")
+    finally:
+        shares.unpersist()
+    return scores.drop("n_slices")

@@ -10,20 +10,33 @@ another way:
   b's class under m, so each such set shares at least as much with a as b does.
 * It is therefore enough to pair a with the few smallest sets of each class, its delegates.
 
-That is linear in the number of sets for a few busy members, or for any number that occur together.
-Many busy members in all sorts of mixes give many classes, and the work approaches that of listing
-their pairs, spread over all tasks.
+Many busy members in all sorts of mixes give many classes, so that comes second. First each set is
+compared with a few neighbours in orders that put like sets together. This shows how similar a set's
+partners are at least, or which sets are connected anyway. A delegate is then paired with a set only
+if it could do better, going by two exact bounds on what they share: the number of members from m
+upwards, and a 128-bit sketch of them. Those tests are a few instructions inside a join that is
+split across tasks, but where thousands of classes pass the first bound, their number is still
+quadratic.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starload.operators.graphs import connected_components
 from starload.operators.grouping import with_group_size
 from starload.operators.skew import skew_join
 from starload.storage.scratch import materialize
 
 MAX_LISTED_SETS = 500
 
+_N_ORDERS = 4
+_SETS_PER_ORDER = 1_000_000
+# The most busy members that a set can share with `other`, if `member` is the least busy of those.
+_MOST_SHARED = """least(depth, other.depth, (depth + other.depth
+    - bit_count(sketch[0] ^ other.sketch[0]) - bit_count(sketch[1] ^ other.sketch[1])) DIV 2)"""
+
 
 def _fingerprint(member: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate members into 128 bits that identify their set; nulls add nothing."""
@@ -54,70 +67,96 @@ def _listed_pairs(quiet: DataFrame) -> DataFrame:
     )
 
 
-def _delegate_pairs(busy: DataFrame, n_delegates: int) -> DataFrame:
-    busier_first = Window.partitionBy("item").orderBy(F.desc("n_sets"), "member")
-    smaller_first = Window.partitionBy("member", "class").orderBy("item")
-    delegates = materialize(
-        busy.withColumn("class", _fingerprint(F.col("member"), over=busier_first))
-        .withColumn("place", F.row_number().over(smaller_first))
-        .where(F.col("place") <= n_delegates)
-        .selectExpr("member", "item AS delegate")
-    )
-    return (
-        skew_join(busy, delegates, ["member"], salt_by=["item"])
-        .where("item != delegate")
-        .selectExpr(
-            "least(item, delegate) AS small", "greatest(item, delegate) AS large", "0L AS n_shared"
-        )
-    )
-
-
-def _plus_busy_members(pairs: DataFrame, busy: DataFrame) -> DataFrame:
-    """Add the busy members that each pair shares, counting them once per two crowds."""
-    crowds = ["small_crowd", "large_crowd"]
-    members = materialize(busy.select("item.crowd", "member").distinct())
-    pairs = pairs.selectExpr("*", "small.crowd AS small_crowd", "large.crowd AS large_crowd")
-    shared = materialize(
-        pairs.select(*crowds)
-        .distinct()
-        .join(members.toDF("small_crowd", "member"), "small_crowd")
-        .join(members.toDF("large_crowd", "member"), ["large_crowd", "member"], "left_semi")
-        .groupBy(*crowds)
-        .agg(F.expr("count(*) AS n_busy"))
-    )
-    completed = skew_join(pairs, shared, crowds, "left", salt_by=["small", "large"])
-    return completed.selectExpr("small", "large", "n_shared + coalesce(n_busy, 0) AS n_shared")
-
-
 def _added_up(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("small", "large").agg(F.expr("sum(n_shared) AS n_shared"))
 
 
-def _overlaps(memberships: DataFrame, n_delegates: int, max_listed: int) -> DataFrame:
-    """Return (small, large, n_shared) with exact counts, for all pairs that no delegate covers."""
-    is_busy = F.col("n_sets") > max_listed
-    described = _described(memberships, is_busy)
-    listed = _listed_pairs(described.where(~is_busy))
-    busy = described.where(is_busy)
-    if busy.isEmpty():
-        return _added_up(listed)
-    busy = materialize(busy)
-    pairs = materialize(_added_up(listed.union(_delegate_pairs(busy, n_delegates))))
-    return _plus_busy_members(pairs, busy)
+def _as_pairs(rows: DataFrame, other: str) -> DataFrame:
+    ends = f"least(item, {other}) AS small", f"greatest(item, {other}) AS large"
+    return rows.where(f"item != {other}").selectExpr(*ends, "0L AS n_shared")
 
 
-def most_similar_sets(
-    memberships: DataFrame, k: int, *, max_listed: int = MAX_LISTED_SETS
-) -> DataFrame:
-    """Find for each set the `k` others with the greatest Jaccard similarity, exactly.
+def _delegates(postings: DataFrame, n_delegates: int) -> DataFrame:
+    smaller_first = Window.partitionBy("member", "class").orderBy("item")
+    placed = postings.withColumn("place", F.row_number().over(smaller_first))
+    return placed.where(F.col("place") <= n_delegates)
+
+
+def _meet(postings: DataFrame, delegates: DataFrame) -> DataFrame:
+    """Give each posting each delegate of its member, as `other`."""
+    others = delegates.select("member", F.struct("*").alias("other"))
+    return skew_join(postings, materialize(others), ["member"], salt_by=["item"])
+
+
+class _Overlaps:
+    """The pairs of sets with members in common, as (small, large, n_shared) with exact counts."""
+
+    def __init__(self, memberships: DataFrame, max_listed: int):
+        is_busy = F.col("n_sets") > max_listed
+        described = _described(memberships, is_busy)
+        self._listed = _listed_pairs(described.where(~is_busy))
+        self._busy = described.where(is_busy)
+        self.has_busy_members = not self._busy.isEmpty()
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """A row per set and busy member, with the set's class and what bounds an overlap."""
+        busier_first = Window.partitionBy("item").orderBy(F.desc("n_sets"), "member")
+        bit = "if(pmod(hash(member), 2) = {}, shiftleft(1L, int(pmod(xxhash64(member), 64))), 0)"
+        halves = (F.bit_xor(F.expr(bit.format(half))).over(busier_first) for half in (0, 1))
+        described = self._busy.select(
+            "item",
+            "member",
+            _fingerprint(F.col("member"), over=busier_first).alias("class"),
+            F.row_number().over(busier_first).alias("depth"),
+            F.array(*halves).alias("sketch"),
+        )
+        return materialize(described)
+
+    def first_pairs(self, n_neighbours: int) -> DataFrame:
+        """Return all pairs that share a listed member, and some that are alike in busy ones."""
+        if not self.has_busy_members:
+            return _added_up(self._listed)
+        sets = self.postings.groupBy("item").agg(F.expr("max_by(sketch, depth) AS sketch"))
+        part = F.pmod(F.xxhash64("item"), F.lit(sets.count() // _SETS_PER_ORDER + 1))
+        turned = F.expr("transform(sketch, half -> half << turn | half >>> 64 - turn)")
+        by_sketch = Window.partitionBy("turn", part).orderBy(
+            F.when(F.col("turn") % 32 == 0, turned).otherwise(F.reverse(turned)), "item"
+        )
+        following = (F.lead("item", n + 1).over(by_sketch) for n in range(n_neighbours))
+        neighbours = (
+            sets.withColumn("turn", F.explode(F.lit(list(range(0, 64, 64 // _N_ORDERS)))))
+            .withColumn("following", F.array(*following))
+            .select("item", F.explode("following").alias("neighbour"))
+        )
+        return materialize(self.counted(self._listed.union(_as_pairs(neighbours, "neighbour"))))
+
+    def counted(self, candidates: DataFrame) -> DataFrame:
+        """Add the busy members that each pair shares, counting them once per two crowds."""
+        crowds = ["small_crowd", "large_crowd"]
+        pairs = materialize(_added_up(candidates))
+        pairs = pairs.selectExpr("*", "small.crowd AS small_crowd", "large.crowd AS large_crowd")
+        distinct = materialize(pairs.select(*crowds).distinct())
+        members = self._crowd_members
+        shared = materialize(
+            skew_join(distinct, members.toDF("small_crowd", "member"), crowds[:1], salt_by=crowds)
+            .join(members.toDF("large_crowd", "member"), ["large_crowd", "member"], "left_semi")
+            .groupBy(*crowds)
+            .agg(F.expr("count(*) AS n_busy"))
+        )
+        completed = skew_join(pairs, shared, crowds, "left", salt_by=["small", "large"])
+        total = "n_shared + coalesce(n_busy, 0) AS n_shared"
+        return completed.selectExpr("small", "large", total).where("n_shared > 0")
 
-    `memberships` has two columns without nulls: a set's id and one of its members. Returns id,
-    rank, other_id, n_shared and similarity; ties go to the lower other_id.
-    """
+    @cached_property
+    def _crowd_members(self) -> DataFrame:
+        return materialize(self.postings.select("item.crowd", "member").distinct())
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id")
     return (
-        _overlaps(memberships, k + 1, max_listed)
-        .selectExpr(
+        pairs.selectExpr(
             "stack(2, small.id, large.id, large.id, small.id) AS (id, other_id)",
             "n_shared",
             "n_shared / (small.size + large.size - n_shared) AS similarity",
@@ -128,6 +167,30 @@ def most_similar_sets(
     )
 
 
+def most_similar_sets(
+    memberships: DataFrame, k: int, *, max_listed: int = MAX_LISTED_SETS
+) -> DataFrame:
+    """Find for each set the `k` others with the greatest Jaccard similarity, exactly.
+
+    `memberships` has two columns without nulls: a set's id and one of its members. Returns id,
+    rank, other_id, n_shared and similarity; ties go to the lower other_id.
+    """
+    overlaps = _Overlaps(memberships, max_listed)
+    pairs = overlaps.first_pairs(k)
+    if overlaps.has_busy_members:
+        floors = _best(pairs, k).where(F.col("rank") == k).selectExpr("id", "similarity AS floor")
+        seekers = overlaps.postings.join(materialize(floors), F.expr("item.id = id"), "left")
+        seekers = materialize(seekers.fillna(0, "floor").where("depth / item.size >= floor"))
+        promising = (
+            _meet(seekers, _delegates(overlaps.postings, k + 1))
+            .withColumn("most", F.expr(_MOST_SHARED))
+            .where("most / (item.size + other.item.size - most) >= floor")
+        )
+        new = _as_pairs(promising, "other.item").join(pairs, ["small", "large"], "left_anti")
+        pairs = pairs.union(overlaps.counted(new))
+    return _best(pairs, k)
+
+
 def linking_pairs(
     memberships: DataFrame, min_shared: int, *, max_listed: int = MAX_LISTED_SETS
 ) -> DataFrame:
@@ -136,5 +199,28 @@ def linking_pairs(
     Pairs that follow from others by a chain may be left out, so the result has the same connected
     components as the full list of pairs. `memberships` is as for `most_similar_sets`.
     """
-    pairs = _overlaps(memberships, 1, max_listed).where(F.col("n_shared") >= min_shared)
-    return pairs.selectExpr("small.id AS id", "large.id AS other_id")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        ends = "small.id AS id", "large.id AS other_id"
+        return pairs.where(F.col("n_shared") >= min_shared).selectExpr(*ends)
+
+    overlaps = _Overlaps(memberships, max_listed)
+    links = linked(overlaps.first_pairs(1))
+    if not overlaps.has_busy_members:
+        return links
+    postings = (
+        overlaps.postings.where(F.col("depth") >= min_shared)
+        .join(connected_components(links), F.expr("item.id = node"), "left")
+        .withColumn("component", F.expr("coalesce(parent, item.id)"))
+    )
+    # The sets of a member's largest component never meet each other.
+    sizes = postings.groupBy("member", "component").count()
+    largest = sizes.groupBy("member").agg(F.expr("max(struct(count, component)).component largest"))
+    postings = materialize(skew_join(postings, materialize(largest), ["member"], salt_by=["item"]))
+    delegates, is_outside = _delegates(postings, 1), F.expr("component != largest")
+    promising = (
+        _meet(postings.where(is_outside), delegates)
+        .union(_meet(postings.where(~is_outside), delegates.where(is_outside)))
+        .where(f"component != other.component AND {_MOST_SHARED} >= {min_shared}")
+    )
+    return links.union(linked(overlaps.counted(_as_pairs(promising, "other.item"))))

@@ -2,15 +2,26 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators import columns, graphs, grouping, lookups, overlap, sequences, typos
+from starload.operators import (
+    columns,
+    graphs,
+    grouping,
+    lookups,
+    overlap,
+    sequences,
+    spanning,
+    typos,
+)
 from starload.operators.constraints import check_batch
-from starload.operators.skew import skew_join
+from starload.operators.skew import skew_join, slices_for_key
 from starload.storage.table import Table
 from tests import brute_force
-from tests.helpers import bag, frame
+from tests.helpers import arrow_table, bag, frame
 
 
 def test_columns_can_swap_names_and_absent_ones_are_null(spark):
@@ -93,6 +104,12 @@ def test_salted_join_splits_hot_keys_and_no_others(skewed_sides, no_broadcasts,
     assert {key for key, n_tasks in tasks.items() if n_tasks > 1} == {7, None}
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    rows = spark.range(3000, numPartitions=1).selectExpr("id % 300 AS k")
+    assert rows.select(slices_for_key(rows, ["k"])).distinct().collect() == [(4,)]
+
+
 def test_salted_join_refuses_what_it_would_get_wrong(skewed_sides, no_broadcasts):
     left, right = skewed_sides
     with pytest.raises(ValueError):
@@ -141,13 +158,25 @@ def test_components_of_long_chains_and_hubs_across_tasks(spark, many_tasks):
     assert found == brute_force.components(nodes, edges)
 
 
-def test_page_rank_shares_out_the_score_of_dead_ends(spark):
+def test_links_merged_in_small_lots_keep_their_components_and_one_parent_per_lot():
+    rng = random.Random(6)
+    links = sorted((rng.randrange(40, 60), rng.randrange(40)) for _ in range(50))
+    batches = arrow_table(links, "node int, parent int").to_batches(max_chunksize=3)
+    merged = pa.Table.from_batches(spanning.link_to_local_roots(batches, max_links=7))
+    found = list(zip(*merged.to_pydict().values()))
+    assert brute_force.components(range(60), found) == brute_force.components(range(60), links)
+    assert max(Counter(node for node, _ in found if node >= 40).values()) == 1
+
+
+@pytest.mark.parametrize("slice_edges", [1, 100])
+def test_page_rank_shares_out_the_score_of_dead_ends(spark, no_broadcasts, slice_edges):
     weights = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 2, ("d", "c"): 5}
     edges = [(*pair, weight) for pair, weight in weights.items()]
     scores = graphs.page_rank(
         frame(spark, zip("abcde"), "node string"),
         frame(spark, edges, "source string, target string, weight bigint"),
         iterations=7,
+        slice_edges=slice_edges,
     )
     assert dict(scores.collect()) == pytest.approx(brute_force.page_rank("abcde", weights, 7))
 
@@ -215,3 +244,27 @@ def test_linking_pairs_connect_what_all_pairs_would(crowded_sets, max_listed):
 def test_a_member_of_every_set_gives_one_pair_per_set(spark):
     memberships = spark.range(20_000).selectExpr("id", "'everywhere' AS member")
     assert overlap.linking_pairs(memberships, 1).count() == 19_999
+
+
+def test_busy_members_in_random_mixes_give_few_candidates(spark, monkeypatch):
+    has_member = np.random.default_rng(0).random((1500, 20)) < 0.5
+    memberships = frame(spark, np.argwhere(has_member).tolist(), "id int, member int")
+    n_candidates, added_up = [], overlap._added_up
+
+    def counting(pairs):
+        n_candidates.append(pairs.count())
+        return added_up(pairs)
+
+    monkeypatch.setattr(overlap, "_added_up", counting)
+    shared = has_member.astype(int) @ has_member.T
+    sizes = shared.diagonal().copy()
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared / (sizes[:, None] + sizes - shared), kind="stable")[:, :5]
+    found = overlap.most_similar_sets(memberships, 5).select("id", "rank", "other_id")
+    assert bag(found) == bag((n, rank + 1, best[n, rank]) for n, rank in np.ndindex(best.shape))
+
+    links = overlap.linking_pairs(memberships, 3).collect()
+    expected = brute_force.components(range(1500), np.argwhere(np.triu(shared) >= 3).tolist())
+    assert brute_force.components(range(1500), links) == expected
+    # Listing each member's pairs would give 5.6 million.
+    assert sum(n_candidates) < 100_000
