@@ -56,3 +56,17 @@ def number_runs(
     )
     numbered = pieces.join(offsets, stretch)
     return numbered.select(*stretch, value, F.expr("before + local_no AS run_no"), "n_rows")
+
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Return the keys, each of their integer values, and 1 plus their rows with a lower value.
+
+    Rows are counted by value first, so ties cost nothing, however many there are.
+    """
+    within = Window.partitionBy(*keys, "stretch").orderBy(value)
+    across = Window.partitionBy(*keys).orderBy("stretch")
+    counts = rows.groupBy(*keys, value).count().withColumn("stretch", F.shiftright(value, 16))
+    stretches = counts.groupBy(*keys, "stretch").agg(F.expr("sum(count) AS n"))
+    stretches = stretches.withColumn("before", F.sum("n").over(across) - F.col("n"))
+    rank = F.col("before") + F.sum("count").over(within) - F.col("count") + 1
+    return counts.join(stretches, [*keys, "stretch"]).select(*keys, value, rank.alias(name))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.columns import drop_null_rows
-from starload.operators.grouping import grain_count
-from starload.operators.sequences import number_runs
+from starload.operators.grouping import grain_count, keep_first
+from starload.operators.sequences import number_runs, value_ranks
 from starload.operators.skew import skew_join
 from starload.plans.careers import competition_dates, competition_years
+from starload.storage.scratch import materialize
 
 # One person's results of one day are sorted in stretches of at most 2 ** 20 row ids.
 _STRETCH_BITS = 20
@@ -17,13 +18,17 @@ def _joined(results: DataFrame, times: DataFrame) -> DataFrame:
     return skew_join(results, times, ["competition_id"], salt_by=["row_id"])
 
 
+def _current(persons: DataFrame, column: str) -> DataFrame:
+    """Return each person_id with a column of their current record: the one with the least subid."""
+    current = F.expr(f"min_by({column}, struct(subid IS NULL, subid, row_id))")
+    return persons.groupBy("person_id").agg(current.alias(column))
+
+
 def participation_by_gender(
     results: DataFrame, competitions: DataFrame, persons: DataFrame
 ) -> DataFrame:
     """Count results and competitors by year, puzzle and the gender in each one's current record."""
-    genders = persons.groupBy("person_id").agg(
-        F.expr("min_by(gender, struct(subid IS NULL, subid, row_id)) AS gender")
-    )
+    genders = _current(persons, "gender")
     dated = _joined(results, competition_years(competitions))
     same_field = Window.partitionBy("date_year", "event_id")
     return (
@@ -70,3 +75,32 @@ def nationality_spells(results: DataFrame, competitions: DataFrame) -> DataFrame
             F.expr("sum(n_rows) AS n_results"),
         )
     )
+
+
+def personal_best_ranks(results: DataFrame, persons: DataFrame, countries: DataFrame) -> DataFrame:
+    """Rank each competitor's best single and average per puzzle by world, continent and country.
+
+    Only positive values count, lower is better, and ties share a rank. A rank is null where the
+    competitor's current record gives no such region.
+    """
+    values = "stack(2, 'single', best, 'average', average) AS (kind, best_value)"
+    continents = keep_first(countries, ["country_id"], ["row_id"])
+    continents = materialize(continents.select("country_id", "continent_id"))
+    lowest = (f"min({name}) FILTER (WHERE {name} > 0) AS {name}" for name in ("best", "average"))
+    bests = materialize(
+        drop_null_rows(results, ["person_id", "event_id"])
+        .groupBy("person_id", "event_id")
+        .agg(*map(F.expr, lowest))
+        .join(_current(persons, "country_id"), "person_id", "left")
+        .selectExpr("person_id", "event_id", values, "country_id")
+        .where("best_value IS NOT NULL")
+    )
+    located = skew_join(bests, continents, ["country_id"], "left", salt_by=["person_id"])
+    ranked = located
+    regions = {"world_rank": [], "continent_rank": ["continent_id"], "country_rank": ["country_id"]}
+    for name, region in regions.items():
+        field = ["event_id", "kind", *region]
+        ranks = materialize(value_ranks(located, field, "best_value", name))
+        keys = [*field, "best_value"]
+        ranked = skew_join(ranked, ranks, keys, "left", salt_by=["person_id"], measured_on=located)
+    return ranked.select(*bests.columns, "continent_id", *regions)

@@ -79,6 +79,12 @@ def gender_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     return competitors.participation_by_gender(*tables)
 
 
+def competitor_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's best single and average per puzzle, ranked by world, continent and country."""
+    tables = read_tables(spark, data_dir, "results", "persons", "countries")
+    return competitors.personal_best_ranks(*tables)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's newcomers compete again in each later year."""
     return competitors.retention_by_cohort(*read_tables(spark, data_dir, "results", "competitions"))

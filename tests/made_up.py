@@ -124,6 +124,7 @@ def _parsed_export(rng):
         return [
             dict(zip(table.column_names, record))
             | {"row_id": row_id, "export_no": rng.choice([-1, 0, 5]), "best": rng.randint(-2, 40)}
+            | {"average": row_id if row_id % 5 else None}
             for row_id, record in zip(row_ids, records)
         ]
 
