@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where sf_dir is the folder of the input tables, and works on
-all that the stage before it kept. All but the last return the columns that they were given, whatever
-their names. No rows give no rows.
+all that the stage before it kept. All but the last return the columns that they were given,
+whatever their names. No rows give no rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one language has at least half of the words.
 
-    The tagger learns from the rows that have a `lang`, and judges every row by its text alone. Texts
-    that are null or have no letter go. If no row has a `lang`, all other texts stay.
+    The tagger learns from the rows that have a `lang`, and judges every row by its text alone.
+    Texts that are null or have no letter go. If no row has a `lang`, all other texts stay.
     """
     tagger = train_tagger(docs)
     least_share = MIN_LANGUAGE_SHARE if tagger.languages else 0
@@ -34,13 +36,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Of rows that share that id, repeated ones too, the first by text stays. Texts without words are
-    groups of their own and stay. Rows without id belong to no group and go.
+    Of rows that share that id, repeated ones too, the first by text stays. Texts without words and
+    rows without id link with nothing, and stay.
     """
     leaders = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(leaders, "doc_id", "left_semi")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    return rows.withColumn("rank", rank).where("rank = 1").select("row.*")
+    kept = rows.withColumn("rank", rank).where("rank = 1").select("row.*")
+    return kept.union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,15 +56,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if dtype := dict(docs.dtypes).get("n_chars"):
         changed = changed.withField("n_chars", F.length("text").cast(dtype))
     rows = cut_repeats(docs).where(~is_cut | F.col("text").rlike(r"\S"))
-    return rows.select(F.when(is_cut, changed).otherwise(F.col("original")).alias("row")).select("row.*")
+    row = F.when(is_cut, changed).otherwise(F.col("original"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose text has ten consecutive words of a benchmark item, or all of a shorter."""
+    """Drop each row that has ten consecutive words of a benchmark item, or all of a shorter one."""
     found = find_contamination(docs, read_benchmark(spark, sf_dir)).where("n_hit > 0")
     rows = docs.select(F.struct("*").alias("row"))
     is_found = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_hash")
-    return rows.join(found.select("doc_id", "text_hash").distinct(), is_found, "left_anti").select("row.*")
+    keys = found.select("doc_id", "text_hash").distinct()
+    return rows.join(keys, is_found, "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +86,14 @@ STAGES = [
 ]
 
 
+@keeps_only_result
+def _written_result(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, writing each one's result to the shared folder as Parquet."""
+    """Apply all stages to `documents`, writing each result to the shared folder as Parquet."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = keeps_only_result(lambda given, apply: apply(spark, given, sf_dir))(docs, stage)
+        docs = _written_result(docs, stage, sf_dir)
     return docs

@@ -57,7 +57,8 @@ def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -
     return (
         items.mapInArrow(partial(_split_items, shingle_words), _ITEMS)
         .where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1))) AS at")
+        .withColumn("n_windows", F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+        .selectExpr("*", "explode(sequence(1, n_windows)) AS at")
         .selectExpr(
             "item_id",
             f"slice(words, at, {window_words}) AS words",
@@ -92,7 +93,7 @@ def _count(sizes: Sequence[int], wanted: BloomFilter, batches: Batches) -> Itera
 def _probe(
     sizes: Sequence[int], wanted: BloomFilter, window_words: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    """Give each document's prefix shingles, each with all words that a window around it may have."""
+    """Give each document's prefix shingles, each with the words of any window around it."""
     for chunk in in_chunks(batches):
         words = split_words(chunk["text"], NOT_ALPHANUMERIC)
         positions, shingles = _wanted_shingles(words, sizes, wanted)
@@ -101,8 +102,9 @@ def _probe(
         firsts = np.maximum(positions - window_words + 1, origins)
         lengths = np.minimum(positions + window_words, words.bounds[rows + 1]) - firsts
         around = words.spellings.take(words.codes[ranges(firsts, lengths)]).cast(pa.binary())
+        contexts = list_array(around, bounds_of(lengths))
         probes = pa.StructArray.from_arrays(
-            [shingles, positions - origins, firsts - origins, list_array(around, bounds_of(lengths))],
+            [shingles, positions - origins, firsts - origins, contexts],
             ["shingle", "position", "first", "context"],
         )
         yield pa.record_batch(

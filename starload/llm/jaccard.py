@@ -100,7 +100,9 @@ def _describe_sets(similarity: Similarity, block: pa.Table, count_of: CountOf) -
             prefixes[digests[row]] = prefix = scheme.signatures(shingles[own], counts[own])
             n_signatures[row] = len(prefix[0])
     signatures, reaches = map(np.concatenate, zip(*prefixes.values()))
-    entries = pa.table({"signature": signatures.view(np.int64), "reach": reaches})
+    entries = pa.StructArray.from_arrays(
+        [signatures.view(np.int64), reaches], ["signature", "reach"]
+    )
     shared = shingles[(counts > 1) & np.repeat(n_signatures > 0, sizes)]
     return pa.table(
         {
@@ -108,7 +110,7 @@ def _describe_sets(similarity: Similarity, block: pa.Table, count_of: CountOf) -
             "n_shingles": sizes,
             "digest": digests,
             "shared": list_array(shared.view(np.int64), bounds_of(n_shared * (n_signatures > 0))),
-            "prefix": list_array(entries.to_struct_array().combine_chunks(), bounds_of(n_signatures)),
+            "prefix": list_array(entries, bounds_of(n_signatures)),
         }
     )
 
@@ -170,11 +172,12 @@ class _Index:
         joined = skew_join(pairs, sets, ["doc_id"], salt_by=["other_id"])
         joined = skew_join(joined, others, ["other_id"], salt_by=["doc_id"], measured_on=pairs)
         n_common = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-        n_union = F.col("n_shingles") + F.col("other_size") - F.col("n_common")
+        both_sizes = F.col("n_shingles") + F.col("other_size")
+        similarity = F.col("n_common") / (both_sizes - F.col("n_common"))
         return (
             joined.withColumn("n_common", n_common)
-            .where(f"n_common * {100 + self._percent} >= {self._percent} * (n_shingles + other_size)")
-            .select("doc_id", "other_id", "n_common", (F.col("n_common") / n_union).alias("similarity"))
+            .where(F.col("n_common") * (100 + self._percent) >= self._percent * both_sizes)
+            .select("doc_id", "other_id", "n_common", similarity.alias("similarity"))
         )
 
 

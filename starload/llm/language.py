@@ -51,7 +51,8 @@ def train_tagger(
     sample = (
         examples.withColumn("label", label)
         .where(F.pmod(F.xxhash64("text"), own_texts) < passages_per_language)
-        .select("label", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
+        .withColumn("passage", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)))
+        .select("label", "passage")
         .distinct()
         .withColumn("rank", F.row_number().over(by_hash))
         .where(F.col("rank") <= passages_per_language)

@@ -46,7 +46,7 @@ _FAN_IN = 128
 
 @dataclass(frozen=True)
 class _Units:
-    """The frequent tokens, sorted, with their ranks; and the corpus share of each softmax branch."""
+    """The frequent tokens, sorted, with their ranks; and each softmax branch's corpus share."""
 
     tokens: np.ndarray
     ranks: np.ndarray
@@ -66,7 +66,7 @@ class LanguageModel:
 
 
 class _Texts:
-    """The tokens of some texts: `codes` index `distinct`, the hashes, whose last is the end token."""
+    """The tokens of some texts: `codes` index the `distinct` hashes, the last being the end's."""
 
     def __init__(self, texts: pa.Array):
         self._words: Words = split_words(texts)
@@ -105,7 +105,9 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _update_rows(block: int, shards: np.ndarray, visits: np.ndarray, change: np.ndarray) -> pa.Table:
+def _update_rows(
+    block: int, shards: np.ndarray, visits: np.ndarray, change: np.ndarray
+) -> pa.Table:
     bounds = np.arange(len(shards) + 1) * (len(visits) // len(shards))
     return pa.table(
         {
@@ -202,7 +204,12 @@ def _ask_counts(block: pa.Table) -> pa.Table:
 
 
 def _score_block(
-    weights: Broadcast, units: _Units, mass: float, rare_mass: float, block: pa.Table, known: pa.Table
+    weights: Broadcast,
+    units: _Units,
+    mass: float,
+    rare_mass: float,
+    block: pa.Table,
+    known: pa.Table,
 ) -> pa.Table:
     order = np.argsort(known["token"].to_numpy())
     known_tokens = known["token"].to_numpy()[order]
@@ -232,8 +239,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, block_bytes: int = 16
     Both scores are log10 probabilities of the whole text: base_score by the smoothed counts alone,
     and score by the model. Each block of texts fetches the count of each of its tokens once.
 
-    A null or blank text is an end token alone. Each row is scored by its text alone, also a repeated
-    one or one without id, and no rows give no rows.
+    A null or blank text is an end token alone. Each row is scored by its text alone, also a
+    repeated one or one without id, and no rows give no rows.
     """
     blocks = in_blocks(docs, block_bytes).rows.groupBy("block")
     known = blocks.applyInArrow(_ask_counts, "block long, token long").join(model.counts, "token")

@@ -95,7 +95,8 @@ def unit_log10(weights: np.ndarray, shares: np.ndarray, tokens: Tokens) -> np.nd
     scores = np.empty(len(tokens.units))
     for rows, batch in tokens.batches():
         choices = _Choices(weights, shares, batch)
-        scores[rows] = np.bincount(choices.token, np.log10(choices.probabilities.take(choices.taken)))
+        taken = choices.probabilities.take(choices.taken)
+        scores[rows] = np.bincount(choices.token, np.log10(taken))
     return scores
 
 

@@ -24,7 +24,7 @@ from starload.storage.scratch import materialize
 
 _ID_BYTES = ID_TYPE.itemsize
 _ENCODING_BYTES = 4 << 20
-_SLOT_COLUMNS = ["length", "first_rank", "n_ranks", "per_sequence", "first_sequence", "first_offset"]
+_SLOT_COLUMNS = "length first_rank n_ranks per_sequence first_sequence first_offset".split()
 
 
 def _encode(
@@ -48,8 +48,8 @@ def cut_pieces(
 ) -> tuple[DataFrame, PackingPlan]:
     """Encode each row's whole text followed by `end_id`, and cut the ids into pieces.
 
-    Returns the pieces (doc_id, start, length, ids, doc_tokens) and the plan that packs them; each id
-    lies in exactly one piece. `plan_packing` says where documents are cut.
+    Returns the pieces (doc_id, start, length, ids, doc_tokens) and the plan that packs them; each
+    id lies in exactly one piece. `plan_packing` says where documents are cut.
 
     A null or empty text is its `end_id` alone. Repeated rows and rows without id are each packed
     like any other, and no rows give no pieces.
@@ -115,7 +115,8 @@ def place_pieces(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
         F.struct("*").alias("piece"),
     )
     up_to_slice = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
-    before = sliced.groupBy("length", "slice").count().withColumn("before", up_to_slice - F.col("count"))
+    sizes = sliced.groupBy("length", "slice").count()
+    before = sizes.withColumn("before", up_to_slice - F.col("count"))
     in_slice = Window.partitionBy("length", "slice").orderBy("piece")
     ranked = sliced.join(before, ["length", "slice"]).withColumn(
         "rank", F.col("before") + F.row_number().over(in_slice) - 1

@@ -41,7 +41,7 @@ def _extended(pattern: Pattern, length: int, n_pieces: int, count: int) -> Patte
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Place the longest pieces first, each in the shortest pack, or in a new one if it won't fit."""
+    """Place pieces longest first, each in the shortest pack, or in a new one if it won't fit."""
     packs: list[Pattern] = []
     for length in sorted(histogram, reverse=True):
         waiting = histogram[length]
@@ -66,7 +66,8 @@ def plan_packing(
     """Pack `n_full` pieces of `capacity` and the documents' `remainders`, a histogram.
 
     Remainders stay whole if that takes at most `max_padding` more sequences than the least
-    possible. Otherwise, as when all are just over half a sequence, the stride is halved until it does.
+    possible. Otherwise, as when all are just over half a sequence, the stride is halved until it
+    does.
     """
     n_tokens = n_full * capacity + sum(length * count for length, count in remainders.items())
     stride = capacity

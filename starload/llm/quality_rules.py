@@ -58,7 +58,7 @@ _RATIOS = {
 def _sorted_windows(words: Column) -> Column:
     """Return (window, at) for every three consecutive words, sorted so that equal ones meet."""
     windows = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"\G(?=(\S++ \S++ \S++))\S++ "))
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
+    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
     return F.sort_array(placed)
 
 
@@ -66,7 +66,9 @@ def _n_repeat_words(windows: Column) -> Column:
     """Count the words in sorted windows that equal a neighbour."""
     following = F.slice(windows, 2, F.size(windows))
     pairs = F.array_compact(
-        F.zip_with(windows, following, lambda a, b: F.when(a.window == b.window, F.array(a.at, b.at)))
+        F.zip_with(
+            windows, following, lambda a, b: F.when(a.window == b.window, F.array(a.at, b.at))
+        )
     )
     covered = F.transform(F.flatten(pairs), lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))

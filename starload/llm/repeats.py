@@ -108,7 +108,8 @@ def _matches(min_words: int, bucket: pa.Table) -> pa.Table:
 def _repeats_across_slices(windows: DataFrame) -> DataFrame:
     """Return all but the first of equal windows. Each slice has given any window once at most."""
     place = F.struct(*_SPAN)
-    firsts = windows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.expr("count(*) AS n"))
+    alike = windows.groupBy("fingerprint")
+    firsts = alike.agg(F.min(place).alias("first"), F.expr("count(*) AS n"))
     return windows.join(firsts.where("n > 1"), "fingerprint").where(place > F.col("first"))
 
 
@@ -155,26 +156,28 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> Iterator[bytes]:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = [text for rows in text_slices(texts) for text in _without_spans(texts[rows], spans[rows])]
+    chunks = (_without_spans(texts[rows], spans[rows]) for rows in text_slices(texts))
+    kept = [text for chunk in chunks for text in chunk]
     return pa.array(kept, pa.binary())
 
 
 def cut_repeats(docs: DataFrame, min_words: int = 50, **tuning: int) -> DataFrame:
     """Cut all repeats out of `text`, each with the white space that follows it.
 
-    Returns for each row: doc_id, the remaining text, n_removed_words, the `spans` that were cut, and
-    the row as it came, as the struct `original`. `tuning` goes to `repeated_spans`.
+    Returns for each row: doc_id, the remaining text, n_removed_words, the `spans` that were cut,
+    and the row as it came, as the struct `original`. `tuning` goes to `repeated_spans`.
 
     Null, short and unrepeated texts stay as they are, and so do rows without id, which take no
     part. A text that is all repeats is left blank. Repeated rows count as one document, and each
     gets its result; different texts under one id are ordered by their hash. No rows give no rows.
     """
     spans = repeated_spans(docs, min_words, **tuning)
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("original"))
+    rows = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS original")
     text, has_cuts = F.col("original.text"), F.col("spans").isNotNull()
     cuts = F.coalesce("spans", no_spans())
-    # Texts without cuts don't leave the JVM.
-    rest = F.arrow_udf(_cut, "binary")(F.when(has_cuts, text).otherwise(""), cuts)
+    # Texts without cuts don't leave the JVM, and the mark keeps a filter from cutting any twice.
+    cut = F.arrow_udf(_cut, "binary").asNondeterministic()
+    rest = cut(F.when(has_cuts, text).otherwise(""), cuts)
     return rows.join(spans, _DOCUMENT, "left").select(
         "doc_id",
         F.when(has_cuts, rest.cast("string")).otherwise(text).alias("text"),

@@ -22,7 +22,7 @@ _MASK = 2**64 - 1
 
 @dataclass(frozen=True)
 class PrefixScheme:
-    """Sets are similar from `percent` on. A token's class rises with each limit its count exceeds."""
+    """Sets are similar from `percent` on. A token's class rises with each limit below its count."""
 
     percent: int
     class_limits: Sequence[int]

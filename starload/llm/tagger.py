@@ -101,7 +101,7 @@ def _lexicon(words: Words, labels: np.ndarray, n_languages: int) -> Lexicon:
     counts = np.zeros((len(distinct.dictionary), n_languages))
     np.add.at(counts, (distinct.indices.to_numpy()[words.codes], labels), 1)
     common = np.unique(np.argsort(-counts, axis=0, kind="stable")[:_LEXICON_WORDS])
-    # A word seen once would give its own label away, and teach the model to trust the lexicon alone.
+    # A word seen once would give its label away, and teach the model to trust the lexicon alone.
     common = common[counts[common].sum(axis=1) > 1]
     per_10_000 = 10_000 * counts[common] / np.maximum(counts.sum(axis=0), 1)
     return Lexicon(distinct.dictionary.take(common), np.ceil(np.log1p(per_10_000)).astype(np.int64))

@@ -52,8 +52,8 @@ def count_tokens(
     """Return doc_id, n_bytes and n_tokens of each row's normalised text, and extend the cache.
 
     Texts are encoded whole, without added tokens. Misses are settled on digests alone, and one row
-    for each is fetched by its id, so neither copies nor cached texts crowd any task. When misses are
-    few, no text is shuffled at all.
+    for each is fetched by its id, so neither copies nor cached texts crowd any task. When misses
+    are few, no text is shuffled at all.
 
     A null text counts as empty. Repeated rows and rows without id each get their count, and no rows
     give no rows. `cache_dir` must be on storage that all executors share.

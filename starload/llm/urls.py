@@ -40,7 +40,7 @@ class UrlModel:
         # The outer array binds them to a variable, so that they are never parsed per feature.
         margins = F.transform(
             F.from_json(F.lit(json.dumps([self.weights])), "array<array<double>>"),
-            lambda weights: F.aggregate(features, F.lit(0.0), lambda total, at: total + weights[at]),
+            lambda weights: F.aggregate(features, F.lit(0.0), lambda total, n: total + weights[n]),
         )
         return 1 / (1 + F.exp(-margins[0]))
 

@@ -61,7 +61,8 @@ def documents(spark, rows):
 
 
 def words_of(text, pattern=NOT_SPACE):
-    return re.findall(pattern, (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    folding = str.maketrans(ascii_uppercase, ascii_lowercase)
+    return re.findall(pattern, (text or "").translate(folding))
 
 
 def windows_of(words, size):

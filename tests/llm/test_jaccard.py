@@ -27,7 +27,8 @@ def families(seed):
     for n_words in (3, 6, 9, 14, 30, 60, 60, 130, 260):
         family = [prose(random, n_words)]
         for _ in range(25):
-            family.append(edited(random, random.choice(family), random.randint(0, 2 + n_words // 30)))
+            parent = random.choice(family)
+            family.append(edited(random, parent, random.randint(0, 2 + n_words // 30)))
         texts += map(" ".join, family)
     texts += ODD_TEXTS * 2
     random.shuffle(texts)
@@ -50,13 +51,15 @@ def test_similar_sets_share_a_signature_within_reach(percent, limits):
     random, scheme = Random(percent), PrefixScheme(percent, limits)
     for size in (1, 2, 3, 5, 8, 16, 33, 70):
         universe = mix(np.arange(size + size // 3 + 1) + 1000 * size).tolist()
-        sets = [set(random.sample(universe, random.randint(size, len(universe)))) for _ in range(12)]
+        sizes = (random.randint(size, len(universe)) for _ in range(12))
+        sets = [set(random.sample(universe, n_tokens)) for n_tokens in sizes]
         counts = Counter(token for tokens in sets for token in tokens)
         prefixes = [
             scheme.signatures(np.array(tokens, np.uint64), np.array([counts[t] for t in tokens]))
             for tokens in map(sorted, sets)
         ]
-        for (x, (x_signs, x_reach)), (y, (y_signs, y_reach)) in combinations(zip(sets, prefixes), 2):
+        for (x, x_prefix), (y, y_prefix) in combinations(zip(sets, prefixes), 2):
+            (x_signs, x_reach), (y_signs, y_reach) = x_prefix, y_prefix
             if 100 * len(x & y) >= percent * len(x | y):
                 assert set(x_signs[x_reach >= len(y)]) & set(y_signs[y_reach >= len(x)])
 

@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 
 def examples():
     random = Random(0)
-    rows = [(n, " ".join(prose(random, 80, lang)), lang) for n, lang in enumerate([*SYLLABLES] * 15)]
+    languages = enumerate([*SYLLABLES] * 15)
+    rows = [(n, " ".join(prose(random, 80, lang)), lang) for n, lang in languages]
     return rows + [(100, None, "aa"), (101, "ka ki", None), (102, "123", "digits")]
 
 
@@ -25,7 +26,7 @@ def tagger(spark):
 def test_forward_backward_equals_a_sum_over_all_labellings():
     random = np.random.default_rng(0)
     bounds = np.array([0, 1, 1, 5, 7, 13])
-    emissions, transitions, opening = random.random((13, 3)), random.random((3, 3)), random.random(3)
+    emissions, transitions, opening = map(random.random, [(13, 3), (3, 3), 3])
     marginals, expected = np.zeros((13, 3)), np.zeros((3, 3))
     for start, end in pairwise([0, 1, 5, 7, 10, 13]):
         paths = np.array(list(product(range(3), repeat=end - start)))

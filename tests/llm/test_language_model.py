@@ -14,7 +14,8 @@ def echoing(random, n_words, distance):
     """A text in which a word mostly follows from the one `distance` words before it."""
     numbers = [random.randrange(40) for _ in range(distance)]
     while len(numbers) < n_words:
-        numbers.append((numbers[-distance] * 7 + 1) % 40 if random.random() < 0.8 else random.randrange(40))
+        due = (numbers[-distance] * 7 + 1) % 40
+        numbers.append(due if random.random() < 0.8 else random.randrange(40))
     return " ".join(f"w{number}" for number in numbers)
 
 
@@ -38,7 +39,8 @@ def test_counts_and_base_scores_equal_brute_force(spark, no_broadcasts):
 
     counts = Counter(token for _, text in training for token in [*words_of(text), None])
     mass = counts.total() + 0.5 * (len(counts) + 1)
-    assert (model.n_tokens, model.n_distinct, len(scored)) == (counts.total(), len(counts), len(rows))
+    assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
+    assert len(scored) == len(rows)
     for row in scored:
         own = [counts[token] for token in [*words_of(dict(rows)[row.doc_id]), None]]
         assert (row.n_tokens, row.n_known) == (len(own), np.count_nonzero(own))

@@ -61,11 +61,14 @@ def test_word_by_word_gives_the_library_s_ids(spark, vocabulary, library_ids, mo
         texts = [*ODD_TEXTS[:7], *("".join(random.choices(signs, k=30)) for _ in range(9))]
         if random.random() < 0.5:
             texts = [text and text.replace("\x01", "") for text in texts]
-        assert list(map(numbers, encode(pa.array(texts)).to_pylist())) == list(map(library_ids, texts))
+        encoded = encode(pa.array(texts)).to_pylist()
+        assert list(map(numbers, encoded)) == list(map(library_ids, texts))
 
 
 @pytest.mark.parametrize("capacity, n_words", [(2048, 60_000), (64, 30), (50, 0)])
-def test_sequences_hold_every_id_once(spark, vocabulary, library_ids, many_tasks, capacity, n_words):
+def test_sequences_hold_every_id_once(
+    spark, vocabulary, library_ids, many_tasks, capacity, n_words
+):
     random = Random(capacity)
     texts = [*ODD_TEXTS, " ".join(prose(random, n_words)), "a " * (capacity - 1), *["a " * 33] * 70]
     rows = list(enumerate(texts + [" ".join(prose(random, n * n)) for n in range(12)]))

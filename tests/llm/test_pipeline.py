@@ -36,11 +36,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         docs = kept
     assert removed == {
         "language_id": {30, 31, 32, 33},
-        "near_duplicates": {1, 40, 41, None},
+        "near_duplicates": {1, 40, 41},
         "repeated_passages": {52},
         "decontamination": {60},
     }
-    texts = {n: text for n, text, _ in rows if n in clean or n == 50}
+    texts = {n: text for n, text, _ in rows if n in (*clean, 50, None)}
     texts[51] = " ".join(["first", *planted[51][0][61:]])
     expected = [(n, text, len(text), "extra") for n, text in texts.items()]
     assert bag(docs.select("doc_id", "text", "n_chars", "spans")) == bag(expected)

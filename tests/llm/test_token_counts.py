@@ -21,7 +21,8 @@ def expected(name, rows):
         encoded = sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
     else:
         encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
-    return bag((row[0], len(text.encode()), len(ids)) for row, text, ids in zip(rows, texts, encoded))
+    sizes = (len(text.encode()) for text in texts)
+    return bag(zip((doc_id for doc_id, _ in rows), sizes, map(len, encoded)))
 
 
 @pytest.fixture

@@ -17,7 +17,7 @@ RULES = [
 
 
 def made_up_urls(seed):
-    """URLs that are blocked for one word in the host or another in the path, but not the reverse."""
+    """URLs that are blocked for one word in the host or another in the path, not the reverse."""
     random, rows = Random(seed), []
     for n in range(200):
         host, path = prose(random, 2)
@@ -72,5 +72,6 @@ def test_empty_tables(spark):
 
 
 def test_pages_are_judged_without_python_shuffle_or_their_html(spark, sample_dir, model):
-    plan = physical_plan(judge_urls(spark.read.parquet(f"{sample_dir}/pages.parquet"), model, RULES))
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    plan = physical_plan(judge_urls(pages, model, RULES))
     assert not any(word in plan for word in ("Python", "Exchange", "html"))
