@@ -3,12 +3,15 @@
 A competition's listings are reduced to one per export before any window runs over them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.changes.snapshots import after_latest, snapshot_records
 from starload.manifest import MANIFEST, SourceTable
 from starload.operators.grouping import keep_first
+from starload.session import run_concurrently
 from starload.sources.files import list_exports, read_records, with_bodies
 from starload.storage.scratch import materialize
 from starload.storage.store import Store
@@ -29,7 +32,9 @@ CURRENT_COMPETITIONS = Table(
         "n_updates": "int",
     },
     key=_KEY,
+    bucket_by="feed",
 )
+APPLIED_EXPORTS = Table("applied_exports", {"feed": "string", "export_no": "int"})
 SKIPPED_LISTINGS = Table(
     "skipped_listings",
     {**dict.fromkeys(_KEY, "string"), "export_no": "int", "ordinal": "bigint", "reason": "string"},
@@ -72,20 +77,23 @@ def upsert_competitions(
     `SKIPPED_LISTINGS` instead. All pending exports are applied in one pass.
     """
     with store.begin() as load:
-        applied = load.read(SKIPPED_LISTINGS).select("feed", "export_no")
-        applied = applied.union(load.read(CURRENT_COMPETITIONS).select("feed", "last_export_no"))
-        pending = after_latest(list_exports(files, [source]), applied)
+        pending = after_latest(list_exports(files, [source]), load.read(APPLIED_EXPORTS))
         pending = with_bodies(pending.select("feed", "export_no", "file_id"), files)
         records = materialize(read_records(pending, source))
         listings = _first_listings(records)
         skipped = records.join(listings, ["file_id", "ordinal"], "left_anti").withColumn(
             "reason", F.expr("if(competition_id IS NULL, 'null_id', 'repeated_id')")
         )
-        load.append(SKIPPED_LISTINGS, skipped)
+        applied = records.groupBy("feed").agg(F.expr("max(export_no) AS export_no"))
         changes = listings.selectExpr(
             "*", "export_no AS first_export_no", "export_no AS last_export_no", "0 AS n_updates"
         )
-        load.merge(CURRENT_COMPETITIONS, changes, _apply_in_order)
+        run_concurrently(
+            load.spark,
+            partial(load.merge, CURRENT_COMPETITIONS, changes, _apply_in_order),
+            partial(load.append, SKIPPED_LISTINGS, skipped),
+            partial(load.append, APPLIED_EXPORTS, applied),
+        )
 
 
 def competition_versions(

@@ -4,13 +4,16 @@ Which export follows which is worked out on the file listing, a few numbers per
 are only ever joined by their own id, so a feed's text never gathers in one task.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starload.changes.state import stored_line_counts
 from starload.functions import lines
 from starload.manifest import SourceTable
 from starload.sources.files import inspect_exports, list_exports, read_records, with_bodies
+from starload.storage.scratch import materialize
+
+_LINES_PER_HASH = 64
 
 
 def export_order() -> WindowSpec:
@@ -25,9 +28,15 @@ def after_latest(rows: DataFrame, handled: DataFrame) -> DataFrame:
     return compared.where("reached IS NULL OR export_no > reached").drop("reached")
 
 
-def readable_snapshots(files: DataFrame, table: SourceTable) -> DataFrame:
-    """List (feed, export_no, file_id, n_records) of the table's files with all wanted columns."""
-    readable = inspect_exports(files, [table]).where("status = 'ok'")
+def readable_snapshots(
+    files: DataFrame, table: SourceTable, handled: DataFrame | None = None
+) -> DataFrame:
+    """List (feed, export_no, file_id, n_records) of the table's files with all wanted columns.
+
+    Exports up to a feed's latest in `handled` are passed over.
+    """
+    pending = None if handled is None else after_latest(list_exports(files, [table]), handled)
+    readable = inspect_exports(files, [table], pending).where("status = 'ok'")
     return readable.select("feed", "export_no", "file_id", "n_records")
 
 
@@ -47,34 +56,62 @@ def unloaded_records(files: DataFrame, entries: DataFrame, table: SourceTable) -
     return records.select("feed", "line_no", *table.column_names)
 
 
-def check_append_only(files: DataFrame, extension: str = ".tsv") -> DataFrame:
-    """Compare each table file, line by line, with the last earlier file of its feed and name.
+def _hashed_blocks(body: str) -> Column:
+    return lines.line_blocks(lines.with_lf_ends(body), _LINES_PER_HASH, keep_empty=True)
 
-    Loading by line offsets is safe only where the status is 'unchanged' or 'appended', and not
-    where it is 'shrunk' or 'rewritten'.
-    """
-    tables = files.where(F.col("file_name").endswith(extension))
+
+def _successions(tables: DataFrame) -> DataFrame:
+    """Pair each file with its predecessor, and find the first block of lines that differs."""
     versions = Window.partitionBy("feed", "file_name").orderBy("export_no")
-    successions = (
+    hashes = F.transform(_hashed_blocks("body"), lambda block: F.xxhash64(block))
+    digests = tables.select("file_id", lines.line_count("body"), hashes)
+    digests = materialize(digests.toDF("file_id", "n_lines", "hashes"))
+    agreement = F.zip_with("old", "new", lambda old, new: old == new)
+    return (
         tables.groupBy("feed", "export_no", "file_name")
         .agg(F.expr("max(file_id) AS new_id"))
-        .withColumn("file_id", F.lag("new_id").over(versions))
+        .withColumn("old_id", F.lag("new_id").over(versions))
         .withColumn("previous_export_no", F.lag("export_no").over(versions))
-        .drop("file_name")
+        .join(digests.toDF("old_id", "old_lines", "old"), "old_id")
+        .join(digests.toDF("new_id", "new_lines", "new"), "new_id")
+        .withColumn("block_no", F.array_position(agreement, False))
+        .drop("old", "new")
     )
-    older = with_bodies(successions, tables).withColumnRenamed("body", "old")
-    # Text is far larger than its compressed size suggests, so neither side may be broadcast.
-    newer = tables.selectExpr("file_id AS new_id", "body AS new").hint("merge")
-    return older.join(newer, "new_id").select(
+
+
+def _first_differences(successions: DataFrame, tables: DataFrame) -> DataFrame:
+    """Fetch just the block that isn't the same from both files, and compare its lines."""
+    wanted = successions.where("block_no > 0").selectExpr(
+        "new_id", "int(block_no) AS block_no", "explode(array(old_id, new_id)) AS file_id"
+    )
+    block = F.element_at(_hashed_blocks("body"), F.col("block_no"))
+    in_block = lines.first_difference("old", "new")
+    return (
+        with_bodies(wanted, tables)
+        .select("new_id", "block_no", F.expr("file_id = new_id AS is_new"), block.alias("block"))
+        .groupBy("new_id", "block_no")
+        .agg(F.expr("min_by(block, is_new) AS old"), F.expr("max_by(block, is_new) AS new"))
+        .select("new_id", (in_block + (F.col("block_no") - 1) * _LINES_PER_HASH))
+        .toDF("new_id", "first_difference")
+    )
+
+
+def check_append_only(files: DataFrame, extension: str = ".tsv") -> DataFrame:
+    """Compare each table file, line by line, with the last earlier file of its feed and name.
+
+    Loading by line offsets is safe only where the status is 'unchanged' or 'appended', and not
+    where it is 'shrunk' or 'rewritten'. Files meet as hashes of blocks of lines, never as text.
+    """
+    tables = files.where(F.col("file_name").endswith(extension))
+    successions = materialize(_successions(tables))
+    return successions.join(_first_differences(successions, tables), "new_id", "left").selectExpr(
         "feed",
         "export_no",
         "file_name",
         "previous_export_no",
-        lines.line_count("old").alias("old_lines"),
-        lines.line_count("new").alias("new_lines"),
-        lines.first_difference("old", "new").alias("first_difference"),
-    ).selectExpr(
-        "*",
+        "old_lines",
+        "new_lines",
+        "first_difference",
         """CASE WHEN new_lines < old_lines THEN 'shrunk'
                 WHEN first_difference IS NOT NULL THEN 'rewritten'
                 WHEN new_lines = old_lines THEN 'unchanged'

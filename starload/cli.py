@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.catalog import all_queries
 from starload.errors import LoadError, SettingsError, SourceError
-from starload.loads import archives, full, incremental, publish, rebuild, refresh, tails
+from starload.loads import archives, full, incremental, publish, rebuild, refresh, tails, text
 from starload.session import build_session
 from starload.settings import Settings
 from starload.sources import export, lookups
 from starload.sources.archives import read_archive_files
 from starload.sources.download import fetch_feeds
-from starload.sources.files import read_export_folders
+from starload.sources.files import fingerprint_files, read_export_folders
 from starload.sources.tables import has_table, read_table, stream_table
 from starload.storage.database import Database
+from starload.storage.folder import Folder
 from starload.storage.store import Store
 from starload.streaming import jobs
 
@@ -82,6 +83,24 @@ class Run:
         read = _EXPORT_READERS[self.options.format]
         return read(self.spark, self.source, self.demonyms(), self.settings.manifest)
 
+    def version(self) -> str:
+        """Return the stated version, or one that changes whenever a file of the export does."""
+        if self.options.version:
+            return self.options.version
+        manifest, locations = self.settings.manifest, [self.source]
+        if self.options.format != "zip":
+            as_text = [table.file_name for table in manifest]
+            as_parquet = [f"{name}.parquet" for name in manifest._fields]
+            names = as_text if self.options.format == "text" else as_parquet
+            present = filter(Folder(self.spark, self.source).has, names)
+            locations = [f"{self.source}/{name}" for name in present]
+        name = self.source.rstrip("/").rpartition("/")[2]
+        return f"{name}-{fingerprint_files(self.spark, locations)}"
+
+    def full_load_options(self) -> dict:
+        conformed, targets = self.settings.conformed_keys, self.settings.targets
+        return {"mode": self.options.mode, "conformed": conformed, "targets": targets}
+
 
 def _fetch(run: Run) -> DataFrame:
     """Download the page and the current export of each feed in the settings into the source."""
@@ -108,11 +127,22 @@ def _refresh(run: Run) -> DataFrame:
 
 def _load(run: Run) -> DataFrame:
     """Load one whole export: a ZIP, a folder of text files or a folder of Parquet tables."""
-    version = run.options.version or run.source.rstrip("/").rpartition("/")[2]
-    how = {"mode": run.options.mode, "conformed": run.settings.conformed_keys}
-    if not full.load_in_full(run.store, run.export(), version, **how):
+    source, version = run.export(), run.version()
+    if not full.load_in_full(run.store, source, version, **run.full_load_options()):
         log.info("version %s is loaded already", version)
-    return full.latest_load_summary(run.store.snapshot())
+    return full.latest_load_summary(run.store.snapshot(), run.settings.targets)
+
+
+def _load_text(run: Run) -> DataFrame:
+    """Load a folder of text files of any size, and report on each file and table."""
+    inputs = run.source, run.demonyms(), run.version(), run.settings.manifest
+    return text.load_text_export(run.store, *inputs, **run.full_load_options())
+
+
+def _load_text_tail(run: Run) -> DataFrame:
+    """Append what a folder of growing text files has gained since it was last loaded."""
+    how = {"export_no": run.options.export_no, "conformed": run.settings.conformed_keys}
+    return text.load_text_tail(run.store, run.source, run.demonyms(), run.settings.manifest, **how)
 
 
 def _load_new(run: Run) -> DataFrame:
@@ -174,7 +204,8 @@ def _stream(run: Run) -> DataFrame:
 def _publish(run: Run) -> DataFrame:
     """Deliver one export's star schema to a relational database, and profile what arrived."""
     settings = run.settings
-    database = Database(run.spark, settings.need("database_url"), settings.database_properties)
+    connecting = settings.database_properties, settings.database_connections
+    database = Database(run.spark, settings.need("database_url"), *connecting)
     how = {"append": run.options.append, "conformed": settings.conformed_keys}
     for name in publish.publish_star(database, run.export(), **how):
         log.warning("%s breaks its constraints and is rejected", name)
@@ -227,16 +258,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable[[Run], DataFrame]) -> argparse.ArgumentParser:
-        text = job.__doc__
-        added = commands.add_parser(name, help=text, description=text, parents=[_shared_options()])
+        does = job.__doc__
+        added = commands.add_parser(name, help=does, description=does, parents=[_shared_options()])
         added.set_defaults(run=job, format="parquet")
         return added
 
     command("fetch", _fetch)
     command("refresh", _refresh)
     load = command("load", _load)
-    load.add_argument("--version", help="the export's version; by default the source's name")
-    load.add_argument("--mode", choices=["append", "replace"], help="if another version is loaded")
+    load_text = command("load-text", _load_text)
+    load_text.set_defaults(format="text")
+    for add in (load.add_argument, load_text.add_argument):
+        add("--version", help="the export's version; by default a digest of its files' listing")
+        add("--mode", choices=["append", "replace"], help="if another version is loaded")
+    command("load-text-tail", _load_text_tail).add_argument("--export-no", type=int)
     command("load-new", _load_new).add_argument("--export-no", type=int)
     command("load-archives", _load_archives)
     command("load-tails", _load_tails)

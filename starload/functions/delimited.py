@@ -16,6 +16,7 @@ MISSING_VALUE_TOKENS = (
 )
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
 
 
 def _in_pattern(separator: str) -> str:
@@ -38,6 +39,29 @@ def split_fields(line: ColumnOrName, separator: str = "\t", limit: Column | int
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(bare_fields)
 
 
+def split_multiline_fields(record: ColumnOrName, separator: str = "\t") -> Column:
+    """Do what `split_fields` does, more slowly, for a record whose quoted fields hold line ends."""
+    mark = _in_pattern(separator)
+    closed = F.concat(record, F.lit(separator))
+
+    def unquoted(field: Column) -> Column:
+        content = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf'\A{_OPEN_FIELD}"\z'), content).otherwise(field)
+
+    fields = F.regexp_extract_all(closed, F.lit(f'({_OPEN_FIELD}"|[^{mark}]*+){mark}'))
+    return F.transform(fields, unquoted)
+
+
+def ends_inside_quotes(line: ColumnOrName, separator: str = "\t") -> Column:
+    """Tell whether a line's last field opens a quote and doesn't close it.
+
+    Only a quote at the start of a field opens one.
+    """
+    mark = _in_pattern(separator)
+    whole_field = f'(?:{_OPEN_FIELD}"|(?!"))[^{mark}]*+{mark}'
+    return as_column(line).rlike(rf"\A(?:{whole_field})*+{_OPEN_FIELD}\z")
+
+
 def header_positions(header: ColumnOrName, wanted: ColumnOrName, separator: str) -> Column:
     """Return where each `wanted` name first stands in a header line, from 0; -1 if it doesn't."""
     names = split_fields(header, separator)

@@ -1,24 +1,28 @@
 """Loading one whole export into the star schema."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.errors import WarehouseError
 from starload.loads.checked import LOAD_REPORT, append_all_checked
-from starload.manifest import MANIFEST
 from starload.operators.columns import union_all
 from starload.operators.grouping import row_counts
-from starload.plans.schema import ATTENDANCE, MEASURE, STAR
-from starload.plans.star import build_table
+from starload.plans.schema import MEASURE
+from starload.plans.targets import STANDARD_TARGETS, Target
 from starload.session import run_concurrently
 from starload.sources.export import Export
 from starload.storage.store import Load, Snapshot, Store
 from starload.storage.table import Table
 
+Mode = Literal["append", "replace"] | None
+
 EXPORT_VERSION = "export_version"
+_HELD_VERSIONS = "held_versions"
 
 EXPORT_REPORT = LOAD_REPORT.scoped({"version": "string"})
 SOURCE_COUNTS = Table(
@@ -26,18 +30,63 @@ SOURCE_COUNTS = Table(
 )
 
 
-def record_export(load: Load, export: Export, version: int | str, report: DataFrame) -> None:
+def record_export(
+    load: Load, version: int | str, report: DataFrame, source_counts: Mapping[str, int]
+) -> None:
     """Add to `load` the record that an export is loaded: its version, report and row counts."""
-    sources = {table.name: getattr(export, name) for name, table in MANIFEST._asdict().items()}
-    present = {name: rows for name, rows in sources.items() if rows is not None}
-    counts = row_counts(load.spark, present).toDF("source_table", "n_rows")
-    label = {"version": F.lit(version)}
-    run_concurrently(
+    counts = pa.table({"source_table": list(source_counts), "n_rows": list(source_counts.values())})
+    records = {EXPORT_REPORT.name: report, SOURCE_COUNTS.name: load.spark.createDataFrame(counts)}
+
+    def append(table: Table) -> None:
+        load.append(table, records[table.name].withColumn("version", F.lit(version)).coalesce(1))
+
+    run_concurrently(load.spark, partial(append, EXPORT_REPORT), partial(append, SOURCE_COUNTS))
+    load.advance(EXPORT_VERSION, version)
+
+
+def is_due(snapshot: Snapshot, version: str, mode: Mode) -> bool:
+    """Tell whether loading `version` would change the warehouse.
+
+    If other versions are loaded, `mode` must say what to do, because appending a newer snapshot of
+    the same data would count its results twice.
+    """
+    held = snapshot.position(_HELD_VERSIONS) or []
+    if mode == "replace":
+        return held != [version]
+    if held and version not in held and mode is None:
+        raise WarehouseError(f"version {held[-1]} is loaded; set the mode to append or replace")
+    return version not in held
+
+
+def write_in_full(
+    load: Load,
+    export: Export,
+    version: str,
+    *,
+    mode: Mode = None,
+    conformed: bool = False,
+    targets: Sequence[Target] = STANDARD_TARGETS,
+) -> dict[str, int]:
+    """Add a version that `is_due` to `load`, and return the row counts of its source tables."""
+    by_name = {target.table.name: target for target in targets}
+    tables = [target.table for target in targets]
+    held = load.position(_HELD_VERSIONS) or []
+    if mode == "replace":
+        held = []
+        for table in tables:
+            load.truncate(table)
+
+    def rows_for(table: Table) -> DataFrame:
+        return by_name[table.name].rows(export, conformed=conformed)
+
+    outcome, counts = run_concurrently(
         load.spark,
-        partial(load.append, EXPORT_REPORT, report.withColumns(label)),
-        partial(load.append, SOURCE_COUNTS, counts.withColumns(label)),
+        lambda: append_all_checked(load, tables, rows_for),
+        lambda: dict(row_counts(load.spark, export.source_tables()).collect()),
     )
-    load.advance(EXPORT_VERSION, version)
+    record_export(load, version, outcome.report, counts)
+    load.advance(_HELD_VERSIONS, [*held, version])
+    return counts
 
 
 def load_in_full(
@@ -45,44 +94,32 @@ def load_in_full(
     export: Export,
     version: str,
     *,
-    mode: Literal["append", "replace"] | None = None,
+    mode: Mode = None,
     conformed: bool = False,
+    targets: Sequence[Target] = STANDARD_TARGETS,
 ) -> bool:
-    """Append the export's six tables, unless `version` was loaded last; tell whether it was new.
-
-    If another version is loaded, `mode` must say what to do, because appending a newer snapshot
-    of the same data would count its results twice.
-    """
-    store.create(*STAR)
+    """Append the export's six tables if `version` `is_due`, and tell whether it was."""
+    store.create(*(target.table for target in targets))
     with store.begin() as load:
-        loaded = load.position(EXPORT_VERSION)
-        if loaded == version:
-            return False
-        if loaded is not None and mode is None:
-            raise WarehouseError(f"version {loaded} is loaded; set the mode to append or replace")
-        if mode == "replace":
-            for table in STAR:
-                load.truncate(table)
-        report = append_all_checked(
-            load, STAR, lambda table: build_table(export, table.name, conformed=conformed)
-        )
-        record_export(load, export, version, report)
-    return True
+        if due := is_due(load, version, mode):
+            write_in_full(load, export, version, mode=mode, conformed=conformed, targets=targets)
+    return due
 
 
-def latest_load_summary(snapshot: Snapshot) -> DataFrame:
+def latest_load_summary(
+    snapshot: Snapshot, targets: Sequence[Target] = STANDARD_TARGETS
+) -> DataFrame:
     """Return per table what the latest load built, its status, and what the table now holds."""
     latest = snapshot.read(EXPORT_REPORT).groupBy("table_name").agg(
         F.expr("max_by(n_rows, load_no) AS rows_built"), F.expr("max_by(status, load_no) AS status")
     )
-    contents = [
-        snapshot.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS rows_stored",
-            f"coalesce(sum({MEASURE}), 0) AS participants"
-            if table is ATTENDANCE
-            else "CAST(NULL AS bigint) AS participants",
+
+    def contents(target: Target) -> DataFrame:
+        total = F.zeroifnull(F.sum(target.stored_name(MEASURE))) if target.is_fact else F.lit(None)
+        return snapshot.read(target.table).select(
+            F.lit(target.table.name).alias("table_name"),
+            F.expr("count(*) AS rows_stored"),
+            total.cast("bigint").alias("participants"),
         )
-        for table in STAR
-    ]
-    return latest.join(union_all(contents), "table_name")
+
+    return latest.join(union_all(map(contents, targets)), "table_name")

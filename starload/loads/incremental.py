@@ -5,21 +5,34 @@ its competition, and a competition may be listed again later, so a batch adds th
 
     new results x all competitions  +  old results x new competitions.
 
-Old results are never read again: each batch leaves their counts in `RESULT_COUNTS`.
+Old results are never read again: each batch leaves their counts in `RESULT_COUNTS`, of which a
+later one reads only the buckets of its new competitions. A dimension is built from the rows since
+its last accepted batch.
 """
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starload.loads.checked import append_all_checked
+from starload.loads.checked import Outcome, append_all_checked
 from starload.loads.full import EXPORT_REPORT, EXPORT_VERSION, record_export
-from starload.operators.columns import union_all
+from starload.manifest import MANIFEST
+from starload.operators.columns import project_columns, union_all
 from starload.plans import facts
-from starload.plans.schema import ATTENDANCE, DIMENSIONS, GRAIN, MEASURE
+from starload.plans.schema import (
+    ATTENDANCE,
+    DIMENSIONS,
+    GRAIN,
+    LOCALIZATION,
+    MEASURE,
+    NATIONALITY,
+    PUZZLE,
+)
 from starload.plans.star import build_table
 from starload.sources.export import Export
+from starload.storage.scratch import materialize
 from starload.storage.store import Load, Snapshot, Store
 from starload.storage.table import Table
 
@@ -37,63 +50,177 @@ RESULT_COUNTS = Table(
         "Nationality_id": "string",
         "n_results": "bigint",
     },
+    bucket_by="Competition_id",
 )
 
+_SOURCE_COUNTS = "source_counts"
+_GEOGRAPHY = "geography"
+_GROWING = (MANIFEST.results.name, MANIFEST.competitions.name)
+# These come from tables that every export gives whole, so only a run's first batch can add to them.
+_FROM_WHOLE_TABLES = (PUZZLE.name, NATIONALITY.name)
+
+
+def export_numbers(*tables: DataFrame) -> list[int]:
+    """List, in ascending order, the exports that added rows to any of the tables."""
+    numbers = union_all(table.select("export_no") for table in tables).distinct()
+    return sorted(row.export_no for row in numbers.collect())
+
+
+def _is_after(export_no: int | None) -> Column:
+    return F.lit(True) if export_no is None else F.col("export_no") > export_no
+
+
+class Backlog:
+    """What the exports that aren't loaded yet add, worked out in one pass over their rows.
+
+    Each such export is a batch. With `last`, all those up to that number make a single batch.
+    """
+
+    def __init__(
+        self, stored: Snapshot, source: Export, last: int | None = None, *, conformed: bool = False
+    ):
+        self._stored, self._conformed = stored, conformed
+        self._source = source if last is None else source.as_of(last)
+        self._is_new = _is_after(stored.position(EXPORT_VERSION))
+        self._survey = self._surveyed()
+        found = sorted({row.export_no for row in self._survey} - {None})
+        self.batches = found if last is None else [last]
+        self._built: dict[str, DataFrame] = {}
+
+    def _surveyed(self) -> list[Row]:
+        """Count the new rows by table and export, and note what else they bear on."""
+
+        def described(name: str, rows: DataFrame) -> DataFrame:
+            own = {"export_no": F.lit(None), "bucket": F.lit(None), "row_hash": F.lit(0)}
+            if name in _GROWING:
+                rows, own["export_no"] = rows.where(self._is_new), F.col("export_no")
+            if name == MANIFEST.competitions.name:
+                own["bucket"] = self._stored.bucket(RESULT_COUNTS, F.col("competition_id"))
+            if name in (MANIFEST.countries.name, MANIFEST.continents.name):
+                own["row_hash"] = F.hash(F.to_json(F.struct("*")))
+            return rows.select(F.lit(name), *own.values()).toDF("name", *own)
+
+        tables = self._source.source_tables()
+        return (
+            union_all(map(described, tables, tables.values()))
+            .groupBy("name", "export_no")
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr("collect_set(bucket) AS buckets"),
+                F.expr("sum(row_hash) AS fingerprint"),
+            )
+            .collect()
+        )
+
+    @property
+    def geography(self) -> int:
+        """A fingerprint of the countries and continents, on which all places depend."""
+        return sum(row.fingerprint for row in self._survey)
+
+    def source_counts(self, export_no: int) -> dict[str, int]:
+        """Return the rows that each source table has in an export."""
+        before = self._stored.position(_SOURCE_COUNTS) or {}
+        counts = Counter(dict.fromkeys(self._source.source_tables(), 0))
+        counts.update({name: before.get(name, 0) for name in _GROWING})
+        for row in self._survey:
+            if row.export_no is None or row.export_no <= export_no:
+                counts[row.name] += row.n_rows
+        return dict(counts)
+
+    def rows(self, table: Table) -> DataFrame:
+        """Return what all batches offer to a table, each row with its batch as export_no."""
+        if table.name not in self._built:
+            rows = self._build(table)
+            is_read_again = len(self.batches) > 1 and table.name not in _FROM_WHOLE_TABLES
+            keep = is_read_again or table is RESULT_COUNTS
+            self._built[table.name] = materialize(rows) if keep else rows
+        return self._built[table.name]
+
+    def _in_batches(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("export_no", F.greatest("export_no", F.lit(self.batches[0])))
+
+    def _build(self, table: Table) -> DataFrame:
+        source = self._source
+        if table is RESULT_COUNTS:
+            new_results = self._in_batches(source.results.where(self._is_new))
+            return facts.count_results(new_results, by=["export_no"])
+        if table is BATCHED_ATTENDANCE:
+            return self._facts()
+        if table.name in _FROM_WHOLE_TABLES:
+            rows = build_table(source, table.name, conformed=self._conformed)
+            return rows.withColumn("export_no", F.lit(self.batches[0]))
+
+        accepted = self._stored.position(table.name)
+        if table.name == LOCALIZATION.name and self._stored.position(_GEOGRAPHY) != self.geography:
+            accepted = None
+        each_batch = F.explode(F.lit(self.batches))
+        by_batch = replace(
+            source,
+            competitions=self._in_batches(source.competitions.where(_is_after(accepted))),
+            countries=source.countries.withColumn("export_no", each_batch),
+            continents=source.continents.withColumn("export_no", each_batch),
+            scope=("export_no",),
+        )
+        return build_table(by_batch, table.name, conformed=self._conformed)
+
+    def _facts(self) -> DataFrame:
+        buckets = {bucket for row in self._survey for bucket in row.buckets}
+        counts = self._stored.read(RESULT_COUNTS, buckets).unionByName(self.rows(RESULT_COUNTS))
+        listed = self._source.competitions.withColumnRenamed("export_no", "listed_in")
+        pairs = facts.pair_counts(counts, facts.count_competitions(listed, by=["listed_in"]))
+        pairs = pairs.withColumn("export_no", F.greatest("export_no", "listed_in"))
+        grouped = self._in_batches(pairs.where(self._is_new)).groupBy("export_no", *GRAIN)
+        return grouped.agg(F.sum(MEASURE).alias(MEASURE))
+
 
 @dataclass(frozen=True)
 class WrittenBatch:
     """A batch whose tables are written, but which no reader sees until it is recorded."""
 
     load: Load
-    export: Export
+    backlog: Backlog
     export_no: int
-    report: DataFrame
+    outcome: Outcome
 
     def record(self) -> None:
-        record_export(self.load, self.export, self.export_no, self.report)
+        counts = self.backlog.source_counts(self.export_no)
+        record_export(self.load, self.export_no, self.outcome.report, counts)
+        self.load.advance(_SOURCE_COUNTS, counts)
+        self.load.advance(_GEOGRAPHY, self.backlog.geography)
+        for table in BATCHED_STAR:
+            if table.name not in self.outcome.rejected:
+                self.load.advance(table.name, self.export_no)
         self.load.commit()
 
 
-def export_numbers(*tables: DataFrame) -> list[int]:
-    """List, in ascending order, the exports that added rows to any of the tables."""
-    numbers = union_all(table.select("export_no") for table in tables).distinct()
-    return sorted(row.export_no for row in numbers.collect())
-
-
-def _new_facts(load: Load, export: Export, export_no: int) -> DataFrame:
-    loaded_up_to = load.position(EXPORT_VERSION)
-    is_new = F.lit(True) if loaded_up_to is None else F.col("export_no") > loaded_up_to
-    new_counts = facts.count_results(export.results.where(is_new))
-    load.append(RESULT_COUNTS, new_counts.withColumn("export_no", F.lit(export_no)))
-    counts = load.read(RESULT_COUNTS)
-    all_competitions = facts.count_competitions(export.competitions)
-    new_competitions = facts.count_competitions(export.competitions.where(is_new))
-    pairs = facts.pair_counts(counts.where(is_new), all_competitions).union(
-        facts.pair_counts(counts.where(~is_new), new_competitions)
-    )
-    return pairs.groupBy(*GRAIN).agg(F.sum(MEASURE).alias(MEASURE))
-
-
 def write_batch(
-    store: Store, source: Export, export_no: int, *, conformed: bool = False
+    store: Store,
+    source: Export,
+    export_no: int,
+    *,
+    conformed: bool = False,
+    backlog: Backlog | None = None,
 ) -> WrittenBatch | None:
-    """Write what export `export_no` adds to the warehouse; None if it is already loaded."""
-    store.create(*BATCHED_STAR)
+    """Write what export `export_no` adds to the warehouse; None if it is already loaded.
+
+    A `backlog` of the same source, whose batches are written in order, saves reading it again.
+    """
+    store.create(*BATCHED_STAR, RESULT_COUNTS)
     load = store.begin()
     if load.has_reached(EXPORT_VERSION, export_no):
         return None
-    export = source.as_of(export_no)
+    backlog = backlog or Backlog(store.snapshot(), source, export_no, conformed=conformed)
 
-    def new_rows(table: Table) -> DataFrame:
+    def new_rows(table: Table) -> DataFrame | None:
+        if table.name in _FROM_WHOLE_TABLES and load.has_reached(table.name, backlog.batches[0]):
+            return None
+        is_due = _is_after(load.position(table.name)) & ~_is_after(export_no)
         if table is BATCHED_ATTENDANCE:
-            rows = _new_facts(load, export, export_no)
-        else:
-            rows = build_table(export, table.name, conformed=conformed)
-            rows = rows.join(load.read(table), list(table.key), "left_anti")
-        return rows.withColumn("export_no", F.lit(export_no))
+            load.append(RESULT_COUNTS, backlog.rows(RESULT_COUNTS).where(is_due))
+        return backlog.rows(table).where(is_due).withColumn("export_no", F.lit(export_no))
 
-    report = append_all_checked(load, BATCHED_STAR, new_rows, keys_are_new=True)
-    return WrittenBatch(load, export, export_no, report)
+    outcome = append_all_checked(load, BATCHED_STAR, new_rows, stored_keys="skip")
+    return WrittenBatch(load, backlog, export_no, outcome)
 
 
 def load_export(store: Store, source: Export, export_no: int, *, conformed: bool = False) -> bool:
@@ -105,9 +232,11 @@ def load_export(store: Store, source: Export, export_no: int, *, conformed: bool
 
 
 def load_new_exports(store: Store, source: Export, *, conformed: bool = False) -> list[int]:
-    """Load every export that isn't loaded yet, oldest first, and list those."""
-    offered = export_numbers(source.results, source.competitions)
-    return [no for no in offered if load_export(store, source, no, conformed=conformed)]
+    """Load every export that isn't loaded yet, oldest first and each on its own, and list those."""
+    backlog = Backlog(store.snapshot(), source, conformed=conformed)
+    for export_no in backlog.batches:
+        write_batch(store, source, export_no, backlog=backlog).record()
+    return backlog.batches
 
 
 def batch_summary(snapshot: Snapshot) -> DataFrame:
@@ -121,3 +250,15 @@ def batch_summary(snapshot: Snapshot) -> DataFrame:
         "CAST(version AS int) AS export_no", "table_name", "status"
     )
     return recorded.join(added, ["export_no", "table_name"], "left").fillna(0, "rows_added")
+
+
+def stored_rows(snapshot: Snapshot) -> DataFrame:
+    """Return the rows of all six tables: table_name, then all columns, null where it has none."""
+    columns = {name: dtype for table in BATCHED_STAR for name, dtype in table.columns.items()}
+    layout = {name: columns[name] for name in (*_BATCH, *PUZZLE.columns, *LOCALIZATION.columns)}
+    return union_all(
+        project_columns(snapshot.read(table), layout | columns).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for table in BATCHED_STAR
+    )

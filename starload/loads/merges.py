@@ -15,6 +15,7 @@ MERGED_ATTENDANCE = Table(
     ATTENDANCE.name,
     {**ATTENDANCE.columns, "first_export_no": "int", "last_export_no": "int", "n_batches": "int"},
     key=GRAIN,
+    bucket_by="Competition_id",
 )
 
 

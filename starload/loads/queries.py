@@ -27,12 +27,21 @@ def export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_feeds(store, pages, landed, read_demonyms(spark, data_dir), history)
 
 
-def archive_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts stored once each feed's latest usable archive is loaded."""
+def _loaded_archives(spark: SparkSession, data_dir: str) -> Store:
     store = Store.fresh(spark, "archive-load")
     landed = read_table(spark, data_dir, "export_archives")
     archives.load_archives(store, landed, read_demonyms(spark, data_dir))
-    return store.read(archives.FEED_ATTENDANCE)
+    return store
+
+
+def archive_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts stored once each feed's latest usable archive is loaded."""
+    return _loaded_archives(spark, data_dir).read(archives.FEED_ATTENDANCE)
+
+
+def feed_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimensions that were rejected when each feed's latest usable archive was loaded."""
+    return archives.rejections(_loaded_archives(spark, data_dir).snapshot())
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +67,10 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = read_parsed_export(spark, data_dir)
     store = Store.fresh(spark, "recovery-drill")
-    numbers = incremental.export_numbers(source.results, source.competitions)
-    for export_no in numbers:
-        batch = incremental.write_batch(store, source, export_no)
-        if export_no != numbers[-1]:
+    backlog = incremental.Backlog(store.snapshot(), source)
+    for export_no in backlog.batches:
+        batch = incremental.write_batch(store, source, export_no, backlog=backlog)
+        if export_no != backlog.batches[-1]:
             batch.record()
     for _ in range(2):
         incremental.load_new_exports(Store(spark, store.location), source)

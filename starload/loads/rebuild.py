@@ -19,7 +19,7 @@ from starload.operators.grouping import keep_last
 from starload.operators.skew import skew_join
 from starload.plans.facts import count_competitions, count_results, pair_counts
 from starload.plans.schema import GRAIN, MEASURE
-from starload.sources.files import inspect_exports, read_all_records, with_bodies
+from starload.sources.files import inspect_exports, list_exports, read_all_records, with_bodies
 from starload.storage.scratch import materialize
 from starload.storage.store import Store
 from starload.storage.table import Table
@@ -57,9 +57,9 @@ def _timeline(files: DataFrame, log: DataFrame, manifest: Manifest) -> DataFrame
         own = F.when(F.col("source_table") == source.name, F.col(column))
         return F.when(is_readable, F.max(own))
 
-    inspected = inspect_exports(files, [manifest.results, manifest.competitions])
+    sources = [manifest.results, manifest.competitions]
     return (
-        after_latest(inspected, log)
+        inspect_exports(files, sources, after_latest(list_exports(files, sources), log))
         .groupBy(*_EXPORT)
         .agg(
             is_readable.alias("is_readable"),

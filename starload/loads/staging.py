@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.manifest import MANIFEST, SourceTable
 from starload.operators.columns import quoted, union_all
 from starload.session import map_concurrently
-from starload.sources.archives import block_lines, inspect_archives, unpack_archives
+from starload.sources.archives import block_lines, open_archives
 from starload.sources.files import inspect_exports, read_all_records, read_records
 from starload.storage.store import Store
 from starload.storage.table import Table
@@ -44,11 +44,11 @@ def staging_table(source: SourceTable) -> Table:
 
 def expand_archives(store: Store, archives: DataFrame) -> DataFrame:
     """Return every line of every undamaged archive; list the others in `UNREADABLE_ARCHIVES`."""
+    opened = open_archives(archives.select("archive_id", "feed", "url", "payload"))
     with store.begin() as load:
-        findings = inspect_archives(archives)
-        damaged = load.overwrite(UNREADABLE_ARCHIVES, findings.where("damage IS NOT NULL"))
-    sound = archives.select("archive_id", "payload").join(damaged, "archive_id", "left_anti")
-    return block_lines(unpack_archives(sound))
+        load.overwrite(UNREADABLE_ARCHIVES, opened.findings.where("damage IS NOT NULL"))
+    sound = opened.findings.where("damage IS NULL")
+    return block_lines(opened.blocks_of(sound).drop("feed", "url"))
 
 
 def scan_files(store: Store, files: DataFrame, source: SourceTable) -> DataFrame:

@@ -16,7 +16,7 @@ from starload.storage.store import Store
 from starload.storage.table import Table
 
 # Each load appends its own rows, so readers sum the measure by feed and the five keys.
-ATTENDANCE_BY_FEED = ATTENDANCE.scoped({"feed": "string"})
+ATTENDANCE_BY_FEED = ATTENDANCE.scoped({"feed": "string"}).bucketed("feed")
 
 # What each run found, shrunk, absent and unreadable files included.
 FILE_REPORT = Table(

@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.changes.snapshots import after_latest, export_order, readable_snapshots
+from starload.changes.snapshots import export_order, readable_snapshots
 from starload.manifest import MANIFEST, SourceTable
+from starload.operators.columns import union_all
 from starload.operators.constraints import (
     VERDICT_COLUMNS,
     lacks_required_value,
@@ -45,7 +46,7 @@ VIOLATIONS = Table(
 
 def _new_batches(files: DataFrame, judged: DataFrame, source: SourceTable) -> DataFrame:
     """List the files not yet judged, each with n_before, the record count of the file before."""
-    pending = after_latest(readable_snapshots(files, source), judged)
+    pending = readable_snapshots(files, source, judged)
     known = pending.unionByName(judged.select(*_BATCH, "n_records"), allowMissingColumns=True)
     n_before = F.lag("n_records", default=0).over(export_order())
     return known.withColumn("n_before", n_before).where("file_id IS NOT NULL")
@@ -61,17 +62,22 @@ def _granted(claims: DataFrame) -> DataFrame:
 
     A batch that is the first to claim each of its keys is accepted for certain, and so a batch
     that claims one of those keys later is rejected for certain. Taking out the rejected ones may
-    leave others first in line, so this repeats until no key is contested.
+    leave others first in line, so this repeats, on the claims to keys that are still contested.
     """
+    rivals = Window.partitionBy(*_KEY)
+    contested, rejected = claims, []
     while True:
-        holders = claims.withColumn("holder", F.min("export_no").over(Window.partitionBy(*_KEY)))
-        contested = holders.where("export_no > holder")
-        clashes = materialize(contested.select(*_BATCH, "holder").distinct())
-        if clashes.isEmpty():
-            return claims
+        contested = materialize(
+            contested.withColumn("holder", F.min("export_no").over(rivals))
+            .withColumn("last_rival", F.max("export_no").over(rivals))
+            .where("last_rival > holder")
+        )
+        if contested.isEmpty():
+            return _without_batches(claims, union_all(rejected)) if rejected else claims
+        clashes = contested.where("export_no > holder").select(*_BATCH, "holder").distinct()
         uncertain = clashes.selectExpr("feed", "export_no AS holder")
-        beaten = clashes.join(uncertain, ["feed", "holder"], "left_anti")
-        claims = materialize(_without_batches(claims, beaten))
+        rejected.append(materialize(clashes.join(uncertain, ["feed", "holder"], "left_anti")))
+        contested = _without_batches(contested, rejected[-1])
 
 
 def _checked_claims(rows: DataFrame, stored: DataFrame) -> DataFrame:

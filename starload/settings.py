@@ -7,6 +7,8 @@ from pathlib import Path
 
 from starload.errors import SettingsError
 from starload.manifest import MANIFEST, Manifest, SourceTable, WantedColumn
+from starload.plans.schema import STAR
+from starload.plans.targets import Target
 from starload.sources.pages import EXPORT_LINK_SUFFIX
 
 
@@ -17,6 +19,7 @@ class Settings:
     `feeds` maps a feed's name to the base_url of its site and the page_path of its download page.
     `columns` maps a source table's name to the headers of its wanted columns, by column name. A
     name that the table already has gets another header; any other adds a wanted text column.
+    `tables` maps a warehouse table to the name, keep and rename of its `Target` in full loads.
     """
 
     source: str | None = None
@@ -30,6 +33,8 @@ class Settings:
     conformed_keys: bool = False
     feeds: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    tables: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
+    database_connections: int = 8
     database_properties: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
@@ -59,6 +64,17 @@ class Settings:
             file_prefix=self.file_prefix, extension=self.extension, separator=self.separator
         )
 
+    @property
+    def targets(self) -> list[Target]:
+        if unknown := sorted(self.tables.keys() - {table.name for table in STAR}):
+            raise SettingsError(f"there are no warehouse tables called {', '.join(unknown)}")
+        if any(stated.keys() - {"name", "keep", "rename"} for stated in self.tables.values()):
+            raise SettingsError("a table's settings are name, keep and rename")
+        targets = [Target(table, **self.tables.get(table.name, {})) for table in STAR]
+        if len({target.table.name.lower() for target in targets}) < len(targets):
+            raise SettingsError("two warehouse tables would have the same name")
+        return targets
+
 
 def _with_headers(table: SourceTable, headers: Mapping[str, str]) -> SourceTable:
     columns = {column.name: column for column in table.columns}

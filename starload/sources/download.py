@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.sources.archives import inspect_archives
+from starload.sources.archives import open_archives
 from starload.sources.pages import EXPORT_LINK_SUFFIX, offered_exports
 from starload.sources.tables import append_to_table, has_table, read_table
 from starload.storage.scratch import materialize
@@ -67,7 +67,8 @@ def fetch_feeds(
     due = offers.where("url IS NOT NULL").select("feed", "url")
     if has_table(spark, data_dir, "export_archives"):
         earlier = read_table(spark, data_dir, "export_archives").join(due, due.columns, "left_semi")
-        due = due.join(inspect_archives(earlier).where("damage IS NULL"), due.columns, "left_anti")
+        sound = open_archives(earlier, members=()).findings.where("damage IS NULL")
+        due = due.join(sound, due.columns, "left_anti")
     attempts = _with_payloads(due, n_connections, timeout)
     attempts = materialize(attempts.withColumns({"archive_id": fetch_id, "landed_at": now}))
 

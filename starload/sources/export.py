@@ -1,5 +1,6 @@
 """An export as six parsed tables, whichever form it was delivered in."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,15 @@ from starload.errors import SourceError
 from starload.manifest import MANIFEST, Manifest
 from starload.session import map_concurrently
 from starload.sources.archives import (
+    Opened,
     block_records,
     catalog_archives,
+    open_archives,
     read_archive_files,
-    unpack_archives,
 )
 from starload.sources.lookups import dictionary
 from starload.sources.tables import read_table, require_columns
-from starload.sources.text import read_text_records, scan_text_records
-from starload.storage.folder import Folder
+from starload.sources.text import TextFiles
 
 _ORDERED = ("competitions", "puzzle_events", "countries", "continents")
 
@@ -41,6 +42,19 @@ class Export:
     demonyms: DataFrame
     scope: tuple[str, ...] = ()
 
+    @classmethod
+    def of_records(
+        cls, records: Sequence[DataFrame | None], demonyms: DataFrame, scope: tuple[str, ...] = ()
+    ) -> "Export":
+        """Return the export of six parsed files, whose line_no gives their order."""
+        tables = (rows and rows.withColumnRenamed("line_no", "row_id") for rows in records)
+        return cls(*tables, demonyms, scope)
+
+    def source_tables(self) -> dict[str, DataFrame]:
+        """Return the tables that are there, by the names that publishers give them."""
+        tables = {table.name: getattr(self, name) for name, table in MANIFEST._asdict().items()}
+        return {name: rows for name, rows in tables.items() if rows is not None}
+
     def as_of(self, export_no: int) -> "Export":
         """Return what export `export_no` held, given tables that note each row's first export."""
         published = F.col("export_no") <= export_no
@@ -82,37 +96,32 @@ def read_text_export(
     spark: SparkSession, folder: str, demonyms: DataFrame, manifest: Manifest = MANIFEST
 ) -> Export:
     """Read the export that lies unpacked in `folder`. A missing wanted column is an error."""
+    files = TextFiles(spark, folder, manifest)
+    if files.problems:
+        raise SourceError(f"{folder} is unusable: {'; '.join(files.problems.values())}")
+    return Export.of_records(list(files.records().values()), demonyms)
 
-    def read(name: str) -> DataFrame:
-        table = getattr(manifest, name)
-        if not Folder(spark, folder).has(table.file_name):
-            raise SourceError(f"{folder} has no {table.file_name}")
-        path = f"{folder}/{table.file_name}"
-        if name in _ORDERED:
-            return read_text_records(spark, path, table).withColumnRenamed("ordinal", "row_id")
-        return scan_text_records(spark, path, table)
 
-    return Export(*map_concurrently(spark, read, Manifest._fields), demonyms)
+def open_exports(archives: DataFrame, manifest: Manifest = MANIFEST) -> Opened:
+    """Inflate archives, discarding all but the six source files."""
+    return open_archives(archives, {table.file_name for table in manifest})
 
 
-def unpack_exports(
-    archives: DataFrame, demonyms: DataFrame, manifest: Manifest = MANIFEST
+def parse_exports(
+    blocks: DataFrame, demonyms: DataFrame, manifest: Manifest, scope: tuple[str, ...] = ()
 ) -> Export:
-    """Read usable archives, inflating each once. Their columns other than payload are the scope."""
-    blocks = unpack_archives(archives, {table.file_name for table in manifest})
-    records = block_records(blocks, manifest)
-    tables = (rows.withColumnRenamed("line_no", "row_id") for rows in records)
-    return Export(*tables, demonyms, scope=tuple(archives.drop("payload").columns))
+    """Parse the blocks of usable archives, which the `scope` columns tell apart."""
+    return Export.of_records(block_records(blocks, manifest), demonyms, scope)
 
 
 def read_zip_export(
     spark: SparkSession, path: str, demonyms: DataFrame, manifest: Manifest = MANIFEST
 ) -> Export:
     """Read the export in one ZIP file. A damaged or incomplete one is an error."""
-    archive = read_archive_files(spark, path)
-    found = catalog_archives(archive, manifest).select("problem").take(2)
-    problem = found[0].problem if len(found) == 1 else "it isn't one file with contents"
+    opened = open_exports(read_archive_files(spark, path), manifest)
+    found = catalog_archives(opened.findings, manifest).select("problem").take(2)
+    problem = found[0].problem if len(found) == 1 else "it isn't one file"
     if problem:
         raise SourceError(f"{path} is unusable: {problem}")
-    export = unpack_exports(archive.select("archive_id", "payload"), demonyms, manifest)
-    return replace(export, scope=())
+    blocks = opened.blocks_of(opened.findings).drop("archive_id", "feed", "url", "landed_at")
+    return parse_exports(blocks, demonyms, manifest)

@@ -10,15 +10,31 @@ from starload.manifest import SourceTable
 from starload.operators.grouping import keep_last
 from starload.operators.skew import fits_broadcast, spread
 from starload.sources.records import locate_columns, pick_fields, records_by_table, typed_records
+from starload.storage.folder import Folder
 from starload.storage.scratch import materialize
 
 _LINES_PER_BLOCK = 1000
 
 
+def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Return path, modificationTime and content of files of up to 2 GB, empty ones included."""
+    files = spark.read.format("binaryFile").load(pattern).drop("length")
+    if listed := Folder(spark, pattern).empty_files():
+        empty = spark.createDataFrame(listed, "path string, millis bigint")
+        files = files.union(empty.selectExpr("path", "timestamp_millis(millis)", "X''"))
+    return files
+
+
+def fingerprint_files(spark: SparkSession, locations: Sequence[str]) -> str:
+    """Digest the paths, sizes and times of all files at some locations, without reading any."""
+    files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    digest = "lower(hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)))"
+    return files.selectExpr(digest).first()[0]
+
+
 def read_export_folders(spark: SparkSession, location: str) -> DataFrame:
-    """Read `<location>/<feed>/<export_no>/<file>`, for files that aren't empty or over 2 GB."""
-    files = spark.read.format("binaryFile").load(f"{location}/*/[0-9]*/*")
-    return files.selectExpr(
+    """Read `<location>/<feed>/<export_no>/<file>`, for files of up to 2 GB."""
+    return read_whole_files(spark, f"{location}/*/[0-9]*/*").selectExpr(
         "xxhash64(path) AS file_id",
         "split_part(path, '/', -3) AS feed",
         "int(split_part(path, '/', -2)) AS export_no",
@@ -65,17 +81,21 @@ def list_exports(
 
 
 def inspect_exports(
-    files: DataFrame, tables: Sequence[SourceTable], *, newest_only: bool = False
+    files: DataFrame, tables: Sequence[SourceTable], chosen: DataFrame | None = None
 ) -> DataFrame:
-    """Describe the files that `list_exports` looks for.
+    """Describe the files that `list_exports` looks for, or only the `chosen` rows of that list.
 
     Returns feed, export_no, source_table, file_id, n_lines, n_records, missing_columns and status:
-    'no_file', 'no_column' or 'ok'. n_records is null unless the file is 'ok'. Bodies are measured
-    where they are read and never shuffled.
+    'no_file', 'no_column' or 'ok'. n_records is null unless the file is 'ok'. Files that aren't
+    chosen aren't measured.
     """
-    expected = list_exports(files, tables, newest_only=newest_only)
-    is_wanted = F.col("file_name").isin([table.file_name for table in tables])
-    measured = files.where(is_wanted).select(
+    bodies = files.where(F.col("file_name").isin([table.file_name for table in tables]))
+    if chosen is None:
+        expected = list_exports(files, tables)
+    else:
+        expected = chosen
+        bodies = with_bodies(chosen.select("file_id"), bodies)
+    measured = bodies.select(
         "file_id",
         lines.first_line("body").alias("header"),
         lines.line_count("body").alias("n_lines"),

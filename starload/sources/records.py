@@ -28,14 +28,19 @@ def locate_columns(
     return own.withColumns({"table_no": table_no, "positions": positions})
 
 
-def pick_fields(lines: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+def pick_fields(
+    lines: DataFrame, tables: Sequence[SourceTable], *, multiline: bool = False
+) -> DataFrame:
     """Replace the columns line and positions by the fields at those positions.
 
-    A line is split no further than its last wanted field, and fields that it lacks are null.
+    A line is split no further than its last wanted field, and fields that it lacks are null. With
+    `multiline`, its quoted fields may hold line ends.
     """
     slots = range(max(len(table.columns) for table in tables))
     fields, positions = F.col("fields"), F.col("positions")
     split = delimited.split_fields("line", tables[0].separator, limit=F.array_max(positions) + 2)
+    if multiline:
+        split = delimited.split_multiline_fields("line", tables[0].separator)
     picked = [F.get(fields, F.get(positions, slot)) for slot in slots]
     # A filter isn't pushed through a generator. Through a projection it would be, and would then
     # split the line once more for every column that it tests.

@@ -2,116 +2,200 @@
 
 A path names one file, or a folder with consecutive pieces of one file, which only the first piece
 opens with a header. Spark splits the files by bytes, so one huge file is read by many tasks.
+Several files are read in one plan, told apart by table_no.
 """
 
 import re
-from itertools import accumulate
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.errors import MissingColumnsError
+from starload.errors import MissingColumnsError, SourceError
 from starload.functions import delimited
 from starload.manifest import SourceTable
-from starload.sources.records import pick_fields, typed_records
+from starload.operators.columns import union_all
+from starload.session import map_concurrently
+from starload.sources.quoting import join_quoted_lines
+from starload.sources.records import pick_fields, records_by_table, typed_records
+from starload.storage.folder import Folder
 from starload.storage.scratch import materialize
 
+_SPLIT = ["table_no", "piece", "start"]
+_PADDED_DIGITS = 20
 
-def _piece_order(name: str) -> list[str | int]:
-    """Sort 'part-9' before 'part-10'."""
-    parts = re.split("([0-9]+)", name)
-    return [int(part) if index % 2 else part for index, part in enumerate(parts)]
 
+def _piece_order(name: str) -> str:
+    """Pad the numbers in a name, so that 'part-9' sorts before 'part-10'."""
+    return re.sub("[0-9]+", lambda digits: digits[0].zfill(_PADDED_DIGITS)[-_PADDED_DIGITS:], name)
+
+
+def _piece_order_column() -> Column:
+    """Return `_piece_order` of the column piece."""
+    padded = F.regexp_replace("piece", "[0-9]+", "0" * _PADDED_DIGITS + "$0")
+    return F.regexp_replace(padded, f"[0-9]*([0-9]{{{_PADDED_DIGITS}}})", "$1")
 
-def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.text(path)
-        .where("value != ''")
-        .select("value", "_metadata.file_name", "_metadata.file_block_start")
-        .toDF("line", "piece", "start")
-    )
 
+def _by_table(values: Sequence) -> Column:
+    return F.get(F.lit(list(values)), F.col("table_no"))
 
-class _Header(NamedTuple):
-    piece: str
-    line: str
-    positions: list[int]
+
+def _physical_lines(spark: SparkSession, path: str, table_no: int = 0) -> DataFrame:
+    """Return table_no, piece, start (of the split), line, and the line's end: LF, CRLF or CR."""
+    return (
+        spark.read.text(path, lineSep="\n")
+        .selectExpr(
+            f"{table_no} AS table_no",
+            "_metadata.file_name AS piece",
+            "_metadata.file_block_start AS start",
+            r"endswith(value, '\r') AS has_cr",
+            "if(has_cr, left(value, length(value) - 1), value) AS text",
+        )
+        .withColumn("lines", F.expr(r"if(contains(text, '\r'), split(text, '\r'), array(text))"))
+        .selectExpr("*", "posexplode(lines) AS (index, line)")
+        .withColumn("end", F.expr(r"if(index < size(lines) - 1, '\r', if(has_cr, '\r\n', '\n'))"))
+        .select(*_SPLIT, "line", "end")
+    )
 
 
-def _find_header(lines: DataFrame, path: str, table: SourceTable) -> _Header:
-    """Return the file's first line, with its piece and where the wanted columns stand in it."""
+def _header_positions(lines: DataFrame, path: str, table: SourceTable) -> list[int]:
+    """Return where the wanted columns stand in the file's first line that isn't empty."""
     pieces = sorted((file.rpartition("/")[2] for file in lines.inputFiles()), key=_piece_order)
     positions = delimited.header_positions("line", F.lit(table.headers), table.separator)
     for piece in pieces:
-        for line, found in lines.where(_opens(piece)).select("line", positions).take(1):
-            missing = [name for name, position in zip(table.headers, found) if position < 0]
-            if missing:
+        opening = lines.where(F.col("piece") == piece).where("start = 0 AND line != ''")
+        for (found,) in opening.select(positions).take(1):
+            if missing := [name for name, position in zip(table.headers, found) if position < 0]:
                 raise MissingColumnsError(path, missing)
-            return _Header(piece, line, found)
+            return found
     raise MissingColumnsError(path, table.headers)
 
 
-def _opens(piece: str) -> Column:
-    """Tell whether a line lies in the first split of the piece."""
-    return (F.col("piece") == piece) & (F.col("start") == 0)
+def _splits(lines: DataFrame, *summaries: str) -> DataFrame:
+    """Return a row per split with n, its number of lines, and `before`, that of earlier ones."""
+    in_order = Window.partitionBy("table_no").orderBy(_piece_order_column(), "piece", "start")
+    splits = lines.groupBy(*_SPLIT).agg(*map(F.expr, ("count(*) AS n", *summaries)))
+    return splits.withColumn("before", F.sum("n").over(in_order) - F.col("n"))
 
 
-def _parse(lines: DataFrame, header: _Header, table: SourceTable) -> DataFrame:
-    located = lines.withColumn("positions", F.lit(header.positions))
-    return typed_records(pick_fields(located, [table]), table)
+def _measure(lines: DataFrame, passed: Sequence[int]) -> list[Row]:
+    """Return per file table_no, n_lines and `resume`: the split in which the passed lines end."""
+    is_due = F.col("before") + F.col("n") > _by_table(passed)
+    resume = F.min(F.when(is_due, F.struct("before", "piece", "start"))).alias("resume")
+    return _splits(lines).groupBy("table_no").agg(F.expr("sum(n) AS n_lines"), resume).collect()
 
 
-def _with_ordinals(lines: DataFrame, first_ordinal: int) -> DataFrame:
-    """Number lines in file order without sorting or shuffling them.
+def _numbered(lines: DataFrame, n_tables: int, measured: Sequence[Row] | None) -> DataFrame:
+    """Add line_no, from 1, and header_no, that of the first line read that isn't empty.
 
-    Ids rise by one within a split, so one offset per split turns them into positions. They are
-    written down once, because another scan might cut the files differently.
+    Files that are `measured` are read from their `resume` split on. Ids rise by one within a split,
+    so one offset per split turns them into positions, with no sorting of lines. The ids are written
+    down once, because another scan might cut the files differently.
     """
-    marked = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
-    splits = marked.groupBy("piece", "start").agg(F.expr("min(id) AS id"), F.expr("count(*) AS n"))
-    splits = sorted(splits.collect(), key=lambda split: (_piece_order(split.piece), split.start))
-    ordinals = accumulate((split.n for split in splits), initial=first_ordinal)
-    offsets = pa.table(
-        {
-            "piece": pa.array([split.piece for split in splits], pa.string()),
-            "start": pa.array([split.start for split in splits], pa.int64()),
-            "offset": pa.array([n - split.id for split, n in zip(splits, ordinals)], pa.int64()),
-        }
+    skipped, n_expected = [0] * n_tables, 0
+    if measured is not None:
+        is_due = F.lit(False)
+        for table_no, n_lines, resume in (row for row in measured if row.resume):
+            skipped[table_no], n_expected = resume.before, n_expected + n_lines - resume.before
+            is_later = F.when(F.col("piece") == resume.piece, F.col("start") >= resume.start)
+            is_later = is_later.otherwise(_piece_order_column() > _piece_order(resume.piece))
+            is_due |= (F.col("table_no") == table_no) & (is_later if resume.before else F.lit(True))
+        lines = lines.where(is_due)
+    read = Observation()
+    marked = lines.withColumn("id", F.monotonically_increasing_id())
+    marked = materialize(marked.observe(read, F.expr("count(*) AS n_lines")))
+    if measured is not None and n_expected and read.get["n_lines"] != n_expected:
+        raise SourceError("the files, or their splits, changed while they were read; try again")
+
+    offset = F.col("before") + _by_table(skipped) - F.col("first_id") + 1
+    header_no = F.min(F.col("first_filled") + F.col("offset")).over(Window.partitionBy("table_no"))
+    offsets = (
+        _splits(marked, "min(id) AS first_id", "min(id) FILTER (WHERE line != '') AS first_filled")
+        .withColumn("offset", offset)
+        .select(*_SPLIT, "offset", header_no.alias("header_no"))
     )
-    located = marked.join(lines.sparkSession.createDataFrame(offsets), ["piece", "start"])
-    return located.selectExpr("line", "id + offset AS ordinal")
-
-
-def scan_text_records(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
-    """Read all records in a single pass, without their positions."""
-    lines = _filled_lines(spark, path)
-    header = _find_header(lines, path, table)
-    # A record may look just like the header, so exactly one such line is dropped.
-    like_header = _opens(header.piece) & (F.col("line") == header.line)
-    records = lines.where(~like_header).union(lines.where(like_header).offset(1))
-    return _parse(records.select("line"), header, table)
+    located = marked.join(materialize(offsets), _SPLIT)
+    return located.selectExpr("table_no", "id + offset AS line_no", "header_no", "line", "end")
 
 
 def read_text_records(
     spark: SparkSession, path: str, table: SourceTable, skip_records: int = 0
 ) -> DataFrame:
-    """Read the records after the first `skip_records`, each with its ordinal in the whole file.
+    """Read a file with one record per line, after the first `skip_records`, each with its ordinal.
 
-    Pieces that hold only skipped records are counted and nothing more, and no skipped record is
+    Splits that hold only skipped records are counted and nothing more, and no skipped record is
     parsed. A missing wanted column is an error.
     """
-    lines = _filled_lines(spark, path)
-    header = _find_header(lines, path, table)
-    lines_passed = 0
-    if skip_records:
-        sizes = dict(lines.groupBy("piece").count().collect())
-        for piece in sorted(sizes, key=_piece_order):
-            if lines_passed + sizes[piece] > 1 + skip_records:
-                break
-            lines_passed += sizes.pop(piece)
-        lines = lines.where(F.col("piece").isin(list(sizes)))
-    # The header has ordinal 0.
-    numbered = _with_ordinals(lines, lines_passed)
-    return _parse(numbered.where(F.col("ordinal") > skip_records), header, table)
+    lines = _physical_lines(spark, path).where("line != ''")
+    positions = F.lit(_header_positions(lines, path, table)).alias("positions")
+    measured = _measure(lines, [skip_records + 1]) if skip_records else None
+    numbered = _numbered(lines, 1, measured)
+    records = numbered.select(F.expr("line_no - 1 AS ordinal"), "line", positions)
+    return typed_records(pick_fields(records.where(f"ordinal > {skip_records}"), [table]), table)
+
+
+class TextFiles:
+    """The files of some source tables in a folder. Their quoted fields may hold line ends.
+
+    Everything goes by the tables' names. `problems` tells why a file is unreadable: it is absent,
+    or lacks a wanted column. `after_lines` gives the physical lines of a file to pass over
+    unparsed, which must include the header and end with a whole record.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tables: Sequence[SourceTable],
+        after_lines: Mapping[str, int] | None = None,
+    ):
+        self._tables = tables
+        self._passed = [(after_lines or {}).get(table.name, 0) for table in tables]
+        self._lines: dict[int, DataFrame] = {}
+        self._positions = [[0] for _ in tables]
+
+        def look_at(table_no: int) -> str | None:
+            table = tables[table_no]
+            if not Folder(spark, folder).has(table.file_name):
+                return f"{table.file_name} is absent"
+            lines = _physical_lines(spark, f"{folder}/{table.file_name}", table_no)
+            self._lines[table_no] = lines
+            try:
+                self._positions[table_no] = _header_positions(lines, table.file_name, table)
+            except MissingColumnsError as error:
+                return str(error)
+            return None
+
+        found = map_concurrently(spark, look_at, range(len(tables)))
+        self.problems = {table.name: problem for table, problem in zip(tables, found) if problem}
+
+    @cached_property
+    def _measured(self) -> list[Row]:
+        return _measure(union_all(self._lines.values()), self._passed) if self._lines else []
+
+    def line_counts(self) -> dict[str, int]:
+        """Return the physical lines of each file, header and empty lines included; 0 if absent."""
+        counts = {row.table_no: row.n_lines for row in self._measured}
+        return {table.name: counts.get(number, 0) for number, table in enumerate(self._tables)}
+
+    def records(self, but: Sequence[str] = ()) -> dict[str, DataFrame]:
+        """Parse the readable files, `but` those named. A record's line_no is its first line."""
+        left_out = {*but, *self.problems}
+        due = [number for number, table in enumerate(self._tables) if table.name not in left_out]
+        if not due:
+            return {}
+        measured = None
+        if any(self._passed):
+            measured = [row for row in self._measured if row.table_no in due]
+        lines = _numbered(union_all(self._lines[n] for n in due), len(self._tables), measured)
+        passed = F.coalesce(F.nullifzero(_by_table(self._passed)), "header_no")
+        lines = lines.where(F.col("line_no") > passed)
+        single, joined = (
+            rows.withColumn("positions", _by_table(self._positions))
+            for rows in join_quoted_lines(lines, self._tables[0].separator)
+        )
+        fields = pick_fields(single, self._tables)
+        fields = fields.union(pick_fields(joined, self._tables, multiline=True))
+        records = records_by_table(fields, self._tables)
+        return {self._tables[number].name: records[number] for number in due}

@@ -14,6 +14,7 @@ from contextlib import closing, contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.errors import SettingsError, WarehouseError
 from starload.operators.constraints import check_batch
@@ -46,9 +47,17 @@ class Database:
         self._quote = dialects.get(url).quoteIdentifier
 
     def create(self, table: Table) -> None:
-        """Create the table if it is absent. Text gets the database's type of unlimited length."""
+        """Create the table if it is absent, with its key and required columns as NOT NULL.
+
+        Text gets the database's type of unlimited length. Many databases can't index that, or
+        compare it loosely, so keys are checked by `append` instead of being declared.
+        """
         tagged = Table(table.name, {**table.columns, **_TAGS})
-        self._write(table, tagged.empty(self.spark), "ignore")
+        filled = (*table.key, *table.required, *_TAGS)
+        schema = StructType.fromDDL(tagged.schema)
+        for field in schema:
+            field.nullable = field.name not in filled
+        self._write(table, self.spark.createDataFrame([], schema).limit(0), "ignore")
         held = self._select(self._quote(table.name)).columns
         if missing := [name for name in tagged.columns if name not in held]:
             raise WarehouseError(f"the database's table {table.name} lacks {', '.join(missing)}")

@@ -20,6 +20,17 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._root)]
 
+    def empty_files(self) -> list[tuple[str, int]]:
+        """Take the location as a pattern, and list its files of no bytes, which Spark passes over.
+
+        Each comes as its path and the time of its last change, in milliseconds since 1970.
+        """
+        return [
+            (status.getPath().toString(), status.getModificationTime())
+            for status in self._files.globStatus(self._root) or []
+            if not status.getLen() and status.isFile() and status.getPath().getName()[0] not in "._"
+        ]
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))
 
@@ -28,7 +39,10 @@ class Folder:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
     def publish(self, name: str, text: str) -> None:
-        """Make a new file appear with its whole text at once; an existing one is an error."""
+        """Make a new file appear with its whole text at once; an existing one is an error.
+
+        Two simultaneous calls are told apart only where a rename never overwrites, as on HDFS.
+        """
         draft = self._path(self._root, f".{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode("utf-8"))
@@ -45,6 +59,13 @@ class TemporaryFolder(Folder):
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
+    def hand_over(self, name: str, destination: str) -> None:
+        """Give a subfolder a lasting place, at an unused location on the same file system."""
+        target = self._path(destination)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._path(self._root, name), target):
+            raise OSError(f"{self.location}/{name} can't be moved to {destination}")
+
     def remove(self) -> None:
         self._files.delete(self._root, True)
         self._files.cancelDeleteOnExit(self._root)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.errors import WarehouseError
 from starload.operators.columns import union_all
 from starload.plans import dimensions, facts
 from starload.plans.schema import ATTENDANCE, GRAIN, LOCALIZATION, STAR, TIME
@@ -43,5 +44,6 @@ def delivered_places(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "competitions", "countries", "continents")
     with configured_database(spark) as database:
         database.create(LOCALIZATION)
-        database.append(LOCALIZATION, dimensions.localization_dimension(*tables))
+        if not database.append(LOCALIZATION, dimensions.localization_dimension(*tables)):
+            raise WarehouseError(f"the database rejects the rows of {LOCALIZATION.name}")
         return materialize(database.read(LOCALIZATION))

@@ -6,43 +6,45 @@ readers go by the newest entry alone. A load that stops early therefore leaves n
 and can simply be run again. Nothing is ever overwritten or deleted.
 
     <location>/_ledger/0000000002.json
-    <location>/Attendance/0000000002-<random>/part-....parquet
+    <location>/Puzzle/0000000002-<random>/part-....parquet
+    <location>/Attendance/0000000002-<random>/_bucket=7/part-....parquet
 
-One load may run at a time; a load that another has overtaken fails when it commits.
+Tables that are merged into are partitioned by a bucket of one column. A batch's own values tell
+which buckets it touches, and no other is read or replaced. The number of buckets is fixed when a
+table is created: `spark.starload.store.buckets`, or else the number of shuffle partitions.
+
+Run one load at a time. One that another has overtaken fails when it commits, but an object store
+can't be relied on to stop two that commit at the same moment.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.errors import WarehouseError
 from starload.operators.grouping import row_counts
-from starload.operators.skew import skew_join
-from starload.storage.folder import Folder
+from starload.operators.skew import skew_join, spread
+from starload.storage.folder import Folder, TemporaryFolder
 from starload.storage.scratch import materialize, new_location
 from starload.storage.table import Table
 
+BUCKETS_SETTING = "spark.starload.store.buckets"
 
-def _entry_name(number: int) -> str:
-    return f"{number:010d}.json"
+_BUCKET = "_bucket"
 
+Position = int | str | list | dict
 
-def _lies_in(file_names: list[str]) -> Column:
-    """Tell whether a row comes from one of the files. Spark applies this before it opens any."""
-    return F.expr(f"_metadata.file_name IN ({', '.join(map(repr, file_names))})")
 
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"
 
-class Staged(NamedTuple):
-    """Rows that are ready to be added to a table, and invisible unless they are."""
 
-    table: Table
-    folder: str
-    rows: DataFrame
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 class Snapshot:
@@ -54,9 +56,12 @@ class Snapshot:
         self._entry = entry
 
     def tables(self) -> list[Table]:
-        return [Table(name, held["columns"]) for name, held in self._entry["tables"].items()]
+        return [
+            Table(name, held["columns"], bucket_by=held["bucket_by"])
+            for name, held in self._entry["tables"].items()
+        ]
 
-    def position(self, source: str) -> int | str | None:
+    def position(self, source: str) -> Position | None:
         """Return how far `source` has been loaded, or None if it never was."""
         return self._entry["positions"].get(source)
 
@@ -67,17 +72,30 @@ class Snapshot:
 
     def is_unwritten(self, table: Table) -> bool:
         """Tell, without running a job, that the table has no files."""
-        return not self._parts(table)
-
-    def read(self, table: Table) -> DataFrame:
-        """Return the table's rows. Later loads don't change what the frame holds."""
-        parts = self._parts(table)
-        if not parts:
-            return table.empty(self.spark)
-        folders = [f"{self.location}/{table.name}/{part['folder']}" for part in parts]
-        rows = self.spark.read.schema(table.schema).parquet(*folders)
-        retired = [name for part in parts for name in part["retired"]]
-        return rows.where(~_lies_in(retired)) if retired else rows
+        return not self._folders(table)
+
+    def read(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
+        """Return the table's rows, or those of some buckets. Later loads don't change the frame."""
+        folders = self._folders(table)
+        if buckets is not None:
+            folders = [folder for folder in folders if _bucket_of(folder) in buckets]
+        return self._read_folders(table, folders)
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Return the buckets in which the stored rows lie that share `bucket_by` with `rows`."""
+        return self.read(table, self.touched_buckets(table, rows))
+
+    def bucket(self, table: Table, value: Column) -> Column:
+        """Return the bucket of the rows that have `value` in the table's `bucket_by` column."""
+        layout = self._layout(table)
+        typed = value.cast(layout["columns"][layout["bucket_by"]])
+        return F.pmod(F.xxhash64(typed), F.lit(layout["n_buckets"]))
+
+    def touched_buckets(self, table: Table, rows: DataFrame) -> set[int]:
+        """Return the buckets that `rows` belong in; none, without a job, if the table is empty."""
+        if self.is_unwritten(table):
+            return set()
+        return set(rows.agg(F.collect_set(self.bucket(table, F.col(table.bucket_by)))).first()[0])
 
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
@@ -93,17 +111,38 @@ class Snapshot:
         unused = []
         for table in self.tables():
             home = f"{self.location}/{table.name}"
-            in_use = {part["folder"] for part in self._parts(table)}
+            in_use = {folder.partition("/")[0] for folder in self._folders(table)}
             unused += [f"{home}/{name}" for name in set(Folder(self.spark, home).names()) - in_use]
         return sorted(unused)
 
-    def _parts(self, table: Table) -> list[dict]:
-        return self._entry["tables"].get(table.name, {"parts": []})["parts"]
+    def _layout(self, table: Table) -> dict:
+        """Return what the ledger says about the table, or would if it were created now."""
+        if held := self._entry["tables"].get(table.name):
+            return held
+        setting = self.spark.conf.get
+        n_buckets = setting(BUCKETS_SETTING, None) or setting("spark.sql.shuffle.partitions")
+        return {
+            "columns": dict(table.columns),
+            "bucket_by": table.bucket_by,
+            "n_buckets": int(n_buckets) if table.bucket_by else None,
+            "folders": [],
+        }
+
+    def _folders(self, table: Table) -> list[str]:
+        return self._layout(table)["folders"]
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark)
+        locations = (f"{self.location}/{table.name}/{folder}" for folder in folders)
+        return self.spark.read.schema(table.schema).parquet(*locations)
 
 
 class Load(Snapshot):
     """Changes that readers see only after `commit`. The load itself reads its own writes.
 
+    `base` is the snapshot that it started from.
+
     Used in a `with` block, it commits unless the block raises. Different tables may be written
     from different threads.
     """
@@ -111,7 +150,7 @@ class Load(Snapshot):
     def __init__(self, base: Snapshot, ledger: Folder, number: int):
         super().__init__(base.spark, base.location, copy.deepcopy(base._entry))
         self.number = number
-        self._base = base
+        self.base = base
         self._ledger = ledger
 
     def __enter__(self) -> "Load":
@@ -122,42 +161,44 @@ class Load(Snapshot):
             self.commit()
 
     def commit(self) -> None:
-        if self._entry != self._base._entry:
+        if self._entry != self.base._entry:
             self._ledger.publish(_entry_name(self.number), json.dumps(self._entry, indent=1))
 
-    def advance(self, source: str, position: int | str) -> None:
+    def advance(self, source: str, position: Position) -> None:
         """Note how far `source` is loaded, in the same commit as the rows that came from it."""
         self._entry["positions"][source] = position
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent. An existing table must have the same columns."""
-        declared = {"columns": dict(table.columns), "parts": []}
-        held = self._entry["tables"].setdefault(table.name, declared)
-        if held["columns"] != declared["columns"]:
+        held = self._entry["tables"].setdefault(table.name, self._layout(table))
+        if held["columns"] != dict(table.columns):
             raise WarehouseError(f"{table.name} is stored with other columns: {held['columns']}")
-
-    def stage(self, table: Table, rows: DataFrame) -> Staged:
-        """Put rows, matched by column name, into files that aren't part of the table yet."""
-        self.create(table)
-        folder = f"{self.number:010d}-{uuid.uuid4().hex}"
-        location = f"{self.location}/{table.name}/{folder}"
-        table.conform(rows).write.parquet(location)
-        return Staged(table, folder, self.spark.read.schema(table.schema).parquet(location))
-
-    def attach(self, staged: Staged) -> None:
-        """Add staged rows to their table, without moving them."""
-        part = {"folder": staged.folder, "n_files": len(staged.rows.inputFiles()), "retired": []}
-        self._parts(staged.table).append(part)
+        if held["bucket_by"] != table.bucket_by:
+            raise WarehouseError(f"{table.name} is laid out for another kind of job")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
-        staged = self.stage(table, rows)
-        self.attach(staged)
-        return staged.rows
+        folders = self._write(table, rows, f"{self.location}/{table.name}", self._new_folder())
+        self._folders(table).extend(folders)
+        return self._read_folders(table, folders)
+
+    def append_if(self, table: Table, rows: DataFrame, is_wanted: Callable[[], bool]) -> None:
+        """Write rows outside the table, and move them into it only if `is_wanted` then says so.
+
+        That lets one job both check a batch, through an observation, and write it.
+        """
+        staging, name = TemporaryFolder(self.spark, f"{self.location}/_staging"), self._new_folder()
+        try:
+            folders = self._write(table, rows, staging.location, name)
+            if is_wanted():
+                staging.hand_over(name, f"{self.location}/{table.name}/{name}")
+                self._folders(table).extend(folders)
+        finally:
+            staging.remove()
 
     def truncate(self, table: Table) -> None:
         """Drop all of the table's rows."""
-        self._parts(table).clear()
+        self._folders(table).clear()
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all of the table's rows, and return the new ones as stored."""
@@ -165,8 +206,8 @@ class Load(Snapshot):
         return self.append(table, rows)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
-        """Drop the rows that agree with some row of `keys` in all of its columns."""
-        held = self._retire_files(table, keys)
+        """Drop the rows that equal a row of `keys` in its columns, of which one is `bucket_by`."""
+        held = self._take_buckets(table, keys)
         if held is not None:
             kept = skew_join(held, keys, keys.columns, "left_anti", salt_by=held.columns)
             self.append(table, kept)
@@ -174,15 +215,14 @@ class Load(Snapshot):
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Store `combine` of the new rows and the stored rows that may share a key with them.
+        """Replace the buckets that the new rows touch by `combine` of their stored and new rows.
 
-        Only files that hold one of the keys are rewritten, so `combine` also sees their other
-        rows and must pass a key's only row through unchanged.
+        `combine` must pass a key's only row through unchanged.
         """
         rows = table.conform(rows)
         if not self.is_unwritten(table):
             rows = materialize(rows)
-            if (held := self._retire_files(table, rows.select(*table.identity))) is not None:
+            if (held := self._take_buckets(table, rows)) is not None:
                 rows = held.unionByName(rows)
         self.append(table, combine(rows))
 
@@ -191,29 +231,28 @@ class Load(Snapshot):
         aggregates = [total.alias(name) for name, total in totals.items()]
         self.merge(table, rows, lambda both: both.groupBy(*table.identity).agg(*aggregates))
 
-    def _retire_files(self, table: Table, keys: DataFrame) -> DataFrame | None:
-        """Take the files that hold any of the keys out of the table, and return all their rows.
+    def _new_folder(self) -> str:
+        return f"{self.number:010d}-{uuid.uuid4().hex}"
 
-        Keys are compared by hash, which keeps the join narrow. A false match costs one more file.
-        """
-        if self.is_unwritten(table):
-            return None
-        stored = self.read(table)
-        typed = (F.col(name).cast(table.columns[name]) for name in keys.columns)
-        key_hash = F.xxhash64(*typed).alias("key_hash")
-        homes = stored.select(key_hash, "_metadata.file_path")
-        if not table.key or set(keys.columns) != set(table.identity):
-            homes = homes.distinct()
-        hits = homes.join(keys.select(key_hash), "key_hash", "left_semi").select("file_path")
-        files = [row.file_path.split("/") for row in hits.distinct().collect()]
-        if not files:
-            return None
-        parts = self._parts(table)
-        by_folder = {part["folder"]: part for part in parts}
-        for *_, folder, name in files:
-            by_folder[folder]["retired"].append(name)
-        parts[:] = [part for part in parts if len(part["retired"]) < part["n_files"]]
-        return stored.where(_lies_in([name for *_, name in files]))
+    def _write(self, table: Table, rows: DataFrame, parent: str, name: str) -> list[str]:
+        """Write rows to `<parent>/<name>`, and list the folders with their files, from `parent`."""
+        self.create(table)
+        rows, location = table.conform(rows), f"{parent}/{name}"
+        if not table.bucket_by:
+            rows.write.parquet(location)
+            return [name]
+        # Spark splits a large bucket between tasks, and gives each small one a single file.
+        rows = spread(rows.withColumn(_BUCKET, self.bucket(table, F.col(table.bucket_by))), _BUCKET)
+        rows.write.partitionBy(_BUCKET).parquet(location)
+        written = sorted(Folder(self.spark, location).names())
+        return [f"{name}/{bucket}" for bucket in written if bucket.startswith(_BUCKET)]
+
+    def _take_buckets(self, table: Table, rows: DataFrame) -> DataFrame | None:
+        """Take the buckets that `rows` touch out of the table, and return their rows, if any."""
+        touched, folders = self.touched_buckets(table, rows), self._folders(table)
+        taken = [folder for folder in folders if _bucket_of(folder) in touched]
+        folders[:] = [folder for folder in folders if _bucket_of(folder) not in touched]
+        return self._read_folders(table, taken) if taken else None
 
 
 class Store:

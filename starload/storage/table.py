@@ -12,6 +12,9 @@ class Table:
 
     `scope` names the columns that divide the table into independent parts, such as one part per
     feed. Keys need to be unique only within a part, and each part passes or fails on its own.
+
+    `bucket_by` names a column by whose hash the table is laid out in folders. A batch then reads
+    and replaces only the folders of its own values.
     """
 
     name: str
@@ -19,6 +22,7 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     scope: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def identity(self) -> list[str]:
@@ -37,6 +41,10 @@ class Table:
         """Return this table with the given leading columns as its scope."""
         return replace(self.tagged(scope), scope=tuple(scope))
 
+    def bucketed(self, column: str) -> "Table":
+        """Return this table laid out in buckets of the given column."""
+        return replace(self, bucket_by=column)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns from `rows` by name, in the declared order and types."""
         return rows.selectExpr(

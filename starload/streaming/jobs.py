@@ -22,7 +22,7 @@ from starload.streaming.sink import start_loading
 
 _FETCH = "struct<fetched_at:timestamp_ntz,page_id:bigint>"
 
-LIVE_ATTENDANCE = replace(ATTENDANCE, key=GRAIN)
+LIVE_ATTENDANCE = replace(ATTENDANCE, key=GRAIN, bucket_by="Competition_id")
 SEEN_RESULTS = Table(
     "seen_results",
     {
@@ -31,6 +31,7 @@ SEEN_RESULTS = Table(
         "event_id": "string",
         "person_country_id": "string",
     },
+    bucket_by="competition_id",
 )
 SEEN_COMPETITIONS = Table(
     "seen_competitions",
@@ -40,6 +41,7 @@ SEEN_COMPETITIONS = Table(
         "Localization_id": "string",
         "Time_id": "string",
     },
+    bucket_by="competition_id",
 )
 MATCHED_RESULTS = Table(
     "matched_results",
@@ -54,13 +56,19 @@ OFFERED_VERSIONS = Table(
     "offered_versions",
     {"feed": "string", "version": "string", "n_pages": "bigint", "first": _FETCH, "last": _FETCH},
     key=("feed", "version"),
+    bucket_by="feed",
 )
 # A row with a puzzle stands for an entry, and a row without one for the person.
-SIGHTINGS = Table("sightings", dict.fromkeys(("competition_id", "person_id", "puzzle"), "string"))
+SIGHTINGS = Table(
+    "sightings",
+    dict.fromkeys(("competition_id", "person_id", "puzzle"), "string"),
+    bucket_by="competition_id",
+)
 HEAD_COUNTS = Table(
     "head_counts",
     {"competition_id": "string", "n_persons": "bigint", "n_entries": "bigint"},
     key=("competition_id",),
+    bucket_by="competition_id",
 )
 
 
@@ -111,15 +119,14 @@ def match_results_to_competitions(
         return skew_join(details, parents, ["competition_id"], salt_by=["row_id"])
 
     def apply(load: Load, batch: DataFrame) -> None:
-        earlier_results = load.read(SEEN_RESULTS)
         new_results, new_competitions = run_concurrently(
             load.spark,
             partial(load.append, SEEN_RESULTS, batch.where("row_id IS NOT NULL")),
             partial(load.append, SEEN_COMPETITIONS, batch.where("row_id IS NULL")),
         )
-        matches = pairs(new_results, load.read(SEEN_COMPETITIONS))
-        if not new_competitions.isEmpty():
-            matches = matches.union(pairs(earlier_results, new_competitions))
+        matches = pairs(new_results, load.read_near(SEEN_COMPETITIONS, new_results))
+        if buckets := load.base.touched_buckets(SEEN_RESULTS, new_competitions):
+            matches = matches.union(pairs(load.base.read(SEEN_RESULTS, buckets), new_competitions))
         load.append(MATCHED_RESULTS, matches)
 
     identified = arrivals.where("competition_id IS NOT NULL")
@@ -162,10 +169,10 @@ def versions_seen(snapshot: Snapshot) -> DataFrame:
 def _unseen(load: Load, sightings: DataFrame) -> DataFrame:
     if load.is_unwritten(SIGHTINGS):
         return sightings
-    # A batch touches few competitions, and only their history needs to be shuffled.
+    # A batch touches few competitions, and only their history needs to be read and shuffled.
     sightings = materialize(sightings)
     touched = materialize(sightings.select("competition_id").distinct())
-    known = load.read(SIGHTINGS)
+    known = load.read_near(SIGHTINGS, touched)
     known = skew_join(known, touched, ["competition_id"], "left_semi", salt_by=["person_id"])
     same = [sightings[name].eqNullSafe(known[name]) for name in SIGHTINGS.columns]
     return sightings.join(known, same, "left_anti")

@@ -1,14 +1,25 @@
 """Writing a stream to a store exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.errors import WarehouseError
+from starload.storage.folder import Folder
 from starload.storage.scratch import scratch_scope
 from starload.storage.store import Load, Store
 
 
+def _is_replay(load: Load, name: str, query_id: str, batch_id: int) -> bool:
+    """Tell whether a batch is the last one loaded. It is an error unless it is that or the next."""
+    reached = load.position(name) or {"query_id": query_id, "batch_id": -1}
+    if reached["query_id"] != query_id or batch_id - reached["batch_id"] not in (0, 1):
+        raise WarehouseError(f"the checkpoint of the stream {name} doesn't belong to these tables")
+    return batch_id == reached["batch_id"]
+
+
 def start_loading(
     stream: DataFrame,
     store: Store,
@@ -20,19 +31,21 @@ def start_loading(
 
     It handles what has arrived and ends, or with an `interval` such as '5 minutes' keeps running.
     Spark replays a batch if it stops before noting its end. The batch number is committed together
-    with the rows, so a replay is recognised. The query's checkpoint lies inside the store.
+    with the rows, so a replay is recognised. The query's checkpoint lies inside the store, and
+    one that was lost or restored apart from the tables is an error: its numbers would mislead.
     """
-    batch_store = None
+    checkpoint, batch_store = f"{store.location}/_streams/{name}", None
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Batches belong to the query's own copy of the session.
         nonlocal batch_store
         batch_store = batch_store or Store(batch.sparkSession, store.location)
+        query_id = json.loads(Folder(batch.sparkSession, checkpoint).read("metadata"))["id"]
         with scratch_scope(batch.sparkSession), batch_store.begin() as load:
-            if not load.has_reached(name, batch_id):
+            if not _is_replay(load, name, query_id, batch_id):
                 apply(load, batch)
-                load.advance(name, batch_id)
+                load.advance(name, {"query_id": query_id, "batch_id": batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(load_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.location}/_streams/{name}").start()
+    return writer.option("checkpointLocation", checkpoint).start()

@@ -48,7 +48,11 @@ def _typed(field, dtype):
 def records_of(lines, table):
     """Return a file's records as tuples of its wanted columns, or None if it lacks one."""
     filled = [line for line in "\n".join(lines).removeprefix(BOM).split("\n") if line]
-    header, *rows = list(csv.reader(filled, delimiter="\t")) or [[]]
+    return typed_rows(list(csv.reader(filled, delimiter="\t")), table)
+
+
+def typed_rows(split_lines, table):
+    header, *rows = split_lines or [[]]
     if not set(table.headers) <= set(header):
         return None
     padded = (row + [""] * len(header) for row in rows)

@@ -1,5 +1,6 @@
 """The jobs that read ZIP archives, against a brute-force reading of the same archives."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,7 @@ from starload import plain_sql
 from starload.changes import state
 from starload.loads import archives, queries
 from starload.loads.refresh import refresh_feeds
+from starload.plans.schema import DIMENSIONS
 from starload.streaming.queries import stream_refresh
 from tests import brute_force, small_export
 from tests.helpers import bag, frame, run_sql, stored_rows
@@ -49,6 +51,16 @@ def test_each_feed_gets_the_facts_of_its_latest_usable_archive(spark, data_dir,
     )
 
 
+def test_rejections_name_the_repeated_ids(spark, data_dir, landed):
+    expected = []
+    for feed, row in latest_usable(landed).items():
+        for table, ids in zip(DIMENSIONS, brute_force.dimension_ids_of(row["export"])):
+            if bad := {key: count for key, count in Counter(ids).items() if count > 1}:
+                figures = len(ids), len(bad), sum(bad.values()), min(bad)
+                expected.append((feed, row["archive_id"], table.name, "primary_key", *figures))
+    assert bag(queries.feed_rejections(spark, data_dir)) == bag(expected)
+
+
 def test_the_stream_of_archives_accounts_for_all_of_them(spark, data_dir, landed):
     expected = []
     for feed in {row["feed"] for row in landed}:
@@ -113,6 +125,8 @@ def test_a_new_version_replaces_its_own_feed_and_nothing_loads_twice(spark, stor
         return sorted(report.select("feed", "status", "participants").collect())
 
     assert refresh(2) == [("a", "partial", 8), ("b", "loaded", 6)]
+    every_file = spark.read.parquet(f"{store.location}/Competitions", recursiveFileLookup=True)
+    assert every_file.select("feed").distinct().collect() == [("b",)]
     assert refresh(3) == [("a", "loaded", 6), ("b", "up_to_date", 0)]
     assert refresh(3) == [("a", "up_to_date", 0), ("b", "up_to_date", 0)]
     for table in archives.FEED_STAR:

@@ -5,7 +5,7 @@ import pytest
 from starload.catalog import all_queries
 from starload.cli import main
 from starload.errors import SettingsError
-from starload.plans.schema import STAR
+from starload.plans.schema import ATTENDANCE, STAR
 from starload.settings import Settings
 from tests import small_export
 from tests.helpers import bag
@@ -18,6 +18,16 @@ file_prefix = "dump-"
 [columns.Results]
 event_id = "discipline"
 """
+OTHER_TARGETS = """
+[tables.Puzzle]
+name = "discipline"
+keep = ["Id"]
+rename = { Id = "code" }
+
+[tables.Attendance]
+keep = ["Country_id", "Number_of_participants"]
+rename = { Number_of_participants = "n" }
+"""
 
 
 @pytest.fixture
@@ -60,6 +70,38 @@ def test_an_export_that_lacks_something_is_an_error(spark, run, store, tmp_path,
     assert store.snapshot().tables() == []
 
 
+def text_export(folder, **records):
+    folder.mkdir(parents=True)
+    for name, content in export_members(**RECORDS | records):
+        (folder / name).write_text(content, encoding="utf-8")
+    return folder
+
+
+def test_another_export_in_a_folder_of_the_same_name_is_another_version(run, store, tmp_path):
+    monday = text_export(tmp_path / "mon" / "export", results=RECORDS["results"][:2])
+    tuesday = text_export(tmp_path / "tue" / "export")
+    for source, mode in ((monday, "replace"), (tuesday, "replace"), (tuesday, "append")):
+        assert run("load", "--format", "text", "--mode", mode, source=source) == 0
+    assert bag(store.read(ATTENDANCE)) == bag(WAREHOUSE["Attendance"])
+
+
+def test_tables_are_stored_under_the_names_and_with_the_columns_set(spark, run, store, tmp_path):
+    (tmp_path / "targets.toml").write_text(OTHER_TARGETS)
+    source = text_export(tmp_path / "export")
+    assert run("load-text", "--settings", tmp_path / "targets.toml", source=source) == 0
+    stored = {table.name: store.read(table) for table in store.snapshot().tables()}
+    assert stored["discipline"].columns == ["code"] and "Puzzle" not in stored
+    assert stored["Attendance"].columns == ["Country_id", "n"]
+    assert dict(stored["Attendance"].collect()) == {"Poland": 4, "USA": 1, "Brazil": 1}
+    with pytest.raises(SettingsError, match="must keep Id"):
+        assert Settings(tables={"Puzzle": {"keep": ["Name"]}}).targets
+
+
+def test_the_tail_of_a_text_export_is_loaded(run, tmp_path, capsys):
+    assert run("load-text-tail", source=text_export(tmp_path / "export")) == 0
+    assert "grown" in capsys.readouterr().out
+
+
 def test_exports_are_loaded_in_steps_then_compacted_and_queried(spark, run, tmp_path):
     source = write_tables(tmp_path, small_export.parsed_rows({"results": [1, 1, 2, 2, 2, 2, 2]}))
     assert run("load-new", "--export-no", 1, source=source) == 0

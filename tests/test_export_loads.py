@@ -1,11 +1,14 @@
 """Full loads, incremental loads and merges of one feed's exports."""
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 
 from starload.errors import WarehouseError
 from starload.loads import full, incremental, merges
 from starload.plans.facts import attendance_by_export
-from starload.plans.schema import COMPETITIONS, GRAIN, MEASURE, PUZZLE, STAR
+from starload.plans.schema import ATTENDANCE, COMPETITIONS, GRAIN, MEASURE, PUZZLE, STAR
 from starload.storage.store import Load, Store
 from tests import small_export
 from tests.helpers import bag
@@ -36,6 +39,9 @@ def test_a_rejected_table_does_not_stop_the_others_and_a_reload_replaces_all(spa
     repeated = small_export.export(spark, puzzle_events=RECORDS["puzzle_events"] * 2)
     full.load_in_full(store, repeated, "v1")
     assert_holds(store, WAREHOUSE | {PUZZLE.name: []})
+    files = Path(store.location).rglob("part*")
+    written = {path.relative_to(store.location).parts[0] for path in files}
+    assert not written & {"Puzzle", "_staging"}
     assert ("Puzzle", 4, "rejected", 0, None) in bag(full.latest_load_summary(store.snapshot()))
     full.load_in_full(store, small_export.export(spark), "v2", mode="replace")
     assert_holds(store, WAREHOUSE)
@@ -53,6 +59,16 @@ def test_appending_must_be_asked_for_and_stored_keys_reject_a_table_whole(spark,
     assert report.select("status", "n_rows", "stored_key_rows").collect() == [("rejected", 5, 1)]
 
 
+def test_no_version_is_appended_twice_but_any_may_replace_the_others(spark, store):
+    export = small_export.export(spark)
+    steps = [("v1", "append"), ("v2", "append"), ("v1", "append"), ("v1", "replace")]
+    totals = []
+    for version, mode in steps:
+        full.load_in_full(store, export, version, mode=mode)
+        totals.append(store.read(ATTENDANCE).groupBy().sum(MEASURE).first()[0])
+    assert totals == [6, 12, 12, 6]
+
+
 def summed_facts(store):
     return bag(store.read(incremental.BATCHED_ATTENDANCE).groupBy(*GRAIN).sum(MEASURE))
 
@@ -80,6 +96,38 @@ def test_an_export_that_was_missed_is_covered_by_the_next(spark, store):
     assert summed_facts(store) == bag(WAREHOUSE["Attendance"])
 
 
+@pytest.mark.parametrize("in_one_run", [True, False])
+def test_a_rejected_dimension_is_offered_again_with_the_next_export(spark, store, in_one_run):
+    first, second, third, *_ = RECORDS["competitions"]
+
+    def source(*competitions):
+        numbers = {"competitions": [1, 2, 2, 3, 4][: len(competitions)]}
+        return small_export.export(spark, numbers, competitions=competitions)
+
+    repeated = source(first, second, second, third)
+    if not in_one_run:
+        for export_no in (1, 2):
+            incremental.load_export(store, repeated, export_no)
+    incremental.load_new_exports(store, repeated)
+    nameless = (second[0], None, *second[2:])
+    incremental.load_new_exports(store, source(first, second, nameless, third, first))
+    summary = incremental.batch_summary(store.snapshot()).where("table_name = 'Competitions'")
+    assert sorted(summary.drop("table_name").collect()) == [
+        (1, "loaded", 1), (2, "rejected", 0), (3, "rejected", 0), (4, "loaded", 2)
+    ]
+    counts = store.read(full.SOURCE_COUNTS).where("source_table = 'Competitions'")
+    assert sorted(counts.drop("source_table").collect()) == [("1", 1), ("2", 3), ("3", 4), ("4", 5)]
+
+
+def test_old_results_are_not_needed_again(spark, store):
+    source = small_export.export(spark, ARRIVALS)
+    for export_no in (1, 2, 3):
+        only_new = replace(source, results=source.results.where(f"export_no = {export_no}"))
+        incremental.load_export(store, only_new, export_no)
+    assert summed_facts(store) == bag(WAREHOUSE["Attendance"])
+    assert ("3", "Results", 7) in bag(store.read(full.SOURCE_COUNTS))
+
+
 def test_merged_places_keep_their_first_spelling_however_often_offered(spark, store):
     source = small_export.export(spark, {"competitions": [1, 2, 1, 2, 2, 2]})
     for export_no in (1, 2, 2, 1):

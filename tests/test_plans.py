@@ -3,6 +3,9 @@
 import pytest
 
 from starload.catalog import all_queries
+from starload.changes import state
+from starload.loads.refresh import find_due_exports
+from starload.sources.tables import read_tables
 from tests.helpers import physical_plan
 
 QUERIES = all_queries()
@@ -62,3 +65,23 @@ def test_rankings_are_cut_before_their_shuffle(plan, name):
 def test_nothing_forces_a_broadcast_a_cross_join_or_python(plan, name):
     text = plan(name)
     assert not any(node in text for node in ("Broadcast", "Cartesian", "EvalPython"))
+
+
+def test_only_the_newest_files_are_measured(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    lines = physical_plan(QUERIES["growth_status"](spark, sample_dir)).splitlines()
+    measuring = max(number for number, line in enumerate(lines) if "replace(" in line)
+    scan = next(number for number, line in enumerate(lines) if "body:string" in line)
+    assert any("Join" in line for line in lines[measuring:scan])
+
+
+def test_the_latest_page_is_chosen_without_its_html(spark, sample_dir):
+    tables = read_tables(spark, sample_dir, "index_pages", "export_archives", "load_history")
+    text = physical_plan(find_due_exports(*tables[:2], state.inherited(tables[2])))
+    assert not any("html" in line and "Aggregate" in line for line in text.splitlines())
+
+
+def test_versions_of_a_file_meet_without_a_shuffle_of_their_text(spark, sample_dir):
+    text = physical_plan(QUERIES["append_only_check"](spark, sample_dir))
+    from_cut_to_scan = text[text.rindex("element_at(") : text.index("body:string")]
+    assert text.count("body:string") == 1 and "Exchange" not in from_cut_to_scan

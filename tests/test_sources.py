@@ -107,7 +107,7 @@ def test_damaged_archives_give_a_reason_and_no_lines(spark, store):
 def test_a_member_of_many_blocks_keeps_its_header_and_line_numbers(spark):
     persons = many_persons(9000)
     body = BOM + "\r\n" * 40_000 + tsv(PERSONS.headers, persons, "\r\n")
-    blocks = archives.unpack_archives(archive_rows(spark, zipped([(PERSONS.file_name, body)])))
+    blocks = archives.open_archives(archive_rows(spark, zipped([(PERSONS.file_name, body)]))).blocks
     lines = archives.block_lines(blocks).select("ordinal", "record")
     assert sorted(lines.collect()) == list(enumerate(brute_force.lines_of(body), 1))
     records = archives.block_records(blocks, [PERSONS])[0].select("line_no", *PERSONS.column_names)
@@ -117,9 +117,8 @@ def test_a_member_of_many_blocks_keeps_its_header_and_line_numbers(spark):
 def test_the_catalog_says_what_an_archive_lacks(spark):
     whole = export_members(persons=many_persons(3))
     flawed = [*whole[1:-1], (PERSONS.file_name, "id\tgender")]
-    catalog = archives.catalog_archives(
-        archive_rows(spark, zipped(whole), zipped(flawed)), MANIFEST
-    )
+    opened = archives.open_archives(archive_rows(spark, zipped(whole), zipped(flawed)))
+    catalog = archives.catalog_archives(opened.findings, MANIFEST)
     usable, unusable = catalog.orderBy("archive_id").collect()
     assert (usable.version, usable.problem, usable.line_counts["Persons"]) == ("v1", None, 4)
     assert unusable.problem == (
@@ -149,12 +148,37 @@ def test_pieces_of_a_text_file_are_read_in_natural_order(spark, tmp_path, skippe
     assert sorted(records.collect()) == [(person[1], *person) for person in persons[skipped:]]
 
 
-def test_a_plain_scan_drops_the_header_but_not_its_look_alikes(spark, tmp_path, configure):
+def test_a_scan_drops_the_header_but_not_its_look_alikes(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
     persons = [PERSONS.headers, *many_persons(2000), PERSONS.headers]
-    (tmp_path / "persons").write_text(BOM + tsv(PERSONS.headers, persons), encoding="utf-8")
+    (tmp_path / PERSONS.file_name).write_text(BOM + tsv(PERSONS.headers, persons), encoding="utf-8")
     expected = many_persons(2000) + [("id", None, "countryId", "gender")] * 2
-    assert bag(text.scan_text_records(spark, str(tmp_path / "persons"), PERSONS)) == bag(expected)
+    records = text.TextFiles(spark, str(tmp_path), [PERSONS]).records()[PERSONS.name]
+    assert bag(records.drop("line_no")) == bag(expected)
+
+
+def test_one_large_file_or_archive_is_parsed_by_many_tasks(spark, store, many_tasks):
+    def n_tasks(rows):
+        return rows.selectExpr("spark_partition_id()").distinct().count()
+
+    # Rows that come through an RDD have no known size, so Spark takes them to be huge.
+    def of_unknown_size(rows):
+        return spark.createDataFrame(rows.rdd, rows.schema)
+
+    body = tsv(PERSONS.headers, many_persons(50_000))
+    assert n_tasks(files.read_records(of_unknown_size(file_rows(spark, body)), PERSONS)) == 8
+    archive = of_unknown_size(archive_rows(spark, zipped([(PERSONS.file_name, body)])))
+    assert n_tasks(staging.expand_archives(store, archive)) == 8
+
+
+def test_files_of_no_bytes_are_listed_with_their_flaw(spark, tmp_path):
+    (tmp_path / "feed" / "1").mkdir(parents=True)
+    (tmp_path / "feed" / "1" / PERSONS.file_name).touch()
+    (tmp_path / "feed" / "v1.zip").touch()
+    listed = files.inspect_exports(files.read_export_folders(spark, str(tmp_path)), [PERSONS])
+    assert listed.select("feed", "n_lines", "status").collect() == [("feed", 0, "no_column")]
+    opened = archives.open_archives(archives.read_archive_files(spark, f"{tmp_path}/*/*.zip"))
+    assert ["BadZipFile" in row.damage for row in opened.findings.collect()] == [True]
 
 
 @pytest.mark.parametrize("content", ["", "id\tsubid\tgender\n"])

@@ -2,6 +2,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -9,11 +10,11 @@ from starload.errors import SettingsError, WarehouseError
 from starload.session import map_concurrently
 from starload.storage import scratch
 from starload.storage.database import Database, embedded_database
-from starload.storage.store import Store
+from starload.storage.store import BUCKETS_SETTING, Store
 from starload.storage.table import Table
 from tests.helpers import bag, frame
 
-COUNTS = Table("Counts", {"Id": "string", "n": "bigint"}, key=("Id",))
+COUNTS = Table("Counts", {"Id": "string", "n": "bigint"}, key=("Id",), bucket_by="Id")
 
 
 def counts(spark, **values):
@@ -71,17 +72,32 @@ def test_a_load_that_was_overtaken_cannot_commit(spark, store):
     assert contents(store) == {"b": 2}
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store):
-    with store.begin() as load:
-        load.append(COUNTS, counts(spark, a=1, b=2, c=3, d=4).repartitionByRange(2, "Id"))
-    before = store.snapshot()
-    add(store, a=10, e=5)
-    homes = dict(store.read(COUNTS).select("Id", "_metadata.file_path").collect())
-    assert {key for key, path in homes.items() if "/0000000001-" in path} == {"c", "d"}
-    assert contents(store) == {"a": 11, "b": 2, "c": 3, "d": 4, "e": 5}
-    assert contents(before) == {"a": 1, "b": 2, "c": 3, "d": 4}
-    add(store, d=10)
-    assert contents(store) == {"a": 11, "b": 2, "c": 3, "d": 14, "e": 5}
+def test_an_upsert_reads_and_rewrites_only_the_bucket_of_its_key(store, configure):
+    configure({BUCKETS_SETTING: "16"})
+    expected = {f"k{number}": number for number in range(200)}
+    add(store, **expected)
+    before, files = store.snapshot(), set(store.read(COUNTS).inputFiles())
+    (touched,) = before.read_near(COUNTS, counts(store.spark, k7=0)).inputFiles()
+    paths = (Path(file.removeprefix("file:")) for file in files - {touched})
+    others = {path: path.read_bytes() for path in paths}
+    assert len(others) == 15
+
+    # The other buckets are spoilt for a while, so that any look at them would fail.
+    configure({BUCKETS_SETTING: "5"})
+    for path in others:
+        path.write_bytes(b"spoilt")
+    add(store, k7=10)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert files - set(store.read(COUNTS).inputFiles()) == {touched}
+    assert (contents(before), contents(store)) == (expected, expected | {"k7": 17})
+
+
+def test_a_folder_is_unused_once_all_its_buckets_are_replaced(store):
+    add(store, a=1, b=2, c=3)
+    add(store, a=1)
+    assert not store.snapshot().unused_folders()
+    add(store, b=1, c=1)
     assert ["/0000000001-" in folder for folder in store.snapshot().unused_folders()] == [True]
 
 
@@ -92,7 +108,8 @@ def test_deleting_and_compacting_keep_the_other_rows(spark, store):
         load.delete(COUNTS, counts(spark, a=0, z=0).select("Id"))
     store.compact(COUNTS)
     assert contents(store) == {"b": 2, "c": 3}
-    assert len(store.read(COUNTS).inputFiles()) == 1
+    files = store.read(COUNTS).inputFiles()
+    assert len(files) == len({Path(file).parent.name for file in files})
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -166,6 +183,11 @@ def test_a_table_with_other_rows_or_columns_is_an_error(spark, database):
     assert contents(database) == {"a": 1}
 
 
+def test_the_database_itself_refuses_a_row_without_key(database):
+    with pytest.raises(Py4JJavaError, match="NULL"):
+        database.execute('INSERT INTO "Counts" VALUES (NULL, 1, 1, 1)')
+
+
 def test_a_delivery_that_stopped_halfway_is_completed(spark, database):
     rows = spark.range(500).selectExpr("string(id) AS Id", "id AS n")
     database.append(COUNTS, rows)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from starload import plain_sql
 from starload.loads import archives
 from starload.sources.tables import read_table, stream_table
-from starload.storage.store import Load
+from starload.storage.store import Load, Store
 from starload.streaming import jobs
 from tests import small_export
 from tests.helpers import arrow_table, bag, run_sql
@@ -111,6 +112,18 @@ def test_versions_are_ordered_by_fetch_and_not_by_arrival(store, landing, odd_di
     assert bag(jobs.versions_seen(store.snapshot())) == stated(odd_dir, "stream_version_watch")
 
 
+def test_a_restore_without_the_checkpoint_is_an_error(store, landing, odd_tables, tmp_path):
+    first, second, _ = in_thirds(odd_tables, "index_pages")
+    landing.deliver("index_pages", first["index_pages"])
+    jobs.watch_versions(store, landing.stream("index_pages")).awaitTermination()
+    checkpoints = shutil.ignore_patterns("_streams")
+    shutil.copytree(store.location, tmp_path / "restored", ignore=checkpoints)
+    landing.deliver("index_pages", second["index_pages"])
+    restored = Store(store.spark, str(tmp_path / "restored"))
+    with pytest.raises(StreamingQueryException, match="doesn't belong to these tables"):
+        jobs.watch_versions(restored, landing.stream("index_pages")).awaitTermination()
+
+
 def test_a_stream_with_an_interval_keeps_running(store, landing, odd_dir, odd_tables):
     first, *later = in_thirds(odd_tables, "index_pages")
     landing.deliver("index_pages", first["index_pages"])
