@@ -19,6 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 _GRAM_SIZES = (3, 4, 5)
+# Keeps the first steps small for an n-gram that few examples have, such as a page number.
+_FIRST_SQUARES = 100.0
 
 
 class Rule(NamedTuple):
@@ -70,14 +72,14 @@ def train_url_model(
     n_features: int = 1 << 15,
     iterations: int = 15,
     learning_rate: float = 0.2,
-    penalty: float = 0.1,
+    penalty: float = 1.0,
 ) -> UrlModel:
     """Fit a model to all rows of (url, blocked) by AdaGrad on the penalised log likelihood.
 
     Each step is one aggregation, which returns `n_features` rows at most. Rows with a null are left
     out and repeated rows count each time. Without rows, every URL gets the probability 0.5.
     """
-    weights, squares = [0.0] * n_features, [1.0] * n_features
+    weights, squares = [0.0] * n_features, [_FIRST_SQUARES] * n_features
     examples = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(
         *host_and_path("url"), F.col("blocked").cast("double")
     )
