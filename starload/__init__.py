@@ -1,3 +1,3 @@
 """Dimensional ETL on Spark: from versioned exports of competition results to a star schema."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,7 +1,6 @@
 """Loading one whole export into the star schema."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import Literal
 
 import pyarrow as pa
@@ -24,24 +23,26 @@ Mode = Literal["append", "replace"] | None
 EXPORT_VERSION = "export_version"
 _HELD_VERSIONS = "held_versions"
 
-EXPORT_REPORT = LOAD_REPORT.scoped({"version": "string"})
-SOURCE_COUNTS = Table(
-    "source_counts", {"version": "string", "source_table": "string", "n_rows": "bigint"}
-)
+# Each load adds a row per warehouse table, and one with the status 'read' per source_table.
+EXPORT_REPORT = LOAD_REPORT.tagged({"version": "string", "source_table": "string"})
 
 
 def record_export(
-    load: Load, version: int | str, report: DataFrame, source_counts: Mapping[str, int]
+    load: Load, version: int | str, report: DataFrame, n_rows: Mapping[str, int]
 ) -> None:
     """Add to `load` the record that an export is loaded: its version, report and row counts."""
-    counts = pa.table({"source_table": list(source_counts), "n_rows": list(source_counts.values())})
-    records = {EXPORT_REPORT.name: report, SOURCE_COUNTS.name: load.spark.createDataFrame(counts)}
+    counts = pa.table({"source_table": list(n_rows), "n_rows": list(n_rows.values())})
+    read = load.spark.createDataFrame(counts)
+    read = read.selectExpr("*", "'read' AS status", f"{load.number} AS load_no")
+    rows = report.unionByName(read, allowMissingColumns=True).withColumn("version", F.lit(version))
+    load.append(EXPORT_REPORT, rows.coalesce(1))
+    load.advance(EXPORT_VERSION, version)
 
-    def append(table: Table) -> None:
-        load.append(table, records[table.name].withColumn("version", F.lit(version)).coalesce(1))
 
-    run_concurrently(load.spark, partial(append, EXPORT_REPORT), partial(append, SOURCE_COUNTS))
-    load.advance(EXPORT_VERSION, version)
+def source_counts(snapshot: Snapshot) -> DataFrame:
+    """Return version, source_table and n_rows for all exports that were loaded."""
+    read = snapshot.read(EXPORT_REPORT).where("status = 'read'")
+    return read.select("version", "source_table", "n_rows")
 
 
 def is_due(snapshot: Snapshot, version: str, mode: Mode) -> bool:

@@ -82,12 +82,12 @@ class Backlog:
         self._stored, self._conformed = stored, conformed
         self._source = source if last is None else source.as_of(last)
         self._is_new = _is_after(stored.position(EXPORT_VERSION))
-        self._survey = self._surveyed()
-        found = sorted({row.export_no for row in self._survey} - {None})
+        self._census = self._take_census()
+        found = sorted({row.export_no for row in self._census} - {None})
         self.batches = found if last is None else [last]
         self._built: dict[str, DataFrame] = {}
 
-    def _surveyed(self) -> list[Row]:
+    def _take_census(self) -> list[Row]:
         """Count the new rows by table and export, and note what else they bear on."""
 
         def described(name: str, rows: DataFrame) -> DataFrame:
@@ -115,14 +115,14 @@ class Backlog:
     @property
     def geography(self) -> int:
         """A fingerprint of the countries and continents, on which all places depend."""
-        return sum(row.fingerprint for row in self._survey)
+        return sum(row.fingerprint for row in self._census)
 
     def source_counts(self, export_no: int) -> dict[str, int]:
         """Return the rows that each source table has in an export."""
         before = self._stored.position(_SOURCE_COUNTS) or {}
         counts = Counter(dict.fromkeys(self._source.source_tables(), 0))
         counts.update({name: before.get(name, 0) for name in _GROWING})
-        for row in self._survey:
+        for row in self._census:
             if row.export_no is None or row.export_no <= export_no:
                 counts[row.name] += row.n_rows
         return dict(counts)
@@ -143,7 +143,7 @@ class Backlog:
         source = self._source
         if table is RESULT_COUNTS:
             new_results = self._in_batches(source.results.where(self._is_new))
-            return facts.count_results(new_results, by=["export_no"])
+            return self._stored.by_bucket(table, facts.count_results(new_results, by=["export_no"]))
         if table is BATCHED_ATTENDANCE:
             return self._facts()
         if table.name in _FROM_WHOLE_TABLES:
@@ -164,8 +164,9 @@ class Backlog:
         return build_table(by_batch, table.name, conformed=self._conformed)
 
     def _facts(self) -> DataFrame:
-        buckets = {bucket for row in self._survey for bucket in row.buckets}
-        counts = self._stored.read(RESULT_COUNTS, buckets).unionByName(self.rows(RESULT_COUNTS))
+        buckets = {bucket for row in self._census for bucket in row.buckets}
+        new_counts = RESULT_COUNTS.conform(self.rows(RESULT_COUNTS))
+        counts = self._stored.read(RESULT_COUNTS, buckets).union(new_counts)
         listed = self._source.competitions.withColumnRenamed("export_no", "listed_in")
         pairs = facts.pair_counts(counts, facts.count_competitions(listed, by=["listed_in"]))
         pairs = pairs.withColumn("export_no", F.greatest("export_no", "listed_in"))
@@ -216,7 +217,7 @@ def write_batch(
             return None
         is_due = _is_after(load.position(table.name)) & ~_is_after(export_no)
         if table is BATCHED_ATTENDANCE:
-            load.append(RESULT_COUNTS, backlog.rows(RESULT_COUNTS).where(is_due))
+            load.append(RESULT_COUNTS, backlog.rows(RESULT_COUNTS).where(is_due), arranged=True)
         return backlog.rows(table).where(is_due).withColumn("export_no", F.lit(export_no))
 
     outcome = append_all_checked(load, BATCHED_STAR, new_rows, stored_keys="skip")
@@ -246,7 +247,7 @@ def batch_summary(snapshot: Snapshot) -> DataFrame:
         for table in BATCHED_STAR
     )
     added = rows.groupBy("export_no", "table_name").agg(F.expr("count(*) AS rows_added"))
-    recorded = snapshot.read(EXPORT_REPORT).selectExpr(
+    recorded = snapshot.read(EXPORT_REPORT).where("table_name IS NOT NULL").selectExpr(
         "CAST(version AS int) AS export_no", "table_name", "status"
     )
     return recorded.join(added, ["export_no", "table_name"], "left").fillna(0, "rows_added")

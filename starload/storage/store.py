@@ -35,6 +35,7 @@ from starload.storage.table import Table
 BUCKETS_SETTING = "spark.starload.store.buckets"
 
 _BUCKET = "_bucket"
+_LEDGER_FORMAT = 2
 
 Position = int | str | list | dict
 
@@ -91,6 +92,10 @@ class Snapshot:
         typed = value.cast(layout["columns"][layout["bucket_by"]])
         return F.pmod(F.xxhash64(typed), F.lit(layout["n_buckets"]))
 
+    def by_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Deal rows out so that a small bucket lies in one task, and a large one in several."""
+        return spread(self._with_bucket(table, rows), _BUCKET)
+
     def touched_buckets(self, table: Table, rows: DataFrame) -> set[int]:
         """Return the buckets that `rows` belong in; none, without a job, if the table is empty."""
         if self.is_unwritten(table):
@@ -128,6 +133,9 @@ class Snapshot:
             "folders": [],
         }
 
+    def _with_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self.bucket(table, F.col(table.bucket_by)))
+
     def _folders(self, table: Table) -> list[str]:
         return self._layout(table)["folders"]
 
@@ -176,13 +184,17 @@ class Load(Snapshot):
         if held["bucket_by"] != table.bucket_by:
             raise WarehouseError(f"{table.name} is laid out for another kind of job")
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and return them as stored."""
-        folders = self._write(table, rows, f"{self.location}/{table.name}", self._new_folder())
-        self._folders(table).extend(folders)
-        return self._read_folders(table, folders)
+    def append(self, table: Table, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
+        """Add rows, matching columns by name, and return them as stored.
 
-    def append_if(self, table: Table, rows: DataFrame, is_wanted: Callable[[], bool]) -> None:
+        `arranged` saves a shuffle of rows that were stored `by_bucket` before.
+        """
+        parent = f"{self.location}/{table.name}"
+        return self._attach(table, self._write(table, rows, parent, self._new_folder(), arranged))
+
+    def append_if(
+        self, table: Table, rows: DataFrame, is_wanted: Callable[[], bool]
+    ) -> DataFrame | None:
         """Write rows outside the table, and move them into it only if `is_wanted` then says so.
 
         That lets one job both check a batch, through an observation, and write it.
@@ -190,9 +202,10 @@ class Load(Snapshot):
         staging, name = TemporaryFolder(self.spark, f"{self.location}/_staging"), self._new_folder()
         try:
             folders = self._write(table, rows, staging.location, name)
-            if is_wanted():
-                staging.hand_over(name, f"{self.location}/{table.name}/{name}")
-                self._folders(table).extend(folders)
+            if not is_wanted():
+                return None
+            staging.hand_over(name, f"{self.location}/{table.name}/{name}")
+            return self._attach(table, folders)
         finally:
             staging.remove()
 
@@ -234,15 +247,20 @@ class Load(Snapshot):
     def _new_folder(self) -> str:
         return f"{self.number:010d}-{uuid.uuid4().hex}"
 
-    def _write(self, table: Table, rows: DataFrame, parent: str, name: str) -> list[str]:
+    def _attach(self, table: Table, folders: list[str]) -> DataFrame:
+        self._folders(table).extend(folders)
+        return self._read_folders(table, folders)
+
+    def _write(
+        self, table: Table, rows: DataFrame, parent: str, name: str, arranged: bool = False
+    ) -> list[str]:
         """Write rows to `<parent>/<name>`, and list the folders with their files, from `parent`."""
         self.create(table)
         rows, location = table.conform(rows), f"{parent}/{name}"
         if not table.bucket_by:
             rows.write.parquet(location)
             return [name]
-        # Spark splits a large bucket between tasks, and gives each small one a single file.
-        rows = spread(rows.withColumn(_BUCKET, self.bucket(table, F.col(table.bucket_by))), _BUCKET)
+        rows = self._with_bucket(table, rows) if arranged else self.by_bucket(table, rows)
         rows.write.partitionBy(_BUCKET).parquet(location)
         written = sorted(Folder(self.spark, location).names())
         return [f"{name}/{bucket}" for bucket in written if bucket.startswith(_BUCKET)]
@@ -300,7 +318,9 @@ class Store:
         return number
 
     def _snapshot(self, number: int) -> Snapshot:
-        entry = {"tables": {}, "positions": {}}
+        entry = {"format": _LEDGER_FORMAT, "tables": {}, "positions": {}}
         if number:
             entry = json.loads(self._ledger.read(_entry_name(number)))
+        if entry.get("format") != _LEDGER_FORMAT:
+            raise WarehouseError(f"{self.location} has another version's layout; load it anew")
         return Snapshot(self.spark, self.location, entry)

@@ -92,7 +92,8 @@ def test_tables_are_stored_under_the_names_and_with_the_columns_set(spark, run,
     stored = {table.name: store.read(table) for table in store.snapshot().tables()}
     assert stored["discipline"].columns == ["code"] and "Puzzle" not in stored
     assert stored["Attendance"].columns == ["Country_id", "n"]
-    assert dict(stored["Attendance"].collect()) == {"Poland": 4, "USA": 1, "Brazil": 1}
+    # Without the nationality in the grain, a result that has none counts too.
+    assert dict(stored["Attendance"].collect()) == {"Poland": 4, "USA": 1, "Brazil": 2}
     with pytest.raises(SettingsError, match="must keep Id"):
         assert Settings(tables={"Puzzle": {"keep": ["Name"]}}).targets
 

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from starload.errors import WarehouseError
-from starload.loads import full, incremental, merges
+from starload.loads import full, incremental, merges, queries
+from starload.loads.checked import append_all_checked
 from starload.plans.facts import attendance_by_export
 from starload.plans.schema import ATTENDANCE, COMPETITIONS, GRAIN, MEASURE, PUZZLE, STAR
 from starload.storage.store import Load, Store
+from starload.storage.table import Table
 from tests import small_export
-from tests.helpers import bag
+from tests.helpers import bag, frame
 from tests.small_export import RECORDS, WAREHOUSE
 
 # Lodz23 is listed only after its first results, and Sampa22 before its own.
@@ -28,7 +30,7 @@ def test_a_full_load_stores_the_star_and_its_source_counts_once(spark, store):
     assert full.load_in_full(store, export, "v1")
     assert not full.load_in_full(store, export, "v1")
     assert_holds(store, WAREHOUSE)
-    counts = store.read(full.SOURCE_COUNTS).select("source_table", "n_rows")
+    counts = full.source_counts(store.snapshot()).select("source_table", "n_rows")
     sizes = {
         "Competitions": 6, "Events": 3, "Countries": 5, "Continents": 4, "Results": 7, "Persons": 1
     }
@@ -115,7 +117,7 @@ def test_a_rejected_dimension_is_offered_again_with_the_next_export(spark, store
     assert sorted(summary.drop("table_name").collect()) == [
         (1, "loaded", 1), (2, "rejected", 0), (3, "rejected", 0), (4, "loaded", 2)
     ]
-    counts = store.read(full.SOURCE_COUNTS).where("source_table = 'Competitions'")
+    counts = full.source_counts(store.snapshot()).where("source_table = 'Competitions'")
     assert sorted(counts.drop("source_table").collect()) == [("1", 1), ("2", 3), ("3", 4), ("4", 5)]
 
 
@@ -125,7 +127,28 @@ def test_old_results_are_not_needed_again(spark, store):
         only_new = replace(source, results=source.results.where(f"export_no = {export_no}"))
         incremental.load_export(store, only_new, export_no)
     assert summed_facts(store) == bag(WAREHOUSE["Attendance"])
-    assert ("3", "Results", 7) in bag(store.read(full.SOURCE_COUNTS))
+    assert ("3", "Results", 7) in bag(full.source_counts(store.snapshot()))
+
+
+def test_four_exports_take_few_jobs(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "four exports")
+    try:
+        queries.incremental_load(spark, sample_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("four exports")) <= 63
+
+
+def test_one_incomplete_fact_rejects_its_own_feed_only(spark, store):
+    table = Table("facts", {"n": "int"}, required=("n",), bucket_by="feed")
+    table = table.scoped({"feed": "string"})
+    rows = frame(spark, [("a", 1), ("a", None), ("b", 2)], "feed string, n int")
+    with store.begin() as load:
+        report, rejected = append_all_checked(load, [table], lambda _: rows)
+    assert (rejected, store.read(table).collect()) == (["facts"], [("b", 2)])
+    assert dict(report.select("feed", "status").collect()) == {"a": "rejected", "b": "loaded"}
+    assert not store.snapshot().unused_folders()
 
 
 def test_merged_places_keep_their_first_spelling_however_often_offered(spark, store):

@@ -108,6 +108,22 @@ def test_keys_of_a_rejected_batch_stay_free_along_a_chain(spark, store):
     assert [verdict.accepted for verdict in verdicts] == [True, False, True, False, True]
 
 
+def test_a_chain_of_rivals_carries_no_other_claims_along(spark, monkeypatch):
+    chain = [("f", key, position // 2) for position, key in enumerate("abbccddeef")]
+    bystanders = [("other", str(number), number) for number in range(500)]
+    sizes, materialize = [], gate.materialize
+
+    def counting(rows):
+        sizes.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(gate, "materialize", counting)
+    claims = frame(spark, chain + bystanders, "feed string, competition_id string, export_no int")
+    granted = gate._granted(claims).select(claims.columns)
+    assert bag(granted) == bag([claim for claim in chain if claim[2] % 2 == 0] + bystanders)
+    assert len(sizes) > 2 and max(sizes) <= len(chain)
+
+
 def test_recording_the_same_line_counts_again_adds_no_entries(spark, store, odd_dir, deliveries):
     history = read_table(spark, odd_dir, "load_history")
     moves = []
