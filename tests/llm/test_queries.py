@@ -7,7 +7,9 @@ import pytest
 
 from starload import plain_sql
 from starload.llm import queries
+from starload.llm.__main__ import main
 from tests.helpers import bag, stored_rows
+from tests.llm.corpus import repeated_words
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +83,10 @@ def test_packing_wastes_little(spark, sample_dir, docs):
     assert n_tokens.keys() == docs.keys()
     assert sum(row.length for row in rows) == sum(n_tokens.values())
     assert max(row.sequence_id for row in rows) * 2048 < 1.01 * sum(n_tokens.values())
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, docs, tmp_path):
+    main(["documents_without_repeats", sample_dir, str(tmp_path / "cut")])
+    repeated = repeated_words([(doc_id, doc["text"]) for doc_id, doc in docs.items()], 50)
+    written = spark.read.parquet(str(tmp_path / "cut")).select("doc_id", "n_removed_words")
+    assert bag(written) == bag((doc_id, len(repeated[doc_id])) for doc_id in docs)
