@@ -50,7 +50,8 @@ class Database:
         """Create the table if it is absent, with its key and required columns as NOT NULL.
 
         Text gets the database's type of unlimited length. Many databases can't index that, or
-        compare it loosely, so keys are checked by `append` instead of being declared.
+        compare it loosely, so keys are checked by `append` instead of being declared. An
+        existing table keeps its rows and constraints, and gains the two tag columns.
         """
         tagged = Table(table.name, {**table.columns, **_TAGS})
         filled = (*table.key, *table.required, *_TAGS)
@@ -59,8 +60,12 @@ class Database:
             field.nullable = field.name not in filled
         self._write(table, self.spark.createDataFrame([], schema).limit(0), "ignore")
         held = self._select(self._quote(table.name)).columns
-        if missing := [name for name in tagged.columns if name not in held]:
+        if missing := [name for name in table.columns if name not in held]:
             raise WarehouseError(f"the database's table {table.name} lacks {', '.join(missing)}")
+        for name, dtype in _TAGS.items():
+            if name not in held:
+                column = f"{self._quote(name)} {dtype}"
+                self.execute(f"ALTER TABLE {self._quote(table.name)} ADD {column}")
 
     def read(self, table: Table) -> DataFrame:
         return self._read_tagged(table).select(*table.columns)
@@ -75,7 +80,7 @@ class Database:
         slice_no = f"int(pmod(row_hash, {_N_SLICES})) AS Slice_no"
         batch = materialize(hashed.selectExpr("*", slice_no))
         delivery, sizes = _identify(batch)
-        stored = self._read_tagged(table).where(F.col("Delivery_id") != delivery)
+        stored = self._read_tagged(table).where(~F.col("Delivery_id").eqNullSafe(delivery))
         if alone and not stored.isEmpty():
             raise WarehouseError(f"the database's table {table.name} already holds other rows")
         if not check_batch(batch, table, stored).first().accepted:

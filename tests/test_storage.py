@@ -188,6 +188,16 @@ def test_the_database_itself_refuses_a_row_without_key(database):
         database.execute('INSERT INTO "Counts" VALUES (NULL, 1, 1, 1)')
 
 
+def test_a_table_that_someone_else_declared_keeps_its_rows(spark):
+    with embedded_database(spark) as database:
+        database.execute('CREATE TABLE "Counts" ("Id" varchar(30) PRIMARY KEY, "n" bigint)')
+        database.execute("""INSERT INTO "Counts" VALUES ('a', 1)""")
+        database.create(COUNTS)
+        assert not database.append(COUNTS, counts(spark, a=2))
+        assert database.append(COUNTS, counts(spark, b=2))
+        assert contents(database) == {"a": 1, "b": 2}
+
+
 def test_a_delivery_that_stopped_halfway_is_completed(spark, database):
     rows = spark.range(500).selectExpr("string(id) AS Id", "id AS n")
     database.append(COUNTS, rows)
