@@ -30,8 +30,8 @@ Batches = Iterable[pa.RecordBatch]
 
 _ITEMS = "item_id string, words array<binary>, shingles array<long>"
 _PROBED = (
-    "doc_id long, text_hash long, n_words long, "
-    "probes array<struct<shingle: long, position: long, first: long, context: array<binary>>>"
+    "doc_id long, text_hash long, n_words long, nearby array<binary>, "
+    "probes array<struct<shingle: long, position: long, first: long, first_nearby: long>>"
 )
 
 
@@ -93,25 +93,32 @@ def _count(sizes: Sequence[int], wanted: BloomFilter, batches: Batches) -> Itera
 def _probe(
     sizes: Sequence[int], wanted: BloomFilter, window_words: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    """Give each document's prefix shingles, each with the words of any window around it."""
+    """Give each document's prefix shingles, and once the words that windows around them may have.
+
+    Those of one shingle start at `first` in the document, and at `first_nearby` in `nearby`.
+    """
     for chunk in in_chunks(batches):
         words = split_words(chunk["text"], NOT_ALPHANUMERIC)
         positions, shingles = _wanted_shingles(words, sizes, wanted)
         rows = np.searchsorted(words.bounds, positions, side="right") - 1
         origins = words.bounds[rows]
         firsts = np.maximum(positions - window_words + 1, origins)
-        lengths = np.minimum(positions + window_words, words.bounds[rows + 1]) - firsts
-        around = words.spellings.take(words.codes[ranges(firsts, lengths)]).cast(pa.binary())
-        contexts = list_array(around, bounds_of(lengths))
+        ends = np.minimum(positions + window_words, words.bounds[rows + 1])
+        unseen = np.maximum(firsts, np.append(0, ends[:-1]))
+        is_near = np.zeros(len(words.codes), bool)
+        is_near[ranges(unseen, ends - unseen)] = True
+        nearby = words.spellings.take(words.codes[is_near]).cast(pa.binary())
+        places = bounds_of(is_near)
         probes = pa.StructArray.from_arrays(
-            [shingles, positions - origins, firsts - origins, contexts],
-            ["shingle", "position", "first", "context"],
+            [shingles, positions - origins, firsts - origins, places[firsts] - places[origins]],
+            ["shingle", "position", "first", "first_nearby"],
         )
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "text_hash": chunk["text_hash"],
                 "n_words": words.counts,
+                "nearby": list_array(nearby, places[words.bounds]),
                 "probes": list_array(probes, np.searchsorted(positions, words.bounds)),
             }
         )
@@ -144,9 +151,11 @@ def _prefixes(
     )
 
 
-def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _occurrences(probed: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
     """Return row_no, window, start and end wherever a document contains a window."""
-    probes = probed.select("row_no", "n_words", F.inline("probes"))
+    context = F.expr(f"slice(nearby, int(first_nearby + 1), {2 * window_words - 1})")
+    probes = probed.select("row_no", "n_words", "nearby", F.inline("probes"))
+    probes = probes.withColumn("context", context).drop("nearby")
     found = "slice(context, int(start - first + 1), size(words))"
     n_mismatches = f"size(filter(zip_with({found}, words, (a, b) -> a != b), differs -> differs))"
     return (
@@ -198,7 +207,7 @@ def find_contamination(
     probe = partial(_probe, sizes, bloom_filter(prefixes.select("shingle")), window_words)
     probed = texts.mapInArrow(probe, _PROBED).withColumn("row_no", F.monotonically_increasing_id())
     probed = materialize(probed)
-    occurrences = materialize(_occurrences(probed, prefixes))
+    occurrences = materialize(_occurrences(probed, prefixes, window_words))
 
     found = occurrences.select("row_no", "window").distinct()
     owners = item_windows.select("window", "item_id").distinct()

@@ -64,6 +64,10 @@ def test_the_end_of_a_very_long_text_meets_the_end_of_a_very_long_item(spark):
     assert_as_brute_force(spark, rows, [(1, " ".join(item))])
 
 
+def test_a_long_text_in_which_every_word_starts_an_occurrence(spark):
+    assert_as_brute_force(spark, [(1, "ab " * 100_000)], [(1, "ab " * 30), (2, "ab")])
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_empty_tables(spark, rows, items):
     assert_as_brute_force(spark, rows, items)
