@@ -157,5 +157,5 @@ def sync_facts(store: Store, files: DataFrame, manifest: Manifest = MANIFEST) ->
                     WHEN export_no > restart OR restart IS NULL THEN added END"""
         )
         facts = skew_join(facts, restarts, ["feed"], "left", salt_by=GRAIN).withColumn(MEASURE, due)
-        load.delete(ATTENDANCE_BY_FEED, restarts.select("feed"))
+        load.delete(ATTENDANCE_BY_FEED, entries.where("action = 'rebuild'").select("feed"))
         load.append(ATTENDANCE_BY_FEED, facts.where(f"{MEASURE} IS NOT NULL"))
