@@ -41,13 +41,13 @@ _WITHIN_BOUNDS = "n_shingles <= other.reach AND other.n_shingles <= reach"
 class Similarity:
     """Documents link if they share `percent` of the union of their shingles, or more.
 
-    `class_limits` are the counts above which shingles are indexed in twos, in threes and so on.
+    `class_limits` are the counts that divide shingles into the classes of `signatures`.
     Neither they nor `block_bytes` change any result.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    class_limits: tuple[int, ...] = (32, 1024)
+    class_limits: tuple[int, ...] = tuple(32**power for power in range(1, 7))
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):

@@ -1,23 +1,31 @@
 """Token-combination prefixes: signatures of which any two similar sets have one in common.
 
-Tokens are ordered by their frequency in the corpus and fall into classes by it. Tokens of class 1,
-the rarest, are signatures on their own. Those of class k are hashed into groups, and any k of one
-group make a signature, which is far rarer than its tokens.
+Tokens are ordered by their frequency in the corpus and fall into classes by it. The rarest are
+signatures on their own. Those of a frequent class are hashed into groups, and any k of one group
+make a signature, which is far rarer than its tokens: two in the second class, and three after that.
 
 If another set has none of the signatures made from n tokens of a group, it lacks at least n - k + 1
 of them. Summed over groups, that is the *coverage* of a prefix. The prefix is extended until it
 covers more tokens than a similar set can lack. See Wang, Xiao, Qin, Wang, Zhang and Ishikawa,
 "Local Similarity Search for Unstructured Text", SIGMOD 2016.
+
+A class whose combinations run out before that is indexed by its single tokens as well, and so
+counts in full towards the next. That keeps bounds tight in a large family of near copies, where the
+tokens that tell members apart are frequent too, though far less so than those they all share.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 
+from starload.llm.arrays import run_bounds
+
 _MASK = 2**64 - 1
+_LARGEST_COMBINATION = 3
+_TOKENS_PER_GROUP = 4
 
 
 @dataclass(frozen=True)
@@ -34,51 +42,55 @@ class PrefixScheme:
     def signatures(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the signatures of a sorted set of hashes, and the reach of each.
 
-        The reach is the size of the largest similar set whose first signature in common with this
-        one can be that signature. Tokens that occur only once in the corpus give no signature.
+        Two similar sets share a signature whose reach, in both, is at least the other's size.
+        Tokens that occur only once in the corpus give no signature.
         """
         size, order = len(tokens), np.argsort(counts, kind="stable")
         tokens, counts = tokens[order], counts[order]
         classes = 1 + np.searchsorted(self.class_limits, counts)
         needed = size - self.least_overlap(size) + 1
 
-        n_single = min(np.count_nonzero(classes == 1), needed)
-        covered = np.flatnonzero(counts[:n_single] > 1)
-        signatures = tokens[covered]
-        if n_single < needed:
-            frequent = list(zip(tokens[n_single:].tolist(), classes[n_single:].tolist()))
-            for n_groups in self._group_counts(size):
-                found, before = zip(*_combine(frequent, n_groups, n_single, needed))
-                signatures = np.append(signatures, np.array(found, np.uint64))
-                covered = np.append(covered, before)
-        return signatures, (size - covered) * (100 + self.percent) // self.percent - size
+        n_single, combined = 0, []
+        for n_groups in self._group_counts(size):
+            for start, end in pairwise(run_bounds(classes).tolist()):
+                if (k := min(int(classes[start]), _LARGEST_COMBINATION)) > 1:
+                    found, coverage = _combine(tokens[start:end], k, n_groups, start, needed)
+                    combined += found
+                    if coverage == needed:
+                        break
+                n_single = max(n_single, min(end, needed))
+                if end >= needed:
+                    break
+
+        singles = np.flatnonzero(counts[:n_single] > 1)
+        signatures, covered = np.array(combined, np.uint64).reshape(-1, 2).T
+        most_shared = size - np.append(singles, covered.astype(np.int64))
+        reach = most_shared * (100 + self.percent) // self.percent - size
+        return np.append(tokens[singles], signatures), reach
 
     def _group_counts(self, size: int) -> list[int]:
         """Return the numbers of groups per class under which a set must give signatures.
 
         Two sets meet under the number that belongs to the smaller one's size, rounded down to a
-        power of two. It is as large as can be, which keeps combinations few, while the tokens in
-        common still can't spread so thinly that they make none.
+        power of two. It grows with the size, which keeps the combinations per token few.
         """
-        spare = sum(range(len(self.class_limits) + 1))
         powers = range(self.least_overlap(size).bit_length() - 1, size.bit_length())
-        return sorted({(self.least_overlap(1 << power) - 1) // spare for power in powers})
+        return sorted({max((1 << power) // _TOKENS_PER_GROUP, 1) for power in powers})
 
 
 def _combine(
-    frequent: list[tuple[int, int]], n_groups: int, covered: int, needed: int
-) -> list[tuple[int, int]]:
-    """Extend a prefix by (token, class) pairs, listing each signature with the coverage before it.
+    tokens: np.ndarray, k: int, n_groups: int, coverage: int, needed: int
+) -> tuple[list[tuple[int, int]], int]:
+    """Extend a prefix by the tokens of one class until it has the coverage `needed`, or they end.
 
-    Sets too small for any group use single tokens throughout.
+    Returns each new signature with the coverage before it, and the coverage that was reached.
     """
     groups, found = defaultdict(list), []
-    for token, k in frequent:
-        earlier = groups[k, (token >> 32) % n_groups] if n_groups else []
-        others = list(combinations(earlier, k - 1 if n_groups else 0))
-        found += [(sum(rest, token) & _MASK, covered) for rest in others]
+    for token in tokens.tolist():
+        earlier = groups[(token >> 32) % n_groups]
+        found += [(sum(rest, token) & _MASK, coverage) for rest in combinations(earlier, k - 1)]
         earlier.append(token)
-        covered += bool(others)
-        if covered == needed:
+        coverage += len(earlier) >= k
+        if coverage == needed:
             break
-    return found
+    return found, coverage

@@ -108,11 +108,17 @@ def test_odd_rows_the_exact_limit_and_very_long_texts(spark):
     assert {(2, 4, 1), (3, 3, 3), (None, 5, None), (4, 36, 1)} <= set(map(tuple, groups))
 
 
-def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
-    random, verified = Random(3), []
-    base = prose(random, 150)
-    rows = [(n, " ".join(edited(random, base, n % 3))) for n in range(1500)]
-    materialize = jaccard.materialize
+def test_frequent_tokens_are_indexed_in_combinations_only():
+    scheme, tokens = PrefixScheme(80, (32, 1024)), np.sort(mix(np.arange(200)))
+    for count, is_single in ((32, True), (33, False), (5000, False)):
+        signatures, _ = scheme.signatures(tokens, np.full(200, count))
+        assert set(np.isin(signatures, tokens)) == {is_single}
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """The numbers of pairs that are verified, step by step."""
+    verified, materialize = [], jaccard.materialize
 
     def counting(rows):
         rows = materialize(rows)
@@ -121,6 +127,21 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
         return rows
 
     monkeypatch.setattr(jaccard, "materialize", counting)
+    return verified
+
+
+def test_members_that_just_fail_to_link_do_not_meet_their_whole_family(spark, verified):
+    random = Random(4)
+    base = prose(random, 150)
+    rows = [(n, " ".join(edited(random, base, n % 7))) for n in range(8000)]
+    assert near_duplicate_groups(documents(spark, rows)).where("doc_id = component_id").count() > 99
+    assert sum(verified) < 25 * len(rows)
+
+
+def test_a_large_family_is_not_verified_pair_by_pair(spark, verified):
+    random = Random(3)
+    base = prose(random, 150)
+    rows = [(n, " ".join(edited(random, base, n % 3))) for n in range(1500)]
     groups = near_duplicate_groups(documents(spark, rows))
     assert {row.component_id for row in groups.collect()} == {0}
     assert 0 < sum(verified) < 10 * len(rows)
