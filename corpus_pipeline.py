@@ -17,6 +17,7 @@ from starload.llm.packing import place_pieces
 from starload.llm.queries import checksummed_pieces, read_benchmark, read_documents
 from starload.llm.repeats import cut_repeats
 from starload.llm.staging import keeps_only_result
+from starload.storage.scratch import materialize
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -65,7 +66,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = find_contamination(docs, read_benchmark(spark, sf_dir)).where("n_hit > 0")
     rows = docs.select(F.struct("*").alias("row"))
     is_found = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_hash")
-    keys = found.select("doc_id", "text_hash").distinct()
+    # Once written, the keys have a known size, and texts aren't shuffled to meet a few of them.
+    keys = materialize(found.select("doc_id", "text_hash").distinct())
     return rows.join(keys, is_found, "left_anti").select("row.*")
 
 
