@@ -34,6 +34,7 @@ from starload.llm.maxent import (
 )
 from starload.llm.staging import keeps_only_result, releasing_shuffles
 from starload.llm.words import Words, in_chunks, split_words
+from starload.storage.scratch import materialize, scratch_scope
 
 _END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _SMOOTHING = 0.5
@@ -153,20 +154,21 @@ def _fit_weights(blocks: Blocks, units: _Units, n_rows: int, n_steps: int) -> np
     weights, visits = np.zeros((n_rows, BRANCHES), np.float32), np.zeros(n_rows, np.int64)
     for step in range(min(n_steps, blocks.count)):
         state = spark.sparkContext.broadcast((weights, visits))
+        n_updates = len(range(step, blocks.count, n_steps))
         updates = (
             blocks.rows.where(f"block % {n_steps} = {step}")
-            .withColumn("block", F.expr(f"block DIV {n_steps}"))
+            .withColumn("block", F.expr(f"int(block DIV {n_steps})"))
+            .repartitionById(n_updates, "block")
             .groupBy("block")
             .applyInArrow(lambda block: _train_block(state, units, block), _UPDATES)
         )
         # Updates are averaged in a tree, so that no task sees more than _FAN_IN of them.
-        last_block = (blocks.count - 1) // n_steps
-        while last_block:
+        while n_updates > 1:
             teams = updates.withColumn("team", F.expr(f"block DIV {_FAN_IN}"))
             updates = teams.groupBy("team", "shard").applyInArrow(_average, _UPDATES)
-            last_block //= _FAN_IN
-        with releasing_shuffles(spark):
-            new_visits, change = _read_update(updates.toArrow().sort_by("shard"))
+            n_updates = -(-n_updates // _FAN_IN)
+        with scratch_scope(spark), releasing_shuffles(spark):
+            new_visits, change = _read_update(materialize(updates).toArrow().sort_by("shard"))
         state.destroy()
         if len(change):
             weights, visits = weights + change, visits + new_visits
