@@ -100,17 +100,30 @@ def unit_log10(weights: np.ndarray, shares: np.ndarray, tokens: Tokens) -> np.nd
     return scores
 
 
+def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, claims: np.ndarray) -> None:
+    """Do what `np.add.at(weights, rows, steps)` does, but move one step for each row in bulk."""
+    numbers = np.arange(len(rows), dtype=claims.dtype)
+    claims[rows] = numbers
+    is_chosen = claims.take(rows) == numbers
+    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
+    moved = weights.take(rows[chosen], axis=0) + steps.take(chosen, axis=0)
+    whole_row = f"V{weights[0].nbytes}"
+    weights.view(whole_row).put(rows[chosen], moved.view(whole_row))
+    repeated = rows[others]
+    for column, rest in zip(weights.T, steps.take(others, axis=0).T):
+        np.add.at(column, repeated, rest)
+
+
 def descend(weights: np.ndarray, visits: np.ndarray, shares: np.ndarray, tokens: Tokens) -> None:
     """Take a gradient step for each batch of tokens. A row's steps shrink with its `visits`."""
-    # Adding two weights at a time, as one complex number, halves the cost of scattered updates.
-    pairs, in_row = weights.reshape(-1).view(np.complex64), np.arange(BRANCHES // 2)
+    claims = np.empty(len(weights), np.uint16)
     for _, batch in tokens.batches():
         choices = _Choices(weights, shares, batch)
-        gradient, rows = choices.probabilities, choices.rows
+        gradient = choices.probabilities
         gradient.reshape(-1)[choices.taken] -= 1
-        before = visits.take(rows)
-        np.add.at(visits, rows.reshape(-1), 1)
-        slowness = np.sqrt(_PRIOR_VISITS + before) + _DAMPING * (visits.take(rows) - before)
-        steps = (-_LEARNING_RATE / slowness).astype(np.float32)[:, :, None] * gradient
-        places = rows.reshape(-1, 1) * len(in_row) + in_row
-        np.add.at(pairs, places.reshape(-1), steps.reshape(-1).view(np.complex64))
+        for rows in choices.rows:
+            before = visits.take(rows)
+            np.add.at(visits, rows, 1)
+            slowness = np.sqrt(_PRIOR_VISITS + before.astype(np.float32))
+            slowness += _DAMPING * (visits.take(rows) - before).astype(np.float32)
+            _add_rows(weights, rows, gradient * (-_LEARNING_RATE / slowness)[:, None], claims)
