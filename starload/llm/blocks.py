@@ -1,8 +1,8 @@
 """Working on a corpus in blocks of bounded size, each of which can learn corpus-wide counts.
 
 Joining counts to every word or shingle would shuffle a row for each, and send all rows of a common
-one to one task. Instead, each block asks about each of its keys once, so no key has more rows than
-there are blocks.
+one to one task. Instead, each block asks about each of its keys once, and the questions are pooled
+in a tree, so that no task hears from more than a fixed number of blocks.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import bounds_of, find, pack, run_bounds, unpack
+from starload.storage.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 
@@ -21,23 +22,54 @@ CountOf = Callable[[np.ndarray], np.ndarray]
 
 _TALLIES = "block long, bucket long, tags binary, counts binary"
 _TAG_BITS = np.uint64(32)
+# A task adds up the tallies of so many blocks at most, which is some tens of megabytes.
+_FAN_IN = 1 << 20
+# Equal rows that fill more than this share of a block are dealt out one by one.
+_CROWD_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """`rows` has the columns block, doc_id, text_hash and text. Equal rows share a block."""
+    """`rows` has the columns block, doc_id, text_hash, text and copy_no.
+
+    Rows with the same id and text share a block and the copy_no 0, unless they would crowd it. Then
+    they are numbered from 0 and go to the blocks in turn.
+    """
 
     rows: DataFrame
     count: int
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Add copy_no to equal rows: count them before the shuffle, and make them anew in runs."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.expr("count(*) AS n"), F.expr("ceil(sqrt(count(*))) AS run"))
+        .withColumn("first", F.expr("explode(sequence(0L, n - 1, run))"))
+        .repartition(n_tasks, "key", "first")
+        .selectExpr(*rows.columns, "explode(sequence(first, least(first + run, n) - 1)) AS copy_no")
+    )
+
+
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal documents evenly into blocks of about `block_bytes`, however they are partitioned."""
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 32
-    count = (docs.agg(F.sum(row_bytes)).first()[0] or 0) // block_bytes + 1
+    """Deal rows evenly into blocks of about `block_bytes`, whatever their layout and repeats."""
     rows = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "xxhash64(text) AS text_hash", "text")
-    block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count))
-    return Blocks(rows.select(block.alias("block"), "*"), count)
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text_hash"))
+    equal = rows.groupBy("key").agg(
+        F.expr("count(*) AS n"), F.expr("sum(coalesce(octet_length(text), 0) + 32) AS n_bytes")
+    )
+    is_crowd = (F.col("n") > 1) & (F.col("n_bytes") > block_bytes * _CROWD_SHARE)
+    n_bytes, n_crowds = equal.agg(F.sum("n_bytes"), F.count_if(is_crowd)).first()
+
+    numbered = rows.selectExpr("*", "0L AS copy_no")
+    if n_crowds:
+        crowds = materialize(equal.where(is_crowd).select("key"))
+        copies = _numbered_copies(rows.join(crowds, "key", "left_semi"))
+        numbered = numbered.join(crowds, "key", "left_anti").unionByName(copies)
+    count = (n_bytes or 0) // block_bytes + 1
+    block = f"(pmod(key, {count}) + copy_no) % {count} AS block"
+    return Blocks(numbered.selectExpr(block, "doc_id", "text_hash", "text", "copy_no"), count)
 
 
 def _slots(keys: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -63,12 +95,16 @@ def _tally(block: int, slots: np.ndarray) -> pa.Table:
     )
 
 
-def _answer(tallies: pa.Table) -> pa.Table:
-    """Add up one bucket's tallies, and tell each block the totals that are greater than one."""
-    tags, bounds = unpack(tallies["tags"], np.uint32)
-    _, index = np.unique(tags, return_inverse=True)
+def _add_up(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct tags of one bucket, their totals, and each tallied tag's index."""
+    tags, index = np.unique(unpack(tallies["tags"], np.uint32)[0], return_inverse=True)
     totals = np.bincount(index, unpack(tallies["counts"], np.uint32)[0])
-    totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)[index]
+    return tags, np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32), index
+
+
+def _with_totals(tallies: pa.Table, totals: np.ndarray) -> pa.Table:
+    """Replace the counts in some tallies by totals, and keep those that are greater than one."""
+    tags, bounds = unpack(tallies["tags"], np.uint32)
     repeated = totals > 1
     bounds = bounds_of(repeated)[bounds]
     answers = tallies.select(["block", "bucket"])
@@ -77,6 +113,34 @@ def _answer(tallies: pa.Table) -> pa.Table:
     return answers.filter(np.diff(bounds) > 0)
 
 
+def _answer(tallies: pa.Table) -> pa.Table:
+    _, totals, index = _add_up(tallies)
+    return _with_totals(tallies, totals[index])
+
+
+def _pool(tallies: pa.Table) -> pa.Table:
+    """Give one tally for a team of blocks, as if the team were a block."""
+    tags, totals, _ = _add_up(tallies)
+    whole = np.array([0, len(tags)])
+    columns = tallies["team"][:1], tallies["bucket"][:1], pack(tags, whole), pack(totals, whole)
+    return pa.table(list(columns), ["block", "bucket", "tags", "counts"])
+
+
+def _pass_on(tallies: pa.Table, team_answer: pa.Table) -> pa.Table:
+    asked, known = (unpack(table["tags"], np.uint32)[0] for table in (tallies, team_answer))
+    totals = np.append(unpack(team_answer["counts"], np.uint32)[0], np.uint32(1))
+    return _with_totals(tallies, totals[find(asked, known)])
+
+
+def _answers(tallies: DataFrame, n_blocks: int) -> DataFrame:
+    """Tell each block the totals of those of its tags that occur more than once in the corpus."""
+    if n_blocks <= _FAN_IN:
+        return tallies.groupBy("bucket").applyInArrow(_answer, _TALLIES)
+    teams = tallies.withColumn("team", F.expr(f"block DIV {_FAN_IN}")).groupBy("team", "bucket")
+    for_teams = _answers(teams.applyInArrow(_pool, _TALLIES), -(-n_blocks // _FAN_IN))
+    return teams.cogroup(for_teams.groupBy("block", "bucket")).applyInArrow(_pass_on, _TALLIES)
+
+
 def _counter(answers: pa.Table, n_buckets: int) -> CountOf:
     answers = answers.sort_by("bucket")
     tags, bounds = unpack(answers["tags"], np.uint32)
@@ -106,6 +170,5 @@ def map_with_counts(
         return apply(block, _counter(answers, n_buckets))
 
     grouped = blocks.rows.groupBy("block")
-    tallies = grouped.applyInArrow(tally, _TALLIES)
-    answers = tallies.groupBy("bucket").applyInArrow(_answer, _TALLIES)
+    answers = _answers(grouped.applyInArrow(tally, _TALLIES), blocks.count)
     return grouped.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)

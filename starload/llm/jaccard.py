@@ -88,8 +88,8 @@ def _describe_sets(similarity: Similarity, block: pa.Table, count_of: CountOf) -
     shingles, bounds = _shingle_sets(block["text"], similarity.shingle_words)
     counts, sizes = count_of(shingles), np.diff(bounds)
     n_shared = np.diff(bounds_of(counts > 1)[bounds])
-    has_id = block["doc_id"].is_valid().to_numpy()
-    may_link = has_id & (sizes > 0) & (n_shared >= scheme.least_overlap(sizes))
+    may_represent = block["doc_id"].is_valid().to_numpy() & (block["copy_no"].to_numpy() == 0)
+    may_link = may_represent & (sizes > 0) & (n_shared >= scheme.least_overlap(sizes))
     digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist())]
 
     prefixes = {None: (shingles[:0], sizes[:0])}

@@ -13,6 +13,7 @@ anything but ASCII white space, with A to Z lower-cased, and are compared by 32-
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,7 @@ from starload.llm.spans import merge_spans, no_spans
 from starload.llm.staging import keeps_only_result
 from starload.llm.suffixes import choose_anchors, match_windows
 from starload.llm.words import split_words, text_slices
+from starload.operators.skew import skew_join
 from starload.storage.scratch import materialize
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -110,7 +112,8 @@ def _repeats_across_slices(windows: DataFrame) -> DataFrame:
     place = F.struct(*_SPAN)
     alike = windows.groupBy("fingerprint")
     firsts = alike.agg(F.min(place).alias("first"), F.expr("count(*) AS n"))
-    return windows.join(firsts.where("n > 1"), "fingerprint").where(place > F.col("first"))
+    joined = skew_join(windows, materialize(firsts.where("n > 1")), ["fingerprint"], salt_by=_SPAN)
+    return joined.where(place > F.col("first"))
 
 
 @keeps_only_result
@@ -125,6 +128,7 @@ def repeated_spans(
     if min_words < 1:
         raise ValueError("a passage has at least one word")
     blocks = in_blocks(docs, block_bytes)
+    blocks = replace(blocks, rows=blocks.rows.where("copy_no = 0"))
     suffixes = materialize(
         map_with_counts(
             blocks, partial(_anchor_grams, min_words), partial(_suffixes, min_words), _SUFFIXES

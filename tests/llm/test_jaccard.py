@@ -108,6 +108,16 @@ def test_odd_rows_the_exact_limit_and_very_long_texts(spark):
     assert {(2, 4, 1), (3, 3, 3), (None, 5, None), (4, 36, 1)} <= set(map(tuple, groups))
 
 
+def test_rows_that_repeat_across_many_blocks_link_once(spark):
+    random = Random(6)
+    words = prose(random, 60)
+    text, near = " ".join(words), " ".join([*words, "more"])
+    rows = [(1, text), (2, near), (3, " ".join(prose(random, 60))), (None, text)] * 40 + [(4, text)]
+    docs, similarity = documents(spark, rows), Similarity(block_bytes=8000)
+    assert bag(near_duplicate_groups(docs, similarity)) == expected_groups(rows)
+    assert [pair[:2] for pair in jaccard_join(docs, similarity).pairs.collect()] == [(1, 2)]
+
+
 def test_frequent_tokens_are_indexed_in_combinations_only():
     scheme, tokens = PrefixScheme(80, (32, 1024)), np.sort(mix(np.arange(200)))
     for count, is_single in ((32, True), (33, False), (5000, False)):

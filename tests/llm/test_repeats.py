@@ -67,6 +67,12 @@ def test_odd_rows_and_very_long_texts(spark):
     assert_as_brute_force(spark, rows, 50)
 
 
+def test_a_row_that_repeats_across_many_blocks_is_no_repeat_of_itself(spark):
+    passage = " ".join(prose(Random(6), 60))
+    rows = [(1, passage), (2, f"before {passage} after"), (None, passage)] * 40
+    assert_as_brute_force(spark, rows, 50, block_bytes=8000)
+
+
 def test_the_rest_of_a_text_keeps_its_bytes(spark):
     rows = [(1, "a b c"), (2, "  É\tx\nA  b\nc \n Y  z\n"), (2, "other words here")]
     texts = {row.text for row in cut_repeats(documents(spark, rows), 3).collect()}
