@@ -1,14 +1,15 @@
 """Training a hashed maximum-entropy language model on a corpus, and scoring texts with it.
 
 Tokens are the runs of anything but ASCII white space, with A to Z lower-cased, and then one end
-token. They are told apart by 64-bit hashes. The counts of all tokens stay a table; only the fixed
-number of weights and of frequent tokens (see `maxent`) is sent to every task.
+token. They are told apart by 64-bit hashes, in histories too. The vocabulary stays a table, from
+which each block of texts fetches its own tokens. Only the weights and the tree (see `maxent`) are
+sent to every task. The tree has one entry per distinct count, so about √(2n) at most for n tokens.
 
-A rare token's probability is that of the rare class, times the token's share of it by count. Half a
-count is added to every token and to one for all unseen words, so probabilities add up to 1.
+Every training token has a leaf of its own, and one more leaf stands for all unseen words. Half a
+count is added to each, so probabilities add up to 1.
 """
 
-from collections.abc import Iterable, Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,96 +17,112 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import find, mix, owners, pack, unpack
+from starload.llm.arrays import find, owners, pack, unpack
 from starload.llm.blocks import Blocks, in_blocks
 from starload.llm.maxent import (
     BRANCHES,
     N_FEATURES,
-    N_FREQUENT,
-    RARE,
     Tokens,
-    branch_shares,
+    Tree,
     descend,
     history_hashes,
     unit_log10,
 )
 from starload.llm.staging import keeps_only_result, releasing_shuffles
-from starload.llm.words import Words, in_chunks, split_words
+from starload.llm.words import in_chunks, split_words
 from starload.storage.scratch import materialize, scratch_scope
 
 _END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _SMOOTHING = 0.5
 
+_TALLIES = "block long, token long, n long"
 _UPDATES = "block long, shard long, visits binary, change binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _N_SHARDS = 64
 _FAN_IN = 128
-
-
-@dataclass(frozen=True)
-class _Units:
-    """The frequent tokens, sorted, with their ranks; and each softmax branch's corpus share."""
-
-    tokens: np.ndarray
-    ranks: np.ndarray
-    shares: np.ndarray
+_SLICE_TOKENS = 4096
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has token and n. `n_tokens` is the sum of n, and `n_distinct` the number of rows."""
+    """`counts` has token, n and leaf, in `n_distinct` rows. `n_tokens` is the sum of n."""
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
-    rare_mass: float
-    units: _Units
+    tree: Tree
     weights: np.ndarray
 
 
+class _Vocabulary:
+    """The known `tokens` of one block, sorted. `counts` and `paths` end with the unseen word's."""
+
+    def __init__(self, known: pa.Table, tree: Tree):
+        tokens, counts, leaves = (known[name].to_numpy() for name in ("token", "n", "leaf"))
+        order = np.argsort(tokens)
+        self.tokens, self.counts = tokens[order], np.append(counts[order], 0)
+        self.paths = tree.paths(np.append(leaves[order], tree.last_leaf))
+
+
 class _Texts:
     """The tokens of some texts: `codes` index the `distinct` hashes, the last being the end's."""
 
     def __init__(self, texts: pa.Array):
-        self._words: Words = split_words(texts)
-        self.distinct = np.append(self._words.spelling_hashes(), _END).view(np.int64)
-        self.codes = np.insert(self._words.codes, self._words.bounds[1:], len(self.distinct) - 1)
-        self.bounds = self._words.bounds + np.arange(len(texts) + 1)
+        words = split_words(texts)
+        self.distinct = np.append(words.spelling_hashes(), _END).view(np.int64)
+        self.codes = np.insert(words.codes, words.bounds[1:], len(self.distinct) - 1)
+        self.bounds = words.bounds + np.arange(len(texts) + 1)
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.codes)
 
-    def tokens(self, units: _Units) -> Tokens:
-        """In a history, a rare word stands for all that end in the same two bytes."""
-        ranks = np.append(units.ranks, RARE)[find(self.distinct, units.tokens)]
-        data, edges = unpack(self._words.spellings, np.uint8)
-        second_last = data[np.maximum(edges[1:] - 2, edges[:-1])].astype(np.int64)
-        endings = np.append(second_last << 8 | data[edges[1:] - 1], 0)
-        symbols = mix(ranks + (ranks == RARE) * endings).astype(np.uint32)
-        return Tokens(ranks[self.codes], history_hashes(symbols[self.codes], self.bounds))
+    def tokens(self, vocabulary: _Vocabulary) -> Tokens:
+        units, symbols = find(self.distinct, vocabulary.tokens), self.distinct.astype(np.uint32)
+        return Tokens(units[self.codes], history_hashes(symbols[self.codes], self.bounds))
 
 
-def _tally(batches: Iterable[pa.RecordBatch]) -> pa.Table:
-    """Return token and n for the distinct tokens of some batches."""
-    texts = (_Texts(chunk["text"]) for chunk in in_chunks(batches))
+def _tally(block: pa.Table) -> pa.Table:
+    """Return block, token and n for the distinct tokens of one block."""
+    texts = (_Texts(chunk["text"]) for chunk in in_chunks(block.to_batches()))
     tokens, counts = map(np.concatenate, zip(*((own.distinct, own.counts()) for own in texts)))
     tokens, index = np.unique(tokens, return_inverse=True)
-    return pa.table({"token": tokens, "n": np.bincount(index, counts).astype(np.int64)})
+    counts = np.bincount(index, counts).astype(np.int64)
+    numbers = np.full(len(tokens), block["block"][0].as_py())
+    return pa.table({"block": numbers, "token": tokens, "n": counts})
 
 
 @keeps_only_result
-def _count_tokens(docs: DataFrame) -> DataFrame:
-    def tally_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _tally([batch]).to_batches()
+def _tally_blocks(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("block").applyInArrow(_tally, _TALLIES)
+
 
-    tallies = docs.select("text").mapInArrow(tally_each, "token long, n long")
+@keeps_only_result
+def _count_tokens(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("token").agg(F.sum("n").alias("n"))
 
 
+@keeps_only_result
+def _with_leaves(counts: DataFrame, runs: pa.Table) -> DataFrame:
+    """Number the tokens of each count, in slices because half of all may share one count."""
+    spark = counts.sparkSession
+    sliced = counts.join(F.broadcast(spark.createDataFrame(runs)), "n").withColumn(
+        "slice", F.expr(f"pmod(token, size DIV {_SLICE_TOKENS} + 1)")
+    )
+    before = F.sum("count").over(Window.partitionBy("n").orderBy("slice")) - F.col("count")
+    offsets = sliced.groupBy("n", "slice").count().select("n", "slice", before.alias("before"))
+    in_slice = F.row_number().over(Window.partitionBy("n", "slice").orderBy("token")) - 1
+    leaf = F.col("start") + (F.col("before") + in_slice) * F.col("width")
+    return sliced.join(offsets, ["n", "slice"]).select("token", "n", leaf.alias("leaf"))
+
+
+@keeps_only_result
+def _known_by_block(tallies: DataFrame, counts: DataFrame) -> DataFrame:
+    return tallies.drop("n").join(counts, "token")
+
+
 def _update_rows(
     block: int, shards: np.ndarray, visits: np.ndarray, change: np.ndarray
 ) -> pa.Table:
@@ -125,15 +142,15 @@ def _read_update(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return unpack(rows["visits"], np.int64)[0], change.reshape(-1, BRANCHES)
 
 
-def _train_block(state: Broadcast, units: _Units, block: pa.Table) -> pa.Table:
+def _train_block(state: Broadcast, tree: Tree, block: pa.Table, known: pa.Table) -> pa.Table:
     """Descend from the shared weights through one block, in an order that its content fixes."""
     weights, visits = (array.copy() for array in state.value)
-    random = np.random.default_rng(0)
+    vocabulary, random = _Vocabulary(known, tree), np.random.default_rng(0)
     for chunk in in_chunks(block.sort_by("text_hash").combine_chunks().to_batches()):
-        tokens = _Texts(chunk["text"]).tokens(units)
+        tokens = _Texts(chunk["text"]).tokens(vocabulary)
         order = random.permutation(len(tokens.units))
         shuffled = Tokens(tokens.units[order], tokens.histories.take(order, axis=1))
-        descend(weights, visits, units.shares, shuffled)
+        descend(weights, visits, vocabulary.paths, shuffled)
     weights -= state.value[0]
     visits -= state.value[1]
     return _update_rows(block["block"][0].as_py(), np.arange(_N_SHARDS), visits, weights)
@@ -148,19 +165,24 @@ def _average(updates: pa.Table) -> pa.Table:
     return _update_rows(updates["team"][0].as_py(), updates["shard"].to_numpy()[:1], total, change)
 
 
-def _fit_weights(blocks: Blocks, units: _Units, n_rows: int, n_steps: int) -> np.ndarray:
+def _fit_weights(
+    blocks: Blocks, known: DataFrame, tree: Tree, n_rows: int, n_steps: int
+) -> np.ndarray:
     """Pass over all blocks once, a share of them at a time, and average what each has learnt."""
     spark = blocks.rows.sparkSession
     weights, visits = np.zeros((n_rows, BRANCHES), np.float32), np.zeros(n_rows, np.int64)
     for step in range(min(n_steps, blocks.count)):
         state = spark.sparkContext.broadcast((weights, visits))
         n_updates = len(range(step, blocks.count, n_steps))
-        updates = (
-            blocks.rows.where(f"block % {n_steps} = {step}")
+        texts, tokens = (
+            rows.where(f"block % {n_steps} = {step}")
             .withColumn("block", F.expr(f"int(block DIV {n_steps})"))
             .repartitionById(n_updates, "block")
             .groupBy("block")
-            .applyInArrow(lambda block: _train_block(state, units, block), _UPDATES)
+            for rows in (blocks.rows, known)
+        )
+        updates = texts.cogroup(tokens).applyInArrow(
+            lambda block, own: _train_block(state, tree, block, own), _UPDATES
         )
         # Updates are averaged in a tree, so that no task sees more than _FAN_IN of them.
         while n_updates > 1:
@@ -187,49 +209,38 @@ def train_language_model(
     """
     if N_FEATURES << hash_bits < _N_SHARDS:
         raise ValueError("too few rows of weights")
-    counts = _count_tokens(docs)
-    n_distinct, n_tokens = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
-    frequent = counts.orderBy(F.desc("n"), "token").take(N_FREQUENT)
-    tokens, frequencies = np.array(frequent, np.int64).reshape(-1, 2).T
-
-    masses = np.zeros(RARE + 1)
-    masses[: len(tokens)] = frequencies + _SMOOTHING
-    masses[RARE] = n_tokens - frequencies.sum() + _SMOOTHING * (n_distinct - len(tokens) + 1)
-    units = _Units(np.sort(tokens), np.argsort(tokens), branch_shares(masses))
-    weights = _fit_weights(in_blocks(docs, block_bytes), units, N_FEATURES << hash_bits, n_steps)
-    return LanguageModel(counts, n_tokens, n_distinct, masses[RARE], units, weights)
-
-
-def _ask_counts(block: pa.Table) -> pa.Table:
-    tokens = _tally(block.to_batches())["token"]
-    return pa.table({"block": np.full(len(tokens), block["block"][0].as_py()), "token": tokens})
+    blocks, outside = in_blocks(docs, block_bytes), copy_context()
+    with scratch_scope(docs.sparkSession):
+        tallies = _tally_blocks(blocks.rows)
+        counts = _count_tokens(tallies)
+        histogram = sorted(counts.groupBy("n").count().collect(), reverse=True)
+        frequencies, sizes = np.array([*histogram, (0, 1)], np.int64).T
+        tree = Tree(frequencies + _SMOOTHING, sizes)
+        runs = {"n": frequencies, "size": sizes, "start": tree.starts[:-1], "width": tree.widths}
+        # The model keeps this table, so it must outlive the scope.
+        counts = outside.run(_with_leaves, counts, pa.table(runs))
+        n_tokens, n_distinct = int(frequencies @ sizes), int(sizes.sum()) - 1
+
+        known = _known_by_block(tallies, counts)
+        weights = _fit_weights(blocks, known, tree, N_FEATURES << hash_bits, n_steps)
+    return LanguageModel(counts, n_tokens, n_distinct, tree, weights)
 
 
 def _score_block(
-    weights: Broadcast,
-    units: _Units,
-    mass: float,
-    rare_mass: float,
-    block: pa.Table,
-    known: pa.Table,
+    weights: Broadcast, tree: Tree, mass: float, block: pa.Table, known: pa.Table
 ) -> pa.Table:
-    order = np.argsort(known["token"].to_numpy())
-    known_tokens = known["token"].to_numpy()[order]
-    known_counts = np.append(known["n"].to_numpy()[order], 0)
-    scored = []
+    vocabulary, scored = _Vocabulary(known, tree), []
     for chunk in in_chunks(block.to_batches()):
         texts = _Texts(chunk["text"])
-        tokens, n_tokens = texts.tokens(units), np.diff(texts.bounds)
-        counts = known_counts[find(texts.distinct, known_tokens)]
-        log_counts = np.log10(counts + _SMOOTHING)[texts.codes]
-        within_class = (tokens.units == RARE) * (log_counts - np.log10(rare_mass))
+        tokens, n_tokens = texts.tokens(vocabulary), np.diff(texts.bounds)
+        counts = vocabulary.counts[tokens.units]
         total = partial(np.bincount, owners(n_tokens))
         columns = {
             "doc_id": chunk["doc_id"],
             "n_tokens": n_tokens,
-            "n_known": total((counts > 0)[texts.codes]).astype(np.int64),
-            "base_score": total(log_counts - np.log10(mass)),
-            "score": total(unit_log10(weights.value, units.shares, tokens) + within_class),
+            "n_known": total(counts > 0).astype(np.int64),
+            "base_score": total(np.log10(counts + _SMOOTHING) - np.log10(mass)),
+            "score": total(unit_log10(weights.value, vocabulary.paths, tokens)),
         }
         scored.append(pa.record_batch(columns))
     return pa.Table.from_batches(scored)
@@ -245,9 +256,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, block_bytes: int = 16
     repeated one or one without id, and no rows give no rows.
     """
     blocks = in_blocks(docs, block_bytes).rows.groupBy("block")
-    known = blocks.applyInArrow(_ask_counts, "block long, token long").join(model.counts, "token")
+    known = blocks.applyInArrow(_tally, _TALLIES).drop("n").join(model.counts, "token")
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     mass = model.n_tokens + _SMOOTHING * (model.n_distinct + 1)
-    score = partial(_score_block, weights, model.units, mass, model.rare_mass)
+    score = partial(_score_block, weights, model.tree, mass)
     paired = blocks.cogroup(known.groupBy("block"))
     return paired.applyInArrow(lambda block, counts: score(block, counts), _SCORES)

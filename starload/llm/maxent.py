@@ -1,8 +1,9 @@
 """The arithmetic of a hashed maximum-entropy language model, on sparse batches of tokens.
 
 The softmax is factored: a token's probability is that of its class, times that of its subclass in
-the class, times its own in the subclass, each one of 16. The frequent tokens fill 15 classes in the
-order of their counts, and all others make the last class, which isn't divided further.
+the class, and so on down to the token itself, each one of 16. Every token is a leaf of this tree,
+in the order of their counts. Frequent ones lie near the root, so the tree deepens with the
+vocabulary while the average path stays short.
 
 Each choice starts from its share of the corpus. Four features of the history then add a row of 16
 weights each, found by hashing the feature with the choice's node: the last word, the last two, and
@@ -15,11 +16,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starload.llm.arrays import mix
+from starload.llm.arrays import bounds_of, mix, owners, ranges
 
 BRANCHES = 16
-N_FREQUENT = (BRANCHES - 1) * BRANCHES**2
-RARE = N_FREQUENT
 N_FEATURES = 4
 
 _BATCH_TOKENS = 2048
@@ -30,7 +29,7 @@ _DAMPING = 0.5
 
 
 class Tokens(NamedTuple):
-    """Each token's unit, which is its rank or RARE, and by feature and token a history's hash."""
+    """Each token's unit, which is its index in `Paths`, and by feature and token a history hash."""
 
     units: np.ndarray
     histories: np.ndarray
@@ -52,50 +51,83 @@ def history_hashes(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([last, last_two, second, third])
 
 
-def branch_shares(unit_masses: np.ndarray) -> np.ndarray:
-    """Return the mass of each branch of each node: the root, the classes, the subclasses."""
-    masses = np.zeros(BRANCHES**3)
-    masses[: len(unit_masses)] = unit_masses / unit_masses.sum()
-    levels = [masses.reshape(BRANCHES**depth, BRANCHES, -1).sum(axis=2) for depth in range(3)]
-    return np.vstack(levels).astype(np.float32)
+class Paths(NamedTuple):
+    """The choices that lead to some leaves: those of unit i are from bounds[i] to bounds[i + 1].
+
+    A choice is 16 times a node plus a branch. Each node has a hash, and a share for each branch.
+    """
+
+    bounds: np.ndarray
+    choices: np.ndarray
+    hashes: np.ndarray
+    shares: np.ndarray
+
+
+class Tree:
+    """The softmax's tree, given by runs of `sizes` leaves of equal mass, the heaviest run first.
+
+    A leaf is a number whose digits in base 16 are the branches that lead to it. Leaf i of run r is
+    starts[r] + i * widths[r], so the mass of any branch follows from the runs alone.
+    """
+
+    def __init__(self, masses: np.ndarray, sizes: np.ndarray):
+        self._masses_before = np.append(0, np.cumsum(masses * sizes))
+        digits = np.log2(self._masses_before[-1] / masses) / np.log2(BRANCHES)
+        # Rounded up, the depths always fit in the tree. Round down as many as there is room for.
+        for slack in np.arange(32, -2, -1) / 32:
+            self._depths = np.ceil(digits - slack).clip(1).astype(np.int64)
+            self._height = int(self._depths.max())
+            self.widths = BRANCHES ** (self._height - self._depths)
+            self.starts = bounds_of(self.widths * sizes)
+            if self.starts[-1] <= BRANCHES**self._height:
+                break
+
+    @property
+    def last_leaf(self) -> int:
+        return self.starts[-1] - self.widths[-1]
+
+    def paths(self, leaves: np.ndarray) -> Paths:
+        depths = self._depths[np.searchsorted(self.starts, leaves, "right") - 1]
+        levels, leaves = ranges(np.zeros_like(depths), depths), np.repeat(leaves, depths)
+        widths = (BRANCHES ** np.arange(self._height))[::-1][levels]
+        # A leading 1 tells apart the nodes of different levels.
+        nodes, branches = np.divmod((BRANCHES**self._height + leaves) // widths, BRANCHES)
+        nodes, firsts, index = np.unique(nodes, return_index=True, return_inverse=True)
+        edges = (nodes[:, None] * BRANCHES + np.arange(BRANCHES + 1)) * widths[firsts, None]
+        before = np.interp(edges - BRANCHES**self._height, self.starts, self._masses_before)
+        shares = (np.diff(before) / (before[:, -1:] - before[:, :1])).astype(np.float32)
+        hashes = mix(nodes).astype(np.uint32)
+        return Paths(bounds_of(depths), index * BRANCHES + branches, hashes, shares)
 
 
 class _Choices:
-    """The choices that lead to a batch of tokens, with the model's probabilities for each."""
-
-    def __init__(self, weights: np.ndarray, shares: np.ndarray, tokens: Tokens):
-        frequent = np.flatnonzero(tokens.units != RARE)
-        units = tokens.units[frequent]
-        self.token = np.concatenate([np.arange(len(tokens.units)), frequent, frequent])
-        # Numbered level by level, the branches of node n are 16 * n and the next 15.
-        nodes, branches = np.divmod(
-            np.concatenate(
-                [
-                    tokens.units // BRANCHES**2,
-                    BRANCHES + units // BRANCHES,
-                    BRANCHES + BRANCHES**2 + units,
-                ]
-            ),
-            BRANCHES,
-        )
-        self.taken = np.arange(len(nodes)) * BRANCHES + branches
+    """The choices that lead to a batch of tokens, with the model's odds for each."""
+
+    def __init__(self, weights: np.ndarray, paths: Paths, tokens: Tokens):
+        starts = paths.bounds.take(tokens.units)
+        depths = paths.bounds.take(tokens.units + 1) - starts
+        self.token = owners(depths)
+        choices = paths.choices.take(ranges(starts, depths))
+        nodes = choices // BRANCHES
+        self.taken = (np.arange(len(nodes)) - nodes) * BRANCHES + choices
 
         per_feature = len(weights) // N_FEATURES
-        self.rows = tokens.histories.take(self.token, axis=1) + nodes & per_feature - 1
-        self.rows += per_feature * np.arange(N_FEATURES)[:, None]
-        odds = weights.take(self.rows, axis=0).sum(axis=0)
+        hashes = tokens.histories.take(self.token, axis=1) + paths.hashes.take(nodes)
+        self.rows = (hashes & per_feature - 1) + per_feature * np.arange(N_FEATURES)[:, None]
+        odds = weights.take(self.rows[0], axis=0)
+        for rows in self.rows[1:]:
+            odds += weights.take(rows, axis=0)
         np.exp(odds.clip(-20, 20, out=odds), out=odds)
-        odds *= shares.take(nodes, axis=0)
-        odds /= odds @ np.ones((BRANCHES, BRANCHES), np.float32)
-        self.probabilities = odds
+        odds *= paths.shares.take(nodes, axis=0)
+        self.odds, self.totals = odds, odds @ np.ones(BRANCHES, np.float32)
 
 
-def unit_log10(weights: np.ndarray, shares: np.ndarray, tokens: Tokens) -> np.ndarray:
+def unit_log10(weights: np.ndarray, paths: Paths, tokens: Tokens) -> np.ndarray:
     """Return the log10 probability of each token's unit, given its history."""
     scores = np.empty(len(tokens.units))
     for rows, batch in tokens.batches():
-        choices = _Choices(weights, shares, batch)
-        taken = choices.probabilities.take(choices.taken)
+        choices = _Choices(weights, paths, batch)
+        taken = choices.odds.take(choices.taken) / choices.totals
         scores[rows] = np.bincount(choices.token, np.log10(taken))
     return scores
 
@@ -114,12 +146,13 @@ def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, claims:
         np.add.at(column, repeated, rest)
 
 
-def descend(weights: np.ndarray, visits: np.ndarray, shares: np.ndarray, tokens: Tokens) -> None:
+def descend(weights: np.ndarray, visits: np.ndarray, paths: Paths, tokens: Tokens) -> None:
     """Take a gradient step for each batch of tokens. A row's steps shrink with its `visits`."""
     claims = np.empty(len(weights), np.uint16)
     for _, batch in tokens.batches():
-        choices = _Choices(weights, shares, batch)
-        gradient = choices.probabilities
+        choices = _Choices(weights, paths, batch)
+        gradient = choices.odds
+        gradient /= choices.totals[:, None]
         gradient.reshape(-1)[choices.taken] -= 1
         for rows in choices.rows:
             before = visits.take(rows)

@@ -19,15 +19,40 @@ def echoing(random, n_words, distance):
     return " ".join(f"w{number}" for number in numbers)
 
 
-def test_probabilities_add_up_to_one_after_any_history():
+@pytest.mark.parametrize("sizes", [[1], [16], [17], [1] * 3841, [1, 3, 40, 5000, 70_000, 1]])
+def test_probabilities_add_up_to_one_after_any_history(sizes):
     random = np.random.default_rng(0)
     weights = random.normal(size=(1024, maxent.BRANCHES)).astype(np.float32)
-    shares, units = maxent.branch_shares(random.random(maxent.RARE + 1)), np.arange(maxent.RARE + 1)
+    tree = maxent.Tree(np.geomspace(1e6, 0.5, len(sizes)), np.array(sizes))
+    leaves = np.concatenate(list(map(np.arange, tree.starts, tree.starts[1:], tree.widths)))
+    units = np.arange(sum(sizes))
     history = np.repeat(random.integers(0, 2**32, (4, 1), np.uint32), len(units), axis=1)
-    scores = maxent.unit_log10(weights, shares, maxent.Tokens(units, history))
+    scores = maxent.unit_log10(weights, tree.paths(leaves), maxent.Tokens(units, history))
     assert (10**scores).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_the_rarest_words_predict_and_are_predicted(spark):
+    common = " ".join(f"w{number}" for number in range(5000))
+    # The cues end alike and the answers are equally rare, so only whole words tell them apart.
+    right = [f"{n}cue {gap}{n}answer" for n, gap in enumerate(["", "a ", "a b "] * 2)]
+    wrong = [f"{n}cue {gap}{(n + 3) % 6}answer" for n, gap in enumerate(["", "a ", "a b "] * 2)]
+    model = train_language_model(documents(spark, enumerate([common] * 40 + right * 30)))
+    scored = score_texts(documents(spark, enumerate(right + wrong)), model).sort("doc_id").collect()
+    for seen, swapped in zip(scored, scored[len(right) :]):
+        assert seen.base_score == pytest.approx(swapped.base_score)
+        assert seen.score > swapped.score + 0.2
+
+
+def test_every_token_has_a_leaf_of_its_own(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(language_model, "_SLICE_TOKENS", 100)
+    words = [f"w{number}" for number in range(6000)]
+    model = train_language_model(documents(spark, [(1, " ".join(words + words[:500] * 40))]))
+    starts, widths = model.tree.starts, model.tree.widths
+    leaves = [*sorted(row.leaf for row in model.counts.collect()), model.tree.last_leaf]
+    assert len(leaves) == len(words) + 2
+    assert leaves == [leaf for run in map(range, starts, starts[1:], widths) for leaf in run]
+
+
 def test_counts_and_base_scores_equal_brute_force(spark, no_broadcasts):
     random = Random(0)
     texts = [*ODD_TEXTS, *(" ".join(prose(random, n)) for n in (5, 300, 80_000)), "ka " * 20_000]
