@@ -39,9 +39,11 @@ _END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _SMOOTHING = 0.5
 
 _TALLIES = "block long, token long, n long"
-_UPDATES = "block long, shard long, visits binary, change binary"
+_UPDATES = "block long, shard long, support binary, visits binary, change binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_N_SHARDS = 64
+_LEAST_HASH_BITS = 16
+_LEAST_SHARDS = 64
+_SHARD_ROWS = 4096
 _FAN_IN = 128
 _SLICE_TOKENS = 4096
 
@@ -124,22 +126,25 @@ def _known_by_block(tallies: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _update_rows(
-    block: int, shards: np.ndarray, visits: np.ndarray, change: np.ndarray
+    block: int, shards: np.ndarray, support: np.ndarray, visits: np.ndarray, change: np.ndarray
 ) -> pa.Table:
+    """`visits` and `change` are averages over blocks, and `support` is the sum of their visits."""
     bounds = np.arange(len(shards) + 1) * (len(visits) // len(shards))
     return pa.table(
         {
             "block": np.full(len(shards), block),
             "shard": shards,
-            "visits": pack(visits, bounds),
+            "support": pack(support.astype(np.float32), bounds),
+            "visits": pack(visits.astype(np.float32), bounds),
             "change": pack(change.astype(np.float16).reshape(-1), bounds * BRANCHES),
         }
     )
 
 
-def _read_update(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _read_update(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    support, visits = (unpack(rows[name], np.float32)[0] for name in ("support", "visits"))
     change = unpack(rows["change"], np.float16)[0].astype(np.float32)
-    return unpack(rows["visits"], np.int64)[0], change.reshape(-1, BRANCHES)
+    return support, visits, change.reshape(-1, BRANCHES)
 
 
 def _train_block(state: Broadcast, tree: Tree, block: pa.Table, known: pa.Table) -> pa.Table:
@@ -153,16 +158,25 @@ def _train_block(state: Broadcast, tree: Tree, block: pa.Table, known: pa.Table)
         descend(weights, visits, vocabulary.paths, shuffled)
     weights -= state.value[0]
     visits -= state.value[1]
-    return _update_rows(block["block"][0].as_py(), np.arange(_N_SHARDS), visits, weights)
+    shards = np.arange(max(len(visits) // _SHARD_ROWS, _LEAST_SHARDS))
+    update = _update_rows(block["block"][0].as_py(), shards, visits, visits, weights)
+    # In small batches, the executor never has to buffer a whole table of changes.
+    return pa.Table.from_batches(update.to_batches(max_chunksize=8))
 
 
 def _average(updates: pa.Table) -> pa.Table:
-    """Average the changes to one shard, weighing each row's by the visits that made it."""
-    visits, changes = _read_update(updates.sort_by("block"))
-    changes *= visits[:, None]
-    total = visits.reshape(len(updates), -1).sum(axis=0)
-    change = changes.reshape(len(updates), -1, BRANCHES).sum(axis=0) / np.maximum(total, 1)[:, None]
-    return _update_rows(updates["team"][0].as_py(), updates["shard"].to_numpy()[:1], total, change)
+    """Average the changes and visits of one shard, weighing each row's by the visits behind it.
+
+    An average moves a row as far as one block does, so it must slow later steps only as much.
+    """
+    support, visits, changes = _read_update(updates.sort_by("block"))
+    support = support.reshape(len(updates), -1)
+    total = support.sum(axis=0)
+    shares = support / np.maximum(total, 1)
+    visits = (shares * visits.reshape(shares.shape)).sum(axis=0)
+    change = np.einsum("ur,urb->rb", shares, changes.reshape(*shares.shape, BRANCHES))
+    shard = updates["shard"].to_numpy()[:1]
+    return _update_rows(updates["team"][0].as_py(), shard, total, visits, change)
 
 
 def _fit_weights(
@@ -190,24 +204,31 @@ def _fit_weights(
             updates = teams.groupBy("team", "shard").applyInArrow(_average, _UPDATES)
             n_updates = -(-n_updates // _FAN_IN)
         with scratch_scope(spark), releasing_shuffles(spark):
-            new_visits, change = _read_update(materialize(updates).toArrow().sort_by("shard"))
+            _, new_visits, change = _read_update(materialize(updates).toArrow().sort_by("shard"))
         state.destroy()
         if len(change):
-            weights, visits = weights + change, visits + new_visits
+            weights, visits = weights + change, visits + new_visits.round().astype(np.int64)
     return weights
 
 
 def train_language_model(
-    docs: DataFrame, *, hash_bits: int = 16, n_steps: int = 3, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    *,
+    hash_bits: int | None = None,
+    max_hash_bits: int = 18,
+    n_steps: int = 3,
+    block_bytes: int = 16 << 20,
 ) -> LanguageModel:
     """Count and train on every token of every row; a null text is an end token alone.
 
-    Each feature has 2 ** `hash_bits` rows of weights, 16 MiB in all by default. Tasks run gradient
-    descent on blocks of `block_bytes`, and their changes are averaged `n_steps` times on the way
-    through the corpus. The model doesn't depend on how rows are partitioned or tasks retried.
+    Each feature has 2 ** `hash_bits` rows of weights. By default that is a row per training token,
+    from 2 ** 16 up to 2 ** `max_hash_bits`. This bounds the weights that are sent to every task:
+    64 MiB for 18 bits, and twice as much for each further bit. Tasks run gradient descent on blocks
+    of `block_bytes`, and their changes are averaged `n_steps` times on the way through the corpus.
+    The model doesn't depend on how rows are partitioned or tasks retried.
     Repeated rows count each time. Without rows, all tokens are the unseen one, with probability 1.
     """
-    if N_FEATURES << hash_bits < _N_SHARDS:
+    if N_FEATURES << (max_hash_bits if hash_bits is None else hash_bits) < _LEAST_SHARDS:
         raise ValueError("too few rows of weights")
     blocks, outside = in_blocks(docs, block_bytes), copy_context()
     with scratch_scope(docs.sparkSession):
@@ -221,6 +242,8 @@ def train_language_model(
         counts = outside.run(_with_leaves, counts, pa.table(runs))
         n_tokens, n_distinct = int(frequencies @ sizes), int(sizes.sum()) - 1
 
+        if hash_bits is None:
+            hash_bits = min(max(n_tokens.bit_length(), _LEAST_HASH_BITS), max_hash_bits)
         known = _known_by_block(tallies, counts)
         weights = _fit_weights(blocks, known, tree, N_FEATURES << hash_bits, n_steps)
     return LanguageModel(counts, n_tokens, n_distinct, tree, weights)

@@ -87,6 +87,29 @@ def test_it_learns_from_neighbours_and_across_skips(spark, monkeypatch, distance
         assert row.score > 0.75 * row.base_score
 
 
+def test_the_table_grows_with_the_corpus_up_to_its_bound(spark):
+    def rows_per_feature(n_words, **options):
+        model = train_language_model(documents(spark, [(1, "ka " * n_words)]), **options)
+        return len(model.weights) // maxent.N_FEATURES
+
+    assert rows_per_feature(100_000) == 1 << 17
+    assert rows_per_feature(600_000, max_hash_bits=19) == 1 << 19
+
+
+def test_more_blocks_in_a_step_do_not_slow_later_steps(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_FAN_IN", 3)
+    text = echoing(Random(0), 1000, 1)
+
+    def weights(n_copies):
+        # Each copy gets a block and the tree stays the same, so a step's blocks all learn alike.
+        monkeypatch.setattr(language_model, "_SMOOTHING", n_copies / 2)
+        docs = documents(spark, [(1, text)] * n_copies)
+        return train_language_model(docs, hash_bits=10, block_bytes=len(text) + 50).weights
+
+    few, many = weights(3), weights(24)
+    assert few.any() and np.allclose(few, many, atol=0.01)
+
+
 def test_the_model_does_not_depend_on_partitioning(spark):
     random = Random(5)
     docs = documents(spark, [(n, echoing(random, 100, 1)) for n in range(100)])
