@@ -24,13 +24,14 @@ _LABELLING_BYTES = 8 << 20
 
 
 def train_tagger(
-    labelled: DataFrame, *, passages_per_language: int = 400, max_languages: int = 200
+    labelled: DataFrame, *, passages_per_language: int = 400, max_passages: int = 80_000
 ) -> Tagger:
     """Fit a tagger to the rows that have a `lang` and a letter in their `text`.
 
-    The sample is bounded: `passages_per_language` passages of 640 characters at most, for each of
-    the `max_languages` most frequent languages. They are drawn by hash, from anywhere in about as
-    many texts, so neither copies nor the order of rows matter to it.
+    Every language is learnt, from up to `passages_per_language` passages of 640 characters at most.
+    If those are over `max_passages` in all, the languages share that number evenly, with at least
+    one each. Passages are drawn by hash, from anywhere in about `passages_per_language` texts, so
+    neither copies nor the order of rows matter to the sample.
     """
     examples = labelled.select(
         F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")
@@ -41,7 +42,7 @@ def train_tagger(
         .groupBy("lang")
         .count()
         .orderBy(F.desc("count"), "lang")
-        .take(max_languages)
+        .collect()
     )
     languages, n_texts = [row["lang"] for row in sizes], [row["count"] for row in sizes]
 
@@ -56,6 +57,8 @@ def train_tagger(
         .distinct()
         .withColumn("rank", F.row_number().over(by_hash))
         .where(F.col("rank") <= passages_per_language)
+        .orderBy("rank", "label")
+        .limit(max(max_passages, len(languages)))
         .toArrow()
         .sort_by([("label", "ascending"), ("rank", "ascending")])
     )

@@ -58,7 +58,12 @@ def _features(spellings: pa.Array, lexicon: Lexicon) -> list[tuple[np.ndarray, n
         kinds.append((fitting, hasher(bounds[fitting + 1] - size, size)))
     entries = pc.index_in(spellings, lexicon.words).fill_null(-1).to_numpy()
     listed = everyone[entries >= 0]
-    kinds += [(listed, mix(bands)) for bands in lexicon.bands[entries[listed]].T]
+    # A feature for each language that lacks a word would be shared by nearly all listed words, and
+    # with many languages their steps together would overshoot. One feature stands for all of them.
+    kinds.append((listed, np.zeros(len(listed), np.uint64)))
+    bands = lexicon.bands[entries[listed]]
+    word, language = np.nonzero(bands)
+    kinds.append((listed[word], mix(bands[word, language] * bands.shape[1] + language)))
 
     shift = np.uint64(64 - _FEATURE_BITS)
     return [

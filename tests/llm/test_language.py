@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import pairwise, product
 from random import Random
 
@@ -80,6 +81,21 @@ def test_the_model_ignores_ids_order_and_copies(spark, tagger):
     assert np.array_equal(train_tagger(documents(spark, rows)).weights, tagger.weights)
 
 
+def test_every_language_is_learnt_however_many_there_are(spark):
+    # The languages are made up for the test: each has one word, in a letter of its own.
+    rows = [(n, f"{chr(0x4E00 + n) * 2} " * 20, f"l{n:03}") for n in range(203)]
+    docs = documents(spark, rows)
+    judged = identify_languages(docs, train_tagger(docs)).sort("doc_id").collect()
+    assert [row.lang_pred for row in judged] == [lang for _, _, lang in rows]
+
+
+@pytest.mark.parametrize(("max_passages", "shares"), [(11, [4, 3, 3, 1]), (2, [1, 1, 1, 1])])
+def test_all_languages_share_the_sample(spark, monkeypatch, max_passages, shares):
+    monkeypatch.setattr("starload.llm.language.fit_tagger", lambda _, labels, *rest: labels)
+    docs = documents(spark, [*examples(), (200, "zo zu", "dd")])
+    assert Counter(train_tagger(docs, max_passages=max_passages)) == dict(enumerate(shares))
+
+
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, tagger):
     untrained = train_tagger(documents(spark, []))
     (row,) = identify_languages(documents(spark, [(1, "ka ki")]), untrained).collect()
