@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -32,7 +33,7 @@ from starload.llm.maxent import (
     unit_log10,
 )
 from starload.llm.staging import keeps_only_result, releasing_shuffles
-from starload.llm.words import in_chunks, split_words
+from starload.llm.words import in_chunks, size_slices, split_words
 from starload.storage.scratch import materialize, scratch_scope
 
 _END = np.uint64(xxhash.xxh3_64_intdigest(b""))
@@ -46,6 +47,7 @@ _LEAST_SHARDS = 64
 _SHARD_ROWS = 4096
 _FAN_IN = 128
 _SLICE_TOKENS = 4096
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -147,15 +149,33 @@ def _read_update(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return support, visits, change.reshape(-1, BRANCHES)
 
 
-def _train_block(state: Broadcast, tree: Tree, block: pa.Table, known: pa.Table) -> pa.Table:
+def _aligned_copy(array: np.ndarray) -> np.ndarray:
+    """Copy to the start of a cache line, so that fetching a row of weights reads only one line."""
+    room = np.empty(array.nbytes + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(array.shape, array.dtype, room, -room.ctypes.data % _CACHE_LINE)
+    copy[:] = array
+    return copy
+
+
+def _descend_block(
+    state: Broadcast, vocabulary: _Vocabulary, block: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
     """Descend from the shared weights through one block, in an order that its content fixes."""
-    weights, visits = (array.copy() for array in state.value)
-    vocabulary, random = _Vocabulary(known, tree), np.random.default_rng(0)
-    for chunk in in_chunks(block.sort_by("text_hash").combine_chunks().to_batches()):
-        tokens = _Texts(chunk["text"]).tokens(vocabulary)
+    weights, visits = map(_aligned_copy, state.value)
+    random, by_hash = np.random.default_rng(0), pc.sort_indices(block["text_hash"])
+    for rows in size_slices(pc.binary_length(block["text"]).take(by_hash)):
+        tokens = _Texts(block["text"].take(by_hash[rows])).tokens(vocabulary)
         order = random.permutation(len(tokens.units))
-        shuffled = Tokens(tokens.units[order], tokens.histories.take(order, axis=1))
-        descend(weights, visits, vocabulary.paths, shuffled)
+        tokens = Tokens(tokens.units[order], tokens.histories.take(order, axis=1))
+        descend(weights, visits, vocabulary.paths, tokens)
+    return weights, visits
+
+
+def _train_block(state: Broadcast, tree: Tree, block: pa.Table, known: pa.Table) -> pa.Table:
+    """Return what one block changes in the shared weights."""
+    # Workers are reused, and Arrow keeps what their earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
+    weights, visits = _descend_block(state, _Vocabulary(known, tree), block)
     weights -= state.value[0]
     visits -= state.value[1]
     shards = np.arange(max(len(visits) // _SHARD_ROWS, _LEAST_SHARDS))
@@ -252,6 +272,7 @@ def train_language_model(
 def _score_block(
     weights: Broadcast, tree: Tree, mass: float, block: pa.Table, known: pa.Table
 ) -> pa.Table:
+    pa.default_memory_pool().release_unused()
     vocabulary, scored = _Vocabulary(known, tree), []
     for chunk in in_chunks(block.to_batches()):
         texts = _Texts(chunk["text"])

@@ -22,6 +22,7 @@ BRANCHES = 16
 N_FEATURES = 4
 
 _BATCH_TOKENS = 2048
+_BATCH_NODES = 4096
 _LEARNING_RATE = 0.5
 _PRIOR_VISITS = 30
 # Slows a row by its visits within one batch, so that a text of one repeated word can't overshoot.
@@ -87,17 +88,26 @@ class Tree:
         return self.starts[-1] - self.widths[-1]
 
     def paths(self, leaves: np.ndarray) -> Paths:
+        """Trace the leaves one level at a time, so that working memory doesn't grow with depth."""
         depths = self._depths[np.searchsorted(self.starts, leaves, "right") - 1]
-        levels, leaves = ranges(np.zeros_like(depths), depths), np.repeat(leaves, depths)
-        widths = (BRANCHES ** np.arange(self._height))[::-1][levels]
-        # A leading 1 tells apart the nodes of different levels.
-        nodes, branches = np.divmod((BRANCHES**self._height + leaves) // widths, BRANCHES)
-        nodes, firsts, index = np.unique(nodes, return_index=True, return_inverse=True)
-        edges = (nodes[:, None] * BRANCHES + np.arange(BRANCHES + 1)) * widths[firsts, None]
+        bounds = bounds_of(depths)
+        choices, hashes, shares = np.empty(bounds[-1], np.int32), [], []
+        for level in range(self._height):
+            units, width = np.flatnonzero(depths > level), BRANCHES ** (self._height - level - 1)
+            # A leading 1 tells apart the nodes of different levels.
+            steps = (BRANCHES**self._height + leaves[units]) // width
+            nodes, index = np.unique(steps // BRANCHES, return_inverse=True)
+            index += sum(map(len, hashes))
+            choices[bounds[units] + level] = index * BRANCHES + steps % BRANCHES
+            hashes.append(mix(nodes).astype(np.uint32))
+            for batch in np.array_split(nodes, len(nodes) // _BATCH_NODES + 1):
+                shares.append(self._shares(batch, width))
+        return Paths(bounds, choices, np.concatenate(hashes), np.concatenate(shares))
+
+    def _shares(self, nodes: np.ndarray, width: int) -> np.ndarray:
+        edges = (nodes[:, None] * BRANCHES + np.arange(BRANCHES + 1)) * width
         before = np.interp(edges - BRANCHES**self._height, self.starts, self._masses_before)
-        shares = (np.diff(before) / (before[:, -1:] - before[:, :1])).astype(np.float32)
-        hashes = mix(nodes).astype(np.uint32)
-        return Paths(bounds_of(depths), index * BRANCHES + branches, hashes, shares)
+        return (np.diff(before) / (before[:, -1:] - before[:, :1])).astype(np.float32)
 
 
 class _Choices:
@@ -114,9 +124,10 @@ class _Choices:
         per_feature = len(weights) // N_FEATURES
         hashes = tokens.histories.take(self.token, axis=1) + paths.hashes.take(nodes)
         self.rows = (hashes & per_feature - 1) + per_feature * np.arange(N_FEATURES)[:, None]
-        odds = weights.take(self.rows[0], axis=0)
-        for rows in self.rows[1:]:
-            odds += weights.take(rows, axis=0)
+        self.weights = [weights.take(rows, axis=0) for rows in self.rows]
+        odds = self.weights[0] + self.weights[1]
+        for own in self.weights[2:]:
+            odds += own
         np.exp(odds.clip(-20, 20, out=odds), out=odds)
         odds *= paths.shares.take(nodes, axis=0)
         self.odds, self.totals = odds, odds @ np.ones(BRANCHES, np.float32)
@@ -132,31 +143,32 @@ def unit_log10(weights: np.ndarray, paths: Paths, tokens: Tokens) -> np.ndarray:
     return scores
 
 
-def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, claims: np.ndarray) -> None:
-    """Do what `np.add.at(weights, rows, steps)` does, but move one step for each row in bulk."""
-    numbers = np.arange(len(rows), dtype=claims.dtype)
-    claims[rows] = numbers
-    is_chosen = claims.take(rows) == numbers
-    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
-    moved = weights.take(rows[chosen], axis=0) + steps.take(chosen, axis=0)
-    whole_row = f"V{weights[0].nbytes}"
-    weights.view(whole_row).put(rows[chosen], moved.view(whole_row))
-    repeated = rows[others]
-    for column, rest in zip(weights.T, steps.take(others, axis=0).T):
-        np.add.at(column, repeated, rest)
+def _visit(visits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count visits to some rows. Return the rate of each, and those that aren't a row's last."""
+    before, numbers = visits.take(rows), np.arange(len(rows))
+    visits[rows] = numbers
+    last = visits.take(rows)
+    n_visits = np.bincount(last).take(last)
+    visits[rows] = before + n_visits
+    slowness = np.sqrt(_PRIOR_VISITS + before.astype(np.float32))
+    slowness += _DAMPING * n_visits.astype(np.float32)
+    return -_LEARNING_RATE / slowness, np.flatnonzero(last != numbers)
 
 
 def descend(weights: np.ndarray, visits: np.ndarray, paths: Paths, tokens: Tokens) -> None:
     """Take a gradient step for each batch of tokens. A row's steps shrink with its `visits`."""
-    claims = np.empty(len(weights), np.uint16)
+    whole_rows = weights.view(f"V{weights[0].nbytes}").reshape(-1)
     for _, batch in tokens.batches():
         choices = _Choices(weights, paths, batch)
         gradient = choices.odds
         gradient /= choices.totals[:, None]
         gradient.reshape(-1)[choices.taken] -= 1
-        for rows in choices.rows:
-            before = visits.take(rows)
-            np.add.at(visits, rows, 1)
-            slowness = np.sqrt(_PRIOR_VISITS + before.astype(np.float32))
-            slowness += _DAMPING * (visits.take(rows) - before).astype(np.float32)
-            _add_rows(weights, rows, gradient * (-_LEARNING_RATE / slowness)[:, None], claims)
+        for rows, moved in zip(choices.rows, choices.weights):
+            rates, others = _visit(visits, rows)
+            steps = np.einsum("cb,c->cb", gradient, rates)
+            repeated, rest = rows.take(others), steps.take(others, axis=0)
+            # A row's last step is taken in bulk, and its others two columns at a time.
+            moved += steps
+            whole_rows[rows] = moved.view(whole_rows.dtype).reshape(-1)
+            for columns, step in zip(weights.view(np.complex64).T, rest.view(np.complex64).T):
+                np.add.at(columns, repeated, step)

@@ -74,13 +74,18 @@ def split_words(
     return Words(coded.dictionary, coded.indices.to_numpy(), starts, ends, bounds)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a column into slices of about `max_bytes`, which bounds memory. No text is cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW
+def size_slices(n_bytes: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Do what `text_slices` does, given only the size of each text."""
+    sizes = n_bytes.fill_null(0).to_numpy() + _BYTES_PER_ROW
     for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes).tolist()):
         yield slice(start, end)
 
 
+def text_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a column into slices of about `max_bytes`, which bounds memory. No text is cut."""
+    return size_slices(pc.binary_length(texts), max_bytes)
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from math import isfinite, log10
 from random import Random
@@ -31,6 +32,36 @@ def test_probabilities_add_up_to_one_after_any_history(sizes):
     assert (10**scores).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_tracing_a_large_vocabulary_takes_little_more_memory_than_its_paths():
+    tree = maxent.Tree(np.array([1e4, 1.5, 0.5]), np.array([1000, 3_000_000, 1]))
+    leaves = tree.starts[1] + tree.widths[1] * np.arange(0, 3_000_000, 10)
+    tracemalloc.start()
+    try:
+        paths = tree.paths(leaves)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * sum(part.nbytes for part in paths)
+
+
+def test_a_batch_moves_each_row_by_all_of_its_steps():
+    random = np.random.default_rng(1)
+    weights = random.normal(size=(256, maxent.BRANCHES)).astype(np.float32)
+    tree = maxent.Tree(np.array([2.0]), np.array([100]))
+    paths = tree.paths(np.arange(100) * tree.widths[0])
+    histories = random.integers(0, 2**32, (4, 300), np.uint32)
+    tokens = maxent.Tokens(random.integers(0, 100, 300), histories)
+    choices = maxent._Choices(weights, paths, tokens)
+    gradient = choices.odds / choices.totals[:, None]
+    gradient.reshape(-1)[choices.taken] -= 1
+    counts = np.bincount(choices.rows.reshape(-1), minlength=len(weights))
+    expected, visits = weights.copy(), np.full(len(weights), 6)
+    for rows in choices.rows:
+        np.add.at(expected, rows, gradient * (-0.5 / (6 + 0.5 * counts[rows]))[:, None])
+    maxent.descend(weights, visits, paths, tokens)
+    assert np.allclose(weights, expected, atol=1e-5) and np.array_equal(visits, 6 + counts)
+
+
 def test_the_rarest_words_predict_and_are_predicted(spark):
     common = " ".join(f"w{number}" for number in range(5000))
     # The cues end alike and the answers are equally rare, so only whole words tell them apart.
