@@ -30,7 +30,7 @@ _CROWD_SHARE = 1 / 8
 
 @dataclass(frozen=True)
 class Blocks:
-    """`rows` has the columns block, doc_id, text_hash, text and copy_no.
+    """`rows` has the column block and, from `in_blocks`, doc_id, text_hash, text and copy_no.
 
     Rows with the same id and text share a block and the copy_no 0, unless they would crowd it. Then
     they are numbered from 0 and go to the blocks in turn.
@@ -75,7 +75,7 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
 def _slots(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     """Shorten hashes to a bucket number followed by a tag.
 
-    There are as many buckets as blocks, so tags collide equally rarely in a corpus of any size.
+    Buckets grow in number with the keys, so tags collide equally rarely in a corpus of any size.
     """
     return (keys >> _TAG_BITS) % np.uint64(n_buckets) << _TAG_BITS | keys.astype(np.uint32)
 
@@ -155,13 +155,17 @@ def map_with_counts(
     keys_of: Callable[[pa.Table], np.ndarray],
     apply: Callable[[pa.Table, CountOf], pa.Table],
     schema: str,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Count the 64-bit hashes that `keys_of` finds in all blocks, then `apply` to each block.
 
     `apply` gets the block and a function from the block's own keys to their counts. A key has the
     same count in every block. Counts are never too low; about one in 10,000 is too high.
+
+    Each block sends a row to each of `n_buckets`, by default as many as there are blocks. That
+    suits a key for every word; with fewer keys, name fewer buckets.
     """
-    n_buckets = blocks.count
+    n_buckets = n_buckets or blocks.count
 
     def tally(block: pa.Table) -> pa.Table:
         return _tally(block["block"][0].as_py(), _slots(keys_of(block), n_buckets))

@@ -9,7 +9,8 @@ anything but ASCII white space, with A to Z lower-cased, and are compared by 32-
    passage or a copy in a third of the corpus leaves only one set of suffixes per block.
 3. The others are dealt into buckets by their first words, sorted, compared and extended.
 4. Suffixes with very common first words are sorted in several slices. What is first in its slice is
-   then compared with the other slices by fingerprint, so that no repeat is missed.
+   then compared with the other slices by fingerprint, so that no repeat is missed. Fingerprints are
+   counted in packed form first, and only those that several buckets hold become rows.
 """
 
 from collections.abc import Iterator
@@ -21,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import RunHasher, bounds_of, mix, pack, ranges, unpack
-from starload.llm.blocks import BLOCK_BYTES, CountOf, in_blocks, map_with_counts
+from starload.llm.arrays import RunHasher, bounds_of, mix, pack, ranges, run_bounds, unpack
+from starload.llm.blocks import BLOCK_BYTES, Blocks, CountOf, in_blocks, map_with_counts
 from starload.llm.spans import merge_spans, no_spans
 from starload.llm.staging import keeps_only_result
-from starload.llm.suffixes import choose_anchors, match_windows
+from starload.llm.suffixes import choose_anchors, match_windows, words_per_anchor
 from starload.llm.words import split_words, text_slices
 from starload.operators.skew import skew_join
 from starload.storage.scratch import materialize
@@ -35,6 +36,9 @@ _SPAN = [*_DOCUMENT, "start", "end"]
 _SPAN_SCHEMA = "doc_id long, text_hash long, start long, end long"
 _SUFFIXES = f"{_SPAN_SCHEMA}, is_repeat boolean, gram long, n_alike long, lead long, tags binary"
 _MATCHES = f"{_SPAN_SCHEMA}, is_repeat boolean, fingerprint long"
+_TAG_BYTES = 4
+# About so many equal suffixes share a slice at most, which is a megabyte or two.
+_EQUAL_ROWS = 4096
 
 
 def _distinct_documents(block: pa.Table) -> pa.Table:
@@ -58,28 +62,43 @@ def _suffixes(min_words: int, block: pa.Table, count_of: CountOf) -> pa.Table:
     hashes = words.hashes()
     anchors = choose_anchors(words, hashes, min_words)
     n_alike = count_of(anchors.grams)
-    grams, positions, starts, ends = (column[n_alike > 1] for column in anchors)
-
-    _, firsts = np.unique(RunHasher(hashes)(starts, ends - starts), return_index=True)
-    lengths = np.zeros_like(starts)
-    lengths[firsts] = (ends - starts)[firsts]
+    grams, positions, starts, ends, n_alike = (part[n_alike > 1] for part in (*anchors, n_alike))
+
+    is_repeat = np.ones(len(starts), bool)
+    is_repeat[np.unique(RunHasher(hashes)(starts, ends - starts), return_index=True)[1]] = False
+    # Repeats that overlap make one row, or a text of one repeated word would give a row per word.
+    continues = np.zeros(len(starts) + 1, bool)
+    continues[1:-1] = is_repeat[:-1] & is_repeat[1:] & (starts[1:] < ends[:-1])
+    ends = ends[~continues[1:]]
+    grams, positions, starts, n_alike, is_repeat = (
+        part[~continues[:-1]] for part in (grams, positions, starts, n_alike, is_repeat)
+    )
+    lengths = np.where(is_repeat, 0, ends - starts)
     rows = np.searchsorted(words.bounds, positions, side="right") - 1
     return pa.table(
         {
             **{name: block[name].take(rows) for name in _DOCUMENT},
             "start": starts - words.bounds[rows],
             "end": ends - words.bounds[rows],
-            "is_repeat": lengths == 0,
+            "is_repeat": is_repeat,
             "gram": grams.view(np.int64),
-            "n_alike": n_alike[n_alike > 1],
+            "n_alike": n_alike,
             "lead": positions - starts,
             "tags": pack(hashes.astype(np.uint32)[ranges(starts, lengths)], bounds_of(lengths)),
         }
     )
 
 
-def _matches(min_words: int, bucket: pa.Table) -> pa.Table:
-    """Give each suffix's repeated span and, if other slices may hold them, its other windows."""
+def _sliced_windows(min_words: int, bucket: pa.Table) -> np.ndarray:
+    """Return the fingerprints of the windows that other buckets may hold too, each once."""
+    tags, bounds = unpack(bucket["tags"].filter(bucket["n_slices"].to_numpy() > 1), np.uint32)
+    starts = ranges(bounds[:-1], np.diff(bounds) - min_words + 1)
+    fingerprints = np.sort(RunHasher(mix(tags))(starts, min_words))
+    return fingerprints[run_bounds(fingerprints)[:-1]]
+
+
+def _matches(min_words: int, bucket: pa.Table, count_of: CountOf) -> pa.Table:
+    """Give each suffix's repeated span, and those of its other windows that other buckets hold."""
     bucket = bucket.sort_by([(name, "ascending") for name in _SPAN])
     tags, bounds = unpack(bucket["tags"], np.uint32)
     found = match_windows(tags, bounds, bucket["lead"].to_numpy(), min_words)
@@ -93,7 +112,9 @@ def _matches(min_words: int, bucket: pa.Table) -> pa.Table:
 
     is_open = ~repeats & (bucket["n_slices"].to_numpy() > 1)[rows]
     rows, offsets = rows[is_open], offsets[is_open]
-    fingerprints = RunHasher(mix(tags))(bounds[rows] + offsets, min_words).view(np.int64)
+    fingerprints = RunHasher(mix(tags))(bounds[rows] + offsets, min_words)
+    is_shared = count_of(fingerprints) > 1
+    rows, offsets, fingerprints = (part[is_shared] for part in (rows, offsets, fingerprints))
     chosen = np.append(repeated, rows)
     starts = bucket["start"].to_numpy()[chosen]
     return pa.table(
@@ -102,11 +123,20 @@ def _matches(min_words: int, bucket: pa.Table) -> pa.Table:
             "start": starts + np.append(first[repeated], offsets),
             "end": starts + np.append(last[repeated], offsets) + min_words,
             "is_repeat": np.arange(len(chosen)) < len(repeated),
-            "fingerprint": np.append(np.zeros_like(repeated), fingerprints),
+            "fingerprint": np.append(np.zeros_like(repeated), fingerprints.view(np.int64)),
         }
     )
 
 
+def _in_buckets(suffixes: DataFrame, slice_rows: int, n_blocks: int) -> Blocks:
+    """Deal suffixes out by their first words. Equal ones, one from each block, keep together."""
+    team = F.pmod(F.xxhash64(*_SPAN), F.lit(n_blocks // _EQUAL_ROWS + 1))
+    slice_no = F.pmod(F.xxhash64("tags", team), F.col("n_slices"))
+    sliced = suffixes.withColumn("n_slices", F.ceil(F.col("n_alike") / slice_rows))
+    bucket = F.pmod(F.xxhash64("gram", slice_no), F.lit(n_blocks)).alias("block")
+    return Blocks(sliced.select(bucket, *_SPAN, "n_slices", "lead", "tags"), n_blocks)
+
+
 def _repeats_across_slices(windows: DataFrame) -> DataFrame:
     """Return all but the first of equal windows. Each slice has given any window once at most."""
     place = F.struct(*_SPAN)
@@ -131,16 +161,24 @@ def repeated_spans(
     blocks = replace(blocks, rows=blocks.rows.where("copy_no = 0"))
     suffixes = materialize(
         map_with_counts(
-            blocks, partial(_anchor_grams, min_words), partial(_suffixes, min_words), _SUFFIXES
+            blocks,
+            partial(_anchor_grams, min_words),
+            partial(_suffixes, min_words),
+            _SUFFIXES,
+            n_buckets=blocks.count // words_per_anchor(min_words) + 1,
         )
     )
-    slice_no = F.pmod(F.xxhash64(*_SPAN), F.col("n_slices"))
+    buckets = _in_buckets(suffixes.where("NOT is_repeat"), slice_rows, blocks.count)
+    windows = F.sum(F.col("end") - F.col("start") - min_words + 1)
+    (n_windows,) = buckets.rows.where("n_slices > 1").agg(windows).first()
     matches = materialize(
-        suffixes.where("NOT is_repeat")
-        .withColumn("n_slices", F.ceil(F.col("n_alike") / slice_rows))
-        .withColumn("bucket", F.pmod(F.xxhash64("gram", slice_no), F.lit(blocks.count)))
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _matches(min_words, bucket), _MATCHES)
+        map_with_counts(
+            buckets,
+            partial(_sliced_windows, min_words),
+            partial(_matches, min_words),
+            _MATCHES,
+            n_buckets=(n_windows or 0) * _TAG_BYTES // block_bytes + 1,
+        )
     )
     spans = (
         suffixes.where("is_repeat")

@@ -30,6 +30,11 @@ def _grams_per_window(min_words: int) -> int:
     return min_words - max(min_words // 3, 1) + 1
 
 
+def words_per_anchor(min_words: int) -> int:
+    """Return how far anchors lie apart on average."""
+    return (_grams_per_window(min_words) + 1) // 2
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

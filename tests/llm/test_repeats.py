@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from starload.llm import blocks, repeats
 from starload.llm.repeats import cut_repeats
 from tests.llm.corpus import ODD_TEXTS, covered, documents, prose, repeated_words, words_of
 
@@ -52,6 +53,43 @@ def test_two_word_texts_whose_suffixes_match_on_one_side_only(spark):
     assert_as_brute_force(spark, rows, 13, block_bytes=1500, slice_rows=150)
 
 
+def rows_given_to(monkeypatch, module, step):
+    """Return a list that gets the size of the frame with which each call of a step starts."""
+    sizes, original = [], getattr(module, step)
+
+    def counting(frame, *arguments):
+        sizes.append(frame.count())
+        return original(frame, *arguments)
+
+    monkeypatch.setattr(module, step, counting)
+    return sizes
+
+
+def test_a_common_line_in_fresh_contexts_gives_no_row_per_window(spark, monkeypatch):
+    windows = rows_given_to(monkeypatch, repeats, "_repeats_across_slices")
+    random = Random(7)
+    line = prose(random, 45)
+    texts = [[*prose(random, 40), f"a{n}", *line, f"z{n}", *prose(random, 40)] for n in range(300)]
+    texts.append(texts[0][20:70])
+    assert_as_brute_force(spark, list(enumerate(map(" ".join, texts))), 50, block_bytes=50_000)
+    assert windows[0] < len(texts)
+
+
+def test_blocks_do_not_each_send_a_tally_to_every_other(spark, monkeypatch):
+    tallies = rows_given_to(monkeypatch, blocks, "_answers")
+    random = Random(8)
+    rows = [(n, " ".join(prose(random, 400))) for n in range(200)]
+    n_blocks = blocks.in_blocks(documents(spark, rows), 15_000).count
+    assert_as_brute_force(spark, rows, 50, block_bytes=15_000)
+    assert n_blocks > 20 and sum(tallies) < n_blocks**2 / 10
+
+
+def test_a_run_of_one_word_gives_no_row_per_word(spark, monkeypatch):
+    spans = rows_given_to(monkeypatch, repeats, "merge_spans")
+    assert_as_brute_force(spark, [(1, "again " * 3000), (2, "again " * 3000)], 50)
+    assert spans[0] < 10
+
+
 def test_odd_rows_and_very_long_texts(spark):
     random = Random(5)
     passage, long = " ".join(prose(random, 50)), " ".join(prose(random, 100_000))
