@@ -8,6 +8,7 @@ Several files are read in one plan, told apart by table_no.
 import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ def _physical_lines(spark: SparkSession, path: str, table_no: int = 0) -> DataFr
             "if(has_cr, left(value, length(value) - 1), value) AS text",
         )
         .withColumn("lines", F.expr(r"if(contains(text, '\r'), split(text, '\r'), array(text))"))
-        .selectExpr("*", "posexplode(lines) AS (index, line)")
+        # No array is empty. For an inner generator, Spark would build each one again to test that.
+        .selectExpr("*", "posexplode_outer(lines) AS (index, line)")
         .withColumn("end", F.expr(r"if(index < size(lines) - 1, '\r', if(has_cr, '\r\n', '\n'))"))
         .select(*_SPLIT, "line", "end")
     )
@@ -79,29 +81,37 @@ def _splits(lines: DataFrame, *summaries: str) -> DataFrame:
     return splits.withColumn("before", F.sum("n").over(in_order) - F.col("n"))
 
 
-def _measure(lines: DataFrame, passed: Sequence[int]) -> list[Row]:
-    """Return per file table_no, n_lines and `resume`: the split in which the passed lines end."""
+class _Measured(NamedTuple):
+    """`due` lists the splits with lines beyond the passed ones.
+
+    `files` has for each file table_no, n_lines and n_due, the lines in those splits.
+    """
+
+    files: list[Row]
+    due: DataFrame
+
+
+def _measure(lines: DataFrame, passed: Sequence[int]) -> _Measured:
+    splits = materialize(_splits(lines))
     is_due = F.col("before") + F.col("n") > _by_table(passed)
-    resume = F.min(F.when(is_due, F.struct("before", "piece", "start"))).alias("resume")
-    return _splits(lines).groupBy("table_no").agg(F.expr("sum(n) AS n_lines"), resume).collect()
+    n_due = F.sum(F.when(is_due, F.col("n")).otherwise(0)).alias("n_due")
+    files = splits.groupBy("table_no").agg(F.expr("sum(n) AS n_lines"), n_due).collect()
+    return _Measured(files, splits.where(is_due).select(_SPLIT))
 
 
-def _numbered(lines: DataFrame, n_tables: int, measured: Sequence[Row] | None) -> DataFrame:
+def _numbered(lines: DataFrame, n_tables: int, measured: _Measured | None) -> DataFrame:
     """Add line_no, from 1, and header_no, that of the first line read that isn't empty.
 
-    Files that are `measured` are read from their `resume` split on. Ids rise by one within a split,
+    Files that are `measured` are read from their first due split on. Ids rise by one in a split,
     so one offset per split turns them into positions, with no sorting of lines. The ids are written
     down once, because another scan might cut the files differently.
     """
     skipped, n_expected = [0] * n_tables, 0
     if measured is not None:
-        is_due = F.lit(False)
-        for table_no, n_lines, resume in (row for row in measured if row.resume):
-            skipped[table_no], n_expected = resume.before, n_expected + n_lines - resume.before
-            is_later = F.when(F.col("piece") == resume.piece, F.col("start") >= resume.start)
-            is_later = is_later.otherwise(_piece_order_column() > _piece_order(resume.piece))
-            is_due |= (F.col("table_no") == table_no) & (is_later if resume.before else F.lit(True))
-        lines = lines.where(is_due)
+        for table_no, n_lines, n_due in measured.files:
+            skipped[table_no], n_expected = n_lines - n_due, n_expected + n_due
+        # A filter would work out the order of the pieces' names anew for every line.
+        lines = lines.join(measured.due, _SPLIT, "left_semi")
     read = Observation()
     marked = lines.withColumn("id", F.monotonically_increasing_id())
     marked = materialize(marked.observe(read, F.expr("count(*) AS n_lines")))
@@ -171,12 +181,12 @@ class TextFiles:
         self.problems = {table.name: problem for table, problem in zip(tables, found) if problem}
 
     @cached_property
-    def _measured(self) -> list[Row]:
-        return _measure(union_all(self._lines.values()), self._passed) if self._lines else []
+    def _measured(self) -> _Measured:
+        return _measure(union_all(self._lines.values()), self._passed)
 
     def line_counts(self) -> dict[str, int]:
         """Return the physical lines of each file, header and empty lines included; 0 if absent."""
-        counts = {row.table_no: row.n_lines for row in self._measured}
+        counts = {row.table_no: row.n_lines for row in self._measured.files} if self._lines else {}
         return {table.name: counts.get(number, 0) for number, table in enumerate(self._tables)}
 
     def records(self, but: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -187,7 +197,8 @@ class TextFiles:
             return {}
         measured = None
         if any(self._passed):
-            measured = [row for row in self._measured if row.table_no in due]
+            files = [row for row in self._measured.files if row.table_no in due]
+            measured = self._measured._replace(files=files)
         lines = _numbered(union_all(self._lines[n] for n in due), len(self._tables), measured)
         passed = F.coalesce(F.nullifzero(_by_table(self._passed)), "header_no")
         lines = lines.where(F.col("line_no") > passed)

@@ -12,6 +12,7 @@ from starload.manifest import MANIFEST
 from starload.plans.schema import GRAIN, MEASURE, STAR
 from starload.sources import quoting
 from starload.sources.text import TextFiles
+from starload.storage.scratch import materialize
 from tests import brute_force, small_export
 from tests.helpers import bag
 from tests.made_up import BOM, export_members, tsv
@@ -58,6 +59,27 @@ def test_quoted_line_ends_survive_any_split(
     assert persons_in(spark, tmp_path, text, after_lines) == persons[n_loaded or 0 :]
 
 
+def test_a_tail_is_found_among_pieces_without_ordering_their_names_for_every_line(
+    spark, tmp_path, small_splits, monkeypatch
+):
+    persons = [(f"p{n}", n, "Here", "f") for n in range(1200)]
+    (tmp_path / PERSONS.file_name).mkdir()
+    for number in range(12):
+        records = [PERSONS.headers] * (number == 0) + persons[number * 100 :][:100]
+        (tmp_path / PERSONS.file_name / f"part-{number}").write_text(written(records, "\n"))
+    plans = []
+
+    def noting_plans(frame):
+        if "line" in frame.columns:
+            plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(frame)
+
+    monkeypatch.setattr("starload.sources.text.materialize", noting_plans)
+    tail = TextFiles(spark, str(tmp_path), [PERSONS], {PERSONS.name: 981}).records()[PERSONS.name]
+    assert bag(tail) == bag((person[1] + 2, *person) for person in persons[980:])
+    assert plans and not any("regexp_replace" in plan for plan in plans)
+
+
 def test_stray_quotes_and_look_alikes_of_the_header_are_records(spark, tmp_path, small_splits):
     # The malformed lines are made up for the test.
     text = tsv(PERSONS.headers, [PERSONS.headers]) + 'a\t1\t5" tall\tf\nb\t2\t"open\tm\nc\t3\tx\tf'
