@@ -45,6 +45,8 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 _LEAST_HASH_BITS = 16
 _LEAST_SHARDS = 64
 _SHARD_ROWS = 4096
+# An update is fetched a few files at a time, even if a single task has made all of it.
+_UPDATE_FILES = 16
 _FAN_IN = 128
 _SLICE_TOKENS = 4096
 _CACHE_LINE = 64
@@ -84,7 +86,10 @@ class _Texts:
         return np.bincount(self.codes)
 
     def tokens(self, vocabulary: _Vocabulary) -> Tokens:
-        units, symbols = find(self.distinct, vocabulary.tokens), self.distinct.astype(np.uint32)
+        # Sorted keys are found several times faster.
+        order, units = np.argsort(self.distinct), np.empty_like(self.distinct)
+        units[order] = find(self.distinct[order], vocabulary.tokens)
+        symbols = self.distinct.astype(np.uint32)
         return Tokens(units[self.codes], history_hashes(symbols[self.codes], self.bounds))
 
 
@@ -199,6 +204,15 @@ def _average(updates: pa.Table) -> pa.Table:
     return _update_rows(updates["team"][0].as_py(), shard, total, visits, change)
 
 
+def _add_update(weights: np.ndarray, visits: np.ndarray, update: DataFrame) -> None:
+    """Add an update in place and shard by shard, so that no second table is ever held."""
+    for row in update.select("shard", "visits", "change").toLocalIterator():
+        new_visits = np.frombuffer(row.visits, np.float32).round().astype(np.int64)
+        rows = slice(row.shard * len(new_visits), (row.shard + 1) * len(new_visits))
+        weights[rows] += np.frombuffer(row.change, np.float16).reshape(-1, BRANCHES)
+        visits[rows] += new_visits
+
+
 def _fit_weights(
     blocks: Blocks, known: DataFrame, tree: Tree, n_rows: int, n_steps: int
 ) -> np.ndarray:
@@ -224,10 +238,9 @@ def _fit_weights(
             updates = teams.groupBy("team", "shard").applyInArrow(_average, _UPDATES)
             n_updates = -(-n_updates // _FAN_IN)
         with scratch_scope(spark), releasing_shuffles(spark):
-            _, new_visits, change = _read_update(materialize(updates).toArrow().sort_by("shard"))
-        state.destroy()
-        if len(change):
-            weights, visits = weights + change, visits + new_visits.round().astype(np.int64)
+            update = materialize(updates.drop("support").repartition(_UPDATE_FILES, "shard"))
+            state.destroy(blocking=True)
+            _add_update(weights, visits, update)
     return weights
 
 

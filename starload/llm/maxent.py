@@ -169,6 +169,6 @@ def descend(weights: np.ndarray, visits: np.ndarray, paths: Paths, tokens: Token
             repeated, rest = rows.take(others), steps.take(others, axis=0)
             # A row's last step is taken in bulk, and its others two columns at a time.
             moved += steps
-            whole_rows[rows] = moved.view(whole_rows.dtype).reshape(-1)
+            whole_rows.put(rows, moved.view(whole_rows.dtype))
             for columns, step in zip(weights.view(np.complex64).T, rest.view(np.complex64).T):
                 np.add.at(columns, repeated, step)

@@ -127,6 +127,23 @@ def test_the_table_grows_with_the_corpus_up_to_its_bound(spark):
     assert rows_per_feature(600_000, max_hash_bits=19) == 1 << 19
 
 
+def test_the_calling_process_never_holds_a_second_table_of_weights(spark, monkeypatch):
+    peaks, fit = [], language_model._fit_weights
+
+    def traced(*arguments):
+        tracemalloc.start()
+        try:
+            return fit(*arguments)
+        finally:
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+    monkeypatch.setattr(language_model, "_fit_weights", traced)
+    docs = documents(spark, [(1, echoing(Random(2), 100, 1))])
+    weights = train_language_model(docs, hash_bits=17).weights
+    assert weights.any() and peaks[0] < 1.5 * weights.nbytes
+
+
 def test_more_blocks_in_a_step_do_not_slow_later_steps(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_FAN_IN", 3)
     text = echoing(Random(0), 1000, 1)
