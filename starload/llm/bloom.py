@@ -1,4 +1,4 @@
-"""A Bloom filter of bounded size that Spark builds and NumPy tests."""
+"""A Bloom filter of bounded size that Spark builds, and NumPy or a broadcast join tests."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # 32 MiB. With more keys than fit well, the filter lets more through but never loses one.
 _MAX_CELLS = 1 << 22
+# In a broadcast join a cell is a row, which takes several times the room.
+_MAX_JOINED_CELLS = 1 << 20
 # A hash's low bits choose its cell, and six bits from each of these places a bit in the cell.
 _BIT_PLACES = (40, 46, 52, 58)
 
@@ -26,16 +28,34 @@ class BloomFilter:
         return passed
 
 
-def bloom_filter(hashes: DataFrame) -> BloomFilter:
-    """Build a filter from a frame's only column, which holds 64-bit hashes."""
-    n_cells = min(1 << (8 * hashes.count()).bit_length(), _MAX_CELLS)
-    bits = " | ".join(f"shiftleft(1L, int(hash >> {place} & 63))" for place in _BIT_PLACES)
-    filled = (
+def _bits(column: str) -> str:
+    return " | ".join(f"shiftleft(1L, int({column} >> {place} & 63))" for place in _BIT_PLACES)
+
+
+def _filled_cells(hashes: DataFrame, n_cells: int) -> DataFrame:
+    return (
         hashes.toDF("hash")
         .groupBy(F.expr(f"hash & {n_cells - 1} AS cell"))
-        .agg(F.expr(f"bit_or({bits}) AS bits"))
-        .toArrow()
+        .agg(F.expr(f"bit_or({_bits('hash')}) AS bits"))
     )
+
+
+def bloom_filter(hashes: DataFrame) -> BloomFilter:
+    """Build a filter from a frame's only column, which holds 64-bit hashes."""
+    n_cells = min(1 << (8 * hashes.count()).bit_length(), _MAX_CELLS)
+    filled = _filled_cells(hashes, n_cells).toArrow()
     cells = np.zeros(n_cells, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return BloomFilter(cells.view(np.uint64))
+
+
+def split_by_hashes(rows: DataFrame, key: str, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose `key` may be among `hashes`, and all others, without shuffling either.
+
+    `key` is an SQL expression that gives a 64-bit hash, as does the only column of `hashes`.
+    """
+    n_cells = min(1 << (hashes.count() // 4).bit_length(), _MAX_JOINED_CELLS)
+    cells = F.broadcast(_filled_cells(hashes, n_cells))
+    cell, bits = F.expr(f"({key}) & {n_cells - 1}"), F.expr(_bits(f"({key})"))
+    passes = (cells["cell"] == cell) & (cells["bits"].bitwiseAND(bits) == bits)
+    return rows.join(cells, passes, "left_semi"), rows.join(cells, passes, "left_anti")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import RunHasher, bounds_of, mix, pack, ranges, run_bounds, unpack
 from starload.llm.blocks import BLOCK_BYTES, Blocks, CountOf, in_blocks, map_with_counts
+from starload.llm.bloom import split_by_hashes
 from starload.llm.spans import merge_spans, no_spans
 from starload.llm.staging import keeps_only_result
 from starload.llm.suffixes import choose_anchors, match_windows, words_per_anchor
@@ -215,12 +216,16 @@ def cut_repeats(docs: DataFrame, min_words: int = 50, **tuning: int) -> DataFram
     """
     spans = repeated_spans(docs, min_words, **tuning)
     rows = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS original")
+    # The spans outgrow a broadcast, so only the texts that may have some are shuffled to meet them.
+    key = "xxhash64(CAST(doc_id AS long))"
+    suspects, others = split_by_hashes(rows, key, spans.selectExpr(key))
+    rows = suspects.join(spans, _DOCUMENT, "left").unionByName(others, allowMissingColumns=True)
     text, has_cuts = F.col("original.text"), F.col("spans").isNotNull()
     cuts = F.coalesce("spans", no_spans())
     # Texts without cuts don't leave the JVM, and the mark keeps a filter from cutting any twice.
     cut = F.arrow_udf(_cut, "binary").asNondeterministic()
     rest = cut(F.when(has_cuts, text).otherwise(""), cuts)
-    return rows.join(spans, _DOCUMENT, "left").select(
+    return rows.select(
         "doc_id",
         F.when(has_cuts, rest.cast("string")).otherwise(text).alias("text"),
         F.coalesce("n_covered", F.lit(0)).alias("n_removed_words"),

@@ -2,8 +2,9 @@ from random import Random
 
 import pytest
 
-from starload.llm import blocks, repeats
+from starload.llm import blocks, bloom, repeats
 from starload.llm.repeats import cut_repeats
+from starload.storage.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, covered, documents, prose, repeated_words, words_of
 
 
@@ -90,6 +91,27 @@ def test_a_run_of_one_word_gives_no_row_per_word(spark, monkeypatch):
     assert spans[0] < 10
 
 
+def shuffled_bytes(plan):
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
+def test_texts_without_repeats_are_not_shuffled_for_the_cut(spark, configure, no_broadcasts):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    random = Random(9)
+    texts = [" ".join(prose(random, 400)) for _ in range(200)]
+    result = cut_repeats(materialize(documents(spark, enumerate(texts + texts[:10]))))
+    assert sorted(row.n_removed_words for row in result.collect()) == [0] * 200 + [400] * 10
+    n_bytes = shuffled_bytes(result._jdf.queryExecution().executedPlan())
+    assert 0 < n_bytes < sum(map(len, texts)) / 5
+
+
+def test_an_overfull_filter_changes_no_result(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(bloom, "_MAX_JOINED_CELLS", 4)
+    assert_as_brute_force(spark, [*patchwork(3, 50), (None, "no id")], 50)
+
+
 def test_odd_rows_and_very_long_texts(spark):
     random = Random(5)
     passage, long = " ".join(prose(random, 50)), " ".join(prose(random, 100_000))
