@@ -10,6 +10,13 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_CACHE_LINE = 64
+
+
+def aligned_empty(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """Allocate from the start of a cache line, so that a row of that size lies in only one."""
+    room = np.empty(np.prod(shape) * np.dtype(dtype).itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, room, -room.ctypes.data % _CACHE_LINE)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -15,14 +15,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import find, owners, pack, unpack
-from starload.llm.blocks import Blocks, in_blocks
+from starload.llm.arrays import aligned_empty, bounds_of, owners, pack, unpack
+from starload.llm.coded import (
+    CodedCorpus,
+    by_block,
+    encode,
+    look_up,
+    read_answers,
+    read_texts,
+    total_counts,
+)
 from starload.llm.maxent import (
     BRANCHES,
     N_FEATURES,
@@ -33,13 +39,10 @@ from starload.llm.maxent import (
     unit_log10,
 )
 from starload.llm.staging import keeps_only_result, releasing_shuffles
-from starload.llm.words import in_chunks, size_slices, split_words
 from starload.storage.scratch import materialize, scratch_scope
 
-_END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _SMOOTHING = 0.5
 
-_TALLIES = "block long, token long, n long"
 _UPDATES = "block long, shard long, support binary, visits binary, change binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _LEAST_HASH_BITS = 16
@@ -49,7 +52,6 @@ _SHARD_ROWS = 4096
 _UPDATE_FILES = 16
 _FAN_IN = 128
 _SLICE_TOKENS = 4096
-_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -64,53 +66,14 @@ class LanguageModel:
 
 
 class _Vocabulary:
-    """The known `tokens` of one block, sorted. `counts` and `paths` end with the unseen word's."""
+    """The leaves and paths of one block's tokens, by their codes."""
 
     def __init__(self, known: pa.Table, tree: Tree):
-        tokens, counts, leaves = (known[name].to_numpy() for name in ("token", "n", "leaf"))
-        order = np.argsort(tokens)
-        self.tokens, self.counts = tokens[order], np.append(counts[order], 0)
-        self.paths = tree.paths(np.append(leaves[order], tree.last_leaf))
-
-
-class _Texts:
-    """The tokens of some texts: `codes` index the `distinct` hashes, the last being the end's."""
-
-    def __init__(self, texts: pa.Array):
-        words = split_words(texts)
-        self.distinct = np.append(words.spelling_hashes(), _END).view(np.int64)
-        self.codes = np.insert(words.codes, words.bounds[1:], len(self.distinct) - 1)
-        self.bounds = words.bounds + np.arange(len(texts) + 1)
-
-    def counts(self) -> np.ndarray:
-        return np.bincount(self.codes)
-
-    def tokens(self, vocabulary: _Vocabulary) -> Tokens:
-        # Sorted keys are found several times faster.
-        order, units = np.argsort(self.distinct), np.empty_like(self.distinct)
-        units[order] = find(self.distinct[order], vocabulary.tokens)
-        symbols = self.distinct.astype(np.uint32)
-        return Tokens(units[self.codes], history_hashes(symbols[self.codes], self.bounds))
-
-
-def _tally(block: pa.Table) -> pa.Table:
-    """Return block, token and n for the distinct tokens of one block."""
-    texts = (_Texts(chunk["text"]) for chunk in in_chunks(block.to_batches()))
-    tokens, counts = map(np.concatenate, zip(*((own.distinct, own.counts()) for own in texts)))
-    tokens, index = np.unique(tokens, return_inverse=True)
-    counts = np.bincount(index, counts).astype(np.int64)
-    numbers = np.full(len(tokens), block["block"][0].as_py())
-    return pa.table({"block": numbers, "token": tokens, "n": counts})
+        hashes, self.leaves = read_answers(known, "tokens", "leaf")
+        self._symbols, self.paths = hashes.astype(np.uint32), tree.paths(self.leaves)
 
-
-@keeps_only_result
-def _tally_blocks(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("block").applyInArrow(_tally, _TALLIES)
-
-
-@keeps_only_result
-def _count_tokens(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("token").agg(F.sum("n").alias("n"))
+    def tokens(self, lengths: np.ndarray, codes: np.ndarray) -> Tokens:
+        return Tokens(codes, history_hashes(self._symbols.take(codes), bounds_of(lengths)))
 
 
 @keeps_only_result
@@ -127,11 +90,6 @@ def _with_leaves(counts: DataFrame, runs: pa.Table) -> DataFrame:
     return sliced.join(offsets, ["n", "slice"]).select("token", "n", leaf.alias("leaf"))
 
 
-@keeps_only_result
-def _known_by_block(tallies: DataFrame, counts: DataFrame) -> DataFrame:
-    return tallies.drop("n").join(counts, "token")
-
-
 def _update_rows(
     block: int, shards: np.ndarray, support: np.ndarray, visits: np.ndarray, change: np.ndarray
 ) -> pa.Table:
@@ -155,9 +113,7 @@ def _read_update(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _aligned_copy(array: np.ndarray) -> np.ndarray:
-    """Copy to the start of a cache line, so that fetching a row of weights reads only one line."""
-    room = np.empty(array.nbytes + _CACHE_LINE, np.uint8)
-    copy = np.ndarray(array.shape, array.dtype, room, -room.ctypes.data % _CACHE_LINE)
+    copy = aligned_empty(array.shape, array.dtype)
     copy[:] = array
     return copy
 
@@ -166,12 +122,13 @@ def _descend_block(
     state: Broadcast, vocabulary: _Vocabulary, block: pa.Table
 ) -> tuple[np.ndarray, np.ndarray]:
     """Descend from the shared weights through one block, in an order that its content fixes."""
-    weights, visits = map(_aligned_copy, state.value)
-    random, by_hash = np.random.default_rng(0), pc.sort_indices(block["text_hash"])
-    for rows in size_slices(pc.binary_length(block["text"]).take(by_hash)):
-        tokens = _Texts(block["text"].take(by_hash[rows])).tokens(vocabulary)
-        order = random.permutation(len(tokens.units))
-        tokens = Tokens(tokens.units[order], tokens.histories.take(order, axis=1))
+    weights, visits = _aligned_copy(state.value[0]), state.value[1].copy()
+    random = np.random.default_rng(0)
+    for _, lengths, codes in read_texts(block):
+        # Narrow counts stay in the cache. No path has as many choices as a node has branches.
+        is_narrow = int(visits.max()) + BRANCHES * len(codes) < 2**31
+        visits = visits.astype(np.int32 if is_narrow else np.int64, copy=False)
+        tokens = vocabulary.tokens(lengths, codes).take(random.permutation(len(codes)))
         descend(weights, visits, vocabulary.paths, tokens)
     return weights, visits
 
@@ -214,20 +171,18 @@ def _add_update(weights: np.ndarray, visits: np.ndarray, update: DataFrame) -> N
 
 
 def _fit_weights(
-    blocks: Blocks, known: DataFrame, tree: Tree, n_rows: int, n_steps: int
+    corpus: CodedCorpus, known: DataFrame, tree: Tree, n_rows: int, n_steps: int
 ) -> np.ndarray:
     """Pass over all blocks once, a share of them at a time, and average what each has learnt."""
-    spark = blocks.rows.sparkSession
+    spark = known.sparkSession
     weights, visits = np.zeros((n_rows, BRANCHES), np.float32), np.zeros(n_rows, np.int64)
-    for step in range(min(n_steps, blocks.count)):
+    for step in range(min(n_steps, corpus.n_blocks)):
         state = spark.sparkContext.broadcast((weights, visits))
-        n_updates = len(range(step, blocks.count, n_steps))
+        n_updates = len(range(step, corpus.n_blocks, n_steps))
+        is_due, number = f"block % {n_steps} = {step}", F.expr(f"block DIV {n_steps}")
         texts, tokens = (
-            rows.where(f"block % {n_steps} = {step}")
-            .withColumn("block", F.expr(f"int(block DIV {n_steps})"))
-            .repartitionById(n_updates, "block")
-            .groupBy("block")
-            for rows in (blocks.rows, known)
+            by_block(rows.where(is_due).withColumn("block", number), n_updates)
+            for rows in (corpus.texts, known)
         )
         updates = texts.cogroup(tokens).applyInArrow(
             lambda block, own: _train_block(state, tree, block, own), _UPDATES
@@ -263,10 +218,10 @@ def train_language_model(
     """
     if N_FEATURES << (max_hash_bits if hash_bits is None else hash_bits) < _LEAST_SHARDS:
         raise ValueError("too few rows of weights")
-    blocks, outside = in_blocks(docs, block_bytes), copy_context()
-    with scratch_scope(docs.sparkSession):
-        tallies = _tally_blocks(blocks.rows)
-        counts = _count_tokens(tallies)
+    spark, outside = docs.sparkSession, copy_context()
+    with scratch_scope(spark):
+        corpus = encode(docs, block_bytes)
+        counts = total_counts(corpus.tallies)
         histogram = sorted(counts.groupBy("n").count().collect(), reverse=True)
         frequencies, sizes = np.array([*histogram, (0, 1)], np.int64).T
         tree = Tree(frequencies + _SMOOTHING, sizes)
@@ -277,8 +232,9 @@ def train_language_model(
 
         if hash_bits is None:
             hash_bits = min(max(n_tokens.bit_length(), _LEAST_HASH_BITS), max_hash_bits)
-        known = _known_by_block(tallies, counts)
-        weights = _fit_weights(blocks, known, tree, N_FEATURES << hash_bits, n_steps)
+        with releasing_shuffles(spark):
+            known = materialize(look_up(corpus, counts, leaf=tree.last_leaf))
+        weights = _fit_weights(corpus, known, tree, N_FEATURES << hash_bits, n_steps)
     return LanguageModel(counts, n_tokens, n_distinct, tree, weights)
 
 
@@ -287,17 +243,21 @@ def _score_block(
 ) -> pa.Table:
     pa.default_memory_pool().release_unused()
     vocabulary, scored = _Vocabulary(known, tree), []
-    for chunk in in_chunks(block.to_batches()):
-        texts = _Texts(chunk["text"])
-        tokens, n_tokens = texts.tokens(vocabulary), np.diff(texts.bounds)
-        counts = vocabulary.counts[tokens.units]
-        total = partial(np.bincount, owners(n_tokens))
+    table, (counts,) = _aligned_copy(weights.value), read_answers(known, "n")
+    is_known, base_scores = counts > 0, np.log10(counts + _SMOOTHING) - np.log10(mass)
+    places = (vocabulary.leaves // (tree.last_leaf // 2**16 + 1)).astype(np.uint16)
+    for doc_ids, lengths, codes in read_texts(block):
+        # Neighbours in the tree read many of the same weights, so they are scored together.
+        order, scores = np.argsort(places.take(codes), kind="stable"), np.empty(len(codes))
+        tokens = vocabulary.tokens(lengths, codes).take(order)
+        scores[order] = unit_log10(table, vocabulary.paths, tokens)
+        total = partial(np.bincount, owners(lengths))
         columns = {
-            "doc_id": chunk["doc_id"],
-            "n_tokens": n_tokens,
-            "n_known": total(counts > 0).astype(np.int64),
-            "base_score": total(np.log10(counts + _SMOOTHING) - np.log10(mass)),
-            "score": total(unit_log10(weights.value, vocabulary.paths, tokens)),
+            "doc_id": doc_ids,
+            "n_tokens": lengths,
+            "n_known": total(is_known.take(codes)).astype(np.int64),
+            "base_score": total(base_scores.take(codes)),
+            "score": total(scores),
         }
         scored.append(pa.record_batch(columns))
     return pa.Table.from_batches(scored)
@@ -310,12 +270,19 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, block_bytes: int = 16
     and score by the model. Each block of texts fetches the count of each of its tokens once.
 
     A null or blank text is an end token alone. Each row is scored by its text alone, also a
-    repeated one or one without id, and no rows give no rows.
+    repeated one or one without id, and no rows give no rows. The scores are written to the shared
+    folder at once, so that the result keeps no copy of the weights in any process's memory.
     """
-    blocks = in_blocks(docs, block_bytes).rows.groupBy("block")
-    known = blocks.applyInArrow(_tally, _TALLIES).drop("n").join(model.counts, "token")
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    spark, outside = docs.sparkSession, copy_context()
     mass = model.n_tokens + _SMOOTHING * (model.n_distinct + 1)
-    score = partial(_score_block, weights, model.tree, mass)
-    paired = blocks.cogroup(known.groupBy("block"))
-    return paired.applyInArrow(lambda block, counts: score(block, counts), _SCORES)
+    with scratch_scope(spark), releasing_shuffles(spark):
+        corpus = encode(docs, block_bytes, model.n_distinct)
+        known = look_up(corpus, model.counts, n=0, leaf=model.tree.last_leaf)
+        paired = by_block(corpus.texts, corpus.n_blocks).cogroup(by_block(known, corpus.n_blocks))
+        weights = spark.sparkContext.broadcast(model.weights)
+        score = partial(_score_block, weights, model.tree, mass)
+        try:
+            scores = paired.applyInArrow(lambda block, own: score(block, own), _SCORES)
+            return outside.run(materialize, scores)
+        finally:
+            weights.destroy(blocking=True)

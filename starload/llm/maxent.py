@@ -12,17 +12,21 @@ the skips to the second and to the third last. After Mikolov, Deoras, Povey, Bur
 """
 
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
-from starload.llm.arrays import bounds_of, mix, owners, ranges
+from starload.llm.arrays import aligned_empty, bounds_of, mix, owners
 
 BRANCHES = 16
 N_FEATURES = 4
 
 _BATCH_TOKENS = 2048
 _BATCH_NODES = 4096
+# Visits are counted for so many batches at a time, while one feature's counts are in the cache.
+_BATCHES_AHEAD = 16
 _LEARNING_RATE = 0.5
 _PRIOR_VISITS = 30
 # Slows a row by its visits within one batch, so that a text of one repeated word can't overshoot.
@@ -35,6 +39,9 @@ class Tokens(NamedTuple):
     units: np.ndarray
     histories: np.ndarray
 
+    def take(self, order: np.ndarray) -> "Tokens":
+        return self._make((self.units.take(order), self.histories.take(order, axis=1)))
+
     def batches(self) -> Iterator[tuple[slice, "Tokens"]]:
         for start in range(0, len(self.units), _BATCH_TOKENS):
             rows = slice(start, start + _BATCH_TOKENS)
@@ -110,34 +117,61 @@ class Tree:
         return (np.diff(before) / (before[:, -1:] - before[:, :1])).astype(np.float32)
 
 
+def _new_room(paths: Paths, n_tokens: int) -> np.ndarray:
+    """Make working memory for a batch: a row per choice for each feature, the odds and a spare."""
+    n_choices = n_tokens * np.diff(paths.bounds).max()
+    return aligned_empty((N_FEATURES + 2, n_choices, BRANCHES), np.float32)
+
+
 class _Choices:
-    """The choices that lead to a batch of tokens, with the model's odds for each."""
+    """The choices that lead to a batch of tokens, with the model's odds for each.
+
+    The weights are read when the odds are first asked for. Both last until `room` is used again.
+    """
 
-    def __init__(self, weights: np.ndarray, paths: Paths, tokens: Tokens):
+    def __init__(
+        self, weights: np.ndarray, paths: Paths, tokens: Tokens, room: np.ndarray | None = None
+    ):
         starts = paths.bounds.take(tokens.units)
         depths = paths.bounds.take(tokens.units + 1) - starts
         self.token = owners(depths)
-        choices = paths.choices.take(ranges(starts, depths))
-        nodes = choices // BRANCHES
-        self.taken = (np.arange(len(nodes)) - nodes) * BRANCHES + choices
+        numbers = np.arange(len(self.token))
+        choices = paths.choices.take((starts - bounds_of(depths)[:-1]).take(self.token) + numbers)
+        self._nodes = (choices // BRANCHES).astype(np.intp)
+        self.taken = (numbers - self._nodes) * BRANCHES + choices
 
         per_feature = len(weights) // N_FEATURES
-        hashes = tokens.histories.take(self.token, axis=1) + paths.hashes.take(nodes)
-        self.rows = (hashes & per_feature - 1) + per_feature * np.arange(N_FEATURES)[:, None]
-        self.weights = [weights.take(rows, axis=0) for rows in self.rows]
-        odds = self.weights[0] + self.weights[1]
-        for own in self.weights[2:]:
+        hashes = tokens.histories.take(self.token, axis=1)
+        hashes += paths.hashes.take(self._nodes)
+        hashes &= per_feature - 1
+        hashes += per_feature * np.arange(N_FEATURES, dtype=np.uint32)[:, None]
+        self.rows = hashes.astype(np.intp)
+
+        room = _new_room(paths, len(depths)) if room is None else room
+        *self.weights, self._sums, self.spare = room[:, : len(numbers)]
+        self._table, self._shares = weights, paths.shares
+
+    @cached_property
+    def odds(self) -> np.ndarray:
+        # No index is out of range, but in its default mode `take` writes to a copy first.
+        fetched = (self._table.take(r, 0, own, "clip") for r, own in zip(self.rows, self.weights))
+        odds = np.add(next(fetched), next(fetched), out=self._sums)
+        for own in fetched:
             odds += own
         np.exp(odds.clip(-20, 20, out=odds), out=odds)
-        odds *= paths.shares.take(nodes, axis=0)
-        self.odds, self.totals = odds, odds @ np.ones(BRANCHES, np.float32)
+        odds *= self._shares.take(self._nodes, 0, self.spare, "clip")
+        return odds
+
+    @cached_property
+    def totals(self) -> np.ndarray:
+        return self.odds @ np.ones(BRANCHES, np.float32)
 
 
 def unit_log10(weights: np.ndarray, paths: Paths, tokens: Tokens) -> np.ndarray:
     """Return the log10 probability of each token's unit, given its history."""
-    scores = np.empty(len(tokens.units))
+    scores, room = np.empty(len(tokens.units)), _new_room(paths, _BATCH_TOKENS)
     for rows, batch in tokens.batches():
-        choices = _Choices(weights, paths, batch)
+        choices = _Choices(weights, paths, batch, room)
         taken = choices.odds.take(choices.taken) / choices.totals
         scores[rows] = np.bincount(choices.token, np.log10(taken))
     return scores
@@ -145,30 +179,47 @@ def unit_log10(weights: np.ndarray, paths: Paths, tokens: Tokens) -> np.ndarray:
 
 def _visit(visits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Count visits to some rows. Return the rate of each, and those that aren't a row's last."""
-    before, numbers = visits.take(rows), np.arange(len(rows))
-    visits[rows] = numbers
-    last = visits.take(rows)
-    n_visits = np.bincount(last).take(last)
-    visits[rows] = before + n_visits
+    before = visits.take(rows)
+    np.add.at(visits, rows, visits.dtype.type(1))
+    after = visits.take(rows)
+    n_visits = after - before
+    shared = np.flatnonzero(n_visits > 1)
+    # For a moment, a row with several visits holds the number of its last.
+    repeated = rows.take(shared)
+    visits[repeated] = shared
+    others = shared.compress(visits.take(repeated) != shared)
+    visits[repeated] = after.take(shared)
     slowness = np.sqrt(_PRIOR_VISITS + before.astype(np.float32))
     slowness += _DAMPING * n_visits.astype(np.float32)
-    return -_LEARNING_RATE / slowness, np.flatnonzero(last != numbers)
+    return -_LEARNING_RATE / slowness, others
+
+
+def _step(weights: np.ndarray, choices: _Choices, *visited: tuple[np.ndarray, np.ndarray]) -> None:
+    """Take the gradient step of one batch, given what `_visit` returned for each feature."""
+    whole_rows = weights.view(f"V{weights[0].nbytes}").reshape(-1)
+    pairs = weights.view(np.complex64).reshape(-1)
+    gradient = choices.odds
+    gradient /= choices.totals[:, None]
+    gradient.reshape(-1)[choices.taken] -= 1
+    # A matrix product spreads a rate over its row faster than broadcasting, given two columns.
+    column, ones = np.zeros((len(gradient), 2), np.float32), np.ones((2, BRANCHES), np.float32)
+    for rows, moved, (rates, others) in reversed(list(zip(choices.rows, choices.weights, visited))):
+        column[:, 0] = rates
+        steps = np.matmul(column, ones, out=choices.spare)
+        steps *= gradient
+        rest = steps.take(others, axis=0).view(pairs.dtype).T
+        # A row's last step is taken in bulk, and its others two columns at a time.
+        steps += moved
+        whole_rows[rows] = steps.view(whole_rows.dtype).reshape(-1)
+        cells = rows.take(others) * len(rest) + np.arange(len(rest))[:, None]
+        np.add.at(pairs, cells.reshape(-1), rest.reshape(-1))
 
 
 def descend(weights: np.ndarray, visits: np.ndarray, paths: Paths, tokens: Tokens) -> None:
     """Take a gradient step for each batch of tokens. A row's steps shrink with its `visits`."""
-    whole_rows = weights.view(f"V{weights[0].nbytes}").reshape(-1)
-    for _, batch in tokens.batches():
-        choices = _Choices(weights, paths, batch)
-        gradient = choices.odds
-        gradient /= choices.totals[:, None]
-        gradient.reshape(-1)[choices.taken] -= 1
-        for rows, moved in zip(choices.rows, choices.weights):
-            rates, others = _visit(visits, rows)
-            steps = np.einsum("cb,c->cb", gradient, rates)
-            repeated, rest = rows.take(others), steps.take(others, axis=0)
-            # A row's last step is taken in bulk, and its others two columns at a time.
-            moved += steps
-            whole_rows.put(rows, moved.view(whole_rows.dtype))
-            for columns, step in zip(weights.view(np.complex64).T, rest.view(np.complex64).T):
-                np.add.at(columns, repeated, step)
+    room = _new_room(paths, _BATCH_TOKENS)
+    batches = (_Choices(weights, paths, batch, room) for _, batch in tokens.batches())
+    while ahead := list(islice(batches, _BATCHES_AHEAD)):
+        visited = [[_visit(visits, own.rows[f]) for own in ahead] for f in range(N_FEATURES)]
+        for batch in zip(ahead, *visited):
+            _step(weights, *batch)

@@ -1,12 +1,14 @@
 import tracemalloc
 from collections import Counter
 from math import isfinite, log10
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starload.llm import language_model, maxent
+from starload.llm import coded, language_model, maxent
 from starload.llm.language_model import score_texts, train_language_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
@@ -62,6 +64,19 @@ def test_a_batch_moves_each_row_by_all_of_its_steps():
     assert np.allclose(weights, expected, atol=1e-5) and np.array_equal(visits, 6 + counts)
 
 
+def test_counting_visits_ahead_changes_no_step():
+    random = np.random.default_rng(2)
+    tree = maxent.Tree(np.array([500.0, 2.0]), np.array([3, 700]))
+    leaves = np.concatenate(list(map(np.arange, tree.starts, tree.starts[1:], tree.widths)))
+    paths, histories = tree.paths(leaves), random.integers(0, 2**32, (4, 40_000), np.uint32)
+    tokens = maxent.Tokens(random.integers(0, len(leaves), 40_000), histories)
+    weights, visits = np.zeros((2, 4096, maxent.BRANCHES), np.float32), np.zeros((2, 4096), int)
+    maxent.descend(weights[0], visits[0], paths, tokens)
+    for _, batch in tokens.batches():
+        maxent.descend(weights[1], visits[1], paths, batch)
+    assert weights.any() and np.array_equal(*weights) and np.array_equal(*visits)
+
+
 def test_the_rarest_words_predict_and_are_predicted(spark):
     common = " ".join(f"w{number}" for number in range(5000))
     # The cues end alike and the answers are equally rare, so only whole words tell them apart.
@@ -144,6 +159,41 @@ def test_the_calling_process_never_holds_a_second_table_of_weights(spark, monkey
     assert weights.any() and peaks[0] < 1.5 * weights.nbytes
 
 
+def test_scores_keep_no_broadcast_of_the_weights_alive(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recorded(value):
+        sent.append(broadcast(value))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded)
+    docs = documents(spark, [(1, "a b a b")])
+    scored = score_texts(docs, train_language_model(docs, hash_bits=10))
+    assert sent and not any(Path(own._path).exists() for own in sent)
+    assert scored.first().n_known == 5
+
+
+def test_more_steps_do_not_read_the_texts_more_often(spark):
+    def n_reads(n_steps):
+        reads = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda text: reads.add(1) or text)
+        docs = documents(spark, [(n, f"a w{n}") for n in range(30)])
+        docs = docs.withColumn("text", counted("text"))
+        train_language_model(docs, hash_bits=10, n_steps=n_steps, block_bytes=400)
+        return reads.value
+
+    assert n_reads(3) == n_reads(1) > 0
+
+
+def test_a_short_text_is_looked_up_in_a_vocabulary_of_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(coded, "_BUCKET_TOKENS", 10)
+    words = " ".join(f"w{number}" for number in range(300))
+    model = train_language_model(documents(spark, [(1, f"{words} w7")]), hash_bits=10)
+    (row,) = score_texts(documents(spark, [(None, "w7 new")]), model).collect()
+    assert (row.doc_id, row.n_tokens, row.n_known) == (None, 3, 2)
+    assert row.base_score == pytest.approx(sum(log10(n / 453) for n in (2.5, 0.5, 1.5)))
+
+
 def test_more_blocks_in_a_step_do_not_slow_later_steps(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_FAN_IN", 3)
     text = echoing(Random(0), 1000, 1)
