@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starload.llm.arrays import RunHasher, bounds_of, list_array, ranges
 from starload.llm.bloom import BloomFilter, bloom_filter
 from starload.llm.spans import merge_spans, no_spans
-from starload.llm.staging import keeps_only_result
+from starload.llm.staging import keeps_only_result, small_batches
 from starload.llm.words import NOT_ALPHANUMERIC, Words, in_chunks, split_words
 from starload.operators.skew import skew_join
 from starload.storage.scratch import materialize
@@ -202,11 +202,11 @@ def find_contamination(
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"))
     )
-    prefixes = materialize(_prefixes(windows, counts, shingle_words, max_mismatches))
-
-    probe = partial(_probe, sizes, bloom_filter(prefixes.select("shingle")), window_words)
-    probed = texts.mapInArrow(probe, _PROBED).withColumn("row_no", F.monotonically_increasing_id())
-    probed = materialize(probed)
+    with small_batches(docs.sparkSession):
+        prefixes = materialize(_prefixes(windows, counts, shingle_words, max_mismatches))
+        probe = partial(_probe, sizes, bloom_filter(prefixes.select("shingle")), window_words)
+        probed = texts.mapInArrow(probe, _PROBED)
+        probed = materialize(probed.withColumn("row_no", F.monotonically_increasing_id()))
     occurrences = materialize(_occurrences(probed, prefixes, window_words))
 
     found = occurrences.select("row_no", "window").distinct()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import pack, unpack
 from starload.llm.patterns import PackingPlan, plan_packing
+from starload.llm.staging import small_batches
 from starload.llm.vocabulary import ID_TYPE, Encoder, Vocabulary, task_encoder
 from starload.llm.words import in_chunks
 from starload.storage.scratch import materialize
@@ -36,6 +37,8 @@ def _encode(
         yield pa.record_batch(
             {"doc_id": chunk["doc_id"], "doc_tokens": np.diff(bounds), "ids": pack(ids, bounds)}
         )
+        # Arrow keeps the memory that it frees, which would soon be more than all that is in use.
+        pa.default_memory_pool().release_unused()
 
 
 def cut_pieces(
@@ -58,7 +61,8 @@ def cut_pieces(
         raise ValueError("a sequence holds at least one token")
     encode = partial(_encode, task_encoder(docs.sparkSession, vocabulary), end_id)
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "make_valid_utf8(text) AS text")
-    encoded = materialize(texts.mapInArrow(encode, "doc_id long, doc_tokens long, ids binary"))
+    with small_batches(docs.sparkSession):
+        encoded = materialize(texts.mapInArrow(encode, "doc_id long, doc_tokens long, ids binary"))
 
     histogram = (
         encoded.groupBy(F.expr(f"doc_tokens % {capacity} AS remainder"))

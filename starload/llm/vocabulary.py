@@ -25,6 +25,7 @@ ID_TYPE = np.dtype("<u4")
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
 _REMEMBERED_BYTES = 48 << 20
+_PART_BYTES = 1 << 18
 _WORDS_PER_CALL = 500
 _WORD_MARK = "\x01"
 # Text whose ids show whether a tokenizer looks across white space.
@@ -72,7 +73,7 @@ class _WordEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._encode = _library_call(vocabulary)
         (self._mark,) = self._encode([_WORD_MARK])
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, fold_case=False)
@@ -80,22 +81,30 @@ class _WordEncoder:
         return pack(ids, bounds[words.bounds])
 
     def _look_up(self, spellings: pa.Array) -> pa.Array:
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        while self._known.nbytes > _REMEMBERED_BYTES:
             # Common words were met early, so the later half is the one to forget.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        asked = pc.index_in(self._words, spellings)
+            self._known = self._known[: len(self._known) // 2]
+        asked = pc.index_in(self._known["word"], spellings)
+        found = asked.drop_null().to_numpy()
         entries = np.full(len(spellings), -1)
-        entries[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        entries[found] = np.arange(len(found))
         new = spellings.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        entries[entries < 0] = len(found) + np.arange(len(new))
 
         texts = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = range(0, len(texts), _WORDS_PER_CALL)
         answers = [self._encode_words(texts[start : start + _WORDS_PER_CALL]) for start in calls]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *answers])
-        return self._ids.take(entries)
+        ids = [*self._known["ids"].filter(asked.is_valid()).chunks, *answers]
+        if answers:
+            self._remember(pa.table({"word": new, "ids": pa.concat_arrays(answers)}))
+        return pa.chunked_array(ids, pa.binary()).combine_chunks().take(entries)
+
+    def _remember(self, new: pa.Table) -> None:
+        """Add words without copying the known ones, except to fill up a small last part."""
+        parts = self._known.to_batches()
+        small = [parts.pop()] if parts and parts[-1].nbytes < _PART_BYTES else []
+        last = pa.Table.from_batches([*small, *new.to_batches()]).combine_chunks()
+        self._known = pa.Table.from_batches([*parts, *last.to_batches()])
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """Encode words as one text with marks between them, unless a word has the mark's id."""

@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import functions as F
 
+from starload.llm.words import in_chunks
 from tests.helpers import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -60,6 +61,23 @@ def documents(spark, rows):
     return with_clashes(frame(spark, list(rows), DOCUMENTS)).repartition(3)
 
 
+def long_documents(spark, n_rows, n_words):
+    """Build one partition of texts that repeat a single word."""
+    rows = spark.range(n_rows, numPartitions=1)
+    return rows.select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), n_words).alias("text"))
+
+
+def refusing_large_batches(max_bytes):
+    """Return a stand-in for `in_chunks` that fails a task which is handed a larger batch."""
+
+    def checked(batches, *sizes):
+        for batch in batches:
+            assert batch.nbytes <= max_bytes, f"a batch of {batch.nbytes} bytes"
+            yield from in_chunks([batch], *sizes)
+
+    return checked
+
+
 def words_of(text, pattern=NOT_SPACE):
     folding = str.maketrans(ascii_uppercase, ascii_lowercase)
     return re.findall(pattern, (text or "").translate(folding))

@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from starload.llm import decontamination
 from starload.llm.decontamination import find_contamination
 from tests.helpers import bag, frame
 from tests.llm.corpus import (
@@ -10,7 +11,9 @@ from tests.llm.corpus import (
     covered,
     documents,
     edited,
+    long_documents,
     prose,
+    refusing_large_batches,
     windows_of,
     with_clashes,
     words_of,
@@ -68,6 +71,13 @@ def test_a_long_text_in_which_every_word_starts_an_occurrence(spark):
     assert_as_brute_force(spark, [(1, "ab " * 100_000)], [(1, "ab " * 30), (2, "ab")])
 
 
+def test_texts_are_searched_whole_and_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "in_chunks", refusing_large_batches(4 << 20))
+    benchmark = frame(spark, [(1, "word for word")], "item_id bigint, text string")
+    found = find_contamination(long_documents(spark, 1000, 2000), benchmark)
+    assert found.groupBy("n_words", "n_hit").count().collect() == [(2000, 0, 1000)]
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_empty_tables(spark, rows, items):
     assert_as_brute_force(spark, rows, items)

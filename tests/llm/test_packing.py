@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from starload.llm import packing
 from starload.llm import vocabulary as vocabularies
 from starload.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from starload.llm.patterns import plan_packing, shortest_pack_first
 from starload.llm.vocabulary import load_vocabulary, task_encoder
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, long_documents, prose, refusing_large_batches
 
 NAME = "word_bpe_49k.json"
 
@@ -65,6 +66,26 @@ def test_word_by_word_gives_the_library_s_ids(spark, vocabulary, library_ids, mo
         assert list(map(numbers, encoded)) == list(map(library_ids, texts))
 
 
+def test_new_words_are_remembered_without_copying_the_known_ones(spark, vocabulary, library_ids):
+    encode, pool = task_encoder(spark, vocabulary), pa.default_memory_pool()
+    for first in range(0, 50_000, 5000):
+        encode(pa.array([" ".join(f"{n:020}" for n in range(first, first + 5000))]))
+    text = f"{49_999:020} unheard {7:020} of {25_000:020}"
+    before = pool.total_bytes_allocated()
+    (ids,) = encode(pa.array([text])).to_pylist()
+    assert pool.total_bytes_allocated() - before < 1 << 20
+    assert numbers(ids) == library_ids(text)
+
+
+def test_texts_reach_the_encoder_whole_and_in_small_batches(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "in_chunks", refusing_large_batches(4 << 20))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    pieces, _ = cut_pieces(long_documents(spark, 1000, 2000), vocabulary, end_id=1)
+    n_tokens = dict(pieces.groupBy("doc_id").sum("length").collect())
+    assert n_tokens == dict.fromkeys(range(1000), 2001)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 @pytest.mark.parametrize("capacity, n_words", [(2048, 60_000), (64, 30), (50, 0)])
 def test_sequences_hold_every_id_once(
     spark, vocabulary, library_ids, many_tasks, capacity, n_words
